@@ -6,9 +6,12 @@ text styles left open.
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Container, Iterator
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
+from typing import NamedTuple
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -17,6 +20,7 @@ def _tags(names: str) -> frozenset[str]:
 
 # Element classes of the HTML standard's parsing rules.
 _VOID = _tags("area base br col embed hr img input link meta param source track wbr")
+_FRAME = _tags("html head body")
 _HEAD = _tags("base link meta script style title")
 _UNSHOWN = _tags("script style template")
 _STYLES = _tags("a b big code em font i nobr s small strike strong tt u")
@@ -30,6 +34,7 @@ _BLOCKS = _HEADINGS | _tags(
 _SCOPE = _tags("body caption marquee object table td th")
 _STRUCTURE = _BLOCKS | _TABLE_PARTS | _SCOPE | {"button", "select"}
 _ITEM_SCOPE = _STRUCTURE - {"address", "div", "p"}
+_PARAGRAPH_SCOPE = _STRUCTURE - {"p"}
 
 # A start tag ends an open element of these kinds, unless one of the second kinds lies between.
 _ENDED_BY_START = {
@@ -50,31 +55,61 @@ _END_LIMITS = {
 _TABLE_PARENTS = {"td": ({"tr"}, "tr"), "th": ({"tr"}, "tr"), "tr": (_SECTIONS, "tbody")}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
+_RAW_TEXT_TAGS = "(?i:script|style|template|textarea|title|iframe)"
+# Some text, and after it a tag (with its content if that is raw text), a comment or the end.
 _TOKEN = re.compile(
-    rf"""([^<]++|<(?![a-z/!?]))
-    | </([a-z][^\s/>]*+)[^>]*+>
-    | <(script|style|template|textarea|title|iframe)(?=[\s/>])({_ATTRIBUTES})>
-      (.*?)(?:</\3(?=[\s/>])[^>]*+>?|\Z)
-    | <([a-z][^\s/>]*+)({_ATTRIBUTES})>
-    | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?/][^>]*+>? | <.*""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    rf"""( [^<]*+ (?: <(?![A-Za-z/!?]) [^<]*+ )*+ )
+    (?: ( < (?: /[A-Za-z][^>]*+ | (?: ({_RAW_TEXT_TAGS})(?=[\s/>]) | [A-Za-z] ) {_ATTRIBUTES} ) > )
+        (?(3) (.*?) (?: </(?i:\3)(?=[\s/>])[^>]*+>? | \Z ) )
+      | <!--(?: -?> | .*?(?:--!?>|\Z) ) | <[!?/][^>]*+>? | <.* | \Z )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_TAG = re.compile(r"<(/?)([^\s/>]+)(.*)>", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|\w+;|\w++(?!=))", re.ASCII)
 
 
+class Tag(NamedTuple):
+    """A start or end tag. `marks` holds its name, `#id` and each `.class`, as selectors write them."""
+
+    name: str
+    attributes: dict[str, str]
+    marks: frozenset[str]
+    is_end: bool
+    closes_itself: bool
+
+
+@lru_cache(maxsize=1024)
+def _read_tag(source: str) -> Tag:
+    slash, name, rest = _TAG.match(source).groups()
+    attributes: dict[str, str] = {}
+    for key, *spellings in _ATTRIBUTE.findall(rest):
+        attributes.setdefault(key.lower(), _ENTITY.sub(_whole_entity, "".join(spellings)))
+    classes = (f".{word}" for word in attributes.get("class", "").split())
+    marks = frozenset((name.lower(), f"#{attributes.get('id', '')}", *classes))
+    return Tag(name.lower(), attributes, marks, bool(slash), rest.endswith("/"))
+
+
+def _whole_entity(match: re.Match) -> str:
+    # In a link, `&region=1` is a parameter and not the entity `&reg`.
+    return _decoded(match[0]) if match[1].startswith("#") or match[1] in html5 else match[0]
+
+
+def _decoded(text: str) -> str:
+    # Eight digits are beyond Unicode already, and `unescape` raises on thousands of them.
+    return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
+
+
 class Element:
-    """A tag, its attributes as written, its parent and its 1-based position among siblings."""
+    """A start tag with its content, its parent and its position from 1 among sibling elements."""
 
-    __slots__ = ("tag", "written", "parent", "position", "content", "child_count")
+    __slots__ = ("name", "tag", "parent", "position", "content", "child_count")
 
-    def __init__(self, tag: str, written: str, parent: "Element | None"):
-        self.tag = tag
-        self.written = written
-        self.parent = parent
+    def __init__(self, tag: Tag, parent: "Element | None", index: dict[str, list["Element"]]):
+        self.name, self.tag, self.parent = tag.name, tag, parent
         self.content: list[Element | str] = []
-        self.child_count = 0
-        self.position = 1
+        self.child_count, self.position = 0, 1
+        index[self.name].append(self)
         if parent is not None:
             parent.content.append(self)
             self.position = parent.child_count = parent.child_count + 1
@@ -86,132 +121,122 @@ class Element:
         while pending:
             node = pending.pop()
             if isinstance(node, str):
-                lines[-1].append(unescape(node))
-            elif node.tag == "br":
+                lines[-1].append(_decoded(node))
+            elif node.name == "br":
                 lines.append([])
-            elif node.tag not in _UNSHOWN:
+            elif node.name not in _UNSHOWN:
                 pending += node.content[::-1]
         return "\n".join(filter(None, (" ".join("".join(line).split()) for line in lines)))
 
 
-@lru_cache(maxsize=4096)
-def attributes(written: str) -> dict[str, str]:
-    """The decoded attributes of a start tag; the first of two with one name counts."""
-    found: dict[str, str] = {}
-    for name, *spellings in _ATTRIBUTE.findall(written):
-        found.setdefault(name.lower(), _ENTITY.sub(_whole_entity, "".join(spellings)))
-    return found
-
-
-def _whole_entity(match: re.Match) -> str:
-    # In a link, `&region=1` is a parameter and not the entity `&reg`.
-    return unescape(match[0]) if match[1].startswith("#") or match[1] in html5 else match[0]
-
-
 class Page:
-    """The `elements` of an HTML text in page order, also indexed `by_tag`."""
+    """The elements of an HTML text, listed `by_name` in page order."""
 
     def __init__(self, html: str):
-        self.elements: list[Element] = []
-        self.by_tag: dict[str, list[Element]] = {}
-        self._styles: list[tuple[str, str]] = []
-        root = self._add("html", "", None)
-        self._head = self._add("head", "", root)
-        self._body = self._open = self._add("body", "", root)
-        for text, ended, raw_tag, raw_written, raw_text, tag, written in _TOKEN.findall(html):
-            if tag:
-                self._start(tag.lower(), written)
-            elif ended:
-                self._end(ended.lower())
-            elif raw_tag:
-                self._leaf(raw_tag.lower(), raw_written).content.append(raw_text)
-            elif text and (self._body.content or text.strip("\ufeff\t\n\f\r ")):
+        self.by_name: dict[str, list[Element]] = defaultdict(list)
+        self._root = Element(_read_tag("<html>"), None, self.by_name)
+        self._head = Element(_read_tag("<head>"), self._root, self.by_name)
+        self._body = self._open = Element(_read_tag("<body>"), self._root, self.by_name)
+        self._styles: list[Tag] = []
+        for text, source, is_raw, raw_text in _TOKEN.findall(html):
+            if text and (self._body.content or text.strip("\ufeff\t\n\f\r ")):
                 if self._styles:
                     self._reopen_styles()
                 self._open.content.append(text)
-
-    def _add(self, tag: str, written: str, parent: Element | None) -> Element:
-        element = Element(tag, written, parent)
-        self.elements.append(element)
-        self.by_tag.setdefault(tag, []).append(element)
-        return element
-
-    def _leaf(self, tag: str, written: str) -> Element:
-        in_head = tag in _HEAD and not self._body.content
-        return self._add(tag, written, self._head if in_head else self._open)
-
-    def _start(self, tag: str, written: str) -> None:
-        if tag in _ENDED_BY_START:
-            self._close(*_ENDED_BY_START[tag])
-        if tag in _BLOCKS:
-            self._close({"p"}, _STRUCTURE)
-            if tag in _HEADINGS and self._open.tag in _HEADINGS:
+            if not source:
+                continue
+            tag = _read_tag(source)
+            if tag.is_end:
+                self._end(tag.name)
+            elif is_raw:
+                self._leaf(tag).content.append(raw_text)
+            else:
+                self._start(tag)
+
+    def elements(self) -> Iterator[Element]:
+        """All elements in page order."""
+        pending = [self._root]
+        while pending:
+            yield (element := pending.pop())
+            pending += (node for node in reversed(element.content) if isinstance(node, Element))
+
+    def _leaf(self, tag: Tag) -> Element:
+        in_head = tag.name in _HEAD and not self._body.content
+        return Element(tag, self._head if in_head else self._open, self.by_name)
+
+    def _start(self, tag: Tag) -> None:
+        name = tag.name
+        if name in _ENDED_BY_START:
+            self._close(*_ENDED_BY_START[name])
+        if name in _BLOCKS:
+            if self._open.name not in _PARAGRAPH_SCOPE:
+                self._close({"p"}, _PARAGRAPH_SCOPE)
+            if name in _HEADINGS and self._open.name in _HEADINGS:
                 self._open = self._open.parent
-        elif tag in _TABLE_PARTS:
-            if not self._enter_table(tag):
+        elif name in _TABLE_PARTS:
+            if not self._enter_table(name):
                 return
-        elif tag in ("html", "head", "body"):
-            self.by_tag[tag][0].written += written
+        elif name in _FRAME:
+            self.by_name[name][0].tag = tag
             return
         else:
-            if tag == "a":
+            if name == "a":
                 self._end("a")
             if self._styles:
                 self._reopen_styles()
-        in_drawing = written.endswith("/") and (tag == "svg" or self._find({"svg"}, _STRUCTURE))
-        if tag in _VOID or in_drawing:
-            self._leaf(tag, written)
+        if name in _VOID or (tag.closes_itself and (name == "svg" or self._find({"svg"}, _STRUCTURE))):
+            self._leaf(tag)
         else:
-            self._open = self._add(tag, written, self._open)
+            self._open = Element(tag, self._open, self.by_name)
 
-    def _end(self, tag: str) -> None:
-        if self._styles and (waiting := [style for style in self._styles if style[0] == tag]):
+    def _end(self, name: str) -> None:
+        if self._styles and (waiting := [style for style in self._styles if style.name == name]):
             self._styles.remove(waiting[-1])
-        elif tag in ("html", "head", "body"):
+        elif name in _FRAME:
             return
-        elif tag == self._open.tag:
+        elif name == self._open.name:
             self._open = self._open.parent
         else:
-            wanted = _HEADINGS if tag in _HEADINGS else {tag}
-            if not self._close(wanted, _END_LIMITS.get(tag, _STRUCTURE)) and tag in ("p", "br"):
-                self._leaf(tag, "")
-        if tag in _TABLE_PARTS:
-            self._styles = []
+            wanted = _HEADINGS if name in _HEADINGS else {name}
+            if not self._close(wanted, _END_LIMITS.get(name, _STRUCTURE)) and name in ("p", "br"):
+                self._leaf(_read_tag(f"<{name}>"))
+        if self._styles and name in _TABLE_PARTS:
+            self._styles.clear()
 
-    def _find(self, wanted, limits) -> Element | None:
+    def _find(self, wanted: Container[str], limits: Container[str]) -> Element | None:
         element = self._open
-        while element.tag not in wanted:
-            if element.tag in limits:
+        while element.name not in wanted:
+            if element.name in limits:
                 return None
             element = element.parent
         return element
 
-    def _close(self, wanted, limits) -> bool:
+    def _close(self, wanted: Container[str], limits: Container[str]) -> bool:
         """End the nearest open `wanted` element; text styles still open inside it carry on."""
         found = self._find(wanted, limits)
         if found is None:
             return False
         while self._open is not found:
-            style = (self._open.tag, self._open.written)
-            if style[0] in _STYLES and found.tag not in _SCOPE and self._styles.count(style) < 3:
-                self._styles.insert(0, style)
+            tag = self._open.tag
+            if tag.name in _STYLES and found.name not in _SCOPE and self._styles.count(tag) < 3:
+                self._styles.insert(0, tag)
             self._open = self._open.parent
         self._open = found.parent
         return True
 
     def _reopen_styles(self) -> None:
-        for tag, written in self._styles:
-            self._open = self._add(tag, written, self._open)
-        self._styles = []
+        for tag in self._styles:
+            self._open = Element(tag, self._open, self.by_name)
+        self._styles.clear()
 
-    def _enter_table(self, tag: str) -> bool:
+    def _enter_table(self, name: str) -> bool:
         """Go to the parent that a table part needs, supplying it if omitted; false outside tables."""
-        parents, supplied = _TABLE_PARENTS.get(tag, ({"table"}, None))
+        parents, supplied = _TABLE_PARENTS.get(name, ({"table"}, None))
         if parent := self._find(parents, {"body", "table"}):
             self._open = parent
         elif supplied and self._enter_table(supplied):
-            self._open = self._add(supplied, "", self._open)
+            self._open = Element(_read_tag(f"<{supplied}>"), self._open, self.by_name)
         else:
             return False
-        self._styles = []
+        self._styles.clear()
         return True

@@ -3,46 +3,42 @@
 import re
 from typing import NamedTuple
 
-from hireloom.functions.markup import Element, Page, attributes
+from hireloom.functions.markup import Element, Page
 
-_NAME = r"-?[^\W\d][\w-]*"
-_CONDITION = re.compile(rf"#({_NAME})|\.({_NAME})|:nth-child\(\s*([0-9]+)\s*\)")
+_MARK = r"[#.]-?[^\W\d][\w-]*"
 _STEP = re.compile(
-    rf"(?P<link>\s*>\s*|\s*)(?P<step>(?P<tag>\*|[A-Za-z][A-Za-z0-9-]*)?(?:{_CONDITION.pattern})*)"
+    rf"(?P<link>\s*>\s*|\s*)(?P<step>(?P<name>\*|[A-Za-z][A-Za-z0-9-]*)?(?:{_MARK})*"
+    rf"(?::nth-child\(\s*(?P<position>[0-9]+)\s*\))?(?:{_MARK})*)"
 )
 
 
 class Selector(NamedTuple):
     """The conditions on one element, and the selector that its parent or an ancestor must meet."""
 
-    tag: str | None
-    ids: frozenset[str]
-    classes: frozenset[str]
-    positions: frozenset[int]
+    name: str | None
+    marks: frozenset[str]
+    position: int | None
     outer: "Selector | None"
     direct: bool
 
     def select(self, page: Page) -> list[Element]:
         """The matching elements in page order."""
-        candidates = page.by_tag.get(self.tag, ()) if self.tag else page.elements
-        return [element for element in candidates if self.matches(element)]
+        return list(filter(self.matches, page.by_name[self.name] if self.name else page.elements()))
 
-    def matches(self, element: Element) -> bool:
+    def matches(self, element: Element | None) -> bool:
         """Whether `element` meets this selector."""
-        tag, ids, classes, positions, outer, direct = self
-        if (tag and tag != element.tag) or (positions and positions != {element.position}):
-            return False
-        if ids and ids != {attributes(element.written).get("id")}:
-            return False
-        if classes and not classes.issubset(attributes(element.written).get("class", "").split()):
-            return False
-        if outer is None:
-            return True
-        while element := element.parent:
-            if outer.matches(element):
+        step = self
+        while element is not None:
+            _, marks, position, step, direct = step
+            if not marks <= element.tag.marks or position not in (None, element.position):
+                return False
+            if step is None:
                 return True
-            if direct:
-                break
+            element = element.parent
+            while element is not None and not direct:
+                if step.matches(element):
+                    return True
+                element = element.parent
         return False
 
 
@@ -53,14 +49,9 @@ def compile_selector(css: str) -> Selector:
         found = _STEP.match(rest)
         if not found["step"] or bool(found["link"]) != (selector is not None):
             raise ValueError(f"unsupported selector syntax at {rest!r} in {css!r}")
-        conditions = _CONDITION.findall(found["step"])
-        selector = Selector(
-            tag=None if found["tag"] in (None, "*") else found["tag"].lower(),
-            ids=frozenset(name for name, _, _ in conditions if name),
-            classes=frozenset(name for _, name, _ in conditions if name),
-            positions=frozenset(int(number) for _, _, number in conditions if number),
-            outer=selector,
-            direct=">" in found["link"],
-        )
+        name = None if found["name"] in (None, "*") else found["name"].lower()
+        marks = frozenset(filter(None, [name, *re.findall(_MARK, found["step"])]))
+        position = found["position"] and int(found["position"])
+        selector = Selector(name, marks, position, outer=selector, direct=">" in found["link"])
         rest = rest[found.end() :]
     return selector

@@ -52,32 +52,31 @@ def distinct_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:
 
 def request_replies(calls: DataFrame) -> DataFrame:
     """One row per logged request: its stripped `text`, `status`, `calls` made and `wait_s`."""
-    verdict = _verdict(F.lit(True))
-    waited = _waits(EXPONENTIAL_BACKOFF_S)
-    for preset in PRESETS.values():
-        waited = F.when(F.col("preset") == preset.name, _waits(preset.backoff_s)).otherwise(waited)
-    columns = (verdict[name].alias(name) for name in ("text", "status", "calls", "limits"))
+    verdict = _Verdict("true")
     return (
         _evidence(calls)
         .groupBy(*REQUEST_KEY)
-        .agg(*columns)
-        .withColumn("wait_s", waited[F.col("limits")])
-        .drop("limits")
+        .agg(
+            verdict.text().alias("text"),
+            F.expr(verdict.status).alias("status"),
+            F.expr(f"{verdict.limits} + int({verdict.decided})").alias("calls"),
+            _total_waits()[F.expr(verdict.limits)].alias("wait_s"),
+        )
     )
 
 
 def attempt_outcomes(calls: DataFrame) -> DataFrame:
     """One row per logged attempt: both replies and statuses, `succeeded` and `completed_at`."""
-    answer, feedback = (_verdict(F.col("stage") == stage) for stage in (ANSWER, FEEDBACK))
+    answer, feedback = (_Verdict(f"stage = '{stage}'") for stage in (ANSWER, FEEDBACK))
     return (
         _evidence(calls)
         .groupBy(*ATTEMPT_KEY)
         .agg(
-            answer["text"].alias("answer"),
-            feedback["text"].alias("feedback"),
-            answer["status"].alias("answer_status"),
-            feedback["status"].alias("feedback_status"),
-            F.greatest(answer["decided_at"], feedback["decided_at"]).alias("completed_at"),
+            answer.text().alias("answer"),
+            feedback.text().alias("feedback"),
+            F.expr(answer.status).alias("answer_status"),
+            F.expr(feedback.status).alias("feedback_status"),
+            F.expr(f"greatest({answer.decided_at}, {feedback.decided_at})").alias("completed_at"),
         )
         .withColumn("succeeded", F.expr("answer_status = 'ok' AND feedback_status = 'ok'"))
     )
@@ -86,37 +85,49 @@ def attempt_outcomes(calls: DataFrame) -> DataFrame:
 def _evidence(calls: DataFrame) -> DataFrame:
     """The calls in a form that aggregates in bounded space.
 
-    Rate limits are few and carry no text, so they alone are made distinct and cut to three per
-    request. Of the other calls only the minimum matters, which repeated deliveries cannot change.
+    Rate limits are few and carry no text, so they alone are made distinct and get a `limit_no`
+    from 1 to 3. The other calls get 0: only their minimum matters, which copies cannot change.
     """
-    limits = calls.filter(is_rate_limited()).select(*REQUEST_KEY, *CALL_ORDER).distinct()
-    first_limits = top_rows(limits, REQUEST_KEY, CALL_ORDER, MAX_CALLS, "place").select(
-        *REQUEST_KEY, F.struct(*CALL_ORDER).alias("limited")
-    )
+    call = F.struct(*CALL_ORDER).alias("call")
+    limits = calls.filter(is_rate_limited()).select(*REQUEST_KEY, call).distinct()
     others = calls.filter(~is_rate_limited()).select(
-        *REQUEST_KEY, F.struct(*CALL_ORDER).alias("ended"), call_status().alias("status"), "text"
+        *REQUEST_KEY, call, F.lit(0).alias("limit_no"), call_status().alias("ending"), "text"
     )
+    first_limits = top_rows(limits, REQUEST_KEY, ["call"], MAX_CALLS, "limit_no")
     return others.unionByName(first_limits, allowMissingColumns=True)
 
 
-def _verdict(of_request: Column) -> dict[str, Column]:
-    """Aggregates over the evidence of one request. Each is apart, so unused ones are pruned."""
-    ended = F.when(of_request, F.col("ended"))
-    first = F.min(ended)
-    limited = F.collect_list(F.when(of_request, F.col("limited")))
-    limits = F.size(F.filter(limited, lambda call: first.isNull() | (call < first)))
-    decided = first.isNotNull() & (limits < MAX_CALLS)
-    status = (
-        F.when(decided, F.min_by("status", ended)).when(limits > 0, "rate_limited").otherwise("missing")
-    )
-    return {
-        "text": F.when(status == "ok", strip(F.min_by("text", ended))).otherwise(""),
-        "status": status,
-        "calls": limits + decided.cast("int"),
-        "limits": limits,
-        "decided_at": F.when(decided, first["called_at"]),
-    }
+class _Verdict:
+    """SQL aggregates over the evidence rows that meet `condition`, which make up one request.
+
+    They are plain minima, so they combine before the shuffle, and unused ones are pruned.
+    """
+
+    def __init__(self, condition: str):
+        ending, *limits = (
+            f"if({condition} AND limit_no = {number}, call, NULL)" for number in range(MAX_CALLS + 1)
+        )
+        met = (f"int(coalesce(min({n}) < min({ending}), min({n}) IS NOT NULL))" for n in limits)
+        *earlier, last = met
+        self.limits = f"({' + '.join([*earlier, last])})"
+        self.decided = f"(min({ending}) IS NOT NULL AND {last} = 0)"
+        self.decided_at = f"if({self.decided}, min({ending}).called_at, NULL)"
+        self.status = (
+            f"CASE WHEN {self.decided} THEN min_by(ending, {ending}) "
+            f"WHEN bool_or({condition}) THEN 'rate_limited' ELSE 'missing' END"
+        )
+        self._text = f"if({self.status} = 'ok', min_by(text, {ending}), '')"
+
+    def text(self) -> Column:
+        """The stripped reply; empty unless the request was decided with one."""
+        return strip(F.expr(self._text))
 
 
-def _waits(backoff_s: tuple[int, ...]) -> Column:
-    return F.lit([0, *accumulate(backoff_s)])
+def _total_waits() -> Column:
+    """For a row's preset, the seconds waited in all after 0, 1, 2 and 3 rate limits."""
+    waits = F.lit([0, *accumulate(EXPONENTIAL_BACKOFF_S)])
+    for name, preset in PRESETS.items():
+        if preset.backoff_s != EXPONENTIAL_BACKOFF_S:
+            own = F.lit([0, *accumulate(preset.backoff_s)])
+            waits = F.when(F.col("preset") == name, own).otherwise(waits)
+    return waits

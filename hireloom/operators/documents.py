@@ -53,6 +53,9 @@ def _decoded(decoder: Decoder, content: bytes | None) -> dict:
         return {"error": "empty file"}
     try:
         pages = [page.encode("utf-8", "replace") for page in decoder(content)]
+    except ImportError:
+        # A missing package is no fault of the file, and must not send all files to quarantine.
+        raise
     except Exception as error:
         return {"error": f"{type(error).__name__}: {error}".encode("utf-8", "replace")}
     return {"pages": pages} if pages else {"error": "no pages"}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from hireloom.functions.markup import Element, Page, attributes
+from hireloom.functions.markup import Element, Page
 from hireloom.functions.selectors import compile_selector
 from hireloom.functions.text import join_nonblank, nonblank_items, or_empty
 from hireloom.functions.urls import resolve
@@ -115,7 +115,7 @@ def _values(field: Field, found: dict[str, list[Element]], url: str | None) -> l
 def _value(element: Element, attr: str, url: str | None) -> str | None:
     if attr == "text":
         return element.text()
-    value = attributes(element.written).get(attr)
+    value = element.tag.attributes.get(attr)
     return resolve(url, value) if value is not None and attr in _LINK_ATTRIBUTES else value
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,10 +63,15 @@ def with_prompts(rows: DataFrame, prompts: Prompts, stage: str) -> DataFrame:
 
     Rows whose preset and level have no template for the stage are left out.
     """
-    slots = {"question": F.col("question")}
-    if stage == FEEDBACK:
-        slots["answer"] = F.col("answer")
-    prompt, temperature, max_tokens = (F.lit(None).cast(t) for t in ("string", "double", "int"))
+    has_template, columns = _request_columns(prompts, stage)
+    return rows.filter(has_template).withColumns(columns)
+
+
+@lru_cache(maxsize=8)
+def _request_columns(prompts: Prompts, stage: str) -> tuple[Column, dict[str, Column]]:
+    """The templates as expressions, so that they need no join; loops build them only once."""
+    slots = {name: F.col(name) for name in (["question", ANSWER] if stage == FEEDBACK else ["question"])}
+    prompt, temperature, max_tokens = (F.lit(None).cast(kind) for kind in ("string", "double", "int"))
     has_template = F.lit(False)
     for (preset, level), template in prompts.of_stage(stage).items():
         applies = (F.col("preset") == preset) & (F.col("level") == level)
@@ -73,9 +79,8 @@ def with_prompts(rows: DataFrame, prompts: Prompts, stage: str) -> DataFrame:
         temperature = F.when(applies, template.temperature).otherwise(temperature)
         max_tokens = F.when(applies, template.max_tokens).otherwise(max_tokens)
         has_template |= applies
-    return rows.filter(has_template).withColumns(
-        {"stage": F.lit(stage), "prompt": prompt, "temperature": temperature, "max_tokens": max_tokens}
-    )
+    settings = {"prompt": prompt, "temperature": temperature, "max_tokens": max_tokens}
+    return has_template, {"stage": F.lit(stage), **settings}
 
 
 def keep_successes(replies: DataFrame, column: str) -> DataFrame:
@@ -90,6 +95,10 @@ class Writer:
     prompts: Prompts
     model: Model
 
+    def about(self, questions: DataFrame) -> "Writer":
+        """This writer for attempts on `questions` only, which spares a replay most of its log."""
+        return Writer(self.prompts, self.model.about(questions.select("question_id")))
+
     def ask(self, attempts: DataFrame, stage: str) -> DataFrame:
         """The attempts that get a reply at `stage`, with the reply in a column of that name."""
         replies = self.model.complete(with_prompts(attempts, self.prompts, stage))

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hireloom.operators.call_log import HTTP_OK, HTTP_RATE_LIMIT, REQUEST_KEY
-from hireloom.operators.models import ReplayedModel
+from hireloom.operators.models import Model, ReplayedModel
 from hireloom.presets import PAUSE_S, SAFETY_THRESHOLDS, backoff_of
 from hireloom.runtime import checkpoint, ship_package, store
 from hireloom.sources.tables import SCHEMAS
@@ -46,7 +46,7 @@ Client = Callable[[ModelRequest], ModelResponse]
 
 
 @dataclass(frozen=True)
-class HostedModel:
+class HostedModel(Model):
     """A live model reached through clients that `connect` makes, one per task.
 
     Each of the `clients` tasks pauses `pause_s` before every call, so the cluster makes at most

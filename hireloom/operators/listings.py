@@ -71,6 +71,12 @@ def name_set() -> Column:
     return F.sort_array(F.array_distinct("entries.name"))
 
 
+def stop_reason(repeats: Column) -> Column:
+    """Why pagination ends at a parsed page that `repeats` the one before or not; null if it goes on."""
+    empty, last = F.col("cards") == 0, ~F.col("has_next")
+    return F.when(empty, "no_cards").when(last, "no_next").when(repeats, "repeat")
+
+
 def mark_stops(parsed: DataFrame, crawls: OrderedGroups) -> DataFrame:
     """Add what pagination says about each page, in the order of `crawls`.
 
@@ -80,11 +86,8 @@ def mark_stops(parsed: DataFrame, crawls: OrderedGroups) -> DataFrame:
     """
     pages = crawls.annotate(parsed.withColumn("names", name_set()), before=previous(F.col("names")))
     repeats = F.col("names") == F.coalesce("before", F.array().cast("array<string>"))
-    reason = (
-        F.when(F.col("cards") == 0, "no_cards").when(~F.col("has_next"), "no_next").when(repeats, "repeat")
-    )
     pages = crawls.annotate(
-        pages.withColumns({"repeats": repeats, "stop_reason": reason}).drop("before"),
+        pages.withColumns({"repeats": repeats, "stop_reason": stop_reason(repeats)}).drop("before"),
         stops=sum_before(F.isnotnull("stop_reason")),
         entries_before=sum_before(F.size("entries")),
     )

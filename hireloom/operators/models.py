@@ -3,7 +3,9 @@
 A request is a row with the request key, `prompt`, `temperature` and `max_tokens`.
 """
 
+import copy
 import math
+from collections.abc import Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hireloom.operators.call_log import ATTEMPT_KEY, REQUEST_KEY, request_replies
 from hireloom.operators.portions import appended_so_far, portions
+from hireloom.operators.skew import lookup
 from hireloom.presets import ANSWER
 from hireloom.runtime import checkpoint, store
 
@@ -32,8 +35,12 @@ class Model(Protocol):
     def complete(self, requests: DataFrame) -> DataFrame:
         """`requests` with `text` (stripped, empty on failure), `status`, `calls` and `wait_s`."""
 
+    def about(self, questions: DataFrame) -> "Model":
+        """This model, told that it will be asked about these few `questions` only."""
+        return self
 
-class ReplayedModel:
+
+class ReplayedModel(Model):
     """Answers requests from a call log, as a join and without waiting.
 
     With `reuse`, the log is decided once and stored, which pays off in jobs that ask many times.
@@ -45,14 +52,23 @@ class ReplayedModel:
     def __init__(self, calls: DataFrame, reuse: bool = False):
         self.recorded = calls.filter(F.col("stage") == ANSWER).select(*ATTEMPT_KEY)
         self._replies = store(request_replies(calls)) if reuse else request_replies(calls)
+        self._guide = self._replies if reuse else calls
 
     def complete(self, requests: DataFrame) -> DataFrame:
         """`requests` with their logged replies."""
         unanswered = {"text": "", "status": "missing", "calls": 0, "wait_s": 0}
         return requests.join(self._replies, REQUEST_KEY, "left").fillna(unanswered)
 
+    def about(self, questions: DataFrame) -> "ReplayedModel":
+        """The replay of these questions alone, stored so that the whole log is not read again."""
+        narrowed = copy.copy(self)
+        narrowed._replies = narrowed._guide = store(
+            lookup(self._replies, questions, ["question_id"], ["attempt"], "left_semi", self._guide)
+        )
+        return narrowed
+
 
-class StoredReplies:
+class StoredReplies(Model):
     """A model whose replies are kept in `folder`, so that no stored request is paid for again.
 
     Replies are appended a portion at a time, so a crash or a lost executor repeats at most the
@@ -78,7 +94,7 @@ class StoredReplies:
         stored = appended_so_far(spark, self._folder, _STORED_SCHEMA)
         return requests.join(stored, key).drop("request_hash")
 
-    def _portions(self, missing: DataFrame):
+    def _portions(self, missing: DataFrame) -> Iterable[DataFrame]:
         size = self._model.requests_per_commit
         count = 1 if size is None else math.ceil(missing.count() / size)
         if count <= 1:

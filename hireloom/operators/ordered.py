@@ -5,15 +5,14 @@ table is cut into slices along its order. Windows run inside each slice, and wha
 comes from a summary with one row per slice. Other groups take the plain window.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hireloom.operators.skew import measure, range_number
-from hireloom.runtime import checkpoint
+from hireloom.operators.skew import measure
+from hireloom.runtime import checkpoint, counted
 
 
 @dataclass(frozen=True)
@@ -91,20 +90,17 @@ def _add(inside: Column, carried: Column) -> Column:
 class OrderedGroups:
     """The groups of a table under `keys`, each sorted by `order`; one group if there are no keys.
 
-    `guide` is read once to choose the cuts: any cheap table with the key and order columns that
-    is spread like the rows to annotate. Key and order columns must not be null, order columns
-    are integers or timestamps, and together they must tell the rows apart.
+    `guide` is probed to choose the cuts: any cheap table with the key and order columns that is
+    spread like the rows to annotate, with its row count as `total` if that is known. Key and order
+    columns must not be null, order columns are integers or timestamps, and together they must
+    tell the rows apart.
     """
 
-    def __init__(self, guide: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, guide: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None
+    ):
         self._keys, self._order = list(keys), list(order)
-        positions = [_position(guide, name) for name in order[:2]]
-        spread = measure(guide, keys, positions)
-        self._is_cut = None
-        if spread.hot_hashes or not keys:
-            self._is_cut = spread.is_hot() if keys else F.lit(True)
-            slice_number = _slice_number(positions, spread.quantiles)
-            self._slice = F.when(self._is_cut, slice_number).otherwise(-1)
+        self._spread = measure(guide, keys, [_position(guide, name) for name in order], total=total)
 
     def annotate(
         self, rows: DataFrame, *, also_by: Sequence[str] = (), stored: bool = False, **columns: Running
@@ -115,12 +111,13 @@ class OrderedGroups:
         first unless the caller says that it is `stored` already.
         """
         keys = [*self._keys, *also_by]
-        if self._is_cut is None:
+        if not self._spread.hot_hashes:
             group = Window.partitionBy(*keys).orderBy(*self._order)
             return rows.withColumns(
                 {name: c.combine(c.inside(group), F.lit(None)) for name, c in columns.items()}
             )
-        sliced = (rows if stored else checkpoint(rows)).withColumn("_slice", self._slice)
+        rows = rows if stored else checkpoint(rows)
+        sliced = rows.withColumn("_slice", self._spread.slice_number())
         one_slice = Window.partitionBy(*keys, "_slice").orderBy(*self._order)
         inside = sliced.withColumns({name: c.inside(one_slice) for name, c in columns.items()})
         joined = inside.join(self._carried(sliced, keys, columns), [*keys, "_slice"], "left")
@@ -131,7 +128,7 @@ class OrderedGroups:
         """What each slice of a cut group takes over from the group's other slices."""
         order = F.struct(*self._order)
         summary = (
-            sliced.filter(self._is_cut)
+            sliced.filter(self._spread.is_hot())
             .groupBy(*keys, "_slice")
             .agg(*(c.summarize(order).alias(name) for name, c in columns.items()))
         )
@@ -145,27 +142,14 @@ def _position(rows: DataFrame, name: str) -> Column:
     return F.unix_micros(name) if dict(rows.dtypes)[name] == "timestamp" else F.col(name)
 
 
-def _slice_number(positions: Sequence[Column], quantiles: Sequence[list[int]]) -> Column:
-    """A number that never falls along the order and changes at each quantile.
-
-    A value of the first order column that spans several quantiles is cut by the second.
-    """
-    repeats = Counter(quantiles[0])
-    number = range_number(positions[0], sorted(repeats))
-    crowded = [value for value, count in repeats.items() if count > 1]
-    if not crowded or len(positions) == 1:
-        return number
-    cuts = sorted(set(quantiles[1]))
-    part = F.when(positions[0].isin(crowded), range_number(positions[1], cuts)).otherwise(len(cuts))
-    return number * (len(cuts) + 1) + part
-
-
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
     """`rows` with the column `name` counting from 1 by `order`, per group of `within`."""
+    rows, total = counted(rows)
     rows = checkpoint(rows)
-    return OrderedGroups(rows, within, order).annotate(rows, stored=True, **{name: row_number()})
+    groups = OrderedGroups(rows, within, order, total())
+    return groups.annotate(rows, stored=True, **{name: row_number()})
 
 
 def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -177,10 +161,8 @@ def in_loads(rows: DataFrame, by: str, loads: int) -> list[DataFrame]:
     """`rows` divided into at most `loads` similarly large ranges of the never-null column `by`."""
     if loads < 1:
         raise ValueError(f"at least one load is needed, not {loads}")
-    position = _position(rows, by)
-    cuts = sorted(set(measure(rows, (), [position], loads).quantiles[0])) if loads > 1 else []
-    parts = []
-    for cut in cuts:
-        parts.append(rows.filter(position <= cut))
-        rows = rows.filter(position > cut)
+    position, parts = _position(rows, by), []
+    for cut in sorted({place[1] for place in measure(rows, (), [position], slices=loads).cuts}):
+        parts.append(rows.filter(position < cut))
+        rows = rows.filter(position >= cut)
     return [*parts, rows]

@@ -24,5 +24,5 @@ def portions(rows: DataFrame, number: Column, key: Sequence[str]) -> Iterator[Da
 def appended_so_far(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet rows now in `folder`; none if nothing was appended yet."""
     if filesystem.exists(spark, folder):
-        return spark.read.schema(schema).parquet(folder)
+        return spark.read.schema(schema).parquet(filesystem.literal(folder))
     return spark.createDataFrame([], schema).limit(0)

@@ -12,6 +12,9 @@ from hireloom.sources import filesystem
 
 MAX_ROUNDS = 10
 
+# The model is told which questions are left whenever they have become this many times fewer.
+_NARROWING = 4
+_LARGEST_SPARE_WAVE = 100_000
 _ROUND_SCHEMA = (
     "question_id bigint, question string, rounds int, attempts int, records int, "
     "fresh array<struct<attempt: bigint, answer: string, feedback: string>>"
@@ -55,28 +58,30 @@ def fill_quota(
     even if a question always fails. Each round is stored in `folder`, and a second call with the
     same questions and folder goes on after the last finished one.
     """
-    if max_rounds < 1:
-        raise ValueError(f"at least one round is needed, not {max_rounds}")
+    if min(quota, max_rounds) < 1:
+        raise ValueError(f"quota and rounds must be at least 1, not {quota} and {max_rounds}")
     spark = questions.sparkSession
     reader = spark.read.schema(_ROUND_SCHEMA)
     lacks = F.col("records") < quota
     state = questions.select(
         "question_id", "question", F.lit(0).alias("attempts"), F.lit(0).alias("records")
     )
-    stored = []
+    stored, in_play = [], questions.count()
     for number in range(1, max_rounds + 1):
         stored.append(f"{folder}/round-{number:04d}")
         if filesystem.is_done(spark, stored[-1]):
-            state = reader.parquet(stored[-1])
-            finished = state.filter(lacks).isEmpty()
+            state = reader.parquet(filesystem.literal(stored[-1])).filter(lacks)
+            lacking = state.count()
         else:
-            played, lacking = counted(_round(state.filter(lacks), writer, quota, number), lacks)
-            state = store(played, stored[-1])
+            played, still_lacking = counted(_round(state, writer, quota, number), lacks)
+            state = store(played, stored[-1]).filter(lacks)
             filesystem.mark_done(spark, stored[-1])
-            finished = lacking() == 0
-        if finished:
+            lacking = still_lacking()
+        if not lacking:
             break
-    return QuotaRun(reader.parquet(*stored), quota)
+        if lacking * _NARROWING <= in_play:
+            writer, in_play = writer.about(state), lacking
+    return QuotaRun(reader.parquet(*map(filesystem.literal, stored)), quota)
 
 
 def _round(lacking: DataFrame, writer: Writer, quota: int, number: int) -> DataFrame:
@@ -101,20 +106,22 @@ def _round(lacking: DataFrame, writer: Writer, quota: int, number: int) -> DataF
 
 
 def run_waves(
-    questions: DataFrame, preset: Preset, writer: Writer, folder: str, target: int
+    questions: DataFrame, preset: Preset, writer: Writer, folder: str, target: int, growth: int = 1
 ) -> DataFrame:
     """Try candidates in question and level order until `target` of them have succeeded.
 
     Each wave tries as many as are still missing, so nothing is requested beyond the last record,
     and is stored in `folder`. Returns the tried candidates with their `wave`; `answer` and
-    `feedback` are null where the attempt failed.
+    `feedback` are null where the attempt failed. Where requests are free, a `growth` above 1
+    makes each wave larger by that factor, which takes fewer waves and may pass the target.
     """
     spark = questions.sparkSession
     order = ["question_id", "level"]
     untried = first_attempts(questions.select("question_id", "question"), preset)
     stored, missing = [], target
     while missing > 0:
-        head = untried.select(*order).orderBy(*order).limit(missing)
+        size = min(missing * growth ** (len(stored) + 1), max(missing, _LARGEST_SPARE_WAVE))
+        head = untried.select(*order).orderBy(*order).limit(size)
         last = head.agg(F.max(F.struct(*order))).first()[0]
         if last is None:
             break
@@ -127,7 +134,7 @@ def run_waves(
         missing -= successes()
     if not stored:
         return spark.createDataFrame([], _WAVE_SCHEMA)
-    return spark.read.schema(_WAVE_SCHEMA).parquet(*stored)
+    return spark.read.schema(_WAVE_SCHEMA).parquet(*map(filesystem.literal, stored))
 
 
 def _up_to(last: Row) -> Column:

@@ -1,6 +1,7 @@
 """Finding the keys that hold a large share of a table, and joining on them evenly."""
 
 import json
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,25 +13,39 @@ from hireloom.runtime import task_count
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 8192
+PROBES_PER_SLICE = 64
 # One task handles a group of this many rows quickly, whatever share of the table it is.
 SMALL_GROUP_ROWS = 20_000
 
 
 @dataclass(frozen=True)
 class Distribution:
-    """How a table's rows spread over its keys and along some numeric columns.
+    """The hot keys of a table, and where to cut their rows into even slices.
 
-    It only steers where rows go: a poor estimate costs balance and never changes a result.
+    A row's `place` is an array of its key's hash and its positions; `cuts` are ascending places.
+    They only steer where rows go: a poor estimate costs balance and never changes a result.
     """
 
     keys: Sequence[str]
     slices: int
-    hot_hashes: list[int]
-    quantiles: list[list[int]]
+    place: Column
+    hot_hashes: Sequence[int] = ()
+    cuts: Sequence[Sequence[int]] = ()
 
     def is_hot(self) -> Column:
-        """Whether a row's key holds more rows than a slice of the table."""
-        return F.expr(f"hash({', '.join(self.keys)}) IN ({', '.join(map(str, self.hot_hashes))})")
+        """Whether a row's key is hot."""
+        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(map(str, self.hot_hashes))})")
+
+    def slice_number(self) -> Column:
+        """For a row of a hot key, how many cuts lie at or before its place; -1 for other rows."""
+        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
+        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length() or 1))]
+
+        def bisect(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.try_element_at(cuts, further) <= self.place, further).otherwise(passed)
+
+        return F.when(self.is_hot(), F.aggregate(F.lit(strides), F.lit(0), bisect)).otherwise(-1)
 
     def join(
         self, facts: DataFrame, details: DataFrame, spread_by: Sequence[str], how: str = "inner"
@@ -45,36 +60,35 @@ class Distribution:
 
 
 def measure(
-    rows: DataFrame, keys: Sequence[str], positions: Sequence[Column] = (), slices: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    positions: Sequence[Column] = (),
+    *,
+    slices: int | None = None,
+    total: int | None = None,
 ) -> Distribution:
-    """Sketch `rows` in one pass, bringing back at most `slices` numbers per column.
+    """Probe how the `total` of `rows` spreads over `keys` and along integer `positions`.
 
-    A key is hot if its hash occurs at two neighbouring quantiles of all key hashes.
+    Like a range partitioning, this looks at the places of a fixed number of random rows per slice.
+    A key is hot if it would fill more than two slices. Without keys, the table is one hot group.
     """
     slices = slices or min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
-    shares = _array_literal([i / slices for i in range(1, slices)], "double")
-    columns = [*positions, F.hash(*keys)] if keys else positions
-    sketches = (F.percentile_approx(column, shares, 8 * slices) for column in columns)
-    total, *found = rows.agg(F.count("*"), *sketches).first()
-    quantiles = [values or [] for values in found]
-    hashes = Counter(quantiles.pop() if keys else ())
-    hot = [h for h, n in hashes.items() if n > 1 and total * n / slices > SMALL_GROUP_ROWS]
-    return Distribution(keys, slices, hot, quantiles)
-
-
-def range_number(value: Column, cuts: Sequence[int]) -> Column:
-    """How many of the ascending `cuts` are at most `value`, found by bisection."""
-    table = _array_literal(cuts, "bigint")
-    strides = _array_literal([1 << bit for bit in reversed(range(len(cuts).bit_length()))], "int")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1) <= value, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    place = F.array(F.expr(f"bigint({_key_hash(keys)})"), *positions)
+    total = rows.count() if total is None else total
+    if keys and total <= SMALL_GROUP_ROWS:
+        return Distribution(keys, slices, place)
+    share = min(1.0, PROBES_PER_SLICE * slices / max(total, 1))
+    probes = sorted(row[0] for row in rows.sample(share, seed=0).select(place).collect())
+    per_slice = max(1, math.ceil(len(probes) / slices))
+    limit = max(2 * per_slice, SMALL_GROUP_ROWS * share)
+    sizes = Counter(probe[0] for probe in probes)
+    hot = {key for key, size in sizes.items() if size > limit} if keys else {0}
+    cuts = [probe for probe in probes if probe[0] in hot][per_slice::per_slice]
+    return Distribution(keys, slices, place, sorted(hot), cuts)
 
 
-def _array_literal(values: Sequence[float], kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})" if keys else "0"
 
 
 def lookup(
@@ -103,4 +117,4 @@ def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if splits <= cores else rows
+    return rows.repartition(cores) if splits < cores else rows

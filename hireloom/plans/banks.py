@@ -72,7 +72,7 @@ def read_bank(spark: SparkSession, path: str, expected: int = EXPECTED_QUESTIONS
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(path)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").load(filesystem.literal(path)).select("path", "content")
     uploads = checkpoint(parse_uploads(files))
     if faulty := uploads.filter(F.col("status") != "ok").select("path", "status").first():
         raise ValueError(f"{faulty.path} is no bank with a {QUESTION_HEADER} column: {faulty.status}")

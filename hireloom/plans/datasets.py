@@ -29,7 +29,7 @@ from hireloom.operators.ranking import earliest, top_rows
 from hireloom.operators.skew import lookup
 from hireloom.presets import CAPPED, GRADED, GRADED_TARGET, INSTRUCTION, PRESETS, Preset, Prompts
 from hireloom.runtime import checkpoint, counted, scratch_folder, store, together
-from hireloom.sources import json_arrays
+from hireloom.sources import filesystem, json_arrays
 from hireloom.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -83,15 +83,13 @@ def capped_dataset(
 ) -> Dataset:
     """Try each question once, in order, and export the first `cap` successes.
 
-    A live model is asked in waves, so that it gets no request past the last record.
+    The model is asked in waves, so that a live one gets no request past the last record.
     """
     preset = replace(CAPPED, cap=cap)
     writer, usable = _writer(prompts, preset, model, output), usable_questions(questions)
-    if model.recorded is None:
-        waves = scratch_folder(questions.sparkSession, "waves")
-        records = run_waves(usable, preset, writer, waves, cap).dropna(subset="feedback")
-    else:
-        records = writer.run(first_attempts(usable, preset)).orderBy("question_id").limit(cap)
+    waves = scratch_folder(questions.sparkSession, "waves")
+    tried = run_waves(usable, preset, writer, waves, cap, growth=1 if model.recorded is None else 3)
+    records = tried.dropna(subset="feedback").orderBy("question_id").limit(cap)
     return _publish(records, questions, preset, output)
 
 
@@ -219,7 +217,7 @@ def _logged_successes(calls: DataFrame) -> DataFrame:
 
 
 def combine_exports(spark: SparkSession, exports: Mapping[str, str], output: str) -> DataFrame:
-    """Read keyed exports, given as folders by preset name, into one instruction set at `output`.
+    """Read keyed exports, given as folders by preset name, into one instruction set in `combined`.
 
     The set is written as JSON Lines, which training tools can read in splits.
     """
@@ -228,8 +226,9 @@ def combine_exports(spark: SparkSession, exports: Mapping[str, str], output: str
         records = read_export(spark, PRESETS[name], folder, keyed=True).drop("batch_no")
         parts.append(records if name == INSTRUCTION.name else as_instructions(records))
     combined = reduce(DataFrame.unionByName, parts)
-    combined.write.mode("overwrite").json(output)
-    return spark.read.schema(combined.schema).json(output, mode="FAILFAST")
+    folder = f"{output}/combined"
+    combined.write.mode("overwrite").json(folder)
+    return spark.read.schema(combined.schema).json(filesystem.literal(folder), mode="FAILFAST")
 
 
 def export_logged_runs(questions: DataFrame, calls: DataFrame, output: str) -> dict[str, str]:

@@ -23,24 +23,24 @@ def cards(pages: DataFrame) -> DataFrame:
 
 
 def company_directory(pages: DataFrame, output: str) -> DataFrame:
-    """Export each crawl's names and links, up to where its pagination ends, as CSV at `output`.
+    """Export each crawl's names and links, up to where its pagination ends, as CSV in `links`.
 
     A last page that was served twice gives its rows twice; `merge_lists` removes such repeats.
     """
     entries = kept_entries(paginate(pages)).select("crawl_id", "row_no", "page_no", "name", "url")
     entries = checkpoint(entries)
-    write_csv(entries, output, LIST_HEADERS, ["crawl_id", "row_no"])
+    write_csv(entries, f"{output}/links", LIST_HEADERS, ["crawl_id", "row_no"])
     return entries
 
 
 def write_lists(links: DataFrame, output: str) -> None:
-    """Export each list of a link table into a CSV subfolder of its own, in link order."""
-    write_csv(links, output, LIST_HEADERS, ["link_id"], apart_by=["list_id"])
+    """Export each list of a link table into a CSV folder of its own under `lists`, in link order."""
+    write_csv(links, f"{output}/lists", LIST_HEADERS, ["link_id"], apart_by=["list_id"])
 
 
-def read_lists(spark: SparkSession, folder: str) -> DataFrame:
+def read_lists(spark: SparkSession, output: str) -> DataFrame:
     """The lists that `write_lists` exported, with `row_no` counting within each."""
-    return read_csv(spark, folder, LIST_HEADERS, apart_by=["list_id"])
+    return read_csv(spark, f"{output}/lists", LIST_HEADERS, apart_by=["list_id"])
 
 
 def read_link_list(spark: SparkSession, path: str) -> DataFrame:

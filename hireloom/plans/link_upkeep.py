@@ -28,8 +28,8 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def fetch_pages(links: DataFrame, site: Site, output: str) -> DataFrame:
-    """Request each listed url once and store the responses, so that extraction can run offline."""
-    return store(site.fetch(listed_urls(links)), output)
+    """Request each listed url once and store the responses in `pages`, for extraction offline."""
+    return store(site.fetch(listed_urls(links)), f"{output}/pages")
 
 
 def refetch_queue(

@@ -106,7 +106,7 @@ def crawl_to_profiles(
 
 
 def change_history(fetches: DataFrame, fields: Sequence[Field], output: str) -> DataFrame:
-    """Store each value that a company field has had, with its period and number of fetches.
+    """Store in `history` each value that a company field has had, with its period and fetches.
 
     An empty value is no change, since a login page or a broken layout gives one too.
     """
@@ -139,7 +139,7 @@ def change_history(fetches: DataFrame, fields: Sequence[Field], output: str) ->
         F.col("ended.fetched_at").alias("valid_to"),
         (F.coalesce("ended.place", F.col("total") + 1) - F.col("place")).alias("fetches"),
     )
-    return store(history, output)
+    return store(history, f"{output}/history")
 
 
 class StoredProfiles:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.operators.extraction import Field, load_fields, match_fields
+from hireloom.operators.extraction import Field, match_fields
 from hireloom.operators.ordered import in_loads
 from hireloom.operators.sites import ReplayedSite
 from hireloom.operators.skew import use_all_cores
 from hireloom.plans import estimators, link_upkeep, profile_reports, profiles
 from hireloom.queries import LOADS
+from hireloom.queries.inputs import fetches_and_fields
 from hireloom.runtime import scratch_folder
 from hireloom.sources.tables import read_table, read_tables, stream_table
 from hireloom.streaming.companies import newest_profiles
@@ -20,12 +21,6 @@ ARTICLE_FIELDS = (
 )
 
 
-def fetches_and_fields(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Field]]:
-    """The fetch log of a table folder and the selectors to read its pages with."""
-    fetches, fields = read_tables(spark, data_dir, "company_pages", "profile_fields")
-    return fetches, load_fields(fields)
-
-
 def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored response for every listed url."""
     links, fetches = read_tables(spark, data_dir, "company_links", "company_pages")

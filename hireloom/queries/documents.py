@@ -9,26 +9,15 @@ from hireloom.operators.documents import (
     pdf_files,
     settle_pages,
 )
-from hireloom.operators.local_model import ReplayedReplies
 from hireloom.operators.ordered import in_loads
 from hireloom.plans import documents, resumes
-from hireloom.presets import Prompts, Template
 from hireloom.queries import LOADS
+from hireloom.queries.inputs import load_prompts, resume_replay
 from hireloom.runtime import scratch_folder
 from hireloom.sources.tables import read_table, read_tables, stream_table
 from hireloom.streaming.documents import complete_documents, typed_resumes
 
 
-def resume_template(spark: SparkSession, data_dir: str) -> Template:
-    """The template of a table folder that asks for résumé fields."""
-    return Prompts.from_table(read_table(spark, data_dir, "prompt_templates")).resume()
-
-
-def _replay(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Template, ReplayedReplies]:
-    files, replies = read_tables(spark, data_dir, "resume_files", "resume_replies")
-    return files, resume_template(spark, data_dir), ReplayedReplies(replies)
-
-
 def document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, digest and readability of every PDF upload."""
     return documents.inventory(pdf_files(read_table(spark, data_dir, "resume_files")))
@@ -53,19 +42,19 @@ def layout_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompt and completion of every résumé."""
-    return resumes.completion_table(*_replay(spark, data_dir), scratch_folder(spark, "completions"))
+    return resumes.completion_table(*resume_replay(spark, data_dir), scratch_folder(spark, "completions"))
 
 
 def resume_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fields of every résumé, without storing anything."""
-    files, template, model = _replay(spark, data_dir)
+    files, template, model = resume_replay(spark, data_dir)
     completions = resumes.complete(resumes.readable_resumes(files), template, model)
     return resumes.with_fields(completions.select("doc_id", "completion")).drop("completion")
 
 
 def resume_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of résumés with their reply and typed fields."""
-    return resumes.resume_table(*_replay(spark, data_dir), scratch_folder(spark, "resumes"))
+    return resumes.resume_table(*resume_replay(spark, data_dir), scratch_folder(spark, "resumes"))
 
 
 def resume_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +65,13 @@ def resume_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the replies to each résumé parse, agree and keep to the document."""
     files, replies = read_tables(spark, data_dir, "resume_files", "resume_replies")
-    template = resume_template(spark, data_dir)
+    template = load_prompts(spark, data_dir).resume()
     return resumes.audit_replies(resumes.readable_resumes(files), replies, template)
 
 
 def applicant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored applicants after all uploads have been merged in, oldest first."""
-    files, template, model = _replay(spark, data_dir)
+    files, template, model = resume_replay(spark, data_dir)
     stored = resumes.Applicants(spark, scratch_folder(spark, "applicants"))
     for load in in_loads(files, "uploaded_at", LOADS):
         stored.merge(load, template, model)
@@ -93,7 +82,7 @@ def stream_resume_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The résumé fields kept while files and replies are read as two streams."""
     files, replies = (stream_table(spark, data_dir, name) for name in ("resume_files", "resume_replies"))
     output = scratch_folder(spark, "resumes")
-    return typed_resumes(files, replies, resume_template(spark, data_dir), output).finish()
+    return typed_resumes(files, replies, load_prompts(spark, data_dir).resume(), output).finish()
 
 
 def assemble_document(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,32 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.operators import quotas
-from hireloom.operators.call_log import belongs_to
 from hireloom.operators.generation import Writer, usable_questions
-from hireloom.operators.models import ReplayedModel
 from hireloom.operators.ordered import in_loads
 from hireloom.plans import banks, datasets, run_reports
-from hireloom.presets import CAPPED, GRADED, GRADED_TARGET, INSTRUCTION, Preset, Prompts
+from hireloom.presets import CAPPED, GRADED, GRADED_TARGET, INSTRUCTION
 from hireloom.queries import LOADS
+from hireloom.queries.inputs import load_prompts, replay
 from hireloom.runtime import scratch_folder
 from hireloom.sources.tables import read_table, read_tables, stream_table
 from hireloom.streaming.generation import graded_records
 
 
-def load_prompts(spark: SparkSession, data_dir: str) -> Prompts:
-    """The templates of a table folder."""
-    return Prompts.from_table(read_table(spark, data_dir, "prompt_templates"))
-
-
-def replay(
-    spark: SparkSession, data_dir: str, preset: Preset, reuse: bool = False
-) -> tuple[DataFrame, Prompts, ReplayedModel]:
-    """The questions, prompts and played-back model for a run of `preset`."""
-    questions, calls = read_tables(spark, data_dir, "questions", "model_calls")
-    prompts = load_prompts(spark, data_dir).of_preset(preset)
-    return questions, prompts, ReplayedModel(calls.filter(belongs_to(preset)), reuse)
-
-
 def question_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and question count of every uploaded bank."""
     return banks.validate_uploads(read_table(spark, data_dir, "question_files"))
@@ -100,7 +85,7 @@ def graded_dataset_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graded records saved while the questions are read as a stream."""
-    _, prompts, model = replay(spark, data_dir, GRADED, reuse=True)
+    _, prompts, model = replay(spark, data_dir, GRADED)
     questions = stream_table(spark, data_dir, "questions")
     return graded_records(questions, prompts, model, scratch_folder(spark, "graded")).finish()
 
@@ -118,7 +103,7 @@ def combined_instruction_records(spark: SparkSession, data_dir: str) -> DataFram
     """The exports of all three presets, read back into one instruction-tuning set."""
     output = scratch_folder(spark, "combined")
     exports = datasets.export_logged_runs(*read_tables(spark, data_dir, "questions", "model_calls"), output)
-    combined = datasets.combine_exports(spark, exports, f"{output}/combined")
+    combined = datasets.combine_exports(spark, exports, output)
     return combined.select("preset", "question_id", "level", "attempt", *INSTRUCTION.export_keys)
 
 

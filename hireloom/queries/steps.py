@@ -14,9 +14,7 @@ from hireloom.operators.ordered import in_order, number_rows
 from hireloom.plans import datasets, directory, profiles
 from hireloom.plans.resumes import readable_resumes
 from hireloom.presets import ANSWER, CAPPED, FEEDBACK, GRADED, INSTRUCTION, Preset
-from hireloom.queries.companies import fetches_and_fields
-from hireloom.queries.documents import resume_template
-from hireloom.queries.generation import load_prompts, replay
+from hireloom.queries.inputs import fetches_and_fields, load_prompts, replay
 from hireloom.runtime import checkpoint, scratch_folder
 from hireloom.sources.csv_files import write_csv
 from hireloom.sources.json_arrays import with_batch_no
@@ -49,7 +47,7 @@ def level_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extraction template filled with each résumé's whole text."""
-    prompt = render(resume_template(spark, data_dir).text, text=document_text())
+    prompt = render(load_prompts(spark, data_dir).resume().text, text=document_text())
     resumes = readable_resumes(read_table(spark, data_dir, "resume_files"))
     return resumes.select("doc_id", prompt.alias("prompt"))
 

@@ -69,7 +69,7 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark, "stage")
     rows.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
 
 
 def counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:

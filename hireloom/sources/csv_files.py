@@ -1,9 +1,11 @@
 """Spreadsheet-ready CSV: UTF-8 with a byte-order mark, a header, doubled quotes, all cells text."""
 
+import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hireloom.operators.ordered import in_order
 from hireloom.runtime import checkpoint
@@ -18,6 +20,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left at its default, the last setting swallows NUL characters; U+FFFF never stands in text.
+_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": "\uffff"}
 
 
 def write_csv(
@@ -56,31 +60,25 @@ def read_csv(
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(path)
-    if all(name.startswith(("_", ".")) for name in filesystem.names_in(spark, path)):
-        columns = [f"{n} bigint" for n in (*apart_by, "row_no")] + [f"{n} string" for n in headers]
-        return spark.createDataFrame([], ", ".join(columns))
-    records = _scan(spark, path)
-    found = {name.removeprefix(BOM): name for name in records.columns}
-    if missing := [header for header in headers.values() if header not in found]:
+    first_line = spark.read.text(filesystem.literal(path), lineSep="\n").first()
+    header = first_line.value if first_line else ",".join(headers.values())
+    [names] = csv.reader([header.removeprefix(BOM)])
+    if missing := [name for name in headers.values() if name not in names]:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    placed = records.select(
-        *(F.col(name).cast("bigint") for name in apart_by),
-        *(F.col(f"`{found[header]}`").alias(column) for column, header in headers.items()),
+    schema = StructType(
+        [StructField(name, StringType()) for name in names] + [StructField(n, LongType()) for n in apart_by]
+    )
+    # A named line ending keeps line breaks inside cells as they are; detection rewrites them.
+    reader = spark.read.options(lineSep="\r\n" if header.endswith("\r") else "\n", **_READING)
+    placed = reader.csv(filesystem.literal(path), schema).select(
+        *apart_by,
+        *(F.col(f"`{name}`").alias(column) for column, name in headers.items()),
         F.col("_metadata.file_path").alias("_file"),
         F.monotonically_increasing_id().alias("_place"),
     )
     return _number_by_file(checkpoint(placed), apart_by).select(*apart_by, "row_no", *headers)
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    reader = spark.read.options(multiLine=True, enforceSchema=False, **_DIALECT)
-    # A named line ending keeps line breaks inside cells as they are; detection rewrites them.
-    records = reader.csv(path, lineSep="\n")
-    if any("\r" in name for name in records.columns):
-        records = reader.csv(path, lineSep="\r\n")
-    return records
-
-
 def _number_by_file(records: DataFrame, within: Sequence[str]) -> DataFrame:
     """Add `row_no`. A file is read by one task, so `_place` rises by one within it."""
     files = records.groupBy(*within, "_file").agg(

@@ -14,5 +14,6 @@ def read_document_folder(spark: SparkSession, folder: str, pattern: str = "*.pdf
     """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(folder)
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = reader.load(filesystem.literal(folder))
     return files.select(F.xxhash64("path").alias("doc_id"), "path", "content")

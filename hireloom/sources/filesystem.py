@@ -1,5 +1,6 @@
 """Small file operations on whatever Hadoop file system a path names."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -8,10 +9,15 @@ _DONE_MARKER = "_DONE"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """`path` for a Spark reader, which would otherwise take its brackets and stars as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
     files, location = _locate(spark, path)

@@ -41,29 +41,32 @@ def render_batches(records: DataFrame, keys: Mapping[str, str], indent: int) ->
 
 def write_batches(batches: DataFrame, folder: str) -> None:
     """Overwrite `folder` with rendered batches. Files appear only if the whole write succeeds."""
-    batches.write.mode("overwrite").partitionBy("batch_no").option(
-        "partitionOverwriteMode", "static"
-    ).text(folder)
+    _write(batches, folder, replaced="static")
 
 
 def complete_batches(batches: DataFrame, folder: str) -> None:
     """Write those rendered batches that `folder` does not hold yet, and touch no other.
 
     A file is finished only if its content has the digest of its batch, so one that was cut off
-    is written again.
+    or cannot be read is written again.
     """
     spark = batches.sparkSession
     if filesystem.exists(spark, folder):
-        digest = F.sha2(F.btrim("value", F.lit("\n")), 256)
-        files = spark.read.schema("value string, batch_no bigint").text(folder, wholetext=True)
-        found = files.groupBy("batch_no").agg(
-            F.when(F.count("*") == 1, F.max(digest)).alias("digest")
+        digest = F.sha2(F.rtrim("value", F.lit("\n")), 256)
+        number = F.regexp_extract("_metadata.file_path", r"/batch_no=([0-9]+)/[^/]*\z", 1)
+        found = (
+            spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+            .text(filesystem.literal(folder), wholetext=True)
+            .groupBy(number.try_cast("bigint").alias("batch_no"))
+            .agg(F.when(F.count("*") == 1, F.max(digest)).alias("digest"))
         )
-        expected = batches.withColumn("digest", digest)
-        batches = expected.join(checkpoint(found), ["batch_no", "digest"], "left_anti")
-    batches.select("batch_no", "value").write.mode("overwrite").partitionBy("batch_no").option(
-        "partitionOverwriteMode", "dynamic"
-    ).text(folder)
+        batches = batches.withColumn("digest", digest).join(checkpoint(found), found.columns, "left_anti")
+    _write(batches, folder, replaced="dynamic")
+
+
+def _write(batches: DataFrame, folder: str, replaced: str) -> None:
+    writer = batches.select("batch_no", "value").write.partitionBy("batch_no")
+    writer.mode("overwrite").option("partitionOverwriteMode", replaced).text(folder)
 
 
 def read_batches(
@@ -75,4 +78,5 @@ def read_batches(
     """
     schema = ", ".join(f"`{key}` {types[column]}" for column, key in keys.items())
     reader = spark.read.schema(f"{schema}, batch_no bigint")
-    return reader.json(folder, multiLine=True, mode="FAILFAST").toDF(*keys, "batch_no")
+    records = reader.json(filesystem.literal(folder), multiLine=True, mode="FAILFAST")
+    return records.toDF(*keys, "batch_no")

@@ -103,7 +103,8 @@ class KeyedTable:
     def _scan(self, changes: Sequence[_Change]) -> DataFrame:
         if not changes:
             return self.spark.createDataFrame([], self._schema)
-        return self.spark.read.schema(self._schema).parquet(*(c.folder for c in changes))
+        folders = (filesystem.literal(change.folder) for change in changes)
+        return self.spark.read.schema(self._schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Change:
         folder = f"{self.folder}/changes-{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"

@@ -57,7 +57,7 @@ BYTES_PER_MICRO_BATCH = 8 << 30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name`, stored as the file or folder `<data_dir>/<name>.parquet`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(filesystem.literal(f"{data_dir}/{name}.parquet"))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -69,12 +69,13 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BYTES_PER_MICRO_BATCH
 ) -> DataFrame:
     """The table `name` as a stream of its files, about `batch_bytes` at a time."""
-    path = f"{data_dir}/{name}.parquet"
-    if filesystem.is_file(spark, path):
+    entry = f"{name}.parquet"
+    if filesystem.is_file(spark, f"{data_dir}/{entry}"):
         # The file source takes folders and patterns only, so a single file is named by a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
+        entry = f"{{{entry}}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    # By default, a file that is copied in with a date over a week old would be skipped.
+    return reader.option("maxFileAge", "36500d").parquet(f"{filesystem.literal(data_dir)}/{entry}")
 
 
 def settings_rows(table: DataFrame) -> list:

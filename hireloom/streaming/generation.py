@@ -31,9 +31,10 @@ def graded_records(
     )
 
     def merge(batch: DataFrame) -> None:
+        attempts = first_attempts(usable_questions(batch), GRADED)
         together(
             spark,
-            lambda: records.upsert(writer.run(first_attempts(usable_questions(batch), GRADED))),
+            lambda: records.upsert(writer.about(batch).run(attempts)),
             lambda: rejected.upsert(blank_questions(batch)),
         )
 

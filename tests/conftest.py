@@ -2,12 +2,15 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from hireloom.operators import skew
-from tests import made_up
+from tests import made_up, stand_ins
 from tests.support import write_table
 
+cloudpickle.register_pickle_by_value(stand_ins)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -45,3 +48,27 @@ def made_up_dir(tmp_path_factory) -> str:
 def split_small_groups(monkeypatch):
     """Treat every key with a large share as hot, however small the table."""
     monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 0)
+
+
+@pytest.fixture
+def journal(tmp_path) -> stand_ins.Journal:
+    return stand_ins.Journal(tmp_path / "journal.jsonl")
+
+
+@pytest.fixture
+def service(tmp_path, journal) -> stand_ins.Service:
+    return stand_ins.Service(journal, tmp_path / "outage")
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture(params=["sf0.01", "made up"])
+def folder(request, data_root, made_up_dir) -> str:
+    """The given tables, and the made-up ones with their hot keys split."""
+    if request.param == "made up":
+        request.getfixturevalue("split_small_groups")
+        return made_up_dir
+    return str(data_root / request.param)

@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from hireloom.queries import calls, companies, documents, generation, listings, steps
 from hireloom.queries.definitions import definition
 from hireloom.sources.tables import SCHEMAS
 
@@ -30,11 +29,6 @@ _TYPES = {
 }
 
 
-def query(name: str):
-    modules = (generation, calls, listings, companies, documents, steps)
-    return next(getattr(module, name) for module in modules if hasattr(module, name))
-
-
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of an input table; columns that a row leaves out are null."""
     columns = SCHEMAS[name].split(", tokens struct")[0]
@@ -50,7 +44,10 @@ def table(spark, name: str, rows: list[dict]) -> DataFrame:
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), path)
+    # A running stream must never see a file that is still being written.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(path)
 
 
 class Tables(dict):

@@ -2,9 +2,10 @@
 
 import pytest
 
+from hireloom.queries.catalog import QUERIES
 from hireloom.queries.definitions import defined_queries
 from tests.by_hand import companies, crawls, uploads
-from tests.support import Tables, as_defined, assert_same, query
+from tests.support import Tables, as_defined, assert_same
 
 BY_HAND = {
     name: compute
@@ -14,23 +15,15 @@ BY_HAND = {
 }
 
 
-@pytest.fixture(params=["sf0.01", "made up"])
-def folder(request, data_root, made_up_dir) -> str:
-    if request.param == "made up":
-        request.getfixturevalue("split_small_groups")
-        return made_up_dir
-    return str(data_root / request.param)
-
-
 @pytest.mark.parametrize("name", defined_queries())
 def test_query_equals_its_sql(spark, folder, name):
     expected = as_defined(folder, name)
     assert expected
-    assert_same(query(name)(spark, folder), expected)
+    assert_same(QUERIES[name](spark, folder), expected)
 
 
 @pytest.mark.parametrize("name", BY_HAND)
 def test_query_equals_plain_python(spark, folder, name):
     expected = list(BY_HAND[name](Tables.of(folder)))
     assert expected
-    assert_same(query(name)(spark, folder), expected)
+    assert_same(QUERIES[name](spark, folder), expected)
