@@ -64,7 +64,8 @@ def generate_content_client(url: str, key_variable: str, opener: OpenerDirector
 
 def _model_response(reply: dict) -> ModelResponse:
     # A blocked prompt has no candidate; its ratings are then under `promptFeedback`.
-    [candidate, *_] = reply.get("candidates") or [{**reply.get("promptFeedback", {}), "finishReason": "SAFETY"}]
+    blocked = {**reply.get("promptFeedback", {}), "finishReason": "SAFETY"}
+    [candidate, *_] = reply.get("candidates") or [blocked]
     rated = {rating["category"]: rating["probability"] for rating in candidate.get("safetyRatings", ())}
     usage = reply.get("usageMetadata", {})
     return ModelResponse(

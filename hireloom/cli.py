@@ -99,7 +99,9 @@ class Run:
         if not self.options.client:
             return ReplayedModel(self.table("model_calls"))
         return HostedModel.within_rate(
-            self.options.client, self.options.calls_per_minute, log_folder=f"{self.output}/model_calls.parquet"
+            self.options.client,
+            self.options.calls_per_minute,
+            log_folder=f"{self.output}/model_calls.parquet",
         )
 
     def document_model(self) -> DocumentModel:
@@ -205,7 +207,8 @@ def _crawl_to_profiles(run: Run) -> None:
     if run.options.from_lists:
         profiles.profile_search_lists(f"{run.output}/links", fetches, fields, run.output)
     else:
-        profiles.crawl_to_profiles(run.table("crawls"), run.table("listing_pages"), fetches, fields, run.output)
+        crawls, pages = run.table("crawls"), run.table("listing_pages")
+        profiles.crawl_to_profiles(crawls, pages, fetches, fields, run.output)
 
 
 @_command("scan", "--folder", "--pattern", "--decoder")
@@ -256,7 +259,8 @@ def _stream(run: Run) -> None:
     target = {"output": run.output, "every": run.options.every}
     match run.options.stream:
         case "records":
-            job = generation_streams.graded_records(run.stream("questions"), run.prompts(), run.model(), **target)
+            inputs = (run.stream("questions"), run.prompts(), run.model())
+            job = generation_streams.graded_records(*inputs, **target)
         case "pairs":
             job = generation_streams.record_pairs(run.stream("model_calls"), **target)
         case "health":

@@ -107,10 +107,10 @@ class _Verdict:
         ending, *limits = (
             f"if({condition} AND limit_no = {number}, call, NULL)" for number in range(MAX_CALLS + 1)
         )
-        met = (f"int(coalesce(min({n}) < min({ending}), min({n}) IS NOT NULL))" for n in limits)
-        *earlier, last = met
-        self.limits = f"({' + '.join([*earlier, last])})"
-        self.decided = f"(min({ending}) IS NOT NULL AND {last} = 0)"
+        # 1 for each rate limit that came before the call that ended the request, if any did.
+        met = [f"int(coalesce(min({limit}) < min({ending}), min({limit}) IS NOT NULL))" for limit in limits]
+        self.limits = f"({' + '.join(met)})"
+        self.decided = f"(min({ending}) IS NOT NULL AND {met[-1]} = 0)"
         self.decided_at = f"if({self.decided}, min({ending}).called_at, NULL)"
         self.status = (
             f"CASE WHEN {self.decided} THEN min_by(ending, {ending}) "

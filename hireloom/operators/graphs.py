@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.operators.skew import lookup, measure
-from hireloom.runtime import checkpoint, counted, store
+from hireloom.runtime import checkpoint, counted, stage
 
 # A group of at most this many nodes is walked inside one row.
 SHORT_WALK = 256
@@ -19,7 +19,7 @@ def follow_chains(links: DataFrame, max_hops: int) -> DataFrame:
 
     Where the chain is longer than `max_hops`, as in a loop, `hops` is some greater number.
     """
-    jumps, reach = store(links.select("source", "target", F.lit(1).alias("hops"))), 1
+    jumps, reach = stage(links.select("source", "target", F.lit(1).alias("hops"))), 1
     while reach <= max_hops:
         reach *= 2
         onward = jumps.toDF("target", "beyond", "more")
@@ -29,7 +29,7 @@ def follow_chains(links: DataFrame, max_hops: int) -> DataFrame:
             (F.col("hops") + F.zeroifnull("more")).alias("hops"),
         )
         doubled, unfinished = counted(doubled, F.col("hops") == reach)
-        jumps = store(doubled)
+        jumps = stage(doubled)
         if not unfinished():
             break
     return jumps
@@ -50,7 +50,7 @@ def walk(nodes: DataFrame, group: str, node: str, start: int, short: int = SHORT
     sized = lookup(nodes, long_groups, [group], [node], "left")
     few, many = (sized.filter(has("_nodes")).drop("_nodes") for has in (F.isnull, F.isnotnull))
     return _walk_in_row(few, group, node, start).unionByName(
-        _walk_by_doubling(store(many), group, node, start)
+        _walk_by_doubling(stage(many), group, node, start)
     )
 
 
@@ -80,12 +80,12 @@ def _walk_by_doubling(nodes: DataFrame, group: str, node: str, start: int) -> Da
         reach *= 2
         grown = reached.union(further).groupBy(*key).agg(F.min("hop").alias("hop"))
         grown, unfinished = counted(grown, F.col("hop") == reach)
-        reached = store(grown)
+        reached = stage(grown)
         if not unfinished():
             return nodes.join(reached, key)
         onward = jumps.toDF(group, "successor", "beyond")
         doubled = lookup(jumps, onward, [group, "successor"], [node])
-        jumps = store(doubled.select(*key, F.col("beyond").alias("successor")))
+        jumps = stage(doubled.select(*key, F.col("beyond").alias("successor")))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     one, other = links.columns
     pairs = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour"))
     node, neighbour, least = F.col("node"), F.col("neighbour"), F.col("least")
-    edges = store(pairs.filter(node != neighbour).distinct())
+    edges = stage(pairs.filter(node != neighbour).distinct())
     while True:
         both_ways = edges.union(edges.select(neighbour, node))
         minima = both_ways.groupBy(node).agg(
@@ -105,7 +105,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         )
         # All groups are stars once every node but the least of each has a single neighbour.
         minima, unsettled = counted(minima, (least < node) & (F.col("degree") > 1))
-        minima = store(minima).drop("degree")
+        minima = stage(minima).drop("degree")
         if not unsettled():
             return minima
         spread = measure(both_ways, ["node"])
@@ -115,4 +115,4 @@ def connected_groups(links: DataFrame) -> DataFrame:
         lowest = large.groupBy(node).agg(F.min(neighbour).alias("least"))
         moved = F.when(neighbour == least, node).otherwise(neighbour)
         small = spread.join(large, lowest, ["neighbour"]).select(moved, least)
-        edges = store(small.toDF("node", "neighbour").distinct())
+        edges = stage(small.toDF("node", "neighbour").distinct())

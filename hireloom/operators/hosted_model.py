@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from hireloom.operators.call_log import HTTP_OK, HTTP_RATE_LIMIT, REQUEST_KEY
 from hireloom.operators.models import Model, ReplayedModel
 from hireloom.presets import PAUSE_S, SAFETY_THRESHOLDS, backoff_of
-from hireloom.runtime import checkpoint, ship_package, store
+from hireloom.runtime import checkpoint, ship_package, stage
 from hireloom.sources.tables import SCHEMAS
 
 
@@ -92,7 +92,7 @@ class HostedModel(Model):
 
         requests = checkpoint(requests)
         sent = requests.select(*REQUEST_KEY, "prompt", "temperature", "max_tokens")
-        calls = store(sent.repartition(self.clients, *REQUEST_KEY).mapInArrow(call_all, schema))
+        calls = stage(sent.repartition(self.clients, *REQUEST_KEY).mapInArrow(call_all, schema))
         if self.log_folder:
             calls.write.mode("append").parquet(self.log_folder)
         return ReplayedModel(calls).complete(requests)

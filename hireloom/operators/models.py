@@ -15,7 +15,7 @@ from hireloom.operators.call_log import ATTEMPT_KEY, REQUEST_KEY, request_replie
 from hireloom.operators.portions import appended_so_far, portions
 from hireloom.operators.skew import lookup
 from hireloom.presets import ANSWER
-from hireloom.runtime import checkpoint, store
+from hireloom.runtime import checkpoint, stage
 
 _STORED_SCHEMA = (
     "question_id bigint, preset string, level int, attempt bigint, stage string, "
@@ -51,7 +51,7 @@ class ReplayedModel(Model):
 
     def __init__(self, calls: DataFrame, reuse: bool = False):
         self.recorded = calls.filter(F.col("stage") == ANSWER).select(*ATTEMPT_KEY)
-        self._replies = store(request_replies(calls)) if reuse else request_replies(calls)
+        self._replies = stage(request_replies(calls)) if reuse else request_replies(calls)
         self._guide = self._replies if reuse else calls
 
     def complete(self, requests: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ class ReplayedModel(Model):
     def about(self, questions: DataFrame) -> "ReplayedModel":
         """The replay of these questions alone, stored so that the whole log is not read again."""
         narrowed = copy.copy(self)
-        narrowed._replies = narrowed._guide = store(
+        narrowed._replies = narrowed._guide = checkpoint(
             lookup(self._replies, questions, ["question_id"], ["attempt"], "left_semi", self._guide)
         )
         return narrowed

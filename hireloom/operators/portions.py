@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.operators.ordered import in_order
-from hireloom.runtime import store
+from hireloom.runtime import stage
 from hireloom.sources import filesystem
 
 
@@ -15,7 +15,7 @@ def portions(rows: DataFrame, number: Column, key: Sequence[str]) -> Iterator[Da
 
     The rows are stored by portion and `key` first, so each portion reads its own row groups only.
     """
-    queue = store(in_order(rows.withColumn("_portion", number), ["_portion", *key]))
+    queue = stage(in_order(rows.withColumn("_portion", number), ["_portion", *key]))
     last = queue.agg(F.max("_portion")).first()[0]
     for portion in range(0 if last is None else last + 1):
         yield queue.filter(F.col("_portion") == portion).drop("_portion")

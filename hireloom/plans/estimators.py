@@ -56,7 +56,9 @@ def answer_levels(calls: DataFrame, output: str) -> Fit:
         F.col("level").cast("string").alias("label"),
     )
     level = F.coalesce(F.col("predicted").cast("int"), F.lit(GRADED.levels[0]))
-    predictions = _classify(answers).select("question_id", "level", "held_out", level.alias("predicted_level"))
+    predictions = _classify(answers).select(
+        "question_id", "level", "held_out", level.alias("predicted_level")
+    )
     right = F.col("level") == F.col("predicted_level")
     return _publish(predictions, output, accuracy=right.cast("double"), by=["level"])
 

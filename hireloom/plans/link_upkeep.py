@@ -18,7 +18,7 @@ from hireloom.operators.graphs import connected_groups, follow_chains
 from hireloom.operators.ranking import latest
 from hireloom.operators.sites import Site
 from hireloom.operators.skew import lookup, use_all_cores
-from hireloom.runtime import checkpoint, store
+from hireloom.runtime import checkpoint, stage, store
 
 # Browsers give up after this many redirects.
 MAX_REDIRECTS = 20
@@ -70,7 +70,7 @@ def resolve_redirects(links: DataFrame, fetches: DataFrame, max_hops: int = MAX_
     target = F.when(has_text("redirect_to"), redirect_target())
     outcome = F.when(is_good(), "ok").otherwise("failed")
     states = fetches.select("url", *FETCH_ORDER, target.alias("target"), outcome.alias("outcome"))
-    states = store(latest(states, ["url"], FETCH_ORDER))
+    states = stage(latest(states, ["url"], FETCH_ORDER))
     moves = states.select(F.col("url").alias("source"), "target").dropna()
     chains = follow_chains(moves, max_hops).withColumnRenamed("source", "url")
     hops = F.zeroifnull("hops")
@@ -94,7 +94,7 @@ def company_groups(fetches: DataFrame, fields: Sequence[Field]) -> DataFrame:
     page is linked only to the least url of its homepage, never to all the others.
     """
     states = fetches.select("url", *FETCH_ORDER, redirect_target().alias("target"))
-    urls = store(latest(states, ["url"], FETCH_ORDER).select("url", "target"))
+    urls = stage(latest(states, ["url"], FETCH_ORDER).select("url", "target"))
     fetched = urls.select(F.col("url").alias("target"))
     moves = lookup(urls.dropna(), fetched, ["target"], ["url"], "left_semi").select("url", "target")
 

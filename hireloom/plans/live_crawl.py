@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hireloom.operators.listings import name_set, parse_listings, stop_reason
 from hireloom.operators.sites import Site
 from hireloom.operators.skew import lookup
-from hireloom.runtime import counted, store
+from hireloom.runtime import counted, stage
 from hireloom.sources.keyed_table import KeyedTable
 from hireloom.sources.tables import SCHEMAS
 
@@ -38,6 +38,6 @@ def crawl_searches(starts: DataFrame, site: Site, folder: str) -> DataFrame:
         )
         seen = pages.read().filter(F.col("page_no") <= page_no).select("crawl_id", "url")
         frontier, remaining = counted(onward.join(seen, ["crawl_id", "url"], "left_anti"))
-        frontier = store(frontier)
+        frontier = stage(frontier)
         if not remaining():
             return pages.read()

@@ -134,11 +134,11 @@ class Applicants:
             .when(F.isnull("parse_ok"), "not a readable PDF file")
             .when(~F.col("parse_ok"), "no reply that parses")
         )
-        judged = files.select(*upload).join(typed.select("doc_id", "parse_ok"), "doc_id", "left")
+        checked = files.select(*upload).join(typed.select("doc_id", "parse_ok"), "doc_id", "left")
         together(
             files.sparkSession,
             lambda: self._table.merge(typed.filter("parse_ok")),
-            lambda: self.rejected.upsert(judged.withColumn("reason", reason).dropna(subset="reason")),
+            lambda: self.rejected.upsert(checked.withColumn("reason", reason).dropna(subset="reason")),
         )
 
     def read(self) -> DataFrame:

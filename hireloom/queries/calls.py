@@ -10,7 +10,10 @@ from hireloom.streaming.generation import call_health, record_pairs
 
 
 def generate_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored reply of every logged request, with its status, calls and back-off."""
+    """The stored reply of every logged request, with its status, calls and back-off.
+
+    For new requests, `HostedModel` makes the calls and reads its own log in just this way.
+    """
     calls = read_table(spark, data_dir, "model_calls")
     return store(request_replies(calls), scratch_folder(spark, "replies"))
 

@@ -64,12 +64,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write `rows` as the Parquet table at `folder` (scratch space by default) and read it back."""
-    spark = rows.sparkSession
-    folder = folder or scratch_folder(spark, "stage")
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` as the Parquet table at `folder` and read it back."""
     rows.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(folder))
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Store `rows` in the shared folder until the application ends.
+
+    Unlike a checkpoint, the table has a known size to plan joins by, and scans can skip parts.
+    """
+    folder = scratch_folder(rows.sparkSession, "stage")
+    staged = store(rows, folder)
+    filesystem.remove_at_exit(rows.sparkSession, folder)
+    return staged
 
 
 def counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:

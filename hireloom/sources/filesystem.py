@@ -54,6 +54,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return files.makeQualified(location).toUri().toString()
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    files, location = _locate(spark, own_folder)
+    files.deleteOnExit(location)
+
+
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Record that everything meant for `folder` has been written."""
     write_bytes(spark, f"{folder}/{_DONE_MARKER}", b"")

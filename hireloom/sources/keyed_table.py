@@ -50,23 +50,26 @@ class KeyedTable:
         self._schema = StructType.fromDDL(f"{schema}, _version bigint, _deleted boolean")
         self.columns = self._schema.names[:-2]
         self._order = [*newest_by, "_version"]
+        # Stored with every file, so that a reader needs to know nothing but the folder.
+        self._schema["_version"].metadata = {"schema": schema, "key": self.key, "newest_by": [*newest_by]}
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._changes()
+        return not _changes(self.spark, self.folder)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, those that agree with one of its rows on its columns.
 
-        These columns must be the same in all versions of a row.
+        These columns must be the same in all versions of a row, and the rows of `only` distinct.
         """
-        changes = self._changes()
+        changes = _changes(self.spark, self.folder)
         rows = self._scan(changes)
         if only is not None and changes:
+            rows = _within_range(rows, only)
             if only.columns == self.key:
                 rows = rows.join(only, self.key, "left_semi")
             else:
-                rows = lookup(rows, only.distinct(), only.columns, self.key, "left_semi")
+                rows = lookup(rows, only, only.columns, self.key, "left_semi")
         if len(changes) > 1:
             rows = latest(rows, self.key, self._order)
         return rows.filter(~F.col("_deleted")).select(*self.columns)
@@ -76,7 +79,7 @@ class KeyedTable:
 
         Returns `rows` as stored, so that they need not be computed again.
         """
-        changes = self._changes()
+        changes = _changes(self.spark, self.folder)
         version = changes[-1].last + 1 if changes else 1
         rows = rows.select(*self.columns, F.lit(False).alias("_deleted"))
         if withdraw is not None:
@@ -89,17 +92,6 @@ class KeyedTable:
         """Store those of `rows`, one per key, whose key the table does not have."""
         self.upsert(rows if self.is_new() else rows.join(self.read(), self.key, "left_anti"))
 
-    def _changes(self) -> list[_Change]:
-        """The finished changes that make up the table, oldest first."""
-        named = map(_CHANGE_NAME.fullmatch, filesystem.names_in(self.spark, self.folder))
-        found = [_Change(int(m[1]), int(m[2]), f"{self.folder}/{m[0]}") for m in named if m]
-        current: list[_Change] = []
-        for change in sorted(found, key=lambda change: (change.first, -change.last)):
-            covered = current and change.last <= current[-1].last
-            if not covered and filesystem.is_done(self.spark, change.folder):
-                current.append(change)
-        return current
-
     def _scan(self, changes: Sequence[_Change]) -> DataFrame:
         if not changes:
             return self.spark.createDataFrame([], self._schema)
@@ -108,7 +100,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Change:
         folder = f"{self.folder}/changes-{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
-        store(rows.to(self._schema), folder)
+        store(rows.to(self._schema).withMetadata("_version", self._schema["_version"].metadata), folder)
         filesystem.mark_done(self.spark, folder)
         return _Change(first, last, folder)
 
@@ -127,6 +119,38 @@ class KeyedTable:
                 return
 
 
+def read_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of the keyed table that some job maintains at `folder`."""
+    if not (changes := _changes(spark, folder)):
+        raise FileNotFoundError(f"no keyed table at {folder}")
+    layout = spark.read.parquet(filesystem.literal(changes[-1].folder)).schema["_version"].metadata
+    return KeyedTable(spark, folder, **layout).read()
+
+
+def _changes(spark: SparkSession, folder: str) -> list[_Change]:
+    """The finished changes that make up a table, oldest first."""
+    named = map(_CHANGE_NAME.fullmatch, filesystem.names_in(spark, folder))
+    found = [_Change(int(name[1]), int(name[2]), f"{folder}/{name[0]}") for name in named if name]
+    current: list[_Change] = []
+    for change in sorted(found, key=lambda change: (change.first, -change.last)):
+        covered = current and change.last <= current[-1].last
+        if not covered and filesystem.is_done(spark, change.folder):
+            current.append(change)
+    return current
+
+
+def _within_range(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`rows` cut to the range of the first column of `wanted`, if that is an id or a time.
+
+    Ids and times rise as data arrives, so the scan then skips old files by their statistics.
+    """
+    name, kind = wanted.dtypes[0]
+    if kind == "string":
+        return rows
+    low, high = (F.lit(end[0].as_py()) for end in wanted.agg(F.min(name), F.max(name)).toArrow().columns)
+    return rows.filter(F.col(name).between(low, high))
+
+
 @dataclass(frozen=True)
 class DerivedTable:
     """A stored `result` that is kept equal to `derive` of all `facts` merged so far.

@@ -62,21 +62,32 @@ def record_pairs(calls: DataFrame, output: str, every: str | None = None) -> Str
 
 
 def call_health(calls: DataFrame, output: str, every: str | None = None) -> StreamJob:
-    """Keep the number of calls, by how they ended, per preset and five-minute window."""
-    counters = ", ".join(f"{name} bigint" for name in ("calls", *_HEALTH_COUNTS))
-    key = ["window_start", "preset"]
-    health = KeyedTable(
-        calls.sparkSession, f"{output}/health", f"window_start timestamp, preset string, {counters}", key
+    """Keep the number of calls, by how they ended, per preset and five-minute window.
+
+    The state remembers a call as one bit in a block of 64 neighbouring ids. Setting a bit twice
+    changes nothing, so copies fold away before the shuffle and cost no state.
+    """
+    spark, key = calls.sparkSession, ["window_start", "preset"]
+    window = "window_start timestamp, preset string"
+    counters = ", ".join(f"{name} bigint" for name in _HEALTH_COUNTS)
+    health = DerivedTable(
+        facts=KeyedTable(spark, f"{output}/blocks", f"{window}, block bigint, {counters}", [*key, "block"]),
+        result=KeyedTable(spark, f"{output}/health", f"{window}, calls bigint, {counters}", key),
+        scope=key,
+        derive=lambda blocks: blocks.groupBy(*key).agg(
+            F.sum(sum(map(F.col, _HEALTH_COUNTS))).alias("calls"),
+            *(F.sum(name).alias(name) for name in _HEALTH_COUNTS),
+        ),
     )
-    status = F.col("status")
-    windows = (
-        calls.select("call_id", "called_at", "preset", call_status().alias("status"))
-        .dropDuplicates(["call_id"])
-        .groupBy(F.window("called_at", HEALTH_WINDOW), "preset")
-        .agg(
-            F.count("*").alias("calls"),
-            *(F.count_if(status == ending).alias(name) for name, ending in _HEALTH_COUNTS.items()),
-        )
+    bit = F.expr("shiftleft(1L, int(call_id & 63))")
+    counts = (
+        F.bit_count(F.bit_or(F.when(F.col("status") == status, bit).otherwise(0))).alias(name)
+        for name, status in _HEALTH_COUNTS.items()
+    )
+    blocks = (
+        calls.withColumn("status", call_status())
+        .groupBy(F.window("called_at", HEALTH_WINDOW), "preset", F.shiftright("call_id", 6).alias("block"))
+        .agg(*counts)
         .withColumn("window_start", F.col("window.start"))
     )
-    return StreamJob(start(windows, health.upsert, output, every), health)
+    return StreamJob(start(blocks, health.merge, output, every), health)

@@ -98,7 +98,8 @@ def crawl_to_profiles(tables):
     for search, run in newest.items():
         for link in links[run["crawl_id"]]:
             if link["url"] in pages:
-                yield dict(pages[link["url"]]["profile"], **only(link, "url", "crawl_id", "name"), search_id=search)
+                row = dict(only(link, "url", "crawl_id", "name"), search_id=search)
+                yield row | pages[link["url"]]["profile"]
 
 
 @expected
@@ -174,7 +175,8 @@ def top_employers_by_city(tables):
         place, won = page["profile"]["address"].split(), amount(page["profile"]["entry_salary"])
         if len(place) > 1 and won is not None:
             category = page["profile"]["category"]
-            rows.append(dict(province=place[0], city=place[1], url=url, category=category, entry_salary_won=won))
+            row = dict(url=url, category=category, entry_salary_won=won)
+            rows.append(dict(row, province=place[0], city=place[1]))
     rows.sort(key=lambda row: -row["entry_salary_won"])
     for city in grouped(rows, "province", "city").values():
         yield from (dict(row, place=place) for place, row in enumerate(city[:10], 1))

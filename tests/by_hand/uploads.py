@@ -88,7 +88,8 @@ def resumes(tables):
             replies = []
             for row in logged[file["doc_id"]]:
                 completion = row["reply"] and row["reply"].removeprefix(template.replace("{text}", text))
-                replies.append(dict(reply_id=row["reply_id"], raw_reply=completion, fields=read_reply(completion)))
+                fields = read_reply(completion)
+                replies.append(dict(reply_id=row["reply_id"], raw_reply=completion, fields=fields))
             last = replies[-1] if replies else dict(reply_id=None, raw_reply=None, fields=None)
             yield dict(file | last, text=text, replies=replies, parse_ok=bool(last["fields"]))
 
@@ -142,4 +143,6 @@ def resume_field_summary(tables):
 def applicant_upsert(tables):
     usable = (r for r in resumes(tables) if r["fields"] and r["applicant_id"] is not None)
     for own in grouped(usable, "applicant_id").values():
-        yield dict(own[-1]["fields"], **only(own[-1], "applicant_id", "doc_id", "uploaded_at"), resumes=len(own))
+        yield dict(own[-1]["fields"], resumes=len(own)) | only(
+            own[-1], "applicant_id", "doc_id", "uploaded_at"
+        )

@@ -157,7 +157,8 @@ def _generation(random: Random) -> dict:
     attempts = [(17, "instruction", 0, n) for n in random.sample(range(1, 2000), 1300)]
     for i in [*ids[:40], 999]:
         attempts += [(i, "instruction", 0, n) for n in random.sample(range(1, 20), 12)]
-        attempts += [(i, pick(["capped", "graded", "other"]), pick([0, 1, 5]), pick([1, 2, 3])) for _ in "abcd"]
+        for _ in range(4):
+            attempts.append((i, pick(["capped", "graded", "other"]), pick([0, 1, 5]), pick([1, 2, 3])))
     attempts += [(i, "graded", level, 1) for i in ids[2:] for level in (1, 2, 3, 4)]
     attempts += [(i, "capped", 0, 1) for i in ids[::4]]
     calls = []
@@ -169,7 +170,8 @@ def _generation(random: Random) -> dict:
         for stage in ("answer", "feedback"):
             for status in pick(endings):
                 moment += pick([0, 0.0015, 1.999999, 2, 60])
-                rating = dict(category=pick(["hate", "sexual", None]), probability=pick(["low", "high", None]))
+                category = pick(["hate", "sexual", None])
+                rating = dict(category=category, probability=pick(["low", "high", None]))
                 calls.append(
                     dict(
                         zip(("question_id", "preset", "level", "attempt"), attempt),
@@ -186,7 +188,12 @@ def _generation(random: Random) -> dict:
                     )
                 )
     uploads = [
-        dict(file_id=i, path=pick(["a.csv", "a.csv", f"은행 {i % 9}.csv"]), uploaded_at=at(i % 7), content=content)
+        dict(
+            file_id=i,
+            path=pick(["a.csv", "a.csv", f"은행 {i % 9}.csv"]),
+            uploaded_at=at(i % 7),
+            content=content,
+        )
         for i, content in enumerate(random.sample(CSV_FILES * 3, 3 * len(CSV_FILES)))
     ]
     return dict(questions=questions, model_calls=_delivered(random, calls, "call_id"), question_files=uploads)
@@ -217,10 +224,16 @@ def _crawls(random: Random) -> dict:
         for number in range(pick([1] * 8 + [0, 2]) if not tidy else 1, length + 1):
             for _ in range(1 if tidy else pick([1] * 6 + [0, 2, 3])):
                 fresh = [
-                    pick([(f"회사 {n}", f"/corp/{n}")] * 9 + [None, ("", None), (pick(TEXTS[:6]), f"../corp/{n}")])
+                    pick(
+                        [(f"회사 {n}", f"/corp/{n}")] * 9
+                        + [None, ("", None), (pick(TEXTS[:6]), f"../corp/{n}")]
+                    )
                     for n in random.sample(range(70), 3)
                 ]
-                cards = [(f"{number}쪽", "/corp/0"), *fresh] if tidy else pick([fresh] * 7 + [cards[::-1], [], [None]])
+                if tidy:
+                    cards = [(f"{number}쪽", "/corp/0"), *fresh]
+                else:
+                    cards = pick([fresh] * 7 + [cards[::-1], [], [None]])
                 onward = f"?page={number + 1 if number < length else 5}"
                 onward = onward if tidy else pick([onward] * 9 + [None, "", "?page=1", f"?page={number + 2}"])
                 pages.append(
@@ -238,7 +251,8 @@ def _crawls(random: Random) -> dict:
 
 def _profile_html(random: Random, company: int) -> str:
     pick = random.choice
-    tags = "".join(f"<span>{pick(['AI', 'ai', '간식, 음료', ' ', '재택&nbsp;근무'])}</span>" for _ in range(pick([0, 2, 4])))
+    keywords = ["AI", "ai", "간식, 음료", " ", "재택&nbsp;근무"]
+    tags = "".join(f"<span>{pick(keywords)}</span>" for _ in range(pick([0, 2, 4])))
     home = pick(["", f'href="https://home{company // 2}.example/"', f"href=//own{company}.example"])
     logo = pick(["src='../로고.png'", "alt=none", 'SRC="/logo?a=1&amp;b=2"'])
     page = (
@@ -320,7 +334,8 @@ def _documents(random: Random) -> dict:
             )
         )
         prompt = RESUME_TEMPLATE.replace("{text}", text.replace("\f", "\n"))
-        for reply in REPLIES * 3 if doc == 0 else [REPLIES[doc % len(REPLIES)], pick(REPLIES)][: pick([0, 1, 1, 1, 2])]:
+        own = [REPLIES[doc % len(REPLIES)], pick(REPLIES)][: pick([0, 1, 1, 1, 2])] if doc else REPLIES * 3
+        for reply in own:
             echo = pick(["", "", "", prompt, prompt, prompt * 2, prompt[:-1]]) if doc else ""
             replies.append(dict(doc_id=doc, replied_at=at(pick([0, 1])), reply=reply and echo + reply))
     deliveries = [

@@ -29,7 +29,8 @@ class Canned(HTTPSHandler):
 
     def https_open(self, request):
         self.requests.append(request)
-        reply = addinfourl(io.BytesIO(self.body), message_from_string(self.headers), request.full_url, self.status)
+        headers = message_from_string(self.headers)
+        reply = addinfourl(io.BytesIO(self.body), headers, request.full_url, self.status)
         reply.msg = "canned"
         return reply
 
@@ -50,7 +51,11 @@ class Canned(HTTPSHandler):
         ),
         (
             200,
-            {"promptFeedback": {"safetyRatings": [{"category": "HARM_CATEGORY_HATE_SPEECH", "probability": "HIGH"}]}},
+            {
+                "promptFeedback": {
+                    "safetyRatings": [{"category": "HARM_CATEGORY_HATE_SPEECH", "probability": "HIGH"}]
+                }
+            },
             ModelResponse("", 200, "safety", safety_ratings={"hate": "high"}),
         ),
         (429, {}, ModelResponse(http_status=429)),
@@ -59,7 +64,8 @@ class Canned(HTTPSHandler):
 def test_hosted_client(monkeypatch, status, reply, response):
     monkeypatch.setenv("MODEL_KEY", "made-up-key")
     service = Canned(status, json.dumps(reply).encode())
-    assert adapters.generate_content_client("https://m.example/", "MODEL_KEY", service.opener())(REQUEST) == response
+    call = adapters.generate_content_client("https://m.example/", "MODEL_KEY", service.opener())
+    assert call(REQUEST) == response
     [sent] = service.requests
     assert "made-up-key" in sent.headers.values()
     assert json.loads(sent.data) == {

@@ -24,7 +24,7 @@ from tests.support import exported, part_files, tuples, write_table
         "chunks --layout": ["rejected", "table"],
         "merge banks": ["questions", "rejected", "uploads"],
         "merge applicants": ["applicants", "rejected", "resumes"],
-        "stream health": ["checkpoint", "health"],
+        "stream health": ["blocks", "checkpoint", "health"],
     }.items(),
 )
 def test_command_on_tables(spark, made_up_dir, output, command, folders):
@@ -55,6 +55,7 @@ def test_documents_from_a_folder_with_plug_ins(spark, made_up_dir, tmp_path, out
     (tmp_path / "cv.pdf").write_bytes(b"DOC:a project|b")
     reading = ["--folder", str(tmp_path), "--decoder", "tests.stand_ins:split_on_bars", "--output", output]
     main(["chunks", "--max-chars", "5", *reading])
-    assert tuples(spark.read.parquet(f"{output}/table"), "page_no", "text") == [(1, "a pro"), (1, "ject"), (2, "b")]
+    chunks = tuples(spark.read.parquet(f"{output}/table"), "page_no", "text")
+    assert chunks == [(1, "a pro"), (1, "ject"), (2, "b")]
     main(["resumes", "--model", "tests.stand_ins:load_counter", "--tables", made_up_dir, *reading])
     assert tuples(spark.read.parquet(f"{output}/table"), "project_count", "career_months") == [(1, 0)]

@@ -29,11 +29,14 @@ def test_each_url_is_requested_once_with_a_pause_per_host(spark, journal, output
             journal.note(url=url)
             if url.endswith("/0"):
                 raise TimeoutError(f"no answer for password {SECRET}")
-            return PageResponse("moved", 301, "https://b.example/") if url.endswith("/1") else PageResponse(url)
+            if url.endswith("/1"):
+                return PageResponse("moved", 301, "https://b.example/")
+            return PageResponse(url)
 
         return fetch
 
-    urls = [f"https://{host}/{n}" for n, host in enumerate(["a.example"] * 3 + ["A.example:443", "u@a.example"])]
+    spellings = ["a.example"] * 3 + ["A.example:443", "u@a.example"]
+    urls = [f"https://{host}/{n}" for n, host in enumerate(spellings)]
     listed = [*urls, *urls, None, " ", "javascript:void(0)"]
     links = table(spark, "company_links", [dict(link_id=i, url=url) for i, url in enumerate(listed)])
     site = LiveSite(connect, f"{output}/log", urls_per_commit=3, sleep=journal.sleep)
@@ -102,7 +105,8 @@ def test_profiles_and_rejects_add_up_to_the_list(spark, made_up_dir, output):
 
 
 def test_second_stage_needs_only_the_handed_over_lists(spark, made_up_dir, output):
-    profiles.write_search_lists(*read_tables(spark, made_up_dir, "crawls", "listing_pages"), f"{output}/links")
+    crawls, pages = read_tables(spark, made_up_dir, "crawls", "listing_pages")
+    profiles.write_search_lists(crawls, pages, f"{output}/links")
     fetches, fields = fetches_and_fields(spark.newSession(), made_up_dir)
     result = profiles.profile_search_lists(f"{output}/links", fetches, fields, output)
     assert_same(result, companies.crawl_to_profiles(Tables.of(made_up_dir)))

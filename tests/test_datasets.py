@@ -54,9 +54,15 @@ def test_failed_write_fails_the_job(spark, service, tmp_path):
 
 def test_instruction_run_asks_again_and_ends(spark, service, output):
     questions = bank(spark, "flaky", "refused")
-    dataset = datasets.instruction_dataset(questions, PROMPTS, service.model(), output, samples=2, max_rounds=3)
+    dataset = datasets.instruction_dataset(
+        questions, PROMPTS, service.model(), output, samples=2, max_rounds=3
+    )
     assert exported(f"{output}/records") == [
-        {"instruction": INSTRUCTION_TEXT, "input": f'질문: flaky\n답변: "answer" 답 {n}', "output": f'"feedback" 답 {n}'}
+        {
+            "instruction": INSTRUCTION_TEXT,
+            "input": f'질문: flaky\n답변: "answer" 답 {n}',
+            "output": f'"feedback" 답 {n}',
+        }
         for n in (2, 4)
     ]
     assert batch_files(f"{output}/records")[1].read_text().startswith('[\n  {\n    "instruction"')

@@ -86,7 +86,8 @@ def test_model_is_loaded_once_per_worker_and_decodes_greedily(spark, journal, ou
 
     rows = [dict(doc_id=i, path="cv.pdf", content=b"cv" if i else b"too long") for i in range(200)]
     model = InProcessModel(load, batch_size=4, tasks=24)
-    completions = resumes.completion_table(table(spark, "resume_files", rows), PROMPTS.resume(), model, output)
+    files = table(spark, "resume_files", rows)
+    completions = resumes.completion_table(files, PROMPTS.resume(), model, output)
     assert tuples(completions, "echoed", "completion") == [(False, None)] + [(True, " done")] * 199
     assert len(journal.all("loaded")) == len(set(journal.all("loaded")))
     assert max(journal.all("batch")) == 4
@@ -96,7 +97,8 @@ def test_model_is_loaded_once_per_worker_and_decodes_greedily(spark, journal, ou
 def test_layout_follows_headings_lists_and_tables(spark):
     pages = [
         "Kim\n\n[경력]\n • one\n",
-        " • two\n| a | b |\n| 1 | 2 |\n| 3 | 4 |\n## Goals\nShort one. Then a longer sentence.\n\n" + "x" * 23,
+        " • two\n| a | b |\n| 1 | 2 |\n| 3 | 4 |\n"
+        "## Goals\nShort one. Then a longer sentence.\n\n" + "x" * 23,
     ]
     chunks = layout_chunks(spark.createDataFrame([(1, pages)], "doc_id bigint, pages array<string>"), 20)
     assert tuples(chunks.drop("doc_id")) == [

@@ -31,7 +31,8 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, folder):
             rank, slack = int(name[-2:]) / 100 * len(values), 0.005 * len(values) + 1
             assert estimate in (values or [None])
             if values:
-                assert bisect_left(values, estimate) + 1 - slack <= rank <= bisect_right(values, estimate) + slack
+                first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+                assert first - slack <= rank <= last + slack
 
 
 def test_reach_is_within_five_percent(spark, folder):
@@ -65,7 +66,11 @@ def test_levels_can_be_told_apart(spark, data_root, output):
     assert all(row["question_id"] % 5 == 0 for row in held_out)
     assert mean(row["level"] == row["predicted_level"] for row in held_out) >= 0.7
     report = (
-        dict(level=level, held_out_rows=len(rows), accuracy=float(mean(r["predicted_level"] == level for r in rows)))
+        dict(
+            level=level,
+            held_out_rows=len(rows),
+            accuracy=sum(row["predicted_level"] == level for row in rows) / len(rows),
+        )
         for level, rows in grouped(held_out, "level").items()
     )
     assert_same(fit.report, report)
@@ -81,7 +86,8 @@ def test_held_out_answers_do_not_shape_the_model(spark, made_up_dir, output):
 def test_categories_are_learned(spark, data_root, output):
     fit = estimators.company_categories(*fetches_and_fields(spark, str(data_root / "sf0.1")), output)
     rows = records(fit.predictions)
-    right = [row["category"] == row["predicted_category"] for row in rows if row["held_out"] and row["category"]]
+    checked = [row for row in rows if row["held_out"] and row["category"]]
+    right = [row["category"] == row["predicted_category"] for row in checked]
     assert mean(right) >= 0.8
     assert tuples(fit.report) == [(len(right), pytest.approx(mean(right)))]
     known = {row["category"] for row in rows if row["category"] and not row["held_out"]}

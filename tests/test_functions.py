@@ -98,7 +98,8 @@ def test_links_resolve_as_in_rfc_3986(link, resolved):
 
 
 def test_link_stays_as_written_without_a_base():
-    assert [resolve(base, "../x") for base in (None, "no/scheme", "http://a")] == ["../x", "../x", "http://a/x"]
+    assert resolve(None, "../x") == resolve("no/scheme", "../x") == "../x"
+    assert resolve("http://a", "../x") == "http://a/x"
 
 
 @pytest.mark.parametrize(

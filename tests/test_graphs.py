@@ -20,7 +20,9 @@ def test_walks_are_the_same_in_one_row_and_by_doubling(spark, split_small_groups
     random, rows, expected = Random(3), [], []
     for group in range(40):
         nodes = range(random.choice([1, 1, 1, 2]), random.randrange(3, 40))
-        onward = {n: random.choice([min(n + 1, nodes[-1])] * 20 + [None, random.choice(nodes)]) for n in nodes}
+        onward = {
+            n: random.choice([min(n + 1, nodes[-1])] * 20 + [None, random.choice(nodes)]) for n in nodes
+        }
         rows += [(group, node, successor) for node, successor in onward.items()]
         node, hop = 1, 1
         while node in onward:
@@ -34,8 +36,8 @@ def test_long_chain_and_hub_are_grouped_in_few_passes(spark, split_small_groups,
     chain = Random(4).sample(range(1000), 1000)
     hub = [(n, 9999) for n in range(2000, 3000)]
     links = [*zip(chain, chain[1:]), *hub, (5000, 5001), (5001, 5000), (7000, 7000)]
-    stored, store = [], graphs.store
-    monkeypatch.setattr(graphs, "store", lambda rows: stored.append(1) or store(rows))
+    stored, stage = [], graphs.stage
+    monkeypatch.setattr(graphs, "stage", lambda rows: stored.append(1) or stage(rows))
     groups = graphs.connected_groups(spark.createDataFrame(links, "one int, other int"))
     expected = [(n, 0) for n in range(1000)] + [(n, 2000) for n in range(2000, 3000)]
     assert tuples(groups) == [*expected, (5000, 5000), (5001, 5000), (9999, 2000)]

@@ -101,7 +101,9 @@ def test_counting_successes_shuffles_no_reply_text(spark, made_up_dir, capsys):
     assert "min_by(text" not in plan_of(QUERIES["yield_report"](spark, made_up_dir), capsys)
 
 
-@pytest.mark.parametrize("name", ["answer_prompts", "search_match_counts", "pending_requests", "refetch_queue"])
+@pytest.mark.parametrize(
+    "name", ["answer_prompts", "search_match_counts", "pending_requests", "refetch_queue"]
+)
 def test_no_table_is_paired_with_another(spark, made_up_dir, capsys, name):
     plan = plan_of(QUERIES[name](spark, made_up_dir), capsys)
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.plans import banks, datasets, directory, profiles, resumes
 from hireloom.queries.inputs import fetches_and_fields, resume_replay
-from hireloom.sources.keyed_table import KeyedTable
+from hireloom.sources.keyed_table import KeyedTable, read_keyed_table
 from hireloom.sources.tables import read_table, read_tables
 from tests.by_hand import companies, crawls, uploads
 from tests.support import Tables, as_defined, assert_same, tuples
@@ -29,7 +29,7 @@ def test_upsert_delete_and_rewrite(spark, output):
         table.upsert(spark.createDataFrame(rows, SCHEMA), withdrawn)
         expected.pop(step + 8, None)
         expected |= {row[0]: row for row in rows}
-    current = KeyedTable(spark, output, SCHEMA, ["key"]).read()
+    current = read_keyed_table(spark, output)
     assert tuples(current) == sorted(expected.values())
     assert len({Path(file).parent for file in current.inputFiles()}) <= 4
 
@@ -39,7 +39,7 @@ def test_late_row_does_not_replace_a_newer_one(spark, output):
     table.upsert(spark.createDataFrame([(1, 5, "new"), (2, 1, "old")], SCHEMA))
     table.upsert(spark.createDataFrame([(1, 4, "late"), (2, 2, "new")], SCHEMA))
     table.insert_missing(spark.createDataFrame([(2, 9, "present"), (3, 0, "new")], SCHEMA))
-    assert tuples(table.read(), "value") == [("new",)] * 3
+    assert tuples(read_keyed_table(spark, output), "value") == [("new",)] * 3
 
 
 def test_stopped_load_leaves_the_table_as_it_was(spark, output, monkeypatch):

@@ -8,7 +8,7 @@ from hireloom.queries.inputs import fetches_and_fields, replay
 from hireloom.sources.keyed_table import KeyedTable
 from hireloom.sources.tables import stream_table
 from hireloom.streaming import companies, documents, generation
-from tests import by_hand, made_up
+from tests import made_up
 from tests.by_hand import companies as profiles_by_hand
 from tests.by_hand import crawls, uploads
 from tests.stand_ins import PROMPTS
@@ -64,7 +64,7 @@ def test_graded_records(spark, made_up_dir, output, rough_run):
     job = rough_run(lambda rows: generation.graded_records(rows, prompts, model, output), "questions")
     assert_same(job.table.read(), as_defined(made_up_dir, "incremental_generation"))
     blank = [row for row in made_up.tables()["questions"] if not (row["question"] or "").strip()]
-    assert_same(job.rejected.read().drop("reason"), (by_hand.only(r, "question_id", "question") for r in blank))
+    assert tuples(job.rejected.read(), "question_id") == sorted((row["question_id"],) for row in blank)
 
 
 def test_record_pairs(made_up_dir, output, rough_run):
@@ -109,8 +109,8 @@ def test_late_call_replaces_and_then_withdraws_a_pair(arrivals, output):
     def after(*calls) -> list[tuple]:
         attempt = dict(question_id=1, preset="capped", level=0, attempt=1)
         rows = [
-            dict(attempt, call_id=second, called_at=made_up.at(second), stage=stage, http_status=status, text=text)
-            for second, stage, status, text in calls
+            dict(attempt, call_id=n, called_at=made_up.at(n), stage=stage, http_status=status, text=text)
+            for n, stage, status, text in calls
         ]
         arrivals.deliver("model_calls", rows)
         return tuples(generation.record_pairs(arrivals.stream("model_calls"), output).finish(), "answer")
