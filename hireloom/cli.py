@@ -13,7 +13,17 @@ from hireloom.operators.listings import facet_filter
 from hireloom.operators.local_model import DocumentModel, InProcessModel, ReplayedReplies
 from hireloom.operators.models import Model, ReplayedModel, StoredReplies
 from hireloom.operators.sites import LiveSite, ReplayedSite
-from hireloom.plans import banks, datasets, directory, documents, link_upkeep, live_crawl, profiles, resumes
+from hireloom.plans import (
+    banks,
+    datasets,
+    directory,
+    documents,
+    estimators,
+    link_upkeep,
+    live_crawl,
+    profiles,
+    resumes,
+)
 from hireloom.presets import CAPPED, GRADED, INSTRUCTION, PAUSE_S, Prompts
 from hireloom.queries.catalog import QUERIES
 from hireloom.runtime import build_session, store
@@ -31,6 +41,7 @@ _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "table": {"choices": ["banks", "graded", "directory", "profiles", "applicants"]},
     "stream": {"choices": ["records", "pairs", "health", "lists", "profiles", "resumes", "scans"]},
+    "subject": {"choices": ["levels", "categories", "salaries"]},
     "requests": {"help": "Parquet table with the request key, prompt, temperature and max_tokens"},
     "starts": {"help": "Parquet table with the crawl_id and first url of each search"},
     "--bank": {"help": "CSV file or folder of questions, in place of the questions table"},
@@ -136,6 +147,12 @@ def _query(run: Run) -> None:
     store(QUERIES[run.options.name](run.spark, run.options.tables), f"{run.output}/{run.options.name}")
 
 
+@_command("ingest")
+def _ingest(run: Run) -> None:
+    """Store the numbered questions of uploaded CSV banks, setting unsound files aside."""
+    banks.ingest_uploads(run.table("question_files"), run.output)
+
+
 @_command("instruction", "--bank", "--samples", *_MODEL)
 def _instruction(run: Run) -> None:
     """Export instruction-tuning records, several per question."""
@@ -188,6 +205,12 @@ def _directory(run: Run) -> None:
     directory.company_directory(run.table("listing_pages"), run.output)
 
 
+@_command("lists")
+def _lists(run: Run) -> None:
+    """Export each link list as CSV in a folder of its own."""
+    directory.write_lists(run.table("company_links"), run.output)
+
+
 @_command("fetch", "--links", "--fetcher")
 def _fetch(run: Run) -> None:
     """Fetch and store the page of every listed company."""
@@ -211,6 +234,24 @@ def _crawl_to_profiles(run: Run) -> None:
         profiles.crawl_to_profiles(crawls, pages, fetches, fields, run.output)
 
 
+@_command("history")
+def _history(run: Run) -> None:
+    """Store every value that a company field has had, with its period."""
+    profiles.change_history(run.table("company_pages"), run.fields(), run.output)
+
+
+@_command("learn", "subject")
+def _learn(run: Run) -> None:
+    """Fit a model, and store its predictions and its results on held-out rows."""
+    match run.options.subject:
+        case "levels":
+            estimators.answer_levels(run.table("model_calls"), run.output)
+        case "categories":
+            estimators.company_categories(run.table("company_pages"), run.fields(), run.output)
+        case "salaries":
+            estimators.average_salaries(run.table("company_pages"), run.fields(), run.output)
+
+
 @_command("scan", "--folder", "--pattern", "--decoder")
 def _scan(run: Run) -> None:
     """Store the size, digest and readability of the documents in a folder tree."""

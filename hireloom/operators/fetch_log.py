@@ -41,6 +41,12 @@ def listed_urls(links: DataFrame) -> DataFrame:
     return links.filter(has_text("url")).select("url").distinct()
 
 
+def with_latest_fetch(urls: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Each of the distinct `urls` with the columns of its latest fetch, if it has one."""
+    # HTML compresses so well that its size on disk would mislead Spark into a broadcast.
+    return urls.join(latest(fetches, ["url"], FETCH_ORDER).hint("merge"), "url", "left")
+
+
 def good_fetches(fetches: DataFrame) -> DataFrame:
     """The fetches that brought a page, spread for parsing; repeated deliveries are still in."""
     return use_all_cores(fetches.filter(is_good()).select("url", *FETCH_ORDER, "html"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.operators.ordered import in_order
-from hireloom.runtime import stage
+from hireloom.runtime import no_rows, stage
 from hireloom.sources import filesystem
 
 
@@ -25,4 +25,4 @@ def appended_so_far(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet rows now in `folder`; none if nothing was appended yet."""
     if filesystem.exists(spark, folder):
         return spark.read.schema(schema).parquet(filesystem.literal(folder))
-    return spark.createDataFrame([], schema).limit(0)
+    return no_rows(spark, schema)

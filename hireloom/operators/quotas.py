@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.operators.generation import Writer, first_attempts, replicate, with_levels
 from hireloom.presets import INSTRUCTION, Preset
-from hireloom.runtime import counted, store
+from hireloom.runtime import counted, no_rows, store
 from hireloom.sources import filesystem
 
 MAX_ROUNDS = 10
@@ -117,7 +117,7 @@ def run_waves(
     """
     spark = questions.sparkSession
     order = ["question_id", "level"]
-    untried = first_attempts(questions.select("question_id", "question"), preset)
+    untried = candidates = first_attempts(questions.select("question_id", "question"), preset)
     stored, missing = [], target
     while missing > 0:
         size = min(missing * growth ** (len(stored) + 1), max(missing, _LARGEST_SPARE_WAVE))
@@ -125,7 +125,7 @@ def run_waves(
         last = head.agg(F.max(F.struct(*order))).first()[0]
         if last is None:
             break
-        wave, untried = untried.filter(_up_to(last)), untried.filter(~_up_to(last))
+        wave, untried = untried.filter(_up_to(last)), candidates.filter(~_up_to(last))
         replies = writer.run(wave).select(*order, "answer", "feedback")
         tried = wave.drop("preset").join(replies, order, "left")
         stored.append(f"{folder}/wave-{len(stored) + 1:06d}")
@@ -133,7 +133,7 @@ def run_waves(
         store(tried, stored[-1])
         missing -= successes()
     if not stored:
-        return spark.createDataFrame([], _WAVE_SCHEMA)
+        return no_rows(spark, _WAVE_SCHEMA)
     return spark.read.schema(_WAVE_SCHEMA).parquet(*map(filesystem.literal, stored))
 
 

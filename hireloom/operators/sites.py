@@ -11,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.fetch_log import FETCH_ORDER, failure_reason, is_good
+from hireloom.operators.fetch_log import FETCH_ORDER, failure_reason, is_good, with_latest_fetch
 from hireloom.operators.ordered import number_rows
 from hireloom.operators.portions import appended_so_far, portions
-from hireloom.operators.ranking import latest
 from hireloom.runtime import checkpoint, ship_package, task_count
 from hireloom.sources.tables import SCHEMAS
 
@@ -47,7 +46,7 @@ class ReplayedSite:
         )
         unlogged = F.when(_host() == "", "malformed url").otherwise("never fetched")
         error = F.when(F.isnull("fetch_id"), unlogged).otherwise(F.col("error"))
-        return urls.join(latest(responses, ["url"], FETCH_ORDER), "url", "left").select(
+        return with_latest_fetch(urls, responses).select(
             "url", "http_status", "fetched_at", "html", error.alias("error")
         )
 

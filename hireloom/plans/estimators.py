@@ -5,6 +5,7 @@ fitting, vocabularies and encoders included. Each job stores its `predictions` a
 the held-out rows under its output folder.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from hireloom.operators.generation import keep_successes
 from hireloom.presets import ANSWER, GRADED
 from hireloom.runtime import checkpoint, store
 
+log = logging.getLogger(__name__)
+
 HOLD_OUT_EVERY = 5
 # A classifier has one weight per class and word; this bounds what is sent to the executors.
 MAX_WEIGHTS = 1 << 22
@@ -148,4 +151,6 @@ def _publish(predictions: DataFrame, output: str, by: Sequence[str] = (), **scor
     report = scored.groupBy(*by).agg(
         F.count("*").alias("held_out_rows"), *(F.avg(name).alias(name) for name in scores)
     )
-    return Fit(predictions, store(report, f"{output}/report"))
+    report = store(report, f"{output}/report")
+    log.info("held-out results: %s", [row.asDict() for row in report.take(len(GRADED.levels))])
+    return Fit(predictions, report)

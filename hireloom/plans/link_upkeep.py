@@ -13,6 +13,7 @@ from hireloom.operators.fetch_log import (
     is_good,
     listed_urls,
     redirect_target,
+    with_latest_fetch,
 )
 from hireloom.operators.graphs import connected_groups, follow_chains
 from hireloom.operators.ranking import latest
@@ -42,7 +43,7 @@ def refetch_queue(
     order = F.struct(*FETCH_ORDER)
     newest = fetches.agg(F.max(F.unix_micros("fetched_at"))).scalar()
     responses = fetches.select("url", *FETCH_ORDER, F.when(is_good(), F.col("html")).alias("html"))
-    pages = listed_urls(links).join(latest(responses, ["url"], FETCH_ORDER), "url", "left")
+    pages = with_latest_fetch(listed_urls(links), responses)
     pages = use_all_cores(pages.withColumn("failed", F.isnull("html")), responses)
     reason = (
         F.when(F.isnull("fetch_id"), "never_fetched")

@@ -12,6 +12,7 @@ from importlib import resources
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hireloom.sources import filesystem
 
@@ -81,6 +82,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return staged
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:
     """Count rows while they are written, instead of in a pass of its own.
 

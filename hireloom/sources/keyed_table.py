@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from hireloom.operators.ranking import latest
 from hireloom.operators.skew import lookup
-from hireloom.runtime import store
+from hireloom.runtime import no_rows, store
 from hireloom.sources import filesystem
 
 CHANGES_PER_REWRITE = 4
@@ -51,7 +51,7 @@ class KeyedTable:
         self.columns = self._schema.names[:-2]
         self._order = [*newest_by, "_version"]
         # Stored with every file, so that a reader needs to know nothing but the folder.
-        self._schema["_version"].metadata = {"schema": schema, "key": self.key, "newest_by": [*newest_by]}
+        self._layout = {"schema": schema, "key": self.key, "newest_by": list(newest_by)}
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -94,13 +94,13 @@ class KeyedTable:
 
     def _scan(self, changes: Sequence[_Change]) -> DataFrame:
         if not changes:
-            return self.spark.createDataFrame([], self._schema)
+            return no_rows(self.spark, self._schema)
         folders = (filesystem.literal(change.folder) for change in changes)
         return self.spark.read.schema(self._schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Change:
         folder = f"{self.folder}/changes-{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
-        store(rows.to(self._schema).withMetadata("_version", self._schema["_version"].metadata), folder)
+        store(rows.to(self._schema).withMetadata("_version", self._layout), folder)
         filesystem.mark_done(self.spark, folder)
         return _Change(first, last, folder)
 
@@ -127,12 +127,23 @@ def read_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
     return KeyedTable(spark, folder, **layout).read()
 
 
+def replaced_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of a keyed table that later changes have replaced, for its owner to clear out."""
+    current = _changes(spark, folder)
+    newest = max((change.last for change in current), default=0)
+    return [c.folder for c in _all_changes(spark, folder) if c.last <= newest and c not in current]
+
+
+def _all_changes(spark: SparkSession, folder: str) -> list[_Change]:
+    named = map(_CHANGE_NAME.fullmatch, filesystem.names_in(spark, folder))
+    found = (_Change(int(name[1]), int(name[2]), f"{folder}/{name[0]}") for name in named if name)
+    return sorted(found, key=lambda change: (change.first, -change.last))
+
+
 def _changes(spark: SparkSession, folder: str) -> list[_Change]:
     """The finished changes that make up a table, oldest first."""
-    named = map(_CHANGE_NAME.fullmatch, filesystem.names_in(spark, folder))
-    found = [_Change(int(name[1]), int(name[2]), f"{folder}/{name[0]}") for name in named if name]
     current: list[_Change] = []
-    for change in sorted(found, key=lambda change: (change.first, -change.last)):
+    for change in _all_changes(spark, folder):
         covered = current and change.last <= current[-1].last
         if not covered and filesystem.is_done(spark, change.folder):
             current.append(change)

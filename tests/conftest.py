@@ -14,9 +14,9 @@ cloudpickle.register_pickle_by_value(stand_ins)
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone other than UTC, on which no result may depend."""
+    """A local session that retries failed tasks, in a time zone on which no result may depend."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Seoul")
         .config("spark.driver.memory", "6g")

@@ -8,10 +8,12 @@ from dataclasses import asdict, dataclass
 from pathlib import Path
 
 from hireloom.operators.hosted_model import HostedModel, ModelRequest, ModelResponse
+from hireloom.operators.sites import PageResponse
 from hireloom.presets import Prompts, Template
 from tests import made_up
 
 SECRET = "made-up-secret"
+LAST_PAGE = made_up.listing_html([("가", "/corp/1")], next_href=None)
 PROMPTS = Prompts(
     {
         (row["preset"], row["level"], row["stage"]): Template(
@@ -82,6 +84,16 @@ def bank(spark, *questions: str | None):
     return spark.createDataFrame(list(enumerate(questions, 1)), "question_id bigint, question string")
 
 
+def connect_to_parrot():
+    """A hosted model that replies with its prompt."""
+    return lambda request: ModelResponse(request.prompt)
+
+
+def connect_to_one_page_site():
+    """A site on which every search has a single result."""
+    return lambda url: PageResponse(LAST_PAGE)
+
+
 def split_on_bars(content: bytes) -> list[str]:
     """A page decoder for a made-up file format."""
     if not content.startswith(b"DOC:"):

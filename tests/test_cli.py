@@ -5,7 +5,10 @@ from pathlib import Path
 import pytest
 
 from hireloom.cli import main
+from hireloom.operators.generation import first_attempts, with_prompts
+from hireloom.presets import ANSWER, CAPPED
 from tests import made_up
+from tests.stand_ins import PROMPTS, bank
 from tests.support import exported, part_files, tuples, write_table
 
 
@@ -13,18 +16,24 @@ from tests.support import exported, part_files, tuples, write_table
     "command, folders",
     {
         "query plan_target": ["plan_target"],
+        "ingest": ["questions", "rejected"],
         "instruction --samples 2": ["records", "rejected"],
         "graded --levels 1 4": ["records", "rejected"],
         "continue-graded --up-to-question 9999999999999": ["records", "rejected", "replies"],
         "select --facet city 중구 성남시 --facet province 경기": ["links"],
         "directory": ["links"],
+        "lists": ["lists"],
         "fetch": ["pages"],
+        "history": ["history"],
+        "learn categories": ["predictions", "report"],
         "crawl-to-profiles": ["links", "profiles", "rejected"],
         "scan": ["inventory"],
         "chunks --layout": ["rejected", "table"],
         "merge banks": ["questions", "rejected", "uploads"],
+        "merge directory": ["companies", "sightings"],
         "merge applicants": ["applicants", "rejected", "resumes"],
         "stream health": ["blocks", "checkpoint", "health"],
+        "stream resumes": ["checkpoint", "rejected", "resumes"],
     }.items(),
 )
 def test_command_on_tables(spark, made_up_dir, output, command, folders):
@@ -59,3 +68,23 @@ def test_documents_from_a_folder_with_plug_ins(spark, made_up_dir, tmp_path, out
     assert chunks == [(1, "a pro"), (1, "ject"), (2, "b")]
     main(["resumes", "--model", "tests.stand_ins:load_counter", "--tables", made_up_dir, *reading])
     assert tuples(spark.read.parquet(f"{output}/table"), "project_count", "career_months") == [(1, 0)]
+
+
+def test_live_calls_leave_a_log_that_other_commands_read(spark, tmp_path, output):
+    requests = with_prompts(first_attempts(bank(spark, "a", "b"), CAPPED), PROMPTS, ANSWER)
+    requests.write.parquet(str(tmp_path / "requests"))
+    live = ["--client", "tests.stand_ins:connect_to_parrot", "--calls-per-minute", "600"]
+    main(["complete", str(tmp_path / "requests"), *live, "--output", output])
+    main(["query", "generate_with_retry", "--tables", output, "--output", output])
+    for folder in ("replies", "generate_with_retry"):
+        assert tuples(spark.read.parquet(f"{output}/{folder}"), "text") == tuples(requests, "prompt")
+
+
+def test_live_search_leaves_pages_that_other_commands_read(spark, tmp_path, output):
+    starts = spark.createDataFrame([(1, made_up.SITE)], "crawl_id bigint, url string")
+    starts.write.parquet(str(tmp_path / "starts"))
+    live = ["--fetcher", "tests.stand_ins:connect_to_one_page_site"]
+    main(["search", str(tmp_path / "starts"), *live, "--output", output])
+    main(["directory", "--tables", output, "--output", output])
+    [export] = part_files(f"{output}/links")
+    assert export.read_text().splitlines()[1:] == [f"가,{made_up.SITE}/corp/1"]

@@ -1,10 +1,14 @@
 """The generation jobs with a live stand-in: what they ask for and what they leave on disk."""
 
 import json
+import os
+import uuid
 
 import pytest
+from pyspark import TaskContext
 
 from hireloom.operators.generation import INSTRUCTION_TEXT, Writer
+from hireloom.operators.hosted_model import HostedModel, ModelRequest, ModelResponse
 from hireloom.operators.quotas import fill_quota
 from hireloom.plans import datasets
 from hireloom.presets import Prompts, Template
@@ -52,6 +56,24 @@ def test_failed_write_fails_the_job(spark, service, tmp_path):
         datasets.graded_dataset(bank(spark, "fine"), PROMPTS, service.model(), str(tmp_path / "file"))
 
 
+def test_workers_that_die_mid_task_lose_and_repeat_no_record(spark, journal, output):
+    def connect():
+        def call(request: ModelRequest) -> ModelResponse:
+            if "fatal" in request.prompt and TaskContext.get().attemptNumber() == 0:
+                journal.note(died=request.stage)
+                os._exit(1)
+            return ModelResponse(uuid.uuid4().hex if request.stage == "answer" else request.prompt)
+
+        return call
+
+    model = HostedModel(connect, clients=2, sleep=journal.sleep)
+    dataset = datasets.graded_dataset(bank(spark, "a", "b", "fatal", "d"), PROMPTS, model, output)
+    rows = exported(f"{output}/records")
+    assert set(journal.all("died")) == {"answer", "feedback"}
+    assert len(rows) == 16 and all(row["사용자 답변"] in row["피드백"] for row in rows)
+    assert tuples(dataset.records, "answer") == sorted((row["사용자 답변"],) for row in rows)
+
+
 def test_instruction_run_asks_again_and_ends(spark, service, output):
     questions = bank(spark, "flaky", "refused")
     dataset = datasets.instruction_dataset(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.plans import banks, datasets, directory, profiles, resumes
 from hireloom.queries.inputs import fetches_and_fields, resume_replay
-from hireloom.sources.keyed_table import KeyedTable, read_keyed_table
+from hireloom.sources.keyed_table import KeyedTable, read_keyed_table, replaced_folders
 from hireloom.sources.tables import read_table, read_tables
 from tests.by_hand import companies, crawls, uploads
 from tests.support import Tables, as_defined, assert_same, tuples
@@ -31,7 +31,10 @@ def test_upsert_delete_and_rewrite(spark, output):
         expected |= {row[0]: row for row in rows}
     current = read_keyed_table(spark, output)
     assert tuples(current) == sorted(expected.values())
-    assert len({Path(file).parent for file in current.inputFiles()}) <= 4
+    in_use = {Path(file).parent.name for file in current.inputFiles()}
+    replaced = {Path(folder).name for folder in replaced_folders(spark, output)}
+    assert len(in_use) <= 4
+    assert replaced == {folder.name for folder in Path(output).iterdir()} - in_use
 
 
 def test_late_row_does_not_replace_a_newer_one(spark, output):
