@@ -8,10 +8,10 @@ text styles left open.
 import re
 from collections import defaultdict
 from collections.abc import Container, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
-from typing import NamedTuple
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -69,7 +69,8 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _ENTITY = re.compile(r"&(#\w+;?|\w+;|\w++(?!=))", re.ASCII)
 
 
-class Tag(NamedTuple):
+@dataclass(slots=True)
+class Tag:
     """A start or end tag. `marks` holds its name, `#id` and each `.class`, as selectors write them."""
 
     name: str
@@ -100,69 +101,85 @@ def _decoded(text: str) -> str:
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
 
 
+@dataclass(slots=True, eq=False)
 class Element:
-    """A start tag with its content, its parent and its position from 1 among sibling elements."""
+    """A start tag, its parent, its position from 1 among its siblings and where its text begins.
 
-    __slots__ = ("name", "tag", "parent", "position", "content", "child_count")
+    Elements point only upwards, so a page is freed at once and costs no garbage collection.
+    """
 
-    def __init__(self, tag: Tag, parent: "Element | None", index: dict[str, list["Element"]]):
-        self.name, self.tag, self.parent = tag.name, tag, parent
-        self.content: list[Element | str] = []
-        self.child_count, self.position = 0, 1
-        index[self.name].append(self)
-        if parent is not None:
-            parent.content.append(self)
-            self.position = parent.child_count = parent.child_count + 1
-
-    def text(self) -> str:
-        """The shown text: one line per `br`, white space collapsed, empty lines left out."""
-        lines: list[list[str]] = [[]]
-        pending: list[Element | str] = [self]
-        while pending:
-            node = pending.pop()
-            if isinstance(node, str):
-                lines[-1].append(_decoded(node))
-            elif node.name == "br":
-                lines.append([])
-            elif node.name not in _UNSHOWN:
-                pending += node.content[::-1]
-        return "\n".join(filter(None, (" ".join("".join(line).split()) for line in lines)))
+    name: str
+    tag: Tag
+    parent: "Element | None"
+    position: int
+    first_text: int
+    children: int = 0
+
+    def lineage(self) -> Iterator["Element"]:
+        """This element and then its ancestors."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class Page:
-    """The elements of an HTML text, listed `by_name` in page order."""
+    """The `elements` of an HTML text in page order, also listed `by_name`."""
 
     def __init__(self, html: str):
-        self.by_name: dict[str, list[Element]] = defaultdict(list)
-        self._root = Element(_read_tag("<html>"), None, self.by_name)
-        self._head = Element(_read_tag("<head>"), self._root, self.by_name)
-        self._body = self._open = Element(_read_tag("<body>"), self._root, self.by_name)
+        root = Element("html", _read_tag("<html>"), None, 1, 0)
+        self.elements = [root]
+        self.by_name: dict[str, list[Element]] = defaultdict(list, html=[root])
+        # Each run of shown text with the element that it stands in; None is a line break.
+        self._texts: list[tuple[Element, str | None]] = []
         self._styles: list[Tag] = []
+        self._head = self._add(_read_tag("<head>"), root)
+        self._body = self._open = self._add(_read_tag("<body>"), root)
         for text, source, is_raw, raw_text in _TOKEN.findall(html):
-            if text and (self._body.content or text.strip("\ufeff\t\n\f\r ")):
+            if text and (text.strip("\ufeff\t\n\f\r ") or self._body_has_begun()):
                 if self._styles:
                     self._reopen_styles()
-                self._open.content.append(text)
+                self._texts.append((self._open, text))
             if not source:
                 continue
             tag = _read_tag(source)
             if tag.is_end:
                 self._end(tag.name)
             elif is_raw:
-                self._leaf(tag).content.append(raw_text)
+                self._leaf(tag, raw_text)
             else:
                 self._start(tag)
 
-    def elements(self) -> Iterator[Element]:
-        """All elements in page order."""
-        pending = [self._root]
-        while pending:
-            yield (element := pending.pop())
-            pending += (node for node in reversed(element.content) if isinstance(node, Element))
+    def text_of(self, element: Element) -> str:
+        """The shown text: one line per `br`, white space collapsed, empty lines left out."""
+        lines: list[list[str]] = [[]]
+        for index in range(element.first_text, len(self._texts)):
+            owner, text = self._texts[index]
+            if owner is not element and element not in owner.lineage():
+                break
+            if text is None:
+                lines.append([])
+            else:
+                lines[-1].append(_decoded(text))
+        return "\n".join(filter(None, [" ".join("".join(line).split()) for line in lines]))
+
+    def _body_has_begun(self) -> bool:
+        return self._body.children > 0 or self._body.first_text < len(self._texts)
+
+    def _add(self, tag: Tag, parent: Element) -> Element:
+        parent.children += 1
+        element = Element(tag.name, tag, parent, parent.children, len(self._texts))
+        self.elements.append(element)
+        self.by_name[tag.name].append(element)
+        return element
 
-    def _leaf(self, tag: Tag) -> Element:
-        in_head = tag.name in _HEAD and not self._body.content
-        return Element(tag, self._head if in_head else self._open, self.by_name)
+    def _leaf(self, tag: Tag, text: str | None = None) -> None:
+        in_head = tag.name in _HEAD and not self._body_has_begun()
+        element = self._add(tag, self._head if in_head else self._open)
+        if tag.name == "br" or (text and tag.name not in _UNSHOWN):
+            self._texts.append((element, text))
+        if in_head:
+            self._body.first_text = len(self._texts)
 
     def _start(self, tag: Tag) -> None:
         name = tag.name
@@ -187,7 +204,7 @@ class Page:
         if name in _VOID or (tag.closes_itself and (name == "svg" or self._find({"svg"}, _STRUCTURE))):
             self._leaf(tag)
         else:
-            self._open = Element(tag, self._open, self.by_name)
+            self._open = self._add(tag, self._open)
 
     def _end(self, name: str) -> None:
         if self._styles and (waiting := [style for style in self._styles if style.name == name]):
@@ -226,7 +243,7 @@ class Page:
 
     def _reopen_styles(self) -> None:
         for tag in self._styles:
-            self._open = Element(tag, self._open, self.by_name)
+            self._open = self._add(tag, self._open)
         self._styles.clear()
 
     def _enter_table(self, name: str) -> bool:
@@ -235,7 +252,7 @@ class Page:
         if parent := self._find(parents, {"body", "table"}):
             self._open = parent
         elif supplied and self._enter_table(supplied):
-            self._open = Element(_read_tag(f"<{supplied}>"), self._open, self.by_name)
+            self._open = self._add(_read_tag(f"<{supplied}>"), self._open)
         else:
             return False
         self._styles.clear()

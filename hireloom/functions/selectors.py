@@ -1,7 +1,7 @@
 """The CSS selectors that field tables use: tag, `#id`, `.class`, `:nth-child(n)`, `>` and space."""
 
 import re
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from hireloom.functions.markup import Element, Page
 
@@ -12,7 +12,8 @@ _STEP = re.compile(
 )
 
 
-class Selector(NamedTuple):
+@dataclass(frozen=True, slots=True)
+class Selector:
     """The conditions on one element, and the selector that its parent or an ancestor must meet."""
 
     name: str | None
@@ -23,22 +24,20 @@ class Selector(NamedTuple):
 
     def select(self, page: Page) -> list[Element]:
         """The matching elements in page order."""
-        return list(filter(self.matches, page.by_name[self.name] if self.name else page.elements()))
+        return list(filter(self.matches, page.by_name[self.name] if self.name else page.elements))
 
     def matches(self, element: Element | None) -> bool:
         """Whether `element` meets this selector."""
         step = self
-        while element is not None:
-            _, marks, position, step, direct = step
-            if not marks <= element.tag.marks or position not in (None, element.position):
+        while element is not None and step.marks <= element.tag.marks:
+            if step.position is not None and step.position != element.position:
                 return False
-            if step is None:
+            if step.outer is None:
                 return True
             element = element.parent
-            while element is not None and not direct:
-                if step.matches(element):
-                    return True
-                element = element.parent
+            if element is not None and not step.direct:
+                return any(map(step.outer.matches, element.lineage()))
+            step = step.outer
         return False
 
 

@@ -20,7 +20,7 @@ def strip(text: Column | str) -> Column:
 
 def has_text(text: Column | str) -> Column:
     """Whether `text` holds more than white space; false for null."""
-    return F.isnotnull(text) & (F.ltrim(text, F.lit(WHITESPACE)) != "")
+    return F.isnotnull(text) & (strip(text) != "")
 
 
 def or_empty(text: Column | str) -> Column:

@@ -88,7 +88,7 @@ def match_fields(pages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     def search(url: str | None, html: str | None) -> list[list]:
         page = Page(html or "")
         found = {css: selector.select(page) for css, selector in selectors.items()}
-        return [_values(field, found, url) for field in fields]
+        return [_values(field, page, found, url) for field in fields]
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -100,21 +100,22 @@ def match_fields(pages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return pages.mapInArrow(search_all, StructType(kept + added))
 
 
-def _values(field: Field, found: dict[str, list[Element]], url: str | None) -> list:
+def _values(field: Field, page: Page, found: dict[str, list[Element]], url: str | None) -> list:
+    elements = found[field.selector]
+    values = [_value(page, element, field.attr, url) for element in elements]
     if field.within is None:
-        return [_value(element, field.attr, url) for element in found[field.selector]]
+        return values
     by_container = {container: [] for container in found[field.within]}
-    for element in found[field.selector]:
-        value = _value(element, field.attr, url)
+    for element, value in zip(elements, values):
         while element := element.parent:
             if element in by_container:
                 by_container[element].append(value)
     return list(by_container.values())
 
 
-def _value(element: Element, attr: str, url: str | None) -> str | None:
+def _value(page: Page, element: Element, attr: str, url: str | None) -> str | None:
     if attr == "text":
-        return element.text()
+        return page.text_of(element)
     value = element.tag.attributes.get(attr)
     return resolve(url, value) if value is not None and attr in _LINK_ATTRIBUTES else value
 

@@ -13,6 +13,7 @@ from hireloom.runtime import task_count
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 8192
+MIN_SLICE_ROWS = 1000
 PROBES_PER_SLICE = 64
 # One task handles a group of this many rows quickly, whatever share of the table it is.
 SMALL_GROUP_ROWS = 20_000
@@ -69,12 +70,13 @@ def measure(
 ) -> Distribution:
     """Probe how the `total` of `rows` spreads over `keys` and along integer `positions`.
 
-    Like a range partitioning, this looks at the places of a fixed number of random rows per slice.
+    Like a range partitioning, this fetches the places of a fixed number of random rows per slice.
     A key is hot if it would fill more than two slices. Without keys, the table is one hot group.
     """
-    slices = slices or min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
     place = F.array(F.expr(f"bigint({_key_hash(keys)})"), *positions)
     total = rows.count() if total is None else total
+    if slices is None:
+        slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES, total // MIN_SLICE_ROWS + 1)
     if keys and total <= SMALL_GROUP_ROWS:
         return Distribution(keys, slices, place)
     share = min(1.0, PROBES_PER_SLICE * slices / max(total, 1))

@@ -78,24 +78,20 @@ def career_summary(resumes: DataFrame) -> DataFrame:
 
 
 def audit_replies(documents: DataFrame, replies: DataFrame, template: Template) -> DataFrame:
-    """Per résumé: its replies, how many parse, how many versions they give and invented e-mails.
-
-    Equal replies to one résumé are counted first and then parsed once.
-    """
+    """Per résumé: its replies, how many parse, how many versions they give and invented e-mails."""
     texts = documents.select("doc_id", document_text().alias("text"))
-    wordings = replies.groupBy("doc_id", "reply").agg(F.count_distinct("reply_id").alias("times"))
-    matched = lookup(wordings, texts, ["doc_id"], ["reply"], guide=replies).withColumn(
+    once = replies.select("doc_id", "reply_id", "reply").distinct()
+    matched = lookup(once, texts, ["doc_id"], ["reply_id"], guide=replies).withColumn(
         "prompt", render(template.text, text=F.col("text"))
     )
-    parsed, times = F.col("parse_ok"), F.col("times")
     counts = (
-        with_fields(_split_echo(matched).select("doc_id", "text", "times", "completion"))
+        with_fields(_split_echo(matched).select("doc_id", "text", "completion"))
         .groupBy("doc_id")
         .agg(
-            F.sum(times).alias("replies"),
-            F.sum(F.when(parsed, times)).alias("parsed"),
-            F.count_distinct(F.when(parsed, F.struct(*RESUME_FIELDS))).alias("versions"),
-            F.sum(F.when(~F.contains("text", "email"), times)).alias("unfounded_emails"),
+            F.count("*").alias("replies"),
+            F.count_if("parse_ok").alias("parsed"),
+            F.count_distinct(F.when(F.col("parse_ok"), F.struct(*RESUME_FIELDS))).alias("versions"),
+            F.count_if(~F.contains("text", "email")).alias("unfounded_emails"),
         )
     )
     return texts.select("doc_id").join(counts, "doc_id", "left").fillna(0)

@@ -48,6 +48,7 @@ def made_up_dir(tmp_path_factory) -> str:
 def split_small_groups(monkeypatch):
     """Treat every key with a large share as hot, however small the table."""
     monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 0)
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 1)
 
 
 @pytest.fixture
