@@ -74,23 +74,29 @@ class KeyedTable:
             rows = latest(rows, self.key, self._order)
         return rows.filter(~F.col("_deleted")).select(*self.columns)
 
-    def upsert(self, rows: DataFrame, withdraw: DataFrame | None = None) -> DataFrame:
-        """Store `rows`, one per key, and delete the other keys of `withdraw`, in one change.
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Store `rows`, one per key, and return them as stored, so they are computed only once."""
+        written = self._append(rows.select(*self.columns, F.lit(False).alias("_deleted")))
+        return self._scan([written]).select(*self.columns)
+
+    def replace(self, before: DataFrame, after: DataFrame) -> None:
+        """Put the rows `after` in place of the stored rows `before`, writing only the difference."""
+        values = F.struct(*(name for name in self.columns if name not in self.key))
+        old = before.select(*self.key, values.alias("_old"))
+        new = after.select(*self.key, values.alias("_new"))
+        changed = old.join(new, self.key, "full").filter("NOT _old <=> _new")
+        self._append(changed.select(*self.key, "_new.*", F.isnull("_new").alias("_deleted")))
 
-        Returns `rows` as stored, so that they need not be computed again.
-        """
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Store those of `rows`, one per key, whose key the table does not have."""
+        self.upsert(rows if self.is_new() else rows.join(self.read(), self.key, "left_anti"))
+
+    def _append(self, rows: DataFrame) -> _Change:
         changes = _changes(self.spark, self.folder)
         version = changes[-1].last + 1 if changes else 1
-        rows = rows.select(*self.columns, F.lit(False).alias("_deleted"))
-        if withdraw is not None:
-            rows = rows.join(withdraw.select(*self.key), self.key, "full").fillna(True, "_deleted")
         written = self._write(rows.withColumn("_version", F.lit(version)), version, version)
         self._rewrite_small_changes([*changes, written])
-        return self._scan([written]).filter(~F.col("_deleted")).select(*self.columns)
-
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Store those of `rows`, one per key, whose key the table does not have."""
-        self.upsert(rows if self.is_new() else rows.join(self.read(), self.key, "left_anti"))
+        return written
 
     def _scan(self, changes: Sequence[_Change]) -> DataFrame:
         if not changes:
@@ -185,8 +191,11 @@ class DerivedTable:
             self.result.upsert(self.derive(load))
             return
         touched = load.select(*self.scope).distinct()
-        before = self.result.read(touched) if self.shrinks else None
-        self.result.upsert(self.derive(self.facts.read(touched)), withdraw=before)
+        derived = self.derive(self.facts.read(touched))
+        if self.shrinks:
+            self.result.replace(self.result.read(touched), derived)
+        else:
+            self.result.upsert(derived)
 
     def read(self) -> DataFrame:
         """The current result."""

@@ -26,7 +26,7 @@ def test_upsert_delete_and_rewrite(spark, output):
     for step in range(9):
         rows = [(key, step, None) for key in (step % 4, step + 10)]
         withdrawn = spark.createDataFrame([(step + 8,), (step + 10,)], "key int")
-        table.upsert(spark.createDataFrame(rows, SCHEMA), withdrawn)
+        table.replace(table.read(only=withdrawn), spark.createDataFrame(rows, SCHEMA))
         expected.pop(step + 8, None)
         expected |= {row[0]: row for row in rows}
     current = read_keyed_table(spark, output)
@@ -37,6 +37,14 @@ def test_upsert_delete_and_rewrite(spark, output):
     assert replaced == {folder.name for folder in Path(output).iterdir()} - in_use
 
 
+def test_unchanged_rows_are_not_written_again(spark, output):
+    table = KeyedTable(spark, output, SCHEMA, ["key"])
+    table.upsert(spark.createDataFrame([(1, None, None), (2, 1, "old")], SCHEMA))
+    table.replace(table.read(), spark.createDataFrame([(1, None, None), (2, None, None)], SCHEMA))
+    assert tuples(table.read()) == [(1, None, None), (2, None, None)]
+    assert tuples(spark.read.parquet(str(max(Path(output).iterdir()))), "key") == [(2,)]
+
+
 def test_late_row_does_not_replace_a_newer_one(spark, output):
     table = KeyedTable(spark, output, SCHEMA, ["key"], newest_by=["seen"])
     table.upsert(spark.createDataFrame([(1, 5, "new"), (2, 1, "old")], SCHEMA))
