@@ -5,9 +5,8 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-from hireloom.operators import skew
 from tests import made_up, stand_ins
-from tests.support import write_table
+from tests.support import splitting_small_groups, write_table
 
 cloudpickle.register_pickle_by_value(stand_ins)
 
@@ -21,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Asia/Seoul")
         .config("spark.driver.memory", "6g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -45,10 +45,9 @@ def made_up_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def split_small_groups(monkeypatch):
-    """Treat every key with a large share as hot, however small the table."""
-    monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 0)
-    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 1)
+def split_small_groups():
+    with splitting_small_groups():
+        yield
 
 
 @pytest.fixture

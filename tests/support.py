@@ -2,15 +2,18 @@
 
 import json
 from collections import Counter
+from contextlib import nullcontext
 from datetime import datetime
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from hireloom.operators import skew
 from hireloom.queries.definitions import definition
 from hireloom.sources.tables import SCHEMAS
 
@@ -29,6 +32,11 @@ _TYPES = {
 }
 
 
+def splitting_small_groups(wanted: bool = True):
+    """A context in which every key with a large share is hot, however small the table."""
+    return mock.patch.multiple(skew, SMALL_GROUP_ROWS=0, MIN_SLICE_ROWS=1) if wanted else nullcontext()
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of an input table; columns that a row leaves out are null."""
     columns = SCHEMAS[name].split(", tokens struct")[0]
@@ -86,8 +94,12 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same(result: DataFrame, expected) -> None:
+    assert_same_rows(records(result), expected)
+
+
+def assert_same_rows(result, expected) -> None:
     """The same rows under the same column names, in any order."""
-    found, wanted = (Counter(map(_frozen, rows)) for rows in (records(result), expected))
+    found, wanted = (Counter(map(_frozen, rows)) for rows in (result, expected))
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
 
 

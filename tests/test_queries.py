@@ -1,11 +1,13 @@
 """Every exact query against an independent statement of its result, on two sets of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hireloom.queries.catalog import QUERIES
 from hireloom.queries.definitions import defined_queries
 from tests.by_hand import companies, crawls, uploads
-from tests.support import Tables, as_defined, assert_same
+from tests.support import Tables, as_defined, assert_same_rows, records, splitting_small_groups
 
 BY_HAND = {
     name: compute
@@ -15,15 +17,36 @@ BY_HAND = {
 }
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "made up"])
+def run(request, spark, data_root, made_up_dir):
+    """A table folder, and the results of the selected queries on it.
+
+    Such small queries mostly wait for their next stage, so several run side by side.
+    """
+    is_made_up = request.param == "made up"
+    folder = made_up_dir if is_made_up else str(data_root / request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def result_of(name: str) -> list[dict]:
+        return records(QUERIES[name](spark, folder))
+
+    with splitting_small_groups(is_made_up), ThreadPoolExecutor(4) as pool:
+        names = [case["name"] for case in selected if case["run"] == request.param]
+        yield folder, {name: pool.submit(result_of, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_equals_its_sql(spark, folder, name):
+def test_query_equals_its_sql(run, name):
+    folder, results = run
     expected = as_defined(folder, name)
     assert expected
-    assert_same(QUERIES[name](spark, folder), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", BY_HAND)
-def test_query_equals_plain_python(spark, folder, name):
+def test_query_equals_plain_python(run, name):
+    folder, results = run
     expected = list(BY_HAND[name](Tables.of(folder)))
     assert expected
-    assert_same(QUERIES[name](spark, folder), expected)
+    assert_same_rows(results[name].result(), expected)
