@@ -7,6 +7,7 @@ pass is a stored table in the shared folder, so lineage stays short and survives
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.operators.ordered import OrderedGroups, max_before
 from hireloom.operators.skew import lookup, measure
 from hireloom.runtime import checkpoint, counted, stage
 
@@ -49,9 +50,7 @@ def walk(nodes: DataFrame, group: str, node: str, start: int, short: int = SHORT
         return _walk_in_row(nodes, group, node, start)
     sized = lookup(nodes, long_groups, [group], [node], "left")
     few, many = (sized.filter(has("_nodes")).drop("_nodes") for has in (F.isnull, F.isnotnull))
-    return _walk_in_row(few, group, node, start).unionByName(
-        _walk_by_doubling(stage(many), group, node, start)
-    )
+    return _walk_in_row(few, group, node, start).unionByName(_walk_by_runs(stage(many), group, node, start))
 
 
 def _walk_in_row(nodes: DataFrame, group: str, node: str, start: int) -> DataFrame:
@@ -71,21 +70,49 @@ def _walk_in_row(nodes: DataFrame, group: str, node: str, start: int) -> DataFra
     )
 
 
-def _walk_by_doubling(nodes: DataFrame, group: str, node: str, start: int) -> DataFrame:
-    key = [group, node]
-    jumps = nodes.select(*key, "successor").dropna()
-    reached, reach = nodes.filter(F.col(node) == start).select(*key, F.lit(1).alias("hop")), 1
+def _walk_by_runs(nodes: DataFrame, group: str, node: str, start: int) -> DataFrame:
+    """Walk large groups. Most nodes lead to the next number, so each such run is taken in one step.
+
+    A run has its `head` at the start or where a jump lands, and ends at a jump or the next head.
+    """
+    number, key = F.col(node), [group, "head"]
+    jumps = ~F.col("successor").eqNullSafe(number.cast("bigint") + 1)
+    landings = nodes.filter(jumps).select(group, F.col("successor").alias(node)).distinct()
+    marked = nodes.join(landings.withColumn("head", number), [group, node], "left").withColumn(
+        "head", F.when(number == start, number).otherwise(F.col("head"))
+    )
+    marked = OrderedGroups(nodes, [group], [node]).annotate(
+        marked, last_head=max_before(F.col("head")), last_jump=max_before(F.when(jumps, number))
+    )
+    members = marked.withColumn("head", F.coalesce("head", "last_head")).dropna(subset="head")
+    members = checkpoint(members.filter(F.isnull("last_jump") | (F.col("last_jump") < F.col("head"))))
+    runs = members.groupBy(*key).agg(
+        F.max_by("successor", node).alias("successor"), F.count("*").alias("length")
+    )
+    hop = (F.col("hops_before") + (number - F.col("head")) + 1).cast("int")
+    return lookup(members, _reached_runs(stage(runs), group, start), key, [node]).select(
+        *nodes.columns, hop.alias("hop")
+    )
+
+
+def _reached_runs(runs: DataFrame, group: str, start: int) -> DataFrame:
+    """The `hops_before` each run that a walk reaches; every pass doubles the runs spanned by a step."""
+    key, hops, length = [group, "head"], F.col("hops_before"), F.col("length")
+    first = runs.filter(F.col("head") == start)
+    reached, span = first.select(*key, F.lit(0).alias("hops_before"), F.lit(1).alias("place")), 1
     while True:
-        further = reached.join(jumps, key).select(group, "successor", F.col("hop") + reach)
-        reach *= 2
-        grown = reached.union(further).groupBy(*key).agg(F.min("hop").alias("hop"))
-        grown, unfinished = counted(grown, F.col("hop") == reach)
+        further = reached.join(runs, key).select(group, "successor", hops + length, F.col("place") + span)
+        span *= 2
+        grown = reached.union(further).groupBy(*key).agg(
+            F.min(hops).alias("hops_before"), F.min("place").alias("place")
+        )
+        grown, unfinished = counted(grown, F.col("place") == span)
         reached = stage(grown)
         if not unfinished():
-            return nodes.join(reached, key)
-        onward = jumps.toDF(group, "successor", "beyond")
-        doubled = lookup(jumps, onward, [group, "successor"], [node])
-        jumps = stage(doubled.select(*key, F.col("beyond").alias("successor")))
+            return reached.drop("place")
+        onward = runs.toDF(group, "successor", "beyond", "more")
+        doubled = lookup(runs, onward, [group, "successor"], ["head"])
+        runs = stage(doubled.select(*key, "beyond", length + F.col("more")).toDF(*runs.columns))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

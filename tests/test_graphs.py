@@ -16,13 +16,15 @@ def test_chains_end_exactly_at_the_limit(spark):
 
 
 @pytest.mark.parametrize("short", [0, 12, graphs.SHORT_WALK])
-def test_walks_are_the_same_in_one_row_and_by_doubling(spark, split_small_groups, short):
+def test_walks_are_the_same_in_one_row_and_by_runs(spark, split_small_groups, short):
     random, rows, expected = Random(3), [], []
     for group in range(40):
         nodes = range(random.choice([1, 1, 1, 2]), random.randrange(3, 40))
         onward = {
             n: random.choice([min(n + 1, nodes[-1])] * 20 + [None, random.choice(nodes)]) for n in nodes
         }
+        if group % 3 == 0:
+            onward = {n: random.choice([onward[n], random.choice(nodes)]) for n in nodes}
         rows += [(group, node, successor) for node, successor in onward.items()]
         node, hop = 1, 1
         while node in onward:
