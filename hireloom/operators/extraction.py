@@ -51,7 +51,7 @@ class Field:
         """After `match_fields`: empty if nothing matches, null if the match lacks the attribute."""
         if self.multi:
             return join_nonblank(self.name)
-        return F.when(F.size(self.name) == 0, "").otherwise(F.get(self.name, 0))
+        return F.get(F.array_append(self.name, ""), 0)
 
 
 def load_fields(table: DataFrame) -> list[Field]:

@@ -1,5 +1,6 @@
 """Calling a hosted text model from the executors, under one rate limit for the whole cluster."""
 
+import itertools
 import secrets
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -104,7 +105,8 @@ class _PacedCaller:
     def __init__(self, model: HostedModel):
         self._model = model
         self._client = model.connect()
-        self._client_id = secrets.randbits(63)
+        self._client_id = secrets.randbits(62)
+        self._call_ids = itertools.count(self._client_id)
         self._wait_s = model.pause_s
 
     def ask(self, row: dict) -> Iterator[dict]:
@@ -136,7 +138,7 @@ class _PacedCaller:
             response = ModelResponse(http_status=None, finish_reason=type(error).__name__)
         ended = datetime.now(UTC)
         return {
-            "call_id": secrets.randbits(63),
+            "call_id": next(self._call_ids),
             "client_id": self._client_id,
             "called_at": started,
             "logged_at": ended,

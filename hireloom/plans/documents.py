@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.operators.chunking import BLOCK_CHARS, LINE_CHARS, layout_chunks, line_chunks
 from hireloom.operators.documents import Decoder, decode_documents, pdf_files, readable, unreadable
+from hireloom.operators.skew import use_all_cores
 from hireloom.runtime import store, together
 
 
@@ -40,11 +41,13 @@ def chunk_table(
     files: DataFrame, output: str, max_chars: int = LINE_CHARS, decoder: Decoder | None = None
 ) -> DataFrame:
     """Store the lines of each document as pieces of at most `max_chars` code points."""
-    return process_documents(files, decoder, lambda rows: line_chunks(rows, max_chars), output)
+    return process_documents(files, decoder, lambda rows: line_chunks(use_all_cores(rows), max_chars), output)
 
 
 def layout_table(
     files: DataFrame, output: str, max_chars: int = BLOCK_CHARS, decoder: Decoder | None = None
 ) -> DataFrame:
     """Store each document as pieces that follow its headings, paragraphs, lists and tables."""
-    return process_documents(files, decoder, lambda rows: layout_chunks(rows, max_chars), output)
+    return process_documents(
+        files, decoder, lambda rows: layout_chunks(use_all_cores(rows), max_chars), output
+    )

@@ -1,5 +1,7 @@
 """What a generation run will ask for, what it yielded and what is still open."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from hireloom.operators.generation import (
     with_slots,
 )
 from hireloom.operators.skew import lookup
-from hireloom.presets import ANSWER, EXPECTED_QUESTIONS, FEEDBACK, GRADED, PAUSE_S, PRESETS, Prompts
+from hireloom.presets import ANSWER, EXPECTED_QUESTIONS, FEEDBACK, GRADED, PAUSE_S, PRESETS, Preset, Prompts
 
 CALLS_PER_RECORD = 2
 # Code points of a question that a failure report shows.
@@ -46,7 +48,7 @@ def plan_targets(questions: DataFrame, expected: int = EXPECTED_QUESTIONS) -> Da
     )
 
 
-def _per_preset(**columns) -> Column:
+def _per_preset(**columns: Callable[[Preset], Column]) -> Column:
     """A generator of one row per preset, with each of `columns` computed from that preset."""
     rows = (
         F.struct(F.lit(name).alias("preset"), *(of(preset).alias(c) for c, of in columns.items()))
@@ -57,6 +59,7 @@ def _per_preset(**columns) -> Column:
 
 def answer_requests(questions: DataFrame, prompts: Prompts) -> DataFrame:
     """The answer prompt and settings for each question, answer template and sample slot."""
+    prompts.check_levels()
     slots = with_slots(usable_questions(questions), list(prompts.of_stage(ANSWER)))
     requests = replicate(with_prompts(slots, prompts, ANSWER), F.col("samples"), "sample_no")
     return requests.select(*SLOT_KEY, "sample_no", *_SETTINGS)

@@ -53,13 +53,12 @@ class Preset:
     def at_levels(self, levels: Sequence[int]) -> "Preset":
         """This preset for some of its levels; a ValueError for any other level."""
         if not levels or not set(levels) <= set(self.levels):
-            raise ValueError(f"{self.name} has the levels {self.levels}, not {tuple(levels)}")
+            raise ValueError(f"{self.name} has the levels {self.levels}, not {tuple(sorted(set(levels)))}")
         return replace(self, levels=tuple(sorted(set(levels))))
 
 
 INSTRUCTION = Preset(
-    "instruction", _INSTRUCTION_KEYS, indent=2, records_per_file=5000, samples=5,
-    backoff_s=LINEAR_BACKOFF_S,
+    "instruction", _INSTRUCTION_KEYS, indent=2, records_per_file=5000, samples=5, backoff_s=LINEAR_BACKOFF_S
 )
 CAPPED = Preset("capped", _FEEDBACK_KEYS, indent=4, records_per_file=5000, cap=1000)
 GRADED = Preset("graded", _GRADED_KEYS, indent=4, records_per_file=200, levels=(1, 2, 3, 4))
@@ -86,8 +85,6 @@ class Prompts:
     """Templates by preset, level and stage."""
 
     def __init__(self, templates: Mapping[tuple[str, int, str], Template]):
-        if graded := [level for preset, level, _ in templates if preset == GRADED.name]:
-            GRADED.at_levels(graded)
         self._templates = dict(templates)
 
     @classmethod
@@ -113,8 +110,15 @@ class Prompts:
         """The templates of one stage by preset and level."""
         return {key[:2]: template for key, template in self._templates.items() if key[2] == stage}
 
+    def check_levels(self) -> None:
+        """Raise a ValueError if a graded template is for a level that does not exist."""
+        if graded := [level for preset, level, _ in self._templates if preset == GRADED.name]:
+            GRADED.at_levels(graded)
+
     def of_preset(self, preset: Preset) -> "Prompts":
-        """The templates that a run of `preset` needs; a ValueError if one is missing."""
+        """The templates that a run of `preset` needs; a ValueError if they are not in order."""
+        if preset.name == GRADED.name:
+            self.check_levels()
         uses = [(preset.name, level, stage) for level in preset.levels for stage in (ANSWER, FEEDBACK)]
         return Prompts({use: self.get(*use) for use in uses})
 

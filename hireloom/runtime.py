@@ -1,6 +1,5 @@
 """What jobs need from the session: shared scratch space, stored stages and worker imports."""
 
-import io
 import tempfile
 import threading
 import uuid
@@ -8,8 +7,9 @@ import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
+from pathlib import Path
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -105,18 +105,23 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers that do not have it installed."""
+    """Make this package importable in Python workers that do not have it installed.
+
+    As with `--py-files`, Spark serves the archive to every executor, replacements included, and
+    removes it when the application ends.
+    """
     context = spark.sparkContext
     with _shipping:
         if context.applicationId not in _shipped_to:
-            target = f"{scratch_folder(spark, 'code')}/hireloom-{uuid.uuid4().hex}.zip"
-            context.addPyFile(filesystem.write_bytes(spark, target, _zipped_package()))
+            archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"hireloom-{uuid.uuid4().hex}.zip")
+            archive.parent.mkdir(exist_ok=True)
+            _zip_package(archive)
+            context.addPyFile(str(archive))
             _shipped_to.add(context.applicationId)
 
 
-def _zipped_package() -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+def _zip_package(target: Path) -> None:
+    with zipfile.ZipFile(target, "w") as archive:
         pending = [(__package__, resources.files(__package__))]
         while pending:
             name, entry = pending.pop()
@@ -124,4 +129,3 @@ def _zipped_package() -> bytes:
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    return content.getvalue()

@@ -68,7 +68,7 @@ def read_csv(
     schema = StructType(
         [StructField(name, StringType()) for name in names] + [StructField(n, LongType()) for n in apart_by]
     )
-    # A named line ending keeps line breaks inside cells as they are; detection rewrites them.
+    # The line ending is named, because detection could take a CR inside a cell for it.
     reader = spark.read.options(lineSep="\r\n" if header.endswith("\r") else "\n", **_READING)
     placed = reader.csv(filesystem.literal(path), schema).select(
         *apart_by,

@@ -43,17 +43,6 @@ def size_of(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
-    """Write one small file and return its full URI."""
-    files, location = _locate(spark, path)
-    stream = files.create(location)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-    return files.makeQualified(location).toUri().toString()
-
-
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application made removed when the application ends."""
     files, location = _locate(spark, own_folder)
@@ -62,7 +51,8 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
 
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Record that everything meant for `folder` has been written."""
-    write_bytes(spark, f"{folder}/{_DONE_MARKER}", b"")
+    files, marker = _locate(spark, f"{folder}/{_DONE_MARKER}")
+    files.create(marker).close()
 
 
 def is_done(spark: SparkSession, folder: str) -> bool:

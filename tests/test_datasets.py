@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from hireloom.operators.generation import INSTRUCTION_TEXT, Writer
 from hireloom.operators.hosted_model import HostedModel, ModelRequest, ModelResponse
 from hireloom.operators.quotas import fill_quota
-from hireloom.plans import datasets
+from hireloom.plans import datasets, run_reports
 from hireloom.presets import Prompts, Template
 from tests.stand_ins import PROMPTS, bank
 from tests.support import batch_files, exported, tuples
@@ -42,8 +42,11 @@ def test_unknown_levels_are_refused_before_any_call(spark, service, output, leve
 
 
 def test_templates_are_checked_before_any_call(spark, service, output):
+    fifth_level = Prompts({("graded", 5, "answer"): Template("{question}", 0.5, 10)})
     with pytest.raises(ValueError, match="levels"):
-        Prompts({("graded", 5, "answer"): Template("{question}", 0.5, 10)})
+        run_reports.answer_requests(bank(spark, "fine"), fifth_level)
+    with pytest.raises(ValueError, match="levels"):
+        datasets.graded_dataset(bank(spark, "fine"), fifth_level, service.model(), output)
     only_answers = Prompts({("capped", 0, "answer"): Template("{question}", 0.5, 10)})
     with pytest.raises(ValueError, match="no feedback template"):
         datasets.capped_dataset(bank(spark, "fine"), only_answers, service.model(), output)
