@@ -152,9 +152,13 @@ def number_rows(
     return groups.annotate(rows, stored=True, **{name: row_number()})
 
 
-def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """`rows` laid out so that the part files of a write follow `order`, name by name."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def in_order(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """`rows` laid out so that the part files of a write follow `order`, name by name.
+
+    Unless a number of `tasks` is given, Spark chooses it by the size of the data.
+    """
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order)
 
 
 def in_loads(rows: DataFrame, by: str, loads: int) -> list[DataFrame]:

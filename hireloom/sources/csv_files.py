@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hireloom.operators.ordered import in_order
-from hireloom.runtime import checkpoint
+from hireloom.runtime import checkpoint, task_count
 from hireloom.sources import filesystem
 
 BOM = "\ufeff"
@@ -40,8 +40,10 @@ def write_csv(
         F.col(column).alias(header if i else BOM + header)
         for i, (column, header) in enumerate(headers.items())
     ]
+    # Many small subfolders take long to write however few bytes they hold.
+    tasks = task_count(rows.sparkSession) if apart_by else None
     (
-        in_order(rows, [*apart_by, *order])
+        in_order(rows, [*apart_by, *order], tasks)
         .select(*apart_by, *cells)
         .write.mode("overwrite")
         .partitionBy(*apart_by)
@@ -60,8 +62,7 @@ def read_csv(
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(path)
-    first_line = spark.read.text(filesystem.literal(path), lineSep="\n").first()
-    header = first_line.value if first_line else ",".join(headers.values())
+    header = _first_line(spark, path, apart_by) or ",".join(headers.values())
     [names] = csv.reader([header.removeprefix(BOM)])
     if missing := [name for name in headers.values() if name not in names]:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
@@ -79,6 +80,15 @@ def read_csv(
     return _number_by_file(checkpoint(placed), apart_by).select(*apart_by, "row_no", *headers)
 
 
+def _first_line(spark: SparkSession, path: str, apart_by: Sequence[str]) -> str | None:
+    """The first line of some file. Going into one subfolder spares listing them all once more."""
+    for column in apart_by:
+        subfolders = (name for name in filesystem.names_in(spark, path) if name.startswith(f"{column}="))
+        path = f"{path}/{next(subfolders, '')}"
+    line = spark.read.text(filesystem.literal(path), lineSep="\n").first()
+    return line and line.value
+
+
 def _number_by_file(records: DataFrame, within: Sequence[str]) -> DataFrame:
     """Add `row_no`. A file is read by one task, so `_place` rises by one within it."""
     files = records.groupBy(*within, "_file").agg(
