@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+import re
 import string
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -10,17 +12,18 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from hireloom.llm.arrays import bounds_of, from_binaries, to_binaries
+from hireloom.llm.arrays import from_binaries, to_binaries
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_PIECES = 600_000
+# Each worker remembers the ids of this many short pieces, in about 200 MB.
+_REMEMBERED_PIECES = 1_300_000
 _REMEMBERED_BYTES = 32
-_PIECES_PER_CALL = 2048
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 
 # What a byte tells about cuts. A solid byte begins a character that cannot be white space.
-_SOLID, _LETTER, _STOP, _BLANK, _NEWLINE = 1, 2, 4, 8, 16
+_SOLID, _LETTER, _MARK, _BLANK = 1, 2, 4, 8
 _SOLID_BYTES = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
-_PROBE = "It's here, 12.5 km off.  Two\n\nlines \n\tof Straße é,\n한글. And... done,'s it \n"
+_PROBE = "It's here, 12.5 km off.  Two\n\nlines \n\tof Straße é,\n한글. And... done!!,'s it \n"
 
 
 class Vocabulary:
@@ -54,57 +57,72 @@ class Vocabulary:
 class _Encoder:
     """Cuts texts where no token can span, and asks the tokenizer once for each distinct piece.
 
-    The cuts suit tokenizers that split into words first. One that gives other ids for a probe
-    text when it is cut is handed whole texts.
+    A piece that is one plain word goes straight to the tokenizer's model, which is four times as
+    quick. Both shortcuts suit tokenizers that split into words first. One that gives other ids for
+    a probe text that way is handed whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self._tokenize_word = self.tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._kinds = _byte_kinds(added)
-        probe = _PROBE + "".join(f"\n{token} a  {token}, {token}\nb" for token in added)
+        letters = "".join(letter for letter in _LATIN_LETTERS if len(self._words(f"a{letter}a")) == 1)
+        self._plain_word = re.compile(f" ?[a{letters}]+")
+        self._spelling = {ord(character): self._words(f"{character}a")[-1][:-1] for character in f" {letters}"}
+        probe = _PROBE + letters + "".join(f"\n{token} a  {token}, {token}\nb" for token in added)
         whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
         if self.encode(pa.array([probe]))[0].tolist() != whole:
-            self._kinds = bytes(256)
+            self._kinds, self._spelling, self._known = bytes(256), None, {}
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         raw, text_bounds = from_binaries(texts, np.uint8)
         cuts = self._cuts(raw, text_bounds)
         pieces = to_binaries(raw, cuts).dictionary_encode()
         encoded = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, piece_bounds = from_binaries(encoded.take(pieces.indices), ID_TYPE)
-        return ids, piece_bounds[np.searchsorted(cuts, text_bounds)]
+        ids, piece_bounds = from_binaries(encoded.take(pieces.indices), np.uint32)
+        return ids.astype(ID_TYPE, copy=False), piece_bounds[np.searchsorted(cuts, text_bounds)]
 
     def _cuts(self, raw: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Cut before the blank that leads a word, after it too if it is a newline, and before a stop."""
+        """Cut before the blank that leads a word, also after it if it is a newline, and after a word."""
         kinds = np.frombuffer(raw.tobytes().translate(self._kinds) + b"\0", np.uint8)
-        solid = (kinds & _SOLID) > 0
+        solid = (kinds & _SOLID).view(bool)
         solid[text_bounds] = False
-        before, after = kinds[:-1], kinds[1:]
         cut = np.zeros(len(kinds), bool)
-        cut[:-1] = ((before & _BLANK) > 0) & solid[1:]
-        cut[1:] |= ((before & _NEWLINE) > 0) & solid[1:]
-        cut[1:] |= ((before & _LETTER) > 0) & ((after & _STOP) > 0)
+        cut[:-1] = (kinds[:-1] == _BLANK) & solid[1:]
+        cut[1:] |= cut[:-1] & (raw == ord("\n"))
+        marks = np.flatnonzero((kinds[2:] & _MARK) > 0) + 2
+        # In UTF-8, the characters that begin with 0xC3 are letters, but for the signs of times and divide.
+        accented = (raw[marks - 2] == 0xC3) & ~np.isin(raw[marks - 1], (0x97, 0xB7))
+        cut[marks[accented | ((kinds[marks - 1] & _LETTER) > 0)]] = True
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
     def _ids_of(self, pieces: list[bytes]) -> pa.Array:
         if len(self._known) > _REMEMBERED_PIECES:
             self._known.clear()
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[first : first + _PIECES_PER_CALL]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(pieces[place]) <= _REMEMBERED_BYTES:
-                    self._known[pieces[place]] = found[place]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return to_binaries(np.frombuffer(b"".join(found), np.uint8), bounds_of(lengths))
+        known, learn = self._known.get, self._learn
+        return pa.array([known(piece) or learn(piece) for piece in pieces], pa.large_binary())
+
+    def _learn(self, piece: bytes) -> bytes:
+        text = piece.decode(errors="replace")
+        if self._spelling and self._plain_word.fullmatch(text):
+            ids = [token.id for token in self._tokenize_word(text.translate(self._spelling))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(piece) <= _REMEMBERED_BYTES:
+            self._known[piece] = packed
+        return packed
+
+    def _words(self, text: str) -> list[str]:
+        """`text` as the tokenizer hands it to its model."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
 
 @lru_cache(maxsize=1)
@@ -115,10 +133,11 @@ def _encoder(definition: str) -> _Encoder:
 def _byte_kinds(added_tokens: list[str]) -> bytes:
     kinds = np.zeros(256, np.uint8)
     kinds[_SOLID_BYTES] = _SOLID
-    # An added token ends the text before it, so the blanks that precede it belong together.
-    kinds[[token.encode()[0] for token in added_tokens]] = 0
     kinds[list(string.ascii_letters.encode())] |= _LETTER
-    kinds[list(b".,")] |= _STOP
-    kinds[list(b" \n")] |= _BLANK
-    kinds[ord("\n")] |= _NEWLINE
+    kinds[list(string.punctuation.encode())] |= _MARK
+    kinds[list(b" \n")] = _BLANK
+    # An added token stays whole. It also ends the text before it, whose last blanks then belong together.
+    for token in map(str.encode, added_tokens):
+        kinds[list(token)] &= ~np.uint8(_MARK)
+        kinds[token[0]] &= ~np.uint8(_SOLID)
     return kinds.tobytes()

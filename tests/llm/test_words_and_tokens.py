@@ -15,7 +15,8 @@ from hireloom.llm.arrays import portions
 from hireloom.llm.tokenization import Vocabulary
 from hireloom.llm.words import AT_ASCII_NON_ALPHANUMERICS, AT_WHITE_SPACE, hashed_words
 
-FRAGMENTS = [*"aBzsS019 \n\t\r.,'<_\0éÉΣ한😀\u0301\u00a0\u0085\u3000\x1c", "  ", "'ll", "<|endoftext|>", "long" * 7]
+CHARACTERS = "aBzsS019 \n\t\r.,!='<_\0éÉ×İªΣ한😀\u0301\u0338\u00a0\u0085\u3000\x1c"
+FRAGMENTS = [*CHARACTERS, "  ", "'ll", "<|endoftext|>", "long" * 7]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=8)
 
 
