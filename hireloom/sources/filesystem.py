@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _DONE_MARKER = "_DONE"
@@ -24,6 +26,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def in_task(location: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a `qualified` one, since Python tasks cannot reach Hadoop's."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", location)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
     files, location = _locate(spark, path)
@@ -43,6 +52,22 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
         yield from (status.getPath().getName() for status in files.listStatus(location))
 
 
+def files_under(spark: SparkSession, path: str) -> list[str]:
+    """The qualified paths of all files in a tree, hidden and empty ones too, fetched in one piece."""
+    files, location = _locate(spark, path)
+    java, apache = spark._jvm.java, spark._jvm.org.apache
+
+    def as_array_of(kind, values):
+        array = spark.sparkContext._gateway.new_array(kind, len(values))
+        java.lang.System.arraycopy(values, 0, array, 0, len(values))
+        return array
+
+    found = apache.hadoop.util.functional.RemoteIterators.toList(files.listFiles(location, True)).toArray()
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(as_array_of(apache.hadoop.fs.FileStatus, found))
+    joined = apache.commons.lang3.StringUtils.joinWith("\0", as_array_of(java.lang.Object, paths))
+    return joined.split("\0") if joined else []
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes stored under `path`."""
     files, location = _locate(spark, path)
