@@ -1,7 +1,7 @@
-"""One column of a CSV file whose bytes lie in a table cell.
+"""CSV text to cells, with regular expressions in the JVM.
 
-Spark's CSV reader needs files on disk and one header for all of them. Uploads are rows of a
-table and each has a header of its own, so they are split with regular expressions in the JVM.
+Spark's CSV reader needs files on disk, and one header and one line ending for all of them.
+Uploads are rows of a table, and files that people edit keep to neither.
 """
 
 from collections.abc import Callable
@@ -31,11 +31,23 @@ def csv_column(content: Column, header: str) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether text that begins a record leaves a quoted cell open."""
+    return line.contains('"') & ~line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
+
+
+def record_cells(record: Column) -> Column:
+    """The cells of one record without its line ending; an empty one is null."""
+    return F.transform(_written_cells(record), _value)
+
+
+def _written_cells(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+
+
 def _from_text(text: Column, header: str) -> Column:
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(rf"\G{_RECORD}"), 1), "")
-    records = F.transform(
-        lines, lambda line: F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    )
+    records = F.transform(lines, _written_cells)
     return (
         F.when(~text.rlike(r"[^\r\n]"), _refused("empty"))
         .when(~text.rlike(rf"\A(?:{_RECORD})*+\z"), _refused("malformed"))

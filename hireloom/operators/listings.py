@@ -1,6 +1,7 @@
 """Search result pages: their entries, and the point where a crawl's pagination ends."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,6 @@ from hireloom.operators.ordered import OrderedGroups, previous, sum_before
 from hireloom.operators.ranking import earliest, latest
 from hireloom.operators.skew import use_all_cores
 
-# Where a result page has its cards, the company link inside a card, and the link to the next page.
-CARD_SELECTOR = "#contents2 > div.corp_sch_result2 > ul > li"
-NAME_SELECTOR = "div.txt > p.name > a"
-NEXT_SELECTOR = "#contents2 > div.corp_sch_result2 > p > a.ico.next"
-
 PAGE_KEY = ["crawl_id", "page_no"]
 PAGE_ORDER = ["fetched_at", "page_id"]
 PARSED_SCHEMA = (
@@ -23,10 +19,29 @@ PARSED_SCHEMA = (
     "next_url string"
 )
 
-_FIELDS = (
-    Field("card_names", NAME_SELECTOR, within=CARD_SELECTOR),
-    Field("card_links", NAME_SELECTOR, "href", within=CARD_SELECTOR),
-    Field("next_links", NEXT_SELECTOR, "href"),
+
+@dataclass(frozen=True)
+class ListingLayout:
+    """Where a result page has each `card`, the company `link` inside a card, and its `next_link`."""
+
+    card: str
+    link: str
+    next_link: str
+
+    def fields(self) -> list[Field]:
+        """What a page is searched for."""
+        return [
+            Field("card_names", self.link, within=self.card),
+            Field("card_links", self.link, "href", within=self.card),
+            Field("next_links", self.next_link, "href"),
+        ]
+
+
+# The selectors of the company search that the jobs crawl by default.
+RESULT_PAGE = ListingLayout(
+    card="#contents2 > div.corp_sch_result2 > ul > li",
+    link="div.txt > p.name > a",
+    next_link="#contents2 > div.corp_sch_result2 > p > a.ico.next",
 )
 
 
@@ -38,7 +53,7 @@ def facet_filter(rows: DataFrame, facets: Mapping[str, Sequence[str]]) -> DataFr
     return rows
 
 
-def parse_listings(pages: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+def parse_listings(pages: DataFrame, scan: DataFrame | None = None, layout: ListingLayout = RESULT_PAGE) -> DataFrame:
     """Each loaded page with its number of `cards`, its `entries` and its next link.
 
     Pages are seldom fetched twice, so they are parsed where they are read and only the small
@@ -52,7 +67,7 @@ def parse_listings(pages: DataFrame, scan: DataFrame | None = None) -> DataFrame
         return F.struct((place + 1).alias("card_no"), F.get(names, 0).alias("name"), link.alias("url"))
 
     entries = F.filter(F.transform("card_names", entry), lambda card: card["name"].isNotNull())
-    return match_fields(loaded, _FIELDS).select(
+    return match_fields(loaded, layout.fields()).select(
         *kept,
         F.size("card_names").alias("cards"),
         entries.alias("entries"),
@@ -61,9 +76,9 @@ def parse_listings(pages: DataFrame, scan: DataFrame | None = None) -> DataFrame
     )
 
 
-def current_listings(pages: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+def current_listings(pages: DataFrame, scan: DataFrame | None = None, layout: ListingLayout = RESULT_PAGE) -> DataFrame:
     """The latest loaded copy of each page of each crawl, parsed."""
-    return latest(parse_listings(pages, scan), PAGE_KEY, PAGE_ORDER)
+    return latest(parse_listings(pages, scan, layout), PAGE_KEY, PAGE_ORDER)
 
 
 def name_set() -> Column:
@@ -94,10 +109,10 @@ def mark_stops(parsed: DataFrame, crawls: OrderedGroups) -> DataFrame:
     return pages.withColumn("kept", F.col("stops") == 0).drop("stops")
 
 
-def paginate(pages: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+def paginate(pages: DataFrame, scan: DataFrame | None = None, layout: ListingLayout = RESULT_PAGE) -> DataFrame:
     """The current pages of stored crawls, parsed and marked by `mark_stops` in page order."""
     crawls = OrderedGroups(pages if scan is None else scan, ["crawl_id"], ["page_no"])
-    return mark_stops(current_listings(pages, scan), crawls)
+    return mark_stops(current_listings(pages, scan, layout), crawls)
 
 
 def kept_entries(marked: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from hireloom.operators.ranking import top_rows
 from hireloom.operators.skew import use_all_cores
 from hireloom.presets import EXPECTED_QUESTIONS, QUESTION_HEADER
 from hireloom.runtime import checkpoint, store, together
-from hireloom.sources import filesystem
-from hireloom.sources.csv_files import rows_in_earlier_files
+from hireloom.sources.csv_files import read_csv, without_faults
 from hireloom.sources.keyed_table import DerivedTable, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -67,24 +66,15 @@ def ingest_uploads(files: DataFrame, output: str) -> DataFrame:
 def read_bank(spark: SparkSession, path: str, expected: int = EXPECTED_QUESTIONS) -> DataFrame:
     """The questions of a CSV file, or a folder of them, with `question_id` in file and row order.
 
-    A missing or unsound file is an error, so that a run stops before it pays for anything. A
+    A missing, empty or unsound file is an error, so that a run stops before it pays for anything. A
     count other than `expected` is a warning.
     """
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(path)
-    files = spark.read.format("binaryFile").load(filesystem.literal(path)).select("path", "content")
-    uploads = checkpoint(parse_uploads(files))
-    if faulty := uploads.filter(F.col("status") != "ok").select("path", "status").first():
-        raise ValueError(f"{faulty.path} is no bank with a {QUESTION_HEADER} column: {faulty.status}")
-    sizes = uploads.select("path", F.size("cells").alias("records"))
-    total = sizes.agg(F.sum("records")).first()[0]
-    if total is None:
-        raise ValueError(f"{path} is empty")
+    questions = without_faults(read_csv(spark, path, {"question": QUESTION_HEADER}))
+    if not (total := questions.count()) and not filesystem.files_under(spark, path):
+        raise ValueError(f"{path} holds no bank")
     if total != expected:
         log.warning("%s holds %d questions, not the expected %d", path, total, expected)
-    offsets = sizes.select("path", rows_in_earlier_files("path", "records").alias("offset"))
-    rows = _question_rows(uploads.join(offsets, "path"), "offset")
-    return rows.select((F.col("offset") + F.col("row_no")).alias("question_id"), "question")
+    return questions.withColumnRenamed("row_no", "question_id")
 
 
 class QuestionBanks:
@@ -97,7 +87,7 @@ class QuestionBanks:
             spark, f"{folder}/rejected", "file_id bigint, path string, reason string", ["file_id"]
         )
         self._banks = DerivedTable(
-            facts=KeyedTable(spark, f"{folder}/uploads", uploads, ["file_id"]),
+            facts=KeyedTable(spark, f"{folder}/uploads", uploads, ["file_id"], found_by="path"),
             result=KeyedTable(spark, f"{folder}/questions", rows, ["path", "row_no"]),
             scope=["path"],
             derive=_current_rows,

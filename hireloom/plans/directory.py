@@ -4,30 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import has_text
-from hireloom.operators.listings import kept_entries, paginate, parse_listings
+from hireloom.operators.listings import RESULT_PAGE, ListingLayout, kept_entries, paginate, parse_listings
 from hireloom.operators.ordered import number_rows
 from hireloom.runtime import checkpoint
-from hireloom.sources.csv_files import read_csv, write_csv
+from hireloom.sources.csv_files import read_csv, without_faults, write_csv
 from hireloom.sources.keyed_table import DerivedTable, KeyedTable
 
 # The columns of a link list and their CSV headers.
 LIST_HEADERS = {"name": "기업명", "url": "링크"}
 
 
-def cards(pages: DataFrame) -> DataFrame:
+def cards(pages: DataFrame, layout: ListingLayout = RESULT_PAGE) -> DataFrame:
     """The name and link of each card that has a company anchor, on every stored page."""
-    parsed = parse_listings(pages).select("page_id", "crawl_id", "page_no", "entries").distinct()
+    parsed = parse_listings(pages, layout=layout).select("page_id", "crawl_id", "page_no", "entries").distinct()
     return parsed.select("*", F.inline("entries")).select(
         "page_id", "card_no", "crawl_id", "page_no", "name", "url"
     )
 
 
-def company_directory(pages: DataFrame, output: str) -> DataFrame:
+def company_directory(pages: DataFrame, output: str, layout: ListingLayout = RESULT_PAGE) -> DataFrame:
     """Export each crawl's names and links, up to where its pagination ends, as CSV in `links`.
 
     A last page that was served twice gives its rows twice; `merge_lists` removes such repeats.
     """
-    entries = kept_entries(paginate(pages)).select("crawl_id", "row_no", "page_no", "name", "url")
+    entries = kept_entries(paginate(pages, layout=layout)).select("crawl_id", "row_no", "page_no", "name", "url")
     entries = checkpoint(entries)
     write_csv(entries, f"{output}/links", LIST_HEADERS, ["crawl_id", "row_no"])
     return entries
@@ -40,11 +40,11 @@ def write_lists(links: DataFrame, output: str) -> None:
 
 def read_lists(spark: SparkSession, output: str) -> DataFrame:
     """The lists that `write_lists` exported, with `row_no` counting within each."""
-    return read_csv(spark, f"{output}/lists", LIST_HEADERS, apart_by=["list_id"])
+    return without_faults(read_csv(spark, f"{output}/lists", LIST_HEADERS, apart_by=["list_id"]))
 
 
 def read_link_list(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder of names and links, with `link_id` in file order."""
+    """A CSV file or folder of names and links, with `link_id` in file order and any record's `fault`."""
     return read_csv(spark, path, LIST_HEADERS).withColumnRenamed("row_no", "link_id")
 
 

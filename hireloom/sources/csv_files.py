@@ -1,15 +1,16 @@
 """Spreadsheet-ready CSV: UTF-8 with a byte-order mark, a header, doubled quotes, all cells text."""
 
-import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from hireloom.operators.ordered import in_order
-from hireloom.runtime import checkpoint, task_count
+from hireloom.functions.csv_cells import ends_inside_quotes, record_cells
+from hireloom.operators.ordered import OrderedGroups, in_order, max_before, sum_before
+from hireloom.operators.skew import measure
+from hireloom.runtime import checkpoint, counted, task_count
 from hireloom.sources import filesystem
+from hireloom.sources.document_folders import overlooked_files
 
 BOM = "\ufeff"
 ROWS_PER_FILE = 1_000_000
@@ -20,8 +21,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Left at its default, the last setting swallows NUL characters; U+FFFF never stands in text.
-_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": "\uffff"}
 
 
 def write_csv(
@@ -57,50 +56,83 @@ def read_csv(
 ) -> DataFrame:
     """The columns that `headers` maps to header cells, as text, from a CSV file or folder.
 
-    `row_no` counts the records from 1 in file order, within each `apart_by` subfolder. An empty
-    cell is null. A missing path or header cell is an error.
+    Each file is read by its own header, and a record ends at LF or CRLF. `row_no` counts the
+    records from 1 in file order, within each `apart_by` subfolder of an export. An empty or missing
+    cell is null. A malformed record keeps its row and has a `fault`. A missing path, or a file
+    without one of the header cells, is an error.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(path)
-    header = _first_line(spark, path, apart_by) or ",".join(headers.values())
-    [names] = csv.reader([header.removeprefix(BOM)])
-    if missing := [name for name in headers.values() if name not in names]:
-        raise ValueError(f"{path} has no column {', '.join(missing)}")
-    schema = StructType(
-        [StructField(name, StringType()) for name in names] + [StructField(n, LongType()) for n in apart_by]
+    records, total = counted(_records(_lines(spark, path, apart_by), apart_by))
+    records = checkpoint(records)
+    files = records.groupBy(*apart_by, "file").agg(
+        F.max_by("cells", F.col("record_no") == 1).alias("header"), (F.max("record_no") - 1).alias("rows")
     )
-    # The line ending is named, because detection could take a CR inside a cell for it.
-    reader = spark.read.options(lineSep="\r\n" if header.endswith("\r") else "\n", **_READING)
-    placed = reader.csv(filesystem.literal(path), schema).select(
+    files = checkpoint(files.select("file", "header", _rows_in_earlier_files("file", "rows", apart_by).alias("before")))
+    missing = F.array_except(F.lit(list(headers.values())), "header")
+    if faulty := files.filter(F.size(missing) > 0).select("file", F.array_join(missing, ", ")).first():
+        raise ValueError("{} has no column {}".format(*faulty))
+    rows = measure(records, ["file"], total=total()).join(records.filter("record_no > 1"), files, ["record_no"])
+    too_wide = F.when(F.size("cells") > F.size("header"), "more cells than the header")
+    return rows.select(
         *apart_by,
-        *(F.col(f"`{name}`").alias(column) for column, name in headers.items()),
-        F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_place"),
+        (F.col("before") + F.col("record_no") - 1).alias("row_no"),
+        *(F.get("cells", F.array_position("header", name).cast("int") - 1).alias(c) for c, name in headers.items()),
+        F.coalesce("fault", too_wide).alias("fault"),
     )
-    return _number_by_file(checkpoint(placed), apart_by).select(*apart_by, "row_no", *headers)
 
 
-def _first_line(spark: SparkSession, path: str, apart_by: Sequence[str]) -> str | None:
-    """The first line of some file. Going into one subfolder spares listing them all once more."""
-    for column in apart_by:
-        subfolders = (name for name in filesystem.names_in(spark, path) if name.startswith(f"{column}="))
-        path = f"{path}/{next(subfolders, '')}"
-    line = spark.read.text(filesystem.literal(path), lineSep="\n").first()
-    return line and line.value
+def without_faults(rows: DataFrame) -> DataFrame:
+    """The rows of `read_csv` without their `fault`; a ValueError if any has one."""
+    if faulty := rows.dropna(subset="fault").first():
+        raise ValueError(f"CSV record {faulty.row_no} is malformed: {faulty.fault}")
+    return rows.drop("fault")
 
 
-def _number_by_file(records: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Add `row_no`. A file is read by one task, so `_place` rises by one within it."""
-    files = records.groupBy(*within, "_file").agg(
-        F.count("*").alias("records"), F.min("_place").alias("start")
+def _lines(spark: SparkSession, path: str, apart_by: Sequence[str]) -> DataFrame:
+    """Each `line` of each `file`, ordered by `split` and `place`. Many tasks share a large file."""
+    file = F.col("_metadata.file_path")
+    lines = spark.read.text(filesystem.literal(path), lineSep="\n", recursiveFileLookup=True).select(
+        *(F.regexp_extract(file, f".*/{name}=([^/]*)/", 1).try_cast("bigint").alias(name) for name in apart_by),
+        file.alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-    shift = rows_in_earlier_files("_file", "records", within) - F.col("start") + 1
-    return records.join(files.select("_file", shift.alias("_shift")), "_file").withColumn(
-        "row_no", F.col("_place") + F.col("_shift")
+    if apart_by:
+        return lines
+    others = overlooked_files(spark, path, "*" if filesystem.is_file(spark, path) else "*.csv")
+    text = F.col("content").cast("string")
+    split = F.when(F.is_valid_utf8(text), F.split(F.regexp_replace(text, f"^{BOM}", ""), "\n"))
+    return lines.union(others.select("path", F.lit(0), F.posexplode(split.otherwise(F.array(text)))))
+
+
+def _records(lines: DataFrame, apart_by: Sequence[str]) -> DataFrame:
+    """The `cells` of each `record_no` of each file, from 1; empty lines before it form a record 0.
+
+    A line keeps the state of being inside quotes, flips it, or settles it whatever it was. So the
+    state before a line follows from the last line that settled it and the flips since.
+    """
+    line, flips = F.col("line"), F.col("flips")
+    opens, stays_open = ends_inside_quotes(line), ends_inside_quotes(F.concat(F.lit('"'), line))
+    lines, total = counted(lines.withColumns({"opens": opens, "stays_open": stays_open}))
+    lines, opens, stays_open = checkpoint(lines), F.col("opens"), F.col("stays_open")
+    files = OrderedGroups(lines, ["file"], ["split", "place"], total())
+    lines = files.annotate(lines, stored=True, flips=sum_before(opens & ~stays_open))
+    settled = F.struct("split", "place", (opens.cast("int") - flips).alias("state"))
+    lines = files.annotate(lines, settled=max_before(F.when(opens == stays_open, settled)))
+    lines = lines.withColumn("inside", (F.zeroifnull("settled.state") + flips) % 2 == 1)
+    begins = ~F.col("inside") & ~line.isin("", "\r")
+    lines = files.annotate(lines, begun=sum_before(begins))
+    parts = F.collect_list(F.when(begins | F.col("inside"), F.struct("split", "place", "line")))
+    text = F.array_join(F.sort_array(parts)["line"], "\n")
+    fault = F.when(~F.is_valid_utf8(text), "not valid UTF-8").when(ends_inside_quotes(text), "unclosed quote")
+    return lines.groupBy(*apart_by, "file", (F.col("begun") + begins.cast("int")).alias("record_no")).agg(
+        record_cells(F.regexp_replace(text, r"\r\z", "")).alias("cells"), fault.alias("fault")
     )
 
 
-def rows_in_earlier_files(path: str, rows: str, within: Sequence[str] = ()) -> Column:
+def _rows_in_earlier_files(path: str, rows: str, within: Sequence[str]) -> Column:
     """On a table with one row per file: the sum of `rows` over the files whose `path` sorts first.
 
     Numbers in names sort by value, so that part 100000 follows part 99999.
