@@ -1,14 +1,18 @@
-"""Indented JSON array files, one per batch, in folders named `batch_no=<number>`."""
+"""Indented JSON array files, one per batch, named `batch_<number>.json`."""
 
 import json
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.runtime import checkpoint, task_count
+from hireloom.runtime import checkpoint, ship_package, task_count
 from hireloom.sources import filesystem
 
+_FILES = "batch_*.json"
+
 
 def with_batch_no(records: DataFrame, size: int) -> DataFrame:
     """Add `batch_no`: 1 for `record_no` 1 to `size`, 2 for the next `size`, and so on."""
@@ -40,8 +44,8 @@ def render_batches(records: DataFrame, keys: Mapping[str, str], indent: int) ->
 
 
 def write_batches(batches: DataFrame, folder: str) -> None:
-    """Overwrite `folder` with rendered batches. Files appear only if the whole write succeeds."""
-    _write(batches, folder, replaced="static")
+    """Overwrite `folder` with rendered batches. `_SUCCESS` appears once all of them are there."""
+    _write(batches, folder, "overwrite")
 
 
 def complete_batches(batches: DataFrame, folder: str) -> None:
@@ -53,20 +57,37 @@ def complete_batches(batches: DataFrame, folder: str) -> None:
     spark = batches.sparkSession
     if filesystem.exists(spark, folder):
         digest = F.sha2(F.btrim("value", F.lit("\n")), 256)
-        number = F.regexp_extract("_metadata.file_path", r"/batch_no=([0-9]+)/[^/]*\z", 1)
-        found = (
-            spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-            .text(filesystem.literal(folder), wholetext=True)
-            .groupBy(number.try_cast("bigint").alias("batch_no"))
-            .agg(F.when(F.count("*") == 1, F.max(digest)).alias("digest"))
-        )
+        reader = spark.read.options(pathGlobFilter=_FILES, ignoreCorruptFiles=True)
+        found = reader.text(filesystem.literal(folder), wholetext=True).select(_batch_no(), digest.alias("digest"))
         batches = batches.withColumn("digest", digest).join(checkpoint(found), found.columns, "left_anti")
-    _write(batches, folder, replaced="dynamic")
+    _write(batches, folder, "append")
+
+
+def _write(batches: DataFrame, folder: str, mode: str) -> None:
+    """Spark's writers choose their own file names, so the tasks write the files inside an empty write.
+
+    A file gets its name only when it is whole, and a task that runs twice writes the same bytes.
+    """
+    ship_package(batches.sparkSession)
+    location = filesystem.qualified(batches.sparkSession, folder)
+
+    def write_files(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = filesystem.in_task(location)
+        for some in rows:
+            for number, array in zip(some["batch_no"].to_pylist(), some["value"]):
+                unfinished = f"{path}/.{uuid.uuid4().hex}"
+                with files.open_output_stream(unfinished) as file:
+                    file.writelines([array.as_buffer(), b"\n"])
+                files.move(unfinished, f"{path}/batch_{number}.json")
+            yield some[:0]
+
+    batches = batches.select("batch_no", "value")
+    writer = batches.mapInArrow(write_files, batches.schema).write.partitionBy("batch_no")
+    writer.mode(mode).option("partitionOverwriteMode", "static").text(folder)
 
 
-def _write(batches: DataFrame, folder: str, replaced: str) -> None:
-    writer = batches.select("batch_no", "value").write.partitionBy("batch_no")
-    writer.mode("overwrite").option("partitionOverwriteMode", replaced).text(folder)
+def _batch_no() -> Column:
+    return F.regexp_extract("_metadata.file_name", r"^batch_([0-9]+)\.json$", 1).try_cast("bigint").alias("batch_no")
 
 
 def read_batches(
@@ -77,6 +98,5 @@ def read_batches(
     `keys` maps columns to JSON keys and `types` maps them to SQL types.
     """
     schema = ", ".join(f"`{key}` {types[column]}" for column, key in keys.items())
-    reader = spark.read.schema(f"{schema}, batch_no bigint")
-    records = reader.json(filesystem.literal(folder), multiLine=True, mode="FAILFAST")
-    return records.toDF(*keys, "batch_no")
+    reader = spark.read.schema(schema).options(pathGlobFilter=_FILES, multiLine=True, mode="FAILFAST")
+    return reader.json(filesystem.literal(folder)).select("*", _batch_no()).toDF(*keys, "batch_no")

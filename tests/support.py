@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
 import json
+import re
 from collections import Counter
-from contextlib import nullcontext
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -75,8 +77,9 @@ class Tables(dict):
 
 def by_sql(folder, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table().to_pylist()
 
 
@@ -118,11 +121,25 @@ def part_files(folder) -> list[Path]:
 
 
 def batch_files(folder) -> dict[int, Path]:
-    """The one file of each batch of a JSON export."""
-    files = part_files(folder)
-    by_number = {int(path.parent.name.removeprefix("batch_no=")): path for path in files}
-    assert len(by_number) == len(files)
-    return dict(sorted(by_number.items()))
+    """The files of a JSON export by number; it may hold nothing else."""
+    numbered = ((re.fullmatch(r"batch_([0-9]+)\.json", path.name)[1], path) for path in Path(folder).glob("[!._]*"))
+    return dict(sorted((int(number), path) for number, path in numbered))
+
+
+@contextmanager
+def measured(spark) -> Iterator[Counter]:
+    """Counts the Spark `jobs` that run inside the context, and the `rows` that they read from storage."""
+    context, cost = spark.sparkContext._jsc.sc(), Counter()
+
+    def finished() -> tuple[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().nextJobId(), context.dagScheduler().nextStageId()
+
+    first_job, first_stage = finished()
+    yield cost
+    last_job, last_stage = finished()
+    stages = map(context.statusStore().lastStageAttempt, range(first_stage, last_stage))
+    cost.update(jobs=last_job - first_job, rows=sum(stage.inputRecords() for stage in stages))
 
 
 def exported(folder) -> list[dict]:
