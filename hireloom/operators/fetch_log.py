@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.text import has_text
 from hireloom.operators.extraction import Field, extract_profiles
 from hireloom.operators.ranking import latest
-from hireloom.operators.skew import use_all_cores
+from hireloom.operators.skew import id_set, use_all_cores
 
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 REDIRECT_STATUSES = (301, 302)
@@ -43,8 +43,12 @@ def listed_urls(links: DataFrame) -> DataFrame:
 
 def with_latest_fetch(urls: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each of the distinct `urls` with the columns of its latest fetch, if it has one."""
-    # HTML compresses so well that its size on disk would mislead Spark into a broadcast.
-    return urls.join(latest(fetches, ["url"], FETCH_ORDER).hint("merge"), "url", "left")
+    return urls.join(never_broadcast(latest(fetches, ["url"], FETCH_ORDER)), "url", "left")
+
+
+def never_broadcast(pages: DataFrame) -> DataFrame:
+    """`pages` for a join. HTML compresses so well that its size on disk would mislead Spark."""
+    return pages.hint("merge") if "html" in pages.columns else pages
 
 
 def good_fetches(fetches: DataFrame) -> DataFrame:
@@ -53,10 +57,15 @@ def good_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def current_pages(fetches: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """The latest good fetch of each url, or of each of the distinct `urls`, spread for parsing."""
-    good = fetches.filter(is_good()).select("url", *FETCH_ORDER, "html")
-    pages = latest(good, ["url"], FETCH_ORDER)
-    return use_all_cores(pages if urls is None else pages.join(urls, "url", "left_semi"), good)
+    """The latest good fetch of each url, or of each of the distinct `urls`, spread for parsing.
+
+    The fetches for `urls` are chosen from the narrow columns, so no other page's HTML is moved.
+    """
+    good = wanted = fetches.filter(is_good()).select("url", *FETCH_ORDER, "html")
+    if urls is not None:
+        newest = latest(good.drop("html"), ["url"], FETCH_ORDER).join(urls, "url", "left_semi")
+        wanted = good.join(id_set(newest, "fetch_id"), "fetch_id", "left_semi")
+    return use_all_cores(latest(wanted, ["url"], FETCH_ORDER), good)
 
 
 def current_profiles(

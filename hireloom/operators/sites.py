@@ -3,7 +3,7 @@
 import secrets
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Protocol
 
@@ -67,10 +67,11 @@ Fetcher = Callable[[str], PageResponse]
 class LiveSite:
     """Fetches through the fetchers that `connect` makes, one per task, into `log_folder`.
 
-    The log has the form of the `company_pages` table, and a url that it holds is not requested
-    again. A host is served by one task at a time, with `pause_s` before each request. However
-    many urls it has, a task gets only `urls_per_commit` of them before their pages are stored.
-    A login belongs inside `connect`, which runs on the executors.
+    The log has the form of the `company_pages` table. A url is requested once `since` the run
+    began, whatever earlier runs have logged; give the start of a stopped run to carry it on.
+    A host is served by one task at a time, with `pause_s` before each request. However many urls
+    it has, a task gets only `urls_per_commit` of them before their pages are stored. A login
+    belongs inside `connect`, which runs on the executors.
     """
 
     connect: Callable[[], Fetcher]
@@ -78,13 +79,14 @@ class LiveSite:
     pause_s: float = HOST_PAUSE_S
     urls_per_commit: int = 500
     sleep: Callable[[float], None] = time.sleep
+    since: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        """Request the well-formed urls that are not logged yet, and return all responses."""
+        """Request the well-formed urls that this run has not logged yet, and return all responses."""
         spark = urls.sparkSession
         ship_package(spark)
         urls = checkpoint(urls)
-        logged = appended_so_far(spark, self.log_folder, _LOG_SCHEMA)
+        logged = appended_so_far(spark, self.log_folder, _LOG_SCHEMA).filter(F.col("stored_at") >= self.since)
         wanted = urls.join(logged, "url", "left_anti").select(
             "url", _host().alias("host"), F.xxhash64("url").alias("url_hash")
         )

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.runtime import task_count
+from hireloom.runtime import counted, stage, task_count
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 8192
@@ -17,6 +17,8 @@ MIN_SLICE_ROWS = 1000
 PROBES_PER_SLICE = 64
 # One task handles a group of this many rows quickly, whatever share of the table it is.
 SMALL_GROUP_ROWS = 20_000
+# 32 MB of 64-bit ids.
+MAX_BROADCAST_IDS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -110,6 +112,16 @@ def lookup(
     return measure(facts if guide is None else guide, on).join(facts, details, spread_by, how)
 
 
+def id_set(rows: DataFrame, column: str) -> DataFrame:
+    """The ids in `column`, stored for a semi or anti join with a table of wide rows.
+
+    If they are few enough, they are broadcast, so that the wide rows stay where they are read.
+    """
+    ids, count = counted(rows.select(column))
+    ids = stage(ids)
+    return F.broadcast(ids) if count() <= MAX_BROADCAST_IDS else ids
+
+
 def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread `rows` for costly per-row work if the `scan` they come from has too few splits.
 

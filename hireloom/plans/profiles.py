@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.text import has_text, or_empty
 from hireloom.operators.extraction import Field, extract_profiles, match_fields
-from hireloom.operators.fetch_log import FETCH_ORDER, current_profiles, good_fetches
+from hireloom.operators.fetch_log import FETCH_ORDER, current_profiles, good_fetches, never_broadcast
 from hireloom.operators.listings import distinct_links, kept_entries, paginate
 from hireloom.operators.ordered import OrderedGroups, following, group_sum, previous, row_number
 from hireloom.operators.ranking import latest
@@ -38,9 +38,9 @@ def field_matches(fetches: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def attach_pages(links: DataFrame, pages: DataFrame) -> DataFrame:
     """Each link with the columns of its url's row in `pages`, or else the `reason` for having none."""
     reason = F.when(has_text("url"), "no good fetch").otherwise("no link")
-    return lookup(links, pages, ["url"], ["link_id"], "left").withColumn(
-        "reason", F.when(F.isnull("fetch_id"), reason)
-    )
+    reason = F.when(F.isnull("fetch_id"), reason)
+    attached = lookup(links, never_broadcast(pages), ["url"], ["link_id"], "left")
+    return attached.withColumn("reason", F.coalesce("fault", reason) if "fault" in links.columns else reason)
 
 
 def split_rejected(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,17 +55,19 @@ def company_profiles(
     """Export the profile of each listed company as CSV in `profiles`, in link order.
 
     `links` has `link_id`, `url`, `name` and any columns to pass through. Links without a current
-    page go to `rejected`. A page is parsed once, however many links share it.
+    page, and those that a CSV list gave a `fault`, go to `rejected`. A page is parsed once, however
+    many links share it.
     """
     links = links.withColumn("name", or_empty("name"))
+    passed = links.drop("fault").columns
     pages = current_profiles(fetches, fields, links.select("url").distinct())
     profiles, rejected = split_rejected(attach_pages(links, pages))
     together(
         links.sparkSession,
         lambda: write_csv(profiles, f"{output}/profiles", profile_headers(fields), ["link_id"]),
-        lambda: store(rejected.select(*links.columns, "reason"), f"{output}/rejected"),
+        lambda: store(rejected.select(*passed, "reason"), f"{output}/rejected"),
     )
-    return profiles.select(*links.columns, *(field.name for field in fields))
+    return profiles.select(*passed, *(field.name for field in fields))
 
 
 def profile_headers(fields: Sequence[Field]) -> Mapping[str, str]:
@@ -88,11 +90,12 @@ def profile_search_lists(
 ) -> DataFrame:
     """Export the profiles for the lists in `folder`; nothing else of the first stage is needed."""
     links = read_csv(fetches.sparkSession, folder, _HANDOVER_HEADERS).select(
-        F.col("search_id").cast("bigint"),
+        F.col("search_id").try_cast("bigint"),
         or_empty("url").alias("url"),
-        F.col("crawl_id").cast("bigint"),
+        F.col("crawl_id").try_cast("bigint"),
         "name",
         F.col("row_no").alias("link_id"),
+        "fault",
     )
     return company_profiles(checkpoint(links), fetches, fields, output).drop("link_id")
 

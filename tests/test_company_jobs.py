@@ -3,7 +3,8 @@
 import csv
 import io
 
-from hireloom.operators.listings import facet_filter
+from hireloom.operators.fetch_log import current_pages
+from hireloom.operators.listings import ListingLayout, facet_filter
 from hireloom.operators.sites import LiveSite, PageResponse
 from hireloom.plans import directory, link_upkeep, live_crawl, profiles
 from hireloom.queries.inputs import fetches_and_fields
@@ -54,6 +55,38 @@ def test_each_url_is_requested_once_with_a_pause_per_host(spark, journal, output
     assert SECRET not in str(records(spark.read.parquet(f"{output}/log")))
 
 
+def test_refetch_queue_is_worked_off_into_the_same_log(spark, made_up_dir, journal, output):
+    def site(status: int, **options) -> LiveSite:
+        def connect():
+            return lambda url: journal.note(url=url) or PageResponse("page", status)
+
+        return LiveSite(connect, f"{output}/log", sleep=journal.sleep, **options)
+
+    links, down = table(spark, "company_links", [dict(link_id=1, url="https://a.example/1")]), site(503)
+    assert tuples(link_upkeep.fetch_pages(links, down, output), "error") == [("HTTP 503",)]
+    link_upkeep.fetch_pages(links, site(200, since=down.since), output)
+    assert len(journal.all("url")) == 1
+    fields = fetches_and_fields(spark, made_up_dir)[1]
+    due = link_upkeep.refetch_queue(links, spark.read.parquet(f"{output}/log"), fields)
+    assert tuples(link_upkeep.fetch_pages(due, site(200), output), "html") == [("page",)]
+    assert tuples(spark.read.parquet(f"{output}/log"), "http_status") == [(200,), (503,)]
+
+
+def test_only_wanted_html_is_shuffled_and_none_is_broadcast(spark, made_up_dir, capsys):
+    links, fetches = read_tables(spark, made_up_dir, "company_links", "company_pages")
+    profiles.attach_pages(links, current_pages(fetches, links.select("url").distinct())).explain()
+    plan = capsys.readouterr().out
+    above, semi_join, below = plan.partition("BroadcastHashJoin [fetch_id")
+    assert semi_join and "Broadcast" not in above and "hashpartitioning" not in below
+
+
+def test_result_pages_of_another_layout(spark, output):
+    html = "<article><h2><a href=/1>가</a></h2></article><a class=more href=?p=2>"
+    pages = table(spark, "listing_pages", [dict(page_id=1, crawl_id=1, page_no=1, url="https://a.example", html=html)])
+    listed = directory.company_directory(pages, output, ListingLayout("article", "h2 > a", "a.more"))
+    assert tuples(listed, "name", "url") == [("가", "https://a.example/1")]
+
+
 def test_live_crawl_stops_at_a_repeat_a_loop_and_a_failure(spark, journal, output):
     served = {
         "https://a.example/1": made_up.listing_html([("가", "/c/1")], "2"),
