@@ -1,12 +1,12 @@
 """The element tree of one stored page, with the repairs that a browser makes to sloppy HTML.
 
 Spark's XPath functions need well-formed XML, which crawled pages are not. The repairs cover what
-moves an element to another parent: omitted end tags, omitted table sections, stray end tags and
-text styles left open.
+moves an element to another parent: omitted end tags, omitted table sections, stray end tags, stray
+content in tables, and text styles that are left open or closed across a block.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,6 +27,8 @@ _STYLES = _tags("a b big code em font i nobr s small strike strong tt u")
 _HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
 _SECTIONS = _tags("tbody tfoot thead")
 _TABLE_PARTS = _SECTIONS | _tags("caption colgroup td th tr")
+_BETWEEN_CELLS = _SECTIONS | {"table", "tr"}
+_STAYS_IN_TABLE = _TABLE_PARTS | _UNSHOWN | {"col", "form"}
 _BLOCKS = _HEADINGS | _tags(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption "
     "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul"
@@ -43,6 +45,7 @@ _ENDED_BY_START = {
     "dt": ({"dd", "dt"}, _ITEM_SCOPE),
     "option": ({"option"}, _STRUCTURE),
     "button": ({"button"}, _SCOPE),
+    "table": ({"table"}, _SCOPE - {"marquee", "object"}),
 }
 # An end tag is ignored if one of these lies between it and its element.
 _END_LIMITS = {
@@ -103,17 +106,22 @@ def _decoded(text: str) -> str:
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A start tag, its parent, its position from 1 among its siblings and where its text begins.
+    """A start tag, its parent, its position from 1 among its siblings and the range of its text.
 
-    Elements point only upwards, so a page is freed at once and costs no garbage collection.
+    While the page is read, `nodes` holds its elements and texts, and `opened_in` is the element
+    that was open before it, which a repair can make another than its parent. Afterwards elements
+    point only upwards, so a page is freed at once and costs no garbage collection.
     """
 
     name: str
     tag: Tag
-    parent: "Element | None"
-    position: int
-    first_text: int
+    opened_in: "Element | None"
+    nodes: "list[Element | str | None]"
+    parent: "Element | None" = None
+    position: int = 1
     children: int = 0
+    first_text: int = 0
+    end_text: int = 0
 
     def lineage(self) -> Iterator["Element"]:
         """This element and then its ancestors."""
@@ -127,19 +135,51 @@ class Page:
     """The `elements` of an HTML text in page order, also listed `by_name`."""
 
     def __init__(self, html: str):
-        root = Element("html", _read_tag("<html>"), None, 1, 0)
-        self.elements = [root]
-        self.by_name: dict[str, list[Element]] = defaultdict(list, html=[root])
-        # Each run of shown text with the element that it stands in; None is a line break.
-        self._texts: list[tuple[Element, str | None]] = []
+        parent = _TreeBuilder(html).root
+        self.elements = [parent]
+        self.by_name: dict[str, list[Element]] = defaultdict(list, html=[parent])
+        # The runs of shown text in page order; None is a line break.
+        self._texts: list[str | None] = []
+        parent.nodes.reverse()
+        while parent:
+            if not parent.nodes:
+                parent.end_text, parent = len(self._texts), parent.parent
+            elif isinstance(node := parent.nodes.pop(), Element):
+                parent.children += 1
+                node.parent, node.position, node.first_text = parent, parent.children, len(self._texts)
+                self.elements.append(node)
+                self.by_name[node.name].append(node)
+                node.nodes.reverse()
+                parent = node
+            else:
+                self._texts.append(node)
+
+    def text_of(self, element: Element) -> str:
+        """The shown text: one line per `br`, white space collapsed, empty lines left out."""
+        lines: list[list[str]] = [[]]
+        for text in self._texts[element.first_text : element.end_text]:
+            if text is None:
+                lines.append([])
+            else:
+                lines[-1].append(_decoded(text))
+        return "\n".join(filter(None, [" ".join("".join(line).split()) for line in lines]))
+
+
+class _TreeBuilder:
+    """Reads an HTML text into the `nodes` of its `root`."""
+
+    def __init__(self, html: str):
+        self.root = Element("html", _read_tag("<html>"), None, [])
+        # The styles that were cut off and wait to be opened again, and how many of each await their end tag.
         self._styles: list[Tag] = []
-        self._head = self._add(_read_tag("<head>"), root)
-        self._body = self._open = self._add(_read_tag("<body>"), root)
+        self._unended: Counter[str] = Counter()
+        self._head = self._add(_read_tag("<head>"), self.root)
+        self._body = self._open = self._add(_read_tag("<body>"), self.root)
         for text, source, is_raw, raw_text in _TOKEN.findall(html):
-            if text and (text.strip("\ufeff\t\n\f\r ") or self._body_has_begun()):
+            if text and (text.strip("\ufeff\t\n\f\r ") or self._body.nodes and self._open.name not in _BETWEEN_CELLS):
                 if self._styles:
                     self._reopen_styles()
-                self._texts.append((self._open, text))
+                self._insert(text, self._open)
             if not source:
                 continue
             tag = _read_tag(source)
@@ -150,36 +190,28 @@ class Page:
             else:
                 self._start(tag)
 
-    def text_of(self, element: Element) -> str:
-        """The shown text: one line per `br`, white space collapsed, empty lines left out."""
-        lines: list[list[str]] = [[]]
-        for index in range(element.first_text, len(self._texts)):
-            owner, text = self._texts[index]
-            if owner is not element and element not in owner.lineage():
-                break
-            if text is None:
-                lines.append([])
-            else:
-                lines[-1].append(_decoded(text))
-        return "\n".join(filter(None, [" ".join("".join(line).split()) for line in lines]))
-
-    def _body_has_begun(self) -> bool:
-        return self._body.children > 0 or self._body.first_text < len(self._texts)
+    @staticmethod
+    def _insert(node: Element | str, parent: Element) -> None:
+        """Append `node` to `parent`; but what stands between the cells of a table goes before the table."""
+        if parent.name not in _BETWEEN_CELLS:
+            parent.nodes.append(node)
+            return
+        while parent.name != "table":
+            parent = parent.opened_in
+        parent.opened_in.nodes.insert(-1, node)
 
     def _add(self, tag: Tag, parent: Element) -> Element:
-        parent.children += 1
-        element = Element(tag.name, tag, parent, parent.children, len(self._texts))
-        self.elements.append(element)
-        self.by_name[tag.name].append(element)
+        element = Element(tag.name, tag, parent, [])
+        if tag.name in _STAYS_IN_TABLE or (tag.name == "input" and tag.attributes.get("type") == "hidden"):
+            parent.nodes.append(element)
+        else:
+            self._insert(element, parent)
         return element
 
     def _leaf(self, tag: Tag, text: str | None = None) -> None:
-        in_head = tag.name in _HEAD and not self._body_has_begun()
-        element = self._add(tag, self._head if in_head else self._open)
+        element = self._add(tag, self._head if tag.name in _HEAD and not self._body.nodes else self._open)
         if tag.name == "br" or (text and tag.name not in _UNSHOWN):
-            self._texts.append((element, text))
-        if in_head:
-            self._body.first_text = len(self._texts)
+            element.nodes.append(text)
 
     def _start(self, tag: Tag) -> None:
         name = tag.name
@@ -189,30 +221,34 @@ class Page:
             if self._open.name not in _PARAGRAPH_SCOPE:
                 self._close({"p"}, _PARAGRAPH_SCOPE)
             if name in _HEADINGS and self._open.name in _HEADINGS:
-                self._open = self._open.parent
+                self._open = self._open.opened_in
         elif name in _TABLE_PARTS:
             if not self._enter_table(name):
                 return
         elif name in _FRAME:
-            self.by_name[name][0].tag = tag
+            {"html": self.root, "head": self._head, "body": self._body}[name].tag = tag
             return
         else:
             if name == "a":
                 self._end("a")
             if self._styles:
                 self._reopen_styles()
-        if name in _VOID or (tag.closes_itself and (name == "svg" or self._find({"svg"}, _STRUCTURE))):
+            if name in _STYLES:
+                self._unended[name] += 1
+        is_empty = name in _VOID or (name == "form" and self._open.name in _BETWEEN_CELLS)
+        if is_empty or (tag.closes_itself and (name == "svg" or self._find({"svg"}, _STRUCTURE))):
             self._leaf(tag)
         else:
             self._open = self._add(tag, self._open)
 
     def _end(self, name: str) -> None:
-        if self._styles and (waiting := [style for style in self._styles if style.name == name]):
-            self._styles.remove(waiting[-1])
+        if name in _STYLES:
+            if self._unended[name]:
+                self._unended[name] -= self._end_style(name)
         elif name in _FRAME:
             return
         elif name == self._open.name:
-            self._open = self._open.parent
+            self._open = self._open.opened_in
         else:
             wanted = _HEADINGS if name in _HEADINGS else {name}
             if not self._close(wanted, _END_LIMITS.get(name, _STRUCTURE)) and name in ("p", "br"):
@@ -220,12 +256,38 @@ class Page:
         if self._styles and name in _TABLE_PARTS:
             self._styles.clear()
 
+    def _end_style(self, name: str) -> bool:
+        """End a style, if one is in reach. A block still open inside it moves out, with the style inside."""
+        if waiting := [style for style in self._styles if style.name == name]:
+            self._styles.remove(waiting[-1])
+            return True
+        if not (style := self._find({name}, _SCOPE)):
+            return False
+        inside = []
+        while self._open is not style:
+            inside.append(self._open)
+            self._open = self._open.opened_in
+        around, styles_between = style.opened_in, []
+        for element in reversed(inside):
+            if element.name not in _STRUCTURE:
+                styles_between += [element.tag] * (element.name in _STYLES)
+                element.opened_in, self._open = self._open, element
+                continue
+            self._open.nodes.pop()
+            for tag in styles_between[-3:]:
+                around = self._add(tag, around)
+            self._insert(element, around)
+            self._open = Element(name, style.tag, element, element.nodes)
+            element.opened_in, element.nodes = around, [self._open]
+            around, styles_between = element, []
+        return self._close({name}, _SCOPE)
+
     def _find(self, wanted: Container[str], limits: Container[str]) -> Element | None:
         element = self._open
         while element.name not in wanted:
             if element.name in limits:
                 return None
-            element = element.parent
+            element = element.opened_in
         return element
 
     def _close(self, wanted: Container[str], limits: Container[str]) -> bool:
@@ -237,8 +299,8 @@ class Page:
             tag = self._open.tag
             if tag.name in _STYLES and found.name not in _SCOPE and self._styles.count(tag) < 3:
                 self._styles.insert(0, tag)
-            self._open = self._open.parent
-        self._open = found.parent
+            self._open = self._open.opened_in
+        self._open = found.opened_in
         return True
 
     def _reopen_styles(self) -> None:
