@@ -82,6 +82,11 @@ def attempt_outcomes(calls: DataFrame) -> DataFrame:
     )
 
 
+def successful_attempts(calls: DataFrame) -> DataFrame:
+    """The key, `answer` and `feedback` of each logged attempt that succeeds."""
+    return attempt_outcomes(calls).filter("succeeded").select(*ATTEMPT_KEY, "answer", "feedback")
+
+
 def _evidence(calls: DataFrame) -> DataFrame:
     """The calls in a form that aggregates in bounded space.
 

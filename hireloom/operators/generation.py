@@ -1,14 +1,17 @@
 """From questions to answer-and-feedback records: fan-out, prompts and the two model stages."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom import runtime
 from hireloom.functions.text import has_text, render
+from hireloom.operators.call_log import ATTEMPT_KEY
 from hireloom.operators.models import Model
+from hireloom.operators.ordered import in_order
 from hireloom.presets import ANSWER, FEEDBACK, PRESETS, Preset, Prompts
 
 INSTRUCTION_TEXT = (
@@ -94,19 +97,31 @@ class Writer:
 
     prompts: Prompts
     model: Model
+    stored: DataFrame | None = None
 
-    def about(self, questions: DataFrame) -> "Writer":
-        """This writer for attempts on `questions` only, which spares a replay most of its log."""
-        return Writer(self.prompts, self.model.about(questions.select("question_id")))
+    def prepared_for(self, *order: str) -> "Writer":
+        """This writer for many runs that each cover a range of `order`.
+
+        A recorded model's log is decided once and stored in that order, so a run reads only its range.
+        """
+        if self.model.recorded is None:
+            return self
+        return replace(self, stored=runtime.stage(in_order(self.model.recorded, order)))
 
     def ask(self, attempts: DataFrame, stage: str) -> DataFrame:
         """The attempts that get a reply at `stage`, with the reply in a column of that name."""
         replies = self.model.complete(with_prompts(attempts, self.prompts, stage))
         return keep_successes(replies.select(*attempts.columns, F.col("text").alias(stage)), stage)
 
-    def run(self, attempts: DataFrame) -> DataFrame:
-        """The attempts that succeed. A failed answer is dropped before feedback is requested."""
-        return self.ask(self.ask(attempts, ANSWER), FEEDBACK)
+    def run(self, attempts: DataFrame, within: Column | str = "true") -> DataFrame:
+        """The attempts that succeed. A failed answer is dropped before feedback is requested.
+
+        Recorded outcomes are joined for both stages at once; `within` is a range that all `attempts` lie in.
+        """
+        recorded = self.model.recorded if self.stored is None else self.stored
+        if recorded is None:
+            return self.ask(self.ask(attempts, ANSWER), FEEDBACK)
+        return attempts.join(recorded.filter(within), ATTEMPT_KEY)
 
 
 def as_instructions(records: DataFrame, instruction: str = INSTRUCTION_TEXT) -> DataFrame:

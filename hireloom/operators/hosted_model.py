@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from hireloom.operators.call_log import HTTP_OK, HTTP_RATE_LIMIT, REQUEST_KEY
 from hireloom.operators.models import Model, ReplayedModel
-from hireloom.presets import PAUSE_S, SAFETY_THRESHOLDS, backoff_of
+from hireloom.presets import FEEDBACK, PAUSE_S, SAFETY_THRESHOLDS, backoff_of
 from hireloom.runtime import checkpoint, ship_package, stage
 from hireloom.sources.tables import SCHEMAS
 
@@ -53,7 +53,8 @@ class HostedModel(Model):
     Each of the `clients` tasks pauses `pause_s` before every call, so the cluster makes at most
     `clients / pause_s` calls a second. Only rate limits are retried. Credentials belong inside
     `connect`, which runs on the executors. With `log_folder`, every call is appended there in the
-    form of the `model_calls` table, so that the run can be audited and replayed.
+    form of the `model_calls` table, so that the run can be audited and replayed. With
+    `connect_for_feedback`, another model writes the feedback, within the same limit.
     """
 
     connect: Callable[[], Client]
@@ -62,6 +63,7 @@ class HostedModel(Model):
     log_folder: str | None = None
     requests_per_client: int = 200
     sleep: Callable[[float], None] = time.sleep
+    connect_for_feedback: Callable[[], Client] | None = None
 
     recorded = None
 
@@ -104,7 +106,7 @@ class _PacedCaller:
 
     def __init__(self, model: HostedModel):
         self._model = model
-        self._client = model.connect()
+        self._clients: dict[str, Client] = {}
         self._client_id = secrets.randbits(62)
         self._call_ids = itertools.count(self._client_id)
         self._wait_s = model.pause_s
@@ -112,6 +114,9 @@ class _PacedCaller:
     def ask(self, row: dict) -> Iterator[dict]:
         """Make the calls for one request and yield a log row for each."""
         key = {name: row[name] for name in REQUEST_KEY}
+        if row["stage"] not in self._clients:
+            other = self._model.connect_for_feedback if row["stage"] == FEEDBACK else None
+            self._clients[row["stage"]] = (other or self._model.connect)()
         request = ModelRequest(
             ":".join(map(str, key.values())),
             row["stage"],
@@ -132,7 +137,7 @@ class _PacedCaller:
     def _call(self, request: ModelRequest) -> dict:
         started = datetime.now(UTC)
         try:
-            response = self._client(request)
+            response = self._clients[request.stage](request)
         except Exception as error:
             # Only the kind is kept: the message may quote a key.
             response = ModelResponse(http_status=None, finish_reason=type(error).__name__)

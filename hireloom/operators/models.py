@@ -3,7 +3,6 @@
 A request is a row with the request key, `prompt`, `temperature` and `max_tokens`.
 """
 
-import copy
 import math
 from collections.abc import Iterable
 from typing import Protocol
@@ -11,11 +10,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.call_log import ATTEMPT_KEY, REQUEST_KEY, request_replies
+from hireloom.operators.call_log import REQUEST_KEY, request_replies, successful_attempts
 from hireloom.operators.portions import appended_so_far, portions
-from hireloom.operators.skew import lookup
-from hireloom.presets import ANSWER
-from hireloom.runtime import checkpoint, stage
+from hireloom.runtime import checkpoint, counted, scratch_folder, stage
+from hireloom.sources import filesystem
 
 _STORED_SCHEMA = (
     "question_id bigint, preset string, level int, attempt bigint, stage string, "
@@ -30,15 +28,11 @@ class Model(Protocol):
     """How many requests to risk between two writes of replies; None if they cost nothing."""
 
     recorded: DataFrame | None
-    """The attempt keys, possibly repeated, that can be answered; None if any attempt can."""
+    """The attempts that succeed, with `answer` and `feedback`, if that is known before asking."""
 
     def complete(self, requests: DataFrame) -> DataFrame:
         """`requests` with `text` (stripped, empty on failure), `status`, `calls` and `wait_s`."""
 
-    def about(self, questions: DataFrame) -> "Model":
-        """This model, told that it will be asked about these few `questions` only."""
-        return self
-
 
 class ReplayedModel(Model):
     """Answers requests from a call log, as a join and without waiting.
@@ -50,49 +44,46 @@ class ReplayedModel(Model):
     requests_per_commit = None
 
     def __init__(self, calls: DataFrame, reuse: bool = False):
-        self.recorded = calls.filter(F.col("stage") == ANSWER).select(*ATTEMPT_KEY)
+        self.recorded = successful_attempts(calls)
         self._replies = stage(request_replies(calls)) if reuse else request_replies(calls)
-        self._guide = self._replies if reuse else calls
 
     def complete(self, requests: DataFrame) -> DataFrame:
         """`requests` with their logged replies."""
         unanswered = {"text": "", "status": "missing", "calls": 0, "wait_s": 0}
         return requests.join(self._replies, REQUEST_KEY, "left").fillna(unanswered)
 
-    def about(self, questions: DataFrame) -> "ReplayedModel":
-        """The replay of these questions alone, stored so that the whole log is not read again."""
-        narrowed = copy.copy(self)
-        narrowed._replies = narrowed._guide = checkpoint(
-            lookup(self._replies, questions, ["question_id"], ["attempt"], "left_semi", self._guide)
-        )
-        return narrowed
-
 
 class StoredReplies(Model):
-    """A model whose replies are kept in `folder`, so that no stored request is paid for again.
+    """A model whose replies are kept in `folder`, one per request, so that none is paid for again.
 
-    Replies are appended a portion at a time, so a crash or a lost executor repeats at most the
-    open portion. A request whose prompt or settings have changed counts as a new one.
+    Only what the model really answered is kept, be it blank. A request that met rate limits or an
+    error has failed for this run, and the next one makes it again; so it does if the prompt or
+    settings have changed. Replies are appended a portion at a time, so a crash or a lost executor
+    repeats at most the open portion.
     """
 
-    requests_per_commit = None
+    requests_per_commit = recorded = None
 
     def __init__(self, model: Model, folder: str):
-        self.recorded = model.recorded
         self._model, self._folder = model, folder
 
     def complete(self, requests: DataFrame) -> DataFrame:
         """`requests` with their replies, asking the model only for those not stored yet."""
         spark = requests.sparkSession
-        key = [*REQUEST_KEY, "request_hash"]
+        key, answered = [*REQUEST_KEY, "request_hash"], F.col("status").isin("ok", "empty")
         content = F.xxhash64("prompt", "temperature", "max_tokens")
         requests = checkpoint(requests.withColumn("request_hash", content))
-        stored = appended_so_far(spark, self._folder, _STORED_SCHEMA)
+        stored = appended_so_far(spark, self._folder, _STORED_SCHEMA).filter(answered)
+        failures = scratch_folder(spark, "failures")
         for portion in self._portions(requests.join(stored, key, "left_anti")):
-            replies = self._model.complete(portion).select(*stored.columns)
-            replies.write.mode("append").parquet(self._folder)
-        stored = appended_so_far(spark, self._folder, _STORED_SCHEMA)
-        return requests.join(stored, key).drop("request_hash")
+            replies, how_many = counted(self._model.complete(portion).select(*stored.columns), answered)
+            replies = checkpoint(replies)
+            if how_many():
+                replies.filter(answered).write.mode("append").parquet(self._folder)
+            replies.filter(~answered).write.mode("append").parquet(failures)
+        filesystem.remove_at_exit(spark, failures)
+        stored = appended_so_far(spark, self._folder, _STORED_SCHEMA).filter(answered)
+        return requests.join(stored.union(appended_so_far(spark, failures, _STORED_SCHEMA)), key).drop("request_hash")
 
     def _portions(self, missing: DataFrame) -> Iterable[DataFrame]:
         size = self._model.requests_per_commit

@@ -1,20 +1,22 @@
 """Asking a paid model for no more than what is still missing, per question or for a whole run."""
 
+import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hireloom.operators.generation import Writer, first_attempts, replicate, with_levels
+from hireloom.operators.ordered import OrderedGroups, row_number, sum_before
+from hireloom.operators.skew import lookup
 from hireloom.presets import INSTRUCTION, Preset
-from hireloom.runtime import counted, no_rows, store
+from hireloom.runtime import checkpoint, counted, no_rows, stage, store
 from hireloom.sources import filesystem
 
 MAX_ROUNDS = 10
 
-# The model is told which questions are left whenever they have become this many times fewer.
-_NARROWING = 4
-_LARGEST_SPARE_WAVE = 100_000
+_CANDIDATE_ORDER = ["question_id", "level"]
 _ROUND_SCHEMA = (
     "question_id bigint, question string, rounds int, attempts int, records int, "
     "fresh array<struct<attempt: bigint, answer: string, feedback: string>>"
@@ -66,7 +68,7 @@ def fill_quota(
     state = questions.select(
         "question_id", "question", F.lit(0).alias("attempts"), F.lit(0).alias("records")
     )
-    stored, in_play = [], questions.count()
+    stored, writer = [], writer.prepared_for("attempt", "question_id")
     for number in range(1, max_rounds + 1):
         stored.append(f"{folder}/round-{number:04d}")
         if filesystem.is_done(spark, stored[-1]):
@@ -79,8 +81,6 @@ def fill_quota(
             lacking = still_lacking()
         if not lacking:
             break
-        if lacking * _NARROWING <= in_play:
-            writer, in_play = writer.about(state), lacking
     return QuotaRun(reader.parquet(*map(filesystem.literal, stored)), quota)
 
 
@@ -89,7 +89,9 @@ def _round(lacking: DataFrame, writer: Writer, quota: int, number: int) -> DataF
     attempts = replicate(lacking, deficit, "step").select(
         "question_id", "question", (F.col("attempts") + F.col("step")).cast("bigint").alias("attempt")
     )
-    successes = writer.run(with_levels(attempts, INSTRUCTION)).select(
+    # Each earlier round has made between one and `quota` attempts.
+    reachable = F.col("attempt").between(1 if number == 1 else quota + number - 1, quota * number)
+    successes = writer.run(with_levels(attempts, INSTRUCTION), reachable).select(
         "question_id", F.struct("attempt", "answer", "feedback").alias("success")
     )
     return (
@@ -105,23 +107,31 @@ def _round(lacking: DataFrame, writer: Writer, quota: int, number: int) -> DataF
     )
 
 
-def run_waves(
-    questions: DataFrame, preset: Preset, writer: Writer, folder: str, target: int, growth: int = 1
-) -> DataFrame:
+def first_successes(questions: DataFrame, preset: Preset, writer: Writer, folder: str, target: int) -> DataFrame:
+    """The first `target` candidates, in question and level order, that succeed.
+
+    A live model is asked in waves, which are stored in `folder`. A recorded one needs a single plan.
+    """
+    if writer.model.recorded is None:
+        return run_waves(questions, preset, writer, folder, target).dropna(subset="feedback").drop("wave")
+    return writer.run(first_attempts(questions, preset)).orderBy(*_CANDIDATE_ORDER).limit(target)
+
+
+def run_waves(questions: DataFrame, preset: Preset, writer: Writer, folder: str, target: int) -> DataFrame:
     """Try candidates in question and level order until `target` of them have succeeded.
 
     Each wave tries as many as are still missing, so nothing is requested beyond the last record,
     and is stored in `folder`. Returns the tried candidates with their `wave`; `answer` and
-    `feedback` are null where the attempt failed. Where requests are free, a `growth` above 1
-    makes each wave larger by that factor, which takes fewer waves and may pass the target.
+    `feedback` are null where the attempt failed.
     """
-    spark = questions.sparkSession
-    order = ["question_id", "level"]
+    spark, order = questions.sparkSession, _CANDIDATE_ORDER
     untried = candidates = first_attempts(questions.select("question_id", "question"), preset)
+    if writer.model.recorded is not None and target > 0:
+        records = first_successes(questions, preset, writer, folder, target)
+        return store(_recorded_waves(candidates.drop("preset"), records, target), f"{folder}/waves")
     stored, missing = [], target
     while missing > 0:
-        size = min(missing * growth ** (len(stored) + 1), max(missing, _LARGEST_SPARE_WAVE))
-        head = untried.select(*order).orderBy(*order).limit(size)
+        head = untried.select(*order).orderBy(*order).limit(missing)
         last = head.agg(F.max(F.struct(*order))).first()[0]
         if last is None:
             break
@@ -137,6 +147,31 @@ def run_waves(
     return spark.read.schema(_WAVE_SCHEMA).parquet(*map(filesystem.literal, stored))
 
 
+def _recorded_waves(candidates: DataFrame, records: DataFrame, target: int) -> DataFrame:
+    """The waves that lead to known `records`, in a number of jobs that does not depend on them.
+
+    Between two records all waves are equally large. So it is enough to follow the turns of the
+    records, at most `target` numbers, and to note the wave of each and the turn that ends it.
+    """
+    order = _CANDIDATE_ORDER
+    records = stage(records.select(*order, "answer", "feedback"))
+    found, last = records.agg(F.count("*"), F.max(F.struct(*order))).first()
+    tried = candidates.filter(_up_to(last)) if found == target else candidates
+    tried, total = counted(tried.join(records, order, "left"))
+    tried, succeeded = checkpoint(tried), F.isnotnull("feedback")
+    in_turn = OrderedGroups(tried, (), order, total())
+    placed = checkpoint(in_turn.annotate(tried, stored=True, turn=row_number(), earlier=sum_before(succeeded)))
+    waves, ends = [0], [0]
+    for earlier, turn in enumerate(sorted(placed.filter(succeeded).select("turn").toArrow()["turn"].to_pylist())):
+        further = max(math.ceil((turn - ends[-1]) / (target - earlier)), 0)
+        waves.append(waves[-1] + further)
+        ends.append(ends[-1] + further * (target - earlier))
+    reached = tried.sparkSession.createDataFrame(pa.table({"earlier": range(len(waves)), "wave": waves, "end": ends}))
+    further = F.greatest(F.ceil((F.col("turn") - F.col("end")) / (target - F.col("earlier"))), F.lit(0))
+    wave = (F.col("wave") + further).cast("int").alias("wave")
+    return lookup(placed, reached, ["earlier"], ["turn"]).select(*tried.columns, wave)
+
+
 def _up_to(last: Row) -> Column:
     """The candidates up to `last`, as a range of ids that scans can prune by."""
     question = F.col("question_id")

@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.operators.call_log import ATTEMPT_KEY, attempt_outcomes, belongs_to
+from hireloom.operators.call_log import ATTEMPT_KEY, belongs_to, successful_attempts
 from hireloom.operators.generation import (
     Writer,
     as_instructions,
@@ -23,12 +23,12 @@ from hireloom.operators.generation import (
     with_levels,
 )
 from hireloom.operators.models import Model, StoredReplies, resumable
-from hireloom.operators.ordered import number_rows
-from hireloom.operators.quotas import MAX_ROUNDS, fill_quota, run_waves
+from hireloom.operators.ordered import OrderedGroups, number_rows, row_number
+from hireloom.operators.quotas import MAX_ROUNDS, fill_quota, first_successes
 from hireloom.operators.ranking import earliest, top_rows
 from hireloom.operators.skew import lookup
 from hireloom.presets import CAPPED, GRADED, GRADED_TARGET, INSTRUCTION, PRESETS, Preset, Prompts
-from hireloom.runtime import checkpoint, counted, scratch_folder, store, together
+from hireloom.runtime import checkpoint, counted, scratch_folder, stage, store, together
 from hireloom.sources import filesystem, json_arrays
 from hireloom.sources.keyed_table import KeyedTable
 
@@ -62,20 +62,20 @@ def instruction_dataset(
 ) -> Dataset:
     """Export each question's first `samples` successful attempts as instruction records.
 
-    A live model is asked again for what is missing, at most `max_rounds` times. A recorded run
-    cannot take new attempts, so all that it holds are tried at once.
+    A live model is asked again for what is missing, in at most `max_rounds` rounds, so that a
+    question that always fails cannot keep the run going. A recorded run takes no new attempts, and
+    all that it holds count. The questions that are left short are stored in `short`; running again
+    with more rounds asks on for them and pays for no stored reply.
     """
     preset = replace(INSTRUCTION, samples=samples)
     writer, usable = _writer(prompts, preset, model, output), usable_questions(questions)
     if model.recorded is None:
         rounds = scratch_folder(questions.sparkSession, "quota")
         successes = fill_quota(usable, writer, rounds, samples, max_rounds).records()
-        successes = with_levels(successes, preset)
+        records = _first_samples(with_levels(successes, preset), preset)
     else:
-        recorded = model.recorded.filter(belongs_to(preset)).select("question_id", "attempt")
-        attempts = lookup(recorded.distinct(), usable, ["question_id"], ["attempt"], guide=recorded)
-        successes = writer.run(with_levels(attempts, preset))
-    return _publish(_first_samples(successes, preset), questions, preset, output)
+        records = _first_samples(model.recorded.filter(belongs_to(preset)), preset).join(usable, "question_id")
+    return _publish(records, questions, preset, output)
 
 
 def capped_dataset(
@@ -83,14 +83,9 @@ def capped_dataset(
 ) -> Dataset:
     """Try each question once, in order, and export the first `cap` successes.
 
-    The model is asked in waves, so that a live one gets no request past the last record.
+    A live model is asked in waves, so that it gets no request past the last record.
     """
-    preset = replace(CAPPED, cap=cap)
-    writer, usable = _writer(prompts, preset, model, output), usable_questions(questions)
-    waves = scratch_folder(questions.sparkSession, "waves")
-    tried = run_waves(usable, preset, writer, waves, cap, growth=1 if model.recorded is None else 3)
-    records = tried.dropna(subset="feedback").orderBy("question_id").limit(cap)
-    return _publish(records, questions, preset, output)
+    return _one_attempt_each(questions, prompts, model, output, replace(CAPPED, cap=cap))
 
 
 def graded_dataset(
@@ -100,11 +95,23 @@ def graded_dataset(
     output: str,
     levels: Sequence[int] = GRADED.levels,
     batch_size: int = GRADED.records_per_file,
+    target: int | None = None,
 ) -> Dataset:
-    """Try each question once per quality level and export the successes in numbered batches."""
-    preset = replace(GRADED.at_levels(levels), records_per_file=batch_size)
-    attempts = first_attempts(usable_questions(questions), preset)
-    return _publish(_writer(prompts, preset, model, output).run(attempts), questions, preset, output)
+    """Try each question once per quality level and export the successes in numbered batches.
+
+    With a `target`, the run stops at that many records and requests nothing past the last one.
+    """
+    preset = replace(GRADED.at_levels(levels), records_per_file=batch_size, cap=target)
+    return _one_attempt_each(questions, prompts, model, output, preset)
+
+
+def _one_attempt_each(questions: DataFrame, prompts: Prompts, model: Model, output: str, preset: Preset) -> Dataset:
+    writer, usable = _writer(prompts, preset, model, output), usable_questions(questions)
+    if preset.cap is None:
+        records = writer.run(first_attempts(usable, preset))
+    else:
+        records = first_successes(usable, preset, writer, scratch_folder(questions.sparkSession, "waves"), preset.cap)
+    return _publish(records, questions, preset, output)
 
 
 def continue_graded_dataset(
@@ -126,11 +133,10 @@ def continue_graded_dataset(
     if up_to_question is not None:
         questions = questions.filter(F.col("question_id") <= up_to_question)
     store(blank_questions(questions), f"{output}/rejected")
-    records = _numbered(writer.run(first_attempts(usable_questions(questions), preset)), preset)
+    records, produced = _stored(writer.run(first_attempts(usable_questions(questions), preset)))
+    records = _numbered(records, produced, preset)
     if up_to_question is not None:
-        records, produced = counted(records)
-        records = checkpoint(records)
-        records = records.filter(F.col("batch_no") <= produced() // batch_size)
+        records = records.filter(F.col("batch_no") <= produced // batch_size)
     batches = json_arrays.render_batches(records, preset.export_keys, preset.indent)
     json_arrays.complete_batches(batches, f"{output}/records")
 
@@ -143,28 +149,43 @@ def _first_samples(successes: DataFrame, preset: Preset) -> DataFrame:
     return top_rows(successes, ["question_id"], ["attempt"], preset.samples, "sample_no")
 
 
-def _numbered(records: DataFrame, preset: Preset) -> DataFrame:
-    """`records` with their numbers and the columns that `preset` exports."""
-    numbered = number_rows(records, _RECORD_ORDER, "record_no")
+def _stored(records: DataFrame) -> tuple[DataFrame, int]:
+    """`records`, computed once, and how many they are."""
+    records, count = counted(records)
+    return checkpoint(records), count()
+
+
+def _numbered(stored: DataFrame, count: int, preset: Preset) -> DataFrame:
+    """The `stored` records with their numbers and the columns that `preset` exports."""
+    numbered = OrderedGroups(stored, (), _RECORD_ORDER, count).annotate(stored, stored=True, record_no=row_number())
     if preset.name == INSTRUCTION.name:
         numbered = as_instructions(numbered)
     return json_arrays.with_batch_no(numbered, preset.records_per_file)
 
 
+def _left_short(questions: DataFrame, records: DataFrame, wanted: int) -> DataFrame:
+    made = records.groupBy("question_id").agg(F.count("*").alias("records"))
+    return questions.join(made, "question_id", "left").fillna(0, "records").filter(F.col("records") < wanted)
+
+
 def _publish(records: DataFrame, questions: DataFrame, preset: Preset, output: str) -> Dataset:
-    def export() -> tuple[DataFrame, int]:
-        numbered, produced = counted(_numbered(records, preset))
-        numbered = checkpoint(numbered)
+    spark, usable = questions.sparkSession, usable_questions(questions)
+
+    def export() -> DataFrame:
+        numbered = _numbered(stored, produced, preset)
         batches = json_arrays.render_batches(numbered, preset.export_keys, preset.indent)
         json_arrays.write_batches(batches, f"{output}/records")
-        return numbered, produced()
+        return numbered
 
-    def screen_questions() -> int:
+    def account_for_questions() -> int:
         store(blank_questions(questions), f"{output}/rejected")
-        return usable_questions(questions).agg(preset.target(F.count("*"))).first()[0]
+        if preset.name == INSTRUCTION.name:
+            store(_left_short(usable, stored, preset.samples), f"{output}/short")
+        return usable.agg(preset.target(F.count("*"))).first()[0]
 
-    exported, target = together(questions.sparkSession, export, screen_questions)
-    dataset = Dataset(*exported, target)
+    stored, produced = _stored(records)
+    numbered, target = together(spark, export, account_for_questions)
+    dataset = Dataset(numbered, produced, target)
     if dataset.shortfall:
         log.warning("%s run: only %d of %d records", preset.name, dataset.produced, dataset.target)
     return dataset
@@ -172,7 +193,7 @@ def _publish(records: DataFrame, questions: DataFrame, preset: Preset, output: s
 
 def export_records(records: DataFrame, preset: Preset, folder: str, keyed: bool = False) -> None:
     """Overwrite `folder` with the JSON arrays of `preset`; `keyed` adds the attempt's key columns."""
-    batches = json_arrays.render_batches(_numbered(records, preset), _keys(preset, keyed), preset.indent)
+    batches = json_arrays.render_batches(_numbered(*_stored(records), preset), _keys(preset, keyed), preset.indent)
     json_arrays.write_batches(batches, folder)
 
 
@@ -205,17 +226,13 @@ def logged_records(
     questions: DataFrame, calls: DataFrame, preset: Preset, *question_columns: str
 ) -> DataFrame:
     """The records that a logged run of `preset` exported, rebuilt without prompts or a model."""
-    successes = _logged_successes(calls.filter(belongs_to(preset)))
+    successes = successful_attempts(calls.filter(belongs_to(preset)))
     if preset.samples > 1:
         successes = _first_samples(successes, preset)
     records = successes.join(usable_questions(questions, *question_columns), "question_id")
     return records if preset.cap is None else records.orderBy(*_RECORD_ORDER).limit(preset.cap)
 
 
-def _logged_successes(calls: DataFrame) -> DataFrame:
-    return attempt_outcomes(calls).filter("succeeded").select(*ATTEMPT_KEY, "answer", "feedback")
-
-
 def combine_exports(spark: SparkSession, exports: Mapping[str, str], output: str) -> DataFrame:
     """Read keyed exports, given as folders by preset name, into one instruction set in `combined`.
 
@@ -242,10 +259,16 @@ def export_logged_runs(questions: DataFrame, calls: DataFrame, output: str) -> d
     return folders
 
 
-def first_records_per_bank(records: DataFrame, target: int = GRADED_TARGET) -> DataFrame:
-    """Each bank's first `target` records by question and level, numbered in `record_no`."""
-    numbered = number_rows(records, ["question_id", "level"], "record_no", within=["bank_id"])
-    return numbered.filter(F.col("record_no") <= target)
+def first_records_per_bank(questions: DataFrame, calls: DataFrame, target: int = GRADED_TARGET) -> DataFrame:
+    """Each bank's first `target` logged graded records by question and level, numbered in `record_no`.
+
+    The keys alone are numbered and cut, and only the calls behind the chosen ones give their text.
+    """
+    key = ["question_id", "level"]
+    keys = logged_records(questions, calls, GRADED, "bank_id").select("bank_id", *key)
+    chosen = stage(number_rows(keys, key, "record_no", within=["bank_id"]).filter(F.col("record_no") <= target))
+    their_calls = lookup(calls.filter(belongs_to(GRADED)), chosen, key, ["call_id"], "left_semi")
+    return chosen.join(successful_attempts(their_calls), key)
 
 
 def graded_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -259,6 +282,6 @@ def graded_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def backfill(table: KeyedTable, questions: DataFrame, calls: DataFrame) -> None:
     """Insert, for each hole in a graded table, the lowest attempt that succeeds in `calls`."""
-    successes = _logged_successes(calls.filter(belongs_to(GRADED, reruns=True)))
+    successes = successful_attempts(calls.filter(belongs_to(GRADED, reruns=True)))
     first = earliest(successes, table.key, ["attempt"])
     table.insert_missing(first.join(usable_questions(questions), "question_id"))

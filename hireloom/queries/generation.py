@@ -109,23 +109,20 @@ def combined_instruction_records(spark: SparkSession, data_dir: str) -> DataFram
 
 def first_n_successes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's graded records up to its target of 1,096."""
-    questions, calls = read_tables(spark, data_dir, "questions", "model_calls")
-    records = datasets.logged_records(questions, calls, GRADED, "bank_id")
-    shown = ["question_id", "level", "answer", "feedback"]
-    first = datasets.first_records_per_bank(records.select("bank_id", *shown))
-    return first.select("bank_id", "record_no", *shown)
+    first = datasets.first_records_per_bank(*read_tables(spark, data_dir, "questions", "model_calls"))
+    return first.select("bank_id", "record_no", "question_id", "level", "answer", "feedback")
 
 
 def fill_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """What it takes to get five records for each question, asking only for what it lacks."""
-    questions, prompts, model = replay(spark, data_dir, INSTRUCTION, reuse=True)
+    questions, prompts, model = replay(spark, data_dir, INSTRUCTION)
     folder = scratch_folder(spark, "quota")
     return quotas.fill_quota(usable_questions(questions), Writer(prompts, model), folder).summary()
 
 
 def capped_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates that are tried, wave by wave, to reach 1,096 graded records."""
-    questions, prompts, model = replay(spark, data_dir, GRADED, reuse=True)
+    questions, prompts, model = replay(spark, data_dir, GRADED)
     writer, folder = Writer(prompts, model), scratch_folder(spark, "waves")
     tried = quotas.run_waves(usable_questions(questions), GRADED, writer, folder, GRADED_TARGET)
     return tried.select("question_id", "level", "wave", F.isnotnull("feedback").alias("succeeded"))

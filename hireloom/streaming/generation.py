@@ -23,7 +23,7 @@ def graded_records(
 ) -> StreamJob:
     """Make graded records for a stream of questions, saving them after every micro-batch."""
     spark = questions.sparkSession
-    writer = Writer(prompts.of_preset(GRADED), resumable(model, f"{output}/replies"))
+    writer = Writer(prompts.of_preset(GRADED), resumable(model, f"{output}/replies")).prepared_for("question_id")
     schema = "question_id bigint, level int, question string, answer string, feedback string"
     records = KeyedTable(spark, f"{output}/records", schema, ["question_id", "level"])
     rejected = KeyedTable(
@@ -32,9 +32,10 @@ def graded_records(
 
     def merge(batch: DataFrame) -> None:
         attempts = first_attempts(usable_questions(batch), GRADED)
+        arrived = F.col("question_id").between(*batch.agg(F.min("question_id"), F.max("question_id")).first())
         together(
             spark,
-            lambda: records.upsert(writer.about(batch).run(attempts)),
+            lambda: records.upsert(writer.run(attempts, arrived)),
             lambda: rejected.upsert(blank_questions(batch)),
         )
 

@@ -9,11 +9,15 @@ from pyspark import TaskContext
 
 from hireloom.operators.generation import INSTRUCTION_TEXT, Writer
 from hireloom.operators.hosted_model import HostedModel, ModelRequest, ModelResponse
-from hireloom.operators.quotas import fill_quota
+from hireloom.operators.models import ReplayedModel
+from hireloom.operators.quotas import fill_quota, run_waves
 from hireloom.plans import datasets, run_reports
-from hireloom.presets import Prompts, Template
-from tests.stand_ins import PROMPTS, bank
-from tests.support import batch_files, exported, tuples
+from hireloom.presets import CAPPED, GRADED, INSTRUCTION, Prompts, Template
+from hireloom.queries.inputs import replay
+from hireloom.sources.tables import read_table
+from tests import made_up
+from tests.stand_ins import PROMPTS, bank, connect_to_parrot
+from tests.support import batch_files, exported, measured, table, tuples
 
 ANSWER, FEEDBACK = '"answer" 답 1', '"feedback" 답 1'
 
@@ -92,6 +96,7 @@ def test_instruction_run_asks_again_and_ends(spark, service, output):
     ]
     assert batch_files(f"{output}/records")[1].read_text().startswith('[\n  {\n    "instruction"')
     assert dataset.shortfall == 2
+    assert tuples(spark.read.parquet(f"{output}/short")) == [(2, "refused", 0)]
     assert len(service.requests()) == (4 + 2) + 6
 
 
@@ -103,6 +108,58 @@ def test_capped_run_pays_for_nothing_past_its_last_record(spark, service, output
     assert max(service.requests()).startswith("4:")
 
 
+def test_graded_run_stops_at_its_target(spark, service, output):
+    dataset = datasets.graded_dataset(bank(spark, "blocked", "b", "c", "d"), PROMPTS, service.model(), output, target=5)
+    assert [(row["질문"], row["답변 수준"]) for row in exported(f"{output}/records")] == [*zip("bbbbc", [1, 2, 3, 4, 1])]
+    assert (dataset.shortfall, max(service.requests())) == (0, "3:graded:1:1:feedback")
+
+
+def test_run_after_an_outage_makes_up_for_it_and_pays_for_nothing_twice(spark, service, output):
+    questions = bank(spark, "a", "b")
+    overloaded = service.model(connect_for_feedback=lambda: lambda request: ModelResponse(http_status=429))
+    assert datasets.graded_dataset(questions, PROMPTS, overloaded, output).produced == 0
+    assert datasets.graded_dataset(questions, PROMPTS, service.model(), output).produced == 8
+    assert len(service.requests()) == len(set(service.requests())) == 16
+    assert spark.read.parquet(f"{output}/replies").count() == 16
+
+
+def test_live_run_over_a_whole_bank_is_numbered_without_gaps(spark, data_root, output):
+    questions = read_table(spark, str(data_root / "sf0.001"), "questions")
+    model = HostedModel(connect_to_parrot, clients=4, sleep=lambda seconds: None)
+    dataset = datasets.graded_dataset(questions, PROMPTS, model, output)
+    numbers = [number for *_, number in tuples(dataset.records, "question_id", "level", "record_no")]
+    assert numbers == list(range(1, dataset.target + 1))
+
+
+@pytest.mark.parametrize(
+    "preset, job", [(INSTRUCTION, datasets.instruction_dataset), (GRADED, datasets.graded_dataset)]
+)
+def test_replay_scans_the_log_twice_and_stores_its_records_once(spark, made_up_dir, output, monkeypatch, preset, job):
+    stored, checkpoint = [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    dataset = job(*replay(spark, made_up_dir, preset), output)
+    [records] = stored
+    assert records._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet [call_id") == 2
+    assert not dataset.records.inputFiles()
+
+
+def test_replayed_waves_cost_no_more_jobs_for_a_long_stretch_of_failures(spark, tmp_path):
+    def jobs_with(failing: int) -> int:
+        questions, last = bank(spark, *["q"] * (failing + 5)), failing + 2
+        call = dict(preset="capped", level=0, attempt=1, called_at=made_up.START, http_status=200, text="fine")
+        good = [(n, stage) for n in (1, last, last + 1) for stage in ("answer", "feedback")]
+        calls = [dict(call, call_id=i, question_id=n, stage=stage) for i, (n, stage) in enumerate(good)]
+        model, folder = ReplayedModel(table(spark, "model_calls", calls)), str(tmp_path / str(failing))
+        with measured(spark) as cost:
+            waves = run_waves(questions, CAPPED, Writer(PROMPTS, model), folder, 2)
+            capped = datasets.capped_dataset(questions, PROMPTS, model, folder, cap=2)
+        assert tuples(waves, "question_id", "wave") == [(n, max(n - 1, 1)) for n in range(1, last + 1)]
+        assert tuples(capped.records, "question_id") == [(1,), (last,)]
+        return cost["jobs"]
+
+    assert jobs_with(10_000) <= jobs_with(10) + 2
+
+
 def test_quota_goes_on_after_the_last_stored_round(spark, service, output):
     questions, writer = bank(spark, "fine", "flaky"), Writer(PROMPTS, service.model())
     service.outage.write_text("7")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hireloom.operators.models import ReplayedModel
 from hireloom.presets import GRADED
 from hireloom.queries.inputs import fetches_and_fields, replay
 from hireloom.sources.keyed_table import KeyedTable
@@ -12,7 +13,7 @@ from tests import made_up
 from tests.by_hand import companies as profiles_by_hand
 from tests.by_hand import crawls, uploads
 from tests.stand_ins import PROMPTS
-from tests.support import Tables, as_defined, assert_same, tuples, write_table
+from tests.support import Tables, as_defined, assert_same, measured, tuples, write_table
 
 
 @pytest.fixture
@@ -60,13 +61,31 @@ def rough_run(arrivals, monkeypatch):
 
 
 def test_graded_records(spark, made_up_dir, output, rough_run):
-    _, prompts, model = replay(spark, made_up_dir, GRADED, reuse=True)
+    _, prompts, model = replay(spark, made_up_dir, GRADED)
     job = rough_run(lambda rows: generation.graded_records(rows, prompts, model, output), "questions")
     assert_same(job.table.read(), as_defined(made_up_dir, "incremental_generation"))
     blank = [row for row in made_up.tables()["questions"] if not (row["question"] or "").strip()]
     assert tuples(job.rejected.read(), "question_id") == sorted((row["question_id"],) for row in blank)
 
 
+def test_a_micro_batch_reads_only_its_range_of_the_recorded_replies(spark, arrivals, output):
+    calls = spark.range(400_000).selectExpr(
+        "id AS call_id, id div 2 AS question_id, 'graded' AS preset, 1 AS level, 1L AS attempt".split(", ")
+        + ["if(id % 2 = 0, 'answer', 'feedback') AS stage", "now() AS called_at", "200 AS http_status", "'x' AS text"]
+    )
+    arrivals.deliver("questions", [dict(question_id=5, question="first")])
+    job = generation.graded_records(arrivals.stream("questions"), PROMPTS, ReplayedModel(calls), output, "1 second")
+    try:
+        job.query.processAllAvailable()
+        with measured(spark) as cost:
+            arrivals.deliver("questions", [dict(question_id=150_000, question="second")])
+            job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    assert tuples(job.table.read(), "question") == [("first",), ("second",)]
+    assert 0 < cost["rows"] < 50_000
+
+
 def test_record_pairs(made_up_dir, output, rough_run):
     job = rough_run(lambda calls: generation.record_pairs(calls, output), "model_calls")
     assert_same(job.table.read(), as_defined(made_up_dir, "stream_record_pairing"))
