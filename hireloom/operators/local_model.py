@@ -1,6 +1,5 @@
 """The model that reads documents: its logged replies played back, or run inside the executors."""
 
-import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -12,9 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.operators.ranking import latest
-from hireloom.runtime import checkpoint, ship_package, task_count
-
-log = logging.getLogger(__name__)
+from hireloom.runtime import checkpoint, counted, ship_package, task_count
 
 MAX_NEW_TOKENS = 512
 REPLY_ORDER = ["replied_at", "reply_id"]
@@ -22,6 +19,7 @@ REPLY_ORDER = ["replied_at", "reply_id"]
 Generate = Callable[..., Sequence[str | None]]
 """Called as `generate(prompts, max_new_tokens=..., do_sample=False)`; one reply per prompt."""
 
+_OUTCOME_TYPE = pa.struct({"reply": pa.string(), "error": pa.string()})
 _loaded: dict[str, Generate] = {}
 
 
@@ -29,7 +27,7 @@ class DocumentModel(Protocol):
     """Anything that replies to one prompt per document."""
 
     def reply(self, prompts: DataFrame, max_new_tokens: int) -> DataFrame:
-        """`prompts` with the raw `reply` to each `prompt`; null where there is none."""
+        """`prompts` with the raw `reply` to each `prompt`, if any, and an `error` where the model failed."""
 
 
 @dataclass(frozen=True)
@@ -41,7 +39,7 @@ class ReplayedReplies:
     def reply(self, prompts: DataFrame, max_new_tokens: int = MAX_NEW_TOKENS) -> DataFrame:
         """`prompts` with their logged replies, which were capped when they were made."""
         newest = latest(self.replies, ["doc_id"], REPLY_ORDER).select("doc_id", "reply")
-        return prompts.join(newest, "doc_id", "left")
+        return prompts.join(newest, "doc_id", "left").withColumn("error", F.lit(None).cast("string"))
 
 
 @dataclass(frozen=True)
@@ -57,18 +55,26 @@ class InProcessModel:
     _name: str = field(default_factory=lambda: uuid.uuid4().hex, init=False)
 
     def reply(self, prompts: DataFrame, max_new_tokens: int = MAX_NEW_TOKENS) -> DataFrame:
-        """`prompts` with their replies, generated now and checkpointed, so never twice."""
+        """`prompts` with their replies, generated now and checkpointed, so never twice.
+
+        A model that fails on every prompt is broken itself, and fails the job.
+        """
         spark = prompts.sparkSession
         ship_package(spark)
 
-        @F.arrow_udf("string")
+        @F.arrow_udf("reply string, error string")
         def generate_all(texts: pa.Array) -> pa.Array:
             batches = batched(texts.to_pylist(), self.batch_size)
-            replies = [r for batch in batches for r in _generate(self._model(), batch, max_new_tokens)]
-            return pa.array([r and r.encode("utf-8", "replace") for r in replies], pa.string())
+            found = [each for batch in batches for each in _generate(self._model(), batch, max_new_tokens)]
+            return pa.array(found, _OUTCOME_TYPE)
 
         spread = prompts.repartition(self.tasks or task_count(spark), "doc_id")
-        return checkpoint(spread.withColumn("reply", generate_all.asNondeterministic()("prompt")))
+        outcomes = spread.withColumn("_outcome", generate_all.asNondeterministic()("prompt"))
+        outcomes, answered = counted(outcomes.select(*prompts.columns, "_outcome.*"), F.isnull("error"))
+        outcomes = checkpoint(outcomes)
+        if not answered() and (failure := outcomes.select("error").first()):
+            raise RuntimeError(f"no document got a reply: {failure.error}")
+        return outcomes
 
     def _model(self) -> Generate:
         if self._name not in _loaded:
@@ -77,15 +83,14 @@ class InProcessModel:
         return _loaded[self._name]
 
 
-def _generate(model: Generate, prompts: Sequence[str], max_new_tokens: int) -> list[str | None]:
-    """The replies to a batch. A batch that fails is tried one by one, so only the cause is lost."""
+def _generate(model: Generate, prompts: Sequence[str], max_new_tokens: int) -> list[dict]:
+    """The outcomes of a batch. A batch that fails is tried one by one, so only the cause is lost."""
     try:
         replies = list(model(list(prompts), max_new_tokens=max_new_tokens, do_sample=False))
     except Exception as error:
         if len(prompts) > 1:
             return [_generate(model, [prompt], max_new_tokens)[0] for prompt in prompts]
-        log.warning("no reply to a prompt of %d characters: %s", len(prompts[0]), type(error).__name__)
-        return [None]
+        return [{"error": f"the model raised {type(error).__name__}"}]
     if len(replies) != len(prompts):
         raise ValueError(f"the model gave {len(replies)} replies to {len(prompts)} prompts")
-    return replies
+    return [{"reply": reply and reply.encode("utf-8", "replace")} for reply in replies]

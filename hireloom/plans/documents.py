@@ -27,12 +27,16 @@ def inventory(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
 def process_documents(
     files: DataFrame, decoder: Decoder | None, work: Callable[[DataFrame], DataFrame], output: str
 ) -> DataFrame:
-    """Store `work` of the readable PDF files in `table`, and the other PDF files in `rejected`."""
+    """Store `work` of the readable PDF files in `table`, and the other PDF files in `rejected`.
+
+    If the result of `work` has an `error`, the documents that have one are rejected too.
+    """
     documents = decode_documents(pdf_files(files).select("doc_id", "path", "content"), decoder)
+    results, rejected = work(readable(documents)), unreadable(documents)
+    if "error" in results.columns:
+        results, rejected = readable(results), rejected.union(unreadable(results))
     table, _ = together(
-        files.sparkSession,
-        lambda: store(work(readable(documents)), f"{output}/table"),
-        lambda: store(unreadable(documents), f"{output}/rejected"),
+        files.sparkSession, lambda: store(results, f"{output}/table"), lambda: store(rejected, f"{output}/rejected")
     )
     return table
 

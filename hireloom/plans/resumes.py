@@ -25,7 +25,7 @@ def readable_resumes(files: DataFrame, decoder: Decoder | None = None) -> DataFr
 
 
 def complete(documents: DataFrame, template: Template, model: DocumentModel) -> DataFrame:
-    """Add the `prompt` with the whole text, whether the model `echoed` it, and the `completion`."""
+    """Add the `prompt` with the whole text, whether the model `echoed` it, the `completion` and any `error`."""
     prompts = documents.withColumn("prompt", render(template.text, text=document_text())).drop("pages")
     return _split_echo(model.reply(prompts, min(template.max_tokens, MAX_NEW_TOKENS)))
 
@@ -49,7 +49,7 @@ def completion_table(
     """Store each readable résumé's prompt and the model's completion of it."""
 
     def completions(documents: DataFrame) -> DataFrame:
-        return complete(documents, template, model).select("doc_id", "prompt", "echoed", "completion")
+        return complete(documents, template, model).select("doc_id", "path", "prompt", "echoed", "completion", "error")
 
     return process_documents(files, decoder, completions, output)
 
@@ -60,7 +60,7 @@ def resume_table(
     """Store one typed row per readable résumé, beside the reply that it was read from."""
 
     def typed_rows(documents: DataFrame) -> DataFrame:
-        completions = complete(documents, template, model).select("doc_id", "path", "completion")
+        completions = complete(documents, template, model).select("doc_id", "path", "completion", "error")
         return with_fields(completions).withColumnRenamed("completion", "raw_reply")
 
     return process_documents(files, decoder, typed_rows, output)
@@ -123,14 +123,14 @@ class Applicants:
         """Take in a load of uploads; anonymous and unusable ones are set aside with the reason."""
         upload = ["applicant_id", "doc_id", "uploaded_at", "path"]
         documents = decode_documents(pdf_files(files).dropna(subset="applicant_id"), decoder)
-        completions = complete(readable(documents), template, model).select(*upload, "completion")
+        completions = complete(readable(documents), template, model).select(*upload, "completion", "error")
         typed = checkpoint(with_fields(completions).drop("completion"))
         reason = (
             F.when(F.isnull("applicant_id"), "anonymous")
             .when(F.isnull("parse_ok"), "not a readable PDF file")
-            .when(~F.col("parse_ok"), "no reply that parses")
+            .when(~F.col("parse_ok"), F.coalesce("error", F.lit("no reply that parses")))
         )
-        checked = files.select(*upload).join(typed.select("doc_id", "parse_ok"), "doc_id", "left")
+        checked = files.select(*upload).join(typed.select("doc_id", "parse_ok", "error"), "doc_id", "left")
         together(
             files.sparkSession,
             lambda: self._table.merge(typed.filter("parse_ok")),

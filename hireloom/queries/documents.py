@@ -42,7 +42,7 @@ def layout_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompt and completion of every résumé."""
-    return resumes.completion_table(*resume_replay(spark, data_dir), scratch_folder(spark, "completions"))
+    return resumes.completion_table(*resume_replay(spark, data_dir), scratch_folder(spark, "completions")).drop("path")
 
 
 def resume_fields(spark: SparkSession, data_dir: str) -> DataFrame:

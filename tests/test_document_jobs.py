@@ -59,6 +59,30 @@ def test_folder_to_resume_table(spark, uploads_dir, output):
     assert by_name(rejected, uploads_dir) == {"corrupt.pdf": {"reason": "ValueError: no header"}}
 
 
+def test_every_file_of_a_folder_is_read_or_rejected(spark, tmp_path, output):
+    names = ["a.pdf", "_b.pdf", ".c.pdf", "_2025/이력 [1].pdf", "empty.pdf"]
+    folder = tmp_path / "uploads"
+    (folder / "_2025").mkdir(parents=True)
+    for name in [*names, "_notes.txt"]:
+        (folder / name).write_text("" if name == "empty.pdf" else name)
+    files, full = read_document_folder(spark, str(folder)), sorted(names[:-1])
+    assert sorted(by_name(documents.inventory(files), str(folder))) == full
+    assert tuples(documents.chunk_table(files, f"{output}/chunks"), "text") == [(name,) for name in full]
+    typed = resumes.resume_table(files, PROMPTS.resume(), InProcessModel(load_counter), f"{output}/resumes")
+    assert sorted(by_name(typed, str(folder))) == full
+    for job in "chunks", "resumes":
+        rejected = spark.read.parquet(f"{output}/{job}/rejected").drop("doc_id")
+        assert by_name(rejected, str(folder)) == {"empty.pdf": {"reason": "empty file"}}
+    assert read_document_folder(spark, str(folder), "_*.{pdf,txt}").count() == 2
+
+
+def test_a_model_that_answers_nothing_fails_the_job(spark, output):
+    files = table(spark, "resume_files", [dict(doc_id=i, path="cv.pdf", content=b"cv") for i in range(6)])
+    wrong_signature = InProcessModel(lambda: lambda prompts: prompts)
+    with pytest.raises(RuntimeError, match="TypeError"):
+        resumes.resume_table(files, PROMPTS.resume(), wrong_signature, output)
+
+
 def test_decoder_runs_once_per_file_and_fails_per_file(spark, journal):
     def decoder(content: bytes) -> list[str]:
         journal.note(decoded=len(content))
@@ -88,7 +112,8 @@ def test_model_is_loaded_once_per_worker_and_decodes_greedily(spark, journal, ou
     model = InProcessModel(load, batch_size=4, tasks=24)
     files = table(spark, "resume_files", rows)
     completions = resumes.completion_table(files, PROMPTS.resume(), model, output)
-    assert tuples(completions, "echoed", "completion") == [(False, None)] + [(True, " done")] * 199
+    assert tuples(completions, "echoed", "completion") == [(True, " done")] * 199
+    assert tuples(spark.read.parquet(f"{output}/rejected")) == [(0, "cv.pdf", "the model raised MemoryError")]
     assert len(journal.all("loaded")) == len(set(journal.all("loaded")))
     assert max(journal.all("batch")) == 4
     assert all(used == {"max_new_tokens": 512, "do_sample": False} for used in journal.all("settings"))
