@@ -11,17 +11,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from hireloom.operators.ranking import latest
 from hireloom.operators.skew import lookup
-from hireloom.runtime import no_rows, store
+from hireloom.runtime import no_rows
 from hireloom.sources import filesystem
 
 CHANGES_PER_REWRITE = 4
+BUCKETS = 4096
 
+_ROWS_PER_PAGE = 2000
 _CHANGE_NAME = re.compile(r"changes-([0-9]+)-([0-9]+)-\w+")
 
 
@@ -35,7 +37,9 @@ class KeyedTable:
     """The table at `folder`, with one row per `key`.
 
     Of two rows with one key, the greater by the columns `newest_by` stays, and the one written
-    later if those are equal.
+    later if those are equal. Rows are looked up by the column `found_by`, by default the first of
+    the key. If that is text, they are stored by its hash bucket, and a lookup skips the files and
+    pages of all other buckets. Ids and times rise as data arrives, so their range does the same.
     """
 
     def __init__(
@@ -45,10 +49,13 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         newest_by: Sequence[str] = (),
+        found_by: str | None = None,
     ):
         self.spark, self.folder, self.key = spark, folder, list(key)
-        self._schema = StructType.fromDDL(f"{schema}, _version bigint, _deleted boolean")
-        self.columns = self._schema.names[:-2]
+        self._schema = StructType.fromDDL(f"{schema}, _version bigint, _deleted boolean, _bucket int")
+        self.columns = self._schema.names[:-3]
+        self._found_by = found_by or self.key[0]
+        self._is_bucketed = isinstance(self._schema[self._found_by].dataType, StringType)
         self._order = [*newest_by, "_version"]
         # Stored with every file, so that a reader needs to know nothing but the folder.
         self._layout = {"schema": schema, "key": self.key, "newest_by": list(newest_by)}
@@ -65,7 +72,7 @@ class KeyedTable:
         changes = _changes(self.spark, self.folder)
         rows = self._scan(changes)
         if only is not None and changes:
-            rows = _within_range(rows, only)
+            rows = rows.filter(self._places_of(only))
             if only.columns == self.key:
                 rows = rows.join(only, self.key, "left_semi")
             else:
@@ -91,6 +98,18 @@ class KeyedTable:
         """Store those of `rows`, one per key, whose key the table does not have."""
         self.upsert(rows if self.is_new() else rows.join(self.read(), self.key, "left_anti"))
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._found_by), F.lit(BUCKETS)).cast("int")
+
+    def _places_of(self, wanted: DataFrame) -> Column:
+        """A condition that scans can prune by, and that all rows agreeing with `wanted` meet."""
+        if self._is_bucketed and self._found_by in wanted.columns:
+            buckets = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]
+            return F.expr(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        name = wanted.columns[0]
+        low, high = (F.lit(end[0].as_py()) for end in wanted.agg(F.min(name), F.max(name)).toArrow().columns)
+        return F.col(name).between(low, high)
+
     def _append(self, rows: DataFrame) -> _Change:
         changes = _changes(self.spark, self.folder)
         version = changes[-1].last + 1 if changes else 1
@@ -106,7 +125,10 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Change:
         folder = f"{self.folder}/changes-{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
-        store(rows.to(self._schema).withMetadata("_version", self._layout), folder)
+        if self._is_bucketed:
+            rows = rows.withColumn("_bucket", self._bucket()).repartition("_bucket").sortWithinPartitions("_bucket")
+        writer = rows.to(self._schema).withMetadata("_version", self._layout).write
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder)
         filesystem.mark_done(self.spark, folder)
         return _Change(first, last, folder)
 
@@ -156,18 +178,6 @@ def _changes(spark: SparkSession, folder: str) -> list[_Change]:
     return current
 
 
-def _within_range(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`rows` cut to the range of the first column of `wanted`, if that is an id or a time.
-
-    Ids and times rise as data arrives, so the scan then skips old files by their statistics.
-    """
-    name, kind = wanted.dtypes[0]
-    if kind == "string":
-        return rows
-    low, high = (F.lit(end[0].as_py()) for end in wanted.agg(F.min(name), F.max(name)).toArrow().columns)
-    return rows.filter(F.col(name).between(low, high))
-
-
 @dataclass(frozen=True)
 class DerivedTable:
     """A stored `result` that is kept equal to `derive` of all `facts` merged so far.

@@ -20,6 +20,7 @@ from hireloom.plans.resumes import with_fields
 from hireloom.presets import Template
 from hireloom.runtime import checkpoint, together
 from hireloom.sources.keyed_table import DerivedTable, KeyedTable
+from hireloom.sources.tables import SCHEMAS
 from hireloom.streaming.runner import StreamJob, start
 
 
@@ -83,13 +84,12 @@ def complete_documents(deliveries: DataFrame, output: str, every: str | None = N
     the further pages have come.
     """
     spark = deliveries.sparkSession
-    page = "scan_id bigint, page_no int, text string, first_decoded_at timestamp, page_count int"
     document = "scan_id bigint, page_count int, completed_at timestamp, text string"
     documents = DerivedTable(
-        facts=KeyedTable(spark, f"{output}/pages", page, ["scan_id", "page_no"]),
+        facts=KeyedTable(spark, f"{output}/pages", SCHEMAS["scanned_pages"], ["delivery_id"]),
         result=KeyedTable(spark, f"{output}/documents", document, ["scan_id"]),
         scope=["scan_id"],
-        derive=complete_scans,
+        derive=lambda known: complete_scans(settle_pages(known)),
         shrinks=True,
     )
-    return StreamJob(start(settle_pages(deliveries), documents.merge, output, every), documents)
+    return StreamJob(start(deliveries, lambda batch: documents.merge(batch.distinct()), output, every), documents)

@@ -10,7 +10,7 @@ from hireloom.queries.inputs import fetches_and_fields, resume_replay
 from hireloom.sources.keyed_table import KeyedTable, read_keyed_table, replaced_folders
 from hireloom.sources.tables import read_table, read_tables
 from tests.by_hand import companies, crawls, uploads
-from tests.support import Tables, as_defined, assert_same, tuples
+from tests.support import Tables, as_defined, assert_same, measured, tuples
 
 SCHEMA = "key int, seen int, value string"
 
@@ -45,6 +45,16 @@ def test_unchanged_rows_are_not_written_again(spark, output):
     assert tuples(spark.read.parquet(str(max(Path(output).iterdir()))), "key") == [(2,)]
 
 
+def test_a_few_urls_are_looked_up_in_their_buckets_only(spark, output):
+    table = KeyedTable(spark, output, "url string, value bigint", ["url"])
+    rows = spark.range(1_000_000).selectExpr("concat('https://a.example/', hash(id), '/', id) AS url", "id AS value")
+    table.upsert(rows)
+    wanted = spark.createDataFrame(rows.limit(3).toArrow())
+    with measured(spark) as cost:
+        assert tuples(table.read(only=wanted.select("url"))) == tuples(wanted)
+    assert cost["rows"] < 20_000
+
+
 def test_late_row_does_not_replace_a_newer_one(spark, output):
     table = KeyedTable(spark, output, SCHEMA, ["key"], newest_by=["seen"])
     table.upsert(spark.createDataFrame([(1, 5, "new"), (2, 1, "old")], SCHEMA))
