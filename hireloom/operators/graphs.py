@@ -4,16 +4,13 @@ The loops here take a number of passes that grows with the logarithm of the long
 pass is a stored table in the shared folder, so lineage stays short and survives lost executors.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.operators.ordered import OrderedGroups, max_before
 from hireloom.operators.skew import lookup, measure
 from hireloom.runtime import checkpoint, counted, stage
 
-# A group of at most this many nodes is walked inside one row.
-SHORT_WALK = 256
-
 
 def follow_chains(links: DataFrame, max_hops: int) -> DataFrame:
     """For links with one `target` per `source`: the `target` where the chain ends and its `hops`.
@@ -36,45 +33,15 @@ def follow_chains(links: DataFrame, max_hops: int) -> DataFrame:
     return jumps
 
 
-def walk(nodes: DataFrame, group: str, node: str, start: int, short: int = SHORT_WALK) -> DataFrame:
+def walk(nodes: DataFrame, group: str, node: str, start: int) -> DataFrame:
     """The rows reached in each `group` from the `node` numbered `start`, with their `hop` from 1.
 
     The column `successor` names another node of the group, or is null. A walk ends there, or
-    before it would visit a node again.
-    """
-    nodes = checkpoint(nodes)
-    sizes = nodes.groupBy(group).agg(F.count("*").alias("_nodes"))
-    long_groups, how_many = counted(sizes.filter(F.col("_nodes") > short))
-    long_groups = checkpoint(long_groups)
-    if not how_many():
-        return _walk_in_row(nodes, group, node, start)
-    sized = lookup(nodes, long_groups, [group], [node], "left")
-    few, many = (sized.filter(has("_nodes")).drop("_nodes") for has in (F.isnull, F.isnotnull))
-    return _walk_in_row(few, group, node, start).unionByName(_walk_by_runs(stage(many), group, node, start))
-
-
-def _walk_in_row(nodes: DataFrame, group: str, node: str, start: int) -> DataFrame:
-    rows = F.col("rows")
-
-    def step(path: Column, _: Column) -> Column:
-        successor = rows[F.element_at(path, -1)]["successor"]
-        return F.when(~F.array_contains(path, successor), F.array_append(path, successor)).otherwise(path)
-
-    path = F.aggregate(F.map_keys(rows), F.array(F.lit(start)), step)
-    return (
-        nodes.groupBy(group)
-        .agg(F.map_from_entries(F.collect_list(F.struct(node, F.struct("*")))).alias("rows"))
-        .filter(F.map_contains_key(rows, start))
-        .select(F.posexplode(F.transform(path, lambda visited: rows[visited])))
-        .select("col.*", (F.col("pos") + 1).alias("hop"))
-    )
-
-
-def _walk_by_runs(nodes: DataFrame, group: str, node: str, start: int) -> DataFrame:
-    """Walk large groups. Most nodes lead to the next number, so each such run is taken in one step.
-
-    A run has its `head` at the start or where a jump lands, and ends at a jump or the next head.
+    before it would visit a node again. Most nodes lead to the next number, so each such run is
+    taken in one step. A run has its `head` at the start or where a jump lands, and ends at a jump
+    or the next head.
     """
+    nodes = stage(nodes)
     number, key = F.col(node), [group, "head"]
     jumps = ~F.col("successor").eqNullSafe(number.cast("bigint") + 1)
     landings = nodes.filter(jumps).select(group, F.col("successor").alias(node)).distinct()

@@ -1,7 +1,7 @@
 """Small MLlib models that check the generated levels and fill gaps in company profiles.
 
 Every fifth id is `held_out`: such rows get a prediction like all others, but take no part in any
-fitting, vocabularies and encoders included. Each job stores its `predictions` and a `report` on
+fitting, encoders included. Each job stores its `predictions` and a `report` on
 the held-out rows under its output folder.
 """
 
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RFormula, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RFormula, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +28,11 @@ from hireloom.runtime import checkpoint, store
 log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
-# A classifier has one weight per class and word; this bounds what is sent to the executors.
-MAX_WEIGHTS = 1 << 22
+# A classifier has one weight per class and hash bucket, 256 MB at most. Every word has a bucket.
+TERM_BUCKETS = 1 << 14
+MAX_CLASSES = 2048
 
-_SMOOTHING = 0.2
+_SMOOTHING = 0.05
 _RIDGE = 1e-3
 
 
@@ -128,16 +129,16 @@ def _held_out(id_column: str) -> Column:
 
 def _classify(rows: DataFrame) -> DataFrame:
     """Add the `label` that naive Bayes has `predicted` from the `terms`; null without training rows."""
-    # A term that all rows have keeps the vocabulary from being empty.
-    rows = checkpoint(rows.withColumn("terms", F.array_append("terms", "")))
+    rows = checkpoint(rows)
     training = rows.filter(F.isnotnull("label") & ~F.col("held_out"))
+    if (classes := training.select("label").distinct().count()) > MAX_CLASSES:
+        raise ValueError(f"a classifier tells at most {MAX_CLASSES} classes apart, not {classes}")
     indexer = StringIndexer(inputCol="label", outputCol="class").fit(training)
     labels = list(indexer.labels)
     if len(labels) < 2:
         return rows.withColumn("predicted", F.lit(labels[0] if labels else None).cast("string"))
-    vocabulary_size = max(MAX_WEIGHTS // len(labels), 1)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=vocabulary_size),
+        HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=TERM_BUCKETS),
         NaiveBayes(labelCol="class", smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]

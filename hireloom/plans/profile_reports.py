@@ -1,6 +1,5 @@
 """What the crawled profiles say about pay and keywords, and whether the selectors still work."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,10 +17,6 @@ from hireloom.runtime import checkpoint, counted
 
 AMOUNT_FIELDS = ("entry_salary", "average_salary", "revenue_separate", "revenue_consolidated")
 
-# A frequent-items sketch with m counters miscounts by at most 3.5 / m of all that it has seen.
-_SKETCH_ERROR = 3.5
-_MAX_COUNTERS = 1_000_000
-
 
 def figures(fetches: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Each company's amounts in won and its headcount, and how many shown values are no figure."""
@@ -113,26 +108,14 @@ def typical_keywords(fetches: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def frequent_keywords(fetches: DataFrame, fields: Sequence[Field], share: float = 0.01) -> DataFrame:
-    """The keywords of at least `share` of all companies, counted to a tenth of that share.
-
-    A frequent-items sketch, sized for that error, spares shuffling the long tail of rare ones.
-    """
+    """The keywords of at least `share` of all companies, with their exact counts."""
     [keywords] = pick(fields, "keywords")
     pages = match_fields(current_pages(fetches), [keywords])
-    pages = checkpoint(pages.select(F.array_distinct(keywords.items()).alias("keywords")))
-    companies, uses = pages.agg(F.count("*"), F.zeroifnull(F.sum(F.size("keywords")))).first()
-    error = share * max(companies, 1) / 10
-    counters = math.ceil(_SKETCH_ERROR * uses / error) + 16
-    used = pages.select(F.explode("keywords").alias("item"))
-    if counters <= _MAX_COUNTERS:
-        counts = used.selectExpr(f"inline(approx_top_k(item, {counters}, {counters}))")
-    else:
-        counts = used.groupBy("item").count()
-    return counts.filter(F.col("count") >= share * companies - error).select(
-        F.col("item").alias("keyword"),
-        F.col("count").alias("companies"),
-        F.lit(companies).cast("bigint").alias("total_companies"),
-    )
+    pages, companies = counted(pages.select(F.array_distinct(keywords.items()).alias("keywords")))
+    used = checkpoint(pages).select(F.explode("keywords").alias("keyword"))
+    counts = used.groupBy("keyword").agg(F.count("*").alias("companies"))
+    total = F.lit(companies()).cast("bigint")
+    return counts.filter(F.col("companies") / total >= share).withColumn("total_companies", total)
 
 
 def selector_health(fetches: DataFrame, fields: Sequence[Field]) -> DataFrame:

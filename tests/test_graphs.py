@@ -2,8 +2,6 @@
 
 from random import Random
 
-import pytest
-
 from hireloom.operators import graphs
 from tests.support import tuples
 
@@ -15,8 +13,7 @@ def test_chains_end_exactly_at_the_limit(spark):
     assert chains.count() == len(links)
 
 
-@pytest.mark.parametrize("short", [0, 12, graphs.SHORT_WALK])
-def test_walks_are_the_same_in_one_row_and_by_runs(spark, split_small_groups, short):
+def test_walks_follow_skips_and_end_before_loops(spark, split_small_groups):
     random, rows, expected = Random(3), [], []
     for group in range(40):
         nodes = range(random.choice([1, 1, 1, 2]), random.randrange(3, 40))
@@ -31,7 +28,7 @@ def test_walks_are_the_same_in_one_row_and_by_runs(spark, split_small_groups, sh
             expected.append((group, node, hop))
             node, hop = onward.pop(node), hop + 1
     nodes = spark.createDataFrame(rows, "crawl int, page int, successor int")
-    assert tuples(graphs.walk(nodes, "crawl", "page", 1, short), "crawl", "page", "hop") == sorted(expected)
+    assert tuples(graphs.walk(nodes, "crawl", "page", 1), "crawl", "page", "hop") == sorted(expected)
 
 
 def test_long_chain_and_hub_are_grouped_in_few_passes(spark, split_small_groups, monkeypatch):
