@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import nonblank_items, pieces, strip
+from hireloom.operators.ordered import number_rows
 
 LINE_CHARS = 200
 BLOCK_CHARS = 800
@@ -23,14 +24,24 @@ def line_chunks(documents: DataFrame, max_chars: int = LINE_CHARS) -> DataFrame:
     """
 
     def of_page(page: Column, index: Column) -> Column:
-        lines = nonblank_items(F.split(page, "\n"))
-        cut = F.flatten(F.transform(lines, lambda line: pieces(line, max_chars)))
+        cut = _line_pieces(page, max_chars)
         return F.transform(cut, lambda text: F.struct((index + 1).alias("page_no"), text.alias("text")))
 
     chunks = documents.select("doc_id", F.posexplode(F.flatten(F.transform("pages", of_page))))
     return chunks.select("doc_id", (F.col("pos") + 1).alias("chunk_no"), "col.*")
 
 
+def scan_chunks(pages: DataFrame, max_chars: int = LINE_CHARS) -> DataFrame:
+    """The same pieces for scans that come as one row per page. No scan is gathered into one row."""
+    cut = pages.select("scan_id", "page_no", F.posexplode(_line_pieces(F.col("text"), max_chars)))
+    numbered = number_rows(cut, ["page_no", "pos"], "chunk_no", within=["scan_id"])
+    return numbered.select("scan_id", F.col("chunk_no").cast("int"), F.col("col").alias("text"))
+
+
+def _line_pieces(page: Column, max_chars: int) -> Column:
+    return F.flatten(F.transform(nonblank_items(F.split(page, "\n")), lambda line: pieces(line, max_chars)))
+
+
 def layout_chunks(documents: DataFrame, max_chars: int = BLOCK_CHARS) -> DataFrame:
     """Pieces that follow headings, paragraphs, lists and tables, each with its `section` heading.
 

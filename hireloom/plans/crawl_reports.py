@@ -7,6 +7,8 @@ from hireloom.functions.dates import utc_month
 from hireloom.functions.text import has_text, or_empty
 from hireloom.operators.graphs import walk
 from hireloom.operators.listings import (
+    RESULT_PAGE,
+    ListingLayout,
     current_listings,
     kept_entries,
     mark_stops,
@@ -39,12 +41,14 @@ def pagination_ends(crawls: DataFrame, pages: DataFrame) -> DataFrame:
     return crawls.select("crawl_id").join(ends, "crawl_id", "left").fillna(defaults)
 
 
-def follow_next_links(pages: DataFrame) -> DataFrame:
+def follow_next_links(
+    pages: DataFrame, scan: DataFrame | None = None, layout: ListingLayout = RESULT_PAGE
+) -> DataFrame:
     """The pages that a crawler visits from page 1 along the next links, and why it stops.
 
     Beside the reasons of pagination, a walk ends at a `dead_end` or before closing a `loop`.
     """
-    parsed = checkpoint(current_listings(pages))
+    parsed = checkpoint(current_listings(pages, scan, layout))
     targets = parsed.groupBy("crawl_id", F.col("url").alias("next_url")).agg(
         F.min("page_no").alias("successor")
     )

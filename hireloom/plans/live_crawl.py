@@ -1,21 +1,23 @@
-"""Crawling the result pages of many searches at once, one page of each per step."""
+"""Crawling the result pages of many searches at once: on a live site, or over stored pages."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.listings import name_set, parse_listings, stop_reason
+from hireloom.operators.listings import RESULT_PAGE, ListingLayout, name_set, parse_listings, stop_reason
 from hireloom.operators.sites import Site
 from hireloom.operators.skew import lookup
+from hireloom.plans.crawl_reports import follow_next_links
 from hireloom.runtime import counted, stage
 from hireloom.sources.keyed_table import KeyedTable
 from hireloom.sources.tables import SCHEMAS
 
 
-def crawl_searches(starts: DataFrame, site: Site, folder: str) -> DataFrame:
+def crawl_searches(starts: DataFrame, site: Site, folder: str, layout: ListingLayout = RESULT_PAGE) -> DataFrame:
     """Follow the next links from the `url` of each `crawl_id` until its pagination ends.
 
+    A page must have come before its next link is known, so a step fetches one page of each crawl.
     Returns the pages, which are stored in `folder` step by step, in the form of the
     `listing_pages` table. A crawl also ends at a page that fails and before a url that it has seen.
     """
@@ -31,7 +33,7 @@ def crawl_searches(starts: DataFrame, site: Site, folder: str) -> DataFrame:
                 "stored_at": F.now(),
             }
         )
-        parsed = parse_listings(pages.upsert(fetched)).join(frontier.drop("url"), "crawl_id")
+        parsed = parse_listings(pages.upsert(fetched), layout=layout).join(frontier.drop("url"), "crawl_id")
         goes_on = stop_reason(name_set() == F.col("names_before")).isNull() & F.isnotnull("next_url")
         onward = parsed.filter(goes_on).select(
             "crawl_id", F.col("next_url").alias("url"), name_set().alias("names_before")
@@ -41,3 +43,14 @@ def crawl_searches(starts: DataFrame, site: Site, folder: str) -> DataFrame:
         frontier = stage(frontier)
         if not remaining():
             return pages.read()
+
+
+def crawl_stored_searches(crawls: DataFrame, pages: DataFrame, layout: ListingLayout = RESULT_PAGE) -> DataFrame:
+    """Crawl each saved search anew, over the newest copy of each page that any of its runs stored.
+
+    So a page that failed in the last run is made up for by an earlier one. All next links are
+    known beforehand, and are followed without a step per page.
+    """
+    of_search = lookup(pages, crawls.select("crawl_id", "search_id").distinct(), ["crawl_id"], ["page_id"])
+    visited = follow_next_links(of_search.withColumn("crawl_id", F.col("search_id")), pages, layout)
+    return visited.withColumnRenamed("crawl_id", "search_id")

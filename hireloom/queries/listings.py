@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators import listings
 from hireloom.operators.ordered import in_loads
-from hireloom.plans import crawl_reports, directory
+from hireloom.plans import crawl_reports, directory, live_crawl
 from hireloom.queries import LOADS
 from hireloom.runtime import scratch_folder
 from hireloom.sources.tables import read_table, read_tables, stream_table
@@ -51,6 +51,11 @@ def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_reports.follow_next_links(read_table(spark, data_dir, "listing_pages"))
 
 
+def crawl_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that a new crawl of each saved search visits, with the site played back from all runs."""
+    return live_crawl.crawl_stored_searches(*read_tables(spark, data_dir, "crawls", "listing_pages"))
+
+
 def company_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered names and links of each crawl."""
     pages = read_table(spark, data_dir, "listing_pages")

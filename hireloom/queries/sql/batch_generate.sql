@@ -1,8 +1,10 @@
 -- uses: asked, requests
-SELECT asked.question_id, replace(template, '{question}', question) AS prompt,
+SELECT question_id, preset, level, attempt, prompt,
        coalesce(reply, '') AS text, coalesce(status, 'missing') AS status,
        coalesce(made, 0)::INT AS calls
-FROM asked
-JOIN prompt_templates t ON t.preset = 'capped' AND t.stage = 'answer'
-LEFT JOIN requests r ON r.question_id = asked.question_id AND r.attempt = 1
-    AND r.preset = t.preset AND r.level = t.level AND r.stage = t.stage
+FROM (
+    SELECT question_id, preset, level, stage, replace(template, '{question}', question) AS prompt,
+           unnest(range(1, CASE preset WHEN 'instruction' THEN 6 ELSE 2 END)) AS attempt
+    FROM asked JOIN prompt_templates ON stage = 'answer'
+)
+LEFT JOIN requests USING (question_id, preset, level, attempt, stage)

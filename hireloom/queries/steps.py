@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from hireloom.functions.text import preview, render, strip
 from hireloom.operators import generation, listings
 from hireloom.operators.call_log import ATTEMPT_KEY, attempt_outcomes, distinct_calls
-from hireloom.operators.chunking import line_chunks
-from hireloom.operators.documents import assemble_scans, document_text, settle_pages
+from hireloom.operators.chunking import scan_chunks
+from hireloom.operators.documents import document_text, settle_pages
 from hireloom.operators.extraction import match_fields, pick
 from hireloom.operators.fetch_log import current_pages, current_profiles
+from hireloom.operators.models import ReplayedModel
 from hireloom.operators.ordered import in_order, number_rows
-from hireloom.plans import datasets, directory, profiles
+from hireloom.plans import datasets, directory, profiles, run_reports
 from hireloom.plans.resumes import readable_resumes
 from hireloom.presets import ANSWER, CAPPED, FEEDBACK, GRADED, INSTRUCTION, Preset
 from hireloom.queries.inputs import fetches_and_fields, load_prompts, replay
-from hireloom.runtime import checkpoint, scratch_folder
+from hireloom.runtime import scratch_folder
 from hireloom.sources.csv_files import write_csv
 from hireloom.sources.json_arrays import with_batch_no
 from hireloom.sources.tables import read_table, read_tables
@@ -53,11 +54,11 @@ def render_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_generate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One completion and its status for each question's prompt, failures included."""
-    questions, prompts, model = replay(spark, data_dir, CAPPED)
-    attempts = generation.first_attempts(generation.usable_questions(questions), CAPPED)
-    replies = model.complete(generation.with_prompts(attempts, prompts, ANSWER))
-    return replies.select("question_id", "prompt", "text", "status", "calls")
+    """One completion and its status for the prompt of every answer template and slot, failures included."""
+    questions, calls = read_tables(spark, data_dir, "questions", "model_calls")
+    prompts = run_reports.answer_requests(questions, load_prompts(spark, data_dir))
+    requests = prompts.withColumns({"attempt": F.col("sample_no").cast("bigint"), "stage": F.lit(ANSWER)})
+    return ReplayedModel(calls).complete(requests).select(*ATTEMPT_KEY, "prompt", "text", "status", "calls")
 
 
 def generate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ def csv_bom_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """All links as they come back from one CSV export, numbered in file order."""
     folder = scratch_folder(spark, "links")
     write_csv(read_table(spark, data_dir, "company_links"), folder, directory.LIST_HEADERS, ["link_id"])
-    return directory.read_link_list(spark, folder)
+    return directory.read_link_list(spark, folder).drop("fault")
 
 
 def page_name_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,15 +148,16 @@ def repeated_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All cards sorted as they were seen: by crawl, page and place on the page."""
-    cards = checkpoint(directory.cards(read_table(spark, data_dir, "listing_pages")))
-    return in_order(cards, ["crawl_id", "page_no", "page_id", "card_no"])
+    """All cards numbered and sorted as they were seen: by crawl, page and place on the page."""
+    cards = directory.cards(read_table(spark, data_dir, "listing_pages"))
+    return in_order(number_rows(cards, ["crawl_id", "page_no", "page_id", "card_no"], "row_no"), ["row_no"])
 
 
 def seed_page_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link with its current page, or the reason for having none."""
     links, fetches = read_tables(spark, data_dir, "company_links", "company_pages")
-    attached = profiles.attach_pages(links.select("link_id", "url", "name"), current_pages(fetches))
+    pages = current_pages(fetches, links.select("url").distinct())
+    attached = profiles.attach_pages(links.select("link_id", "url", "name"), pages)
     return attached.select("link_id", "name", "url", "fetch_id", "html", "reason")
 
 
@@ -195,7 +197,5 @@ def join_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each assembled scan as ordered pieces of text."""
-    scans = assemble_scans(settle_pages(read_table(spark, data_dir, "scanned_pages")))
-    chunks = line_chunks(scans.select(F.col("scan_id").alias("doc_id"), F.array("text").alias("pages")))
-    return chunks.select(F.col("doc_id").alias("scan_id"), "chunk_no", "text")
+    """Each scan as ordered pieces of text, cut page by page."""
+    return scan_chunks(settle_pages(read_table(spark, data_dir, "scanned_pages")))

@@ -1,5 +1,7 @@
 """Result pages, read one crawl at a time."""
 
+from operator import itemgetter
+
 from tests.by_hand import browser, events, expected, grouped, only
 
 RESULTS = "#contents2 > div.corp_sch_result2"
@@ -54,7 +56,8 @@ def listing_cards(tables):
 
 @expected
 def source_order(tables):
-    return listing_cards(tables)
+    cards = sorted(listing_cards(tables), key=itemgetter("crawl_id", "page_no", "page_id", "card_no"))
+    return (dict(card, row_no=number) for number, card in enumerate(cards, 1))
 
 
 @expected
@@ -145,3 +148,11 @@ def follow_next_links(tables):
             row = only(page, "crawl_id", "page_id", "page_no")
             yield dict(row, hop=len(visited), entries=len(page["entries"]), stop_reason=reason)
             names, page = page["names"], None if reason else onward
+
+
+@expected
+def crawl_searches(tables):
+    search = {run["crawl_id"]: run["search_id"] for run in tables["crawls"]}
+    pages = [dict(p, crawl_id=search[p["crawl_id"]]) for p in tables["listing_pages"] if p["crawl_id"] in search]
+    for row in follow_next_links({"listing_pages": pages}):
+        yield {"search_id": row.pop("crawl_id"), **row}

@@ -6,8 +6,10 @@ import pytest
 
 from hireloom.queries.catalog import QUERIES
 from hireloom.queries.definitions import defined_queries
+from hireloom.sources.tables import SCHEMAS
+from tests import made_up
 from tests.by_hand import companies, crawls, uploads
-from tests.support import Tables, as_defined, assert_same_rows, records, splitting_small_groups
+from tests.support import Tables, as_defined, assert_same_rows, records, splitting_small_groups, write_table
 
 BY_HAND = {
     name: compute
@@ -25,7 +27,7 @@ def run(request, spark, data_root, made_up_dir):
     """
     is_made_up = request.param == "made up"
     folder = made_up_dir if is_made_up else str(data_root / request.param)
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
 
     def result_of(name: str) -> list[dict]:
         return records(QUERIES[name](spark, folder))
@@ -50,3 +52,13 @@ def test_query_equals_plain_python(run, name):
     expected = list(BY_HAND[name](Tables.of(folder)))
     assert expected
     assert_same_rows(results[name].result(), expected)
+
+
+def test_every_query_runs_on_empty_tables(spark, tmp_path):
+    settings = {"prompt_templates": made_up.prompt_templates(), "profile_fields": made_up.profile_fields()}
+    for name in SCHEMAS:
+        write_table(tmp_path / f"{name}.parquet", name, settings.get(name, []))
+    with ThreadPoolExecutor(4) as pool:
+        sizes = pool.map(lambda query: len(records(query(spark, str(tmp_path)))), QUERIES.values())
+        # The audit has a row for each template, used or not.
+        assert {name: size for name, size in zip(QUERIES, sizes) if size} == {"length_limit_audit": 12}
