@@ -3,15 +3,17 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators.extraction import Field, load_fields
 from hireloom.operators.hosted_model import HostedModel
-from hireloom.operators.listings import facet_filter
+from hireloom.operators.listings import RESULT_PAGE, ListingLayout, facet_filter
 from hireloom.operators.local_model import DocumentModel, InProcessModel, ReplayedReplies
 from hireloom.operators.models import Model, ReplayedModel, StoredReplies
+from hireloom.operators.quotas import MAX_ROUNDS
 from hireloom.operators.sites import LiveSite, ReplayedSite
 from hireloom.plans import (
     banks,
@@ -49,11 +51,16 @@ _OPTIONS = {
     "--folder": {"help": "folder tree of documents, in place of the resume_files table"},
     "--pattern": {"default": "*.pdf", "help": "the file names to take from --folder"},
     "--client": {**_PLUG_IN, "help": "makes a client of the hosted model; default: replay model_calls"},
+    "--feedback-client": {**_PLUG_IN, "help": "makes a client of another model, which writes the feedback"},
     "--fetcher": {**_PLUG_IN, "help": "makes a page fetcher; default: replay company_pages"},
     "--model": {**_PLUG_IN, "help": "loads the local model; default: replay resume_replies"},
     "--decoder": {**_PLUG_IN, "help": "turns a file into page texts; default: UTF-8 with form feeds"},
     "--calls-per-minute": {"type": float, "default": 60 / PAUSE_S, "help": "limit for the whole cluster"},
     "--samples": {"type": int, "default": INSTRUCTION.samples, "help": "records per question"},
+    "--max-rounds": {"type": int, "default": MAX_ROUNDS, "help": "how often a live model is asked for what is missing"},
+    "--target": {"type": int, "help": "stop at this many records"},
+    "--since": {"type": datetime.fromisoformat, "help": "carry on the live run that began at this time"},
+    "--selectors": {"nargs": 3, "metavar": ("CARD", "LINK", "NEXT"), "help": "the layout of a result page"},
     "--cap": {"type": int, "default": CAPPED.cap, "help": "records in all"},
     "--levels": {"type": int, "nargs": "+", "default": GRADED.levels, "help": "quality levels, 1 to 4"},
     "--up-to-question": {"type": int, "help": "stop after this question_id"},
@@ -113,6 +120,7 @@ class Run:
             self.options.client,
             self.options.calls_per_minute,
             log_folder=f"{self.output}/model_calls.parquet",
+            connect_for_feedback=self.options.feedback_client,
         )
 
     def document_model(self) -> DocumentModel:
@@ -122,9 +130,14 @@ class Run:
 
     def site(self) -> LiveSite | ReplayedSite:
         """The live site, logging into the output folder, or else the replay of the fetch log."""
-        if self.options.fetcher:
-            return LiveSite(self.options.fetcher, f"{self.output}/company_pages.parquet")
-        return ReplayedSite(self.table("company_pages"))
+        if not self.options.fetcher:
+            return ReplayedSite(self.table("company_pages"))
+        resumed = {"since": self.options.since} if self.options.since else {}
+        return LiveSite(self.options.fetcher, f"{self.output}/company_pages.parquet", **resumed)
+
+    def layout(self) -> ListingLayout:
+        """The selectors of a result page."""
+        return ListingLayout(*self.options.selectors) if self.options.selectors else RESULT_PAGE
 
 
 _COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {}
@@ -138,7 +151,8 @@ def _command(name: str, *options: str) -> Callable:
     return register
 
 
-_MODEL = ("--client", "--calls-per-minute")
+_MODEL = ("--client", "--feedback-client", "--calls-per-minute")
+_SITE = ("--fetcher", "--since")
 
 
 @_command("query", "name")
@@ -153,10 +167,11 @@ def _ingest(run: Run) -> None:
     banks.ingest_uploads(run.table("question_files"), run.output)
 
 
-@_command("instruction", "--bank", "--samples", *_MODEL)
+@_command("instruction", "--bank", "--samples", "--max-rounds", *_MODEL)
 def _instruction(run: Run) -> None:
     """Export instruction-tuning records, several per question."""
-    datasets.instruction_dataset(run.questions(), run.prompts(), run.model(), run.output, run.options.samples)
+    wanted = (run.options.samples, run.options.max_rounds)
+    datasets.instruction_dataset(run.questions(), run.prompts(), run.model(), run.output, *wanted)
 
 
 @_command("capped", "--bank", "--cap", *_MODEL)
@@ -165,10 +180,11 @@ def _capped(run: Run) -> None:
     datasets.capped_dataset(run.questions(), run.prompts(), run.model(), run.output, run.options.cap)
 
 
-@_command("graded", "--bank", "--levels", *_MODEL)
+@_command("graded", "--bank", "--levels", "--target", *_MODEL)
 def _graded(run: Run) -> None:
     """Export an answer and feedback per question and quality level, in numbered batches."""
-    datasets.graded_dataset(run.questions(), run.prompts(), run.model(), run.output, run.options.levels)
+    wanted = {"levels": run.options.levels, "target": run.options.target}
+    datasets.graded_dataset(run.questions(), run.prompts(), run.model(), run.output, **wanted)
 
 
 @_command("continue-graded", "--bank", "--up-to-question", *_MODEL)
@@ -180,8 +196,10 @@ def _continue_graded(run: Run) -> None:
 
 @_command("complete", "requests", *_MODEL)
 def _complete(run: Run) -> None:
-    """Store one reply for each request of a table, retrying rate limits."""
-    StoredReplies(run.model(), f"{run.output}/replies").complete(run.spark.read.parquet(run.options.requests))
+    """Store one reply for each request of a table, retrying rate limits, and list those that failed."""
+    requests = run.spark.read.parquet(run.options.requests)
+    replies = StoredReplies(run.model(), f"{run.output}/replies").complete(requests)
+    store(replies.filter("status NOT IN ('ok', 'empty')"), f"{run.output}/failed")
 
 
 @_command("select", "--facet")
@@ -191,18 +209,18 @@ def _select(run: Run) -> None:
     write_csv(chosen, f"{run.output}/links", directory.LIST_HEADERS, ["link_id"])
 
 
-@_command("search", "starts", "--fetcher")
+@_command("search", "starts", "--selectors", *_SITE)
 def _search(run: Run) -> None:
     """Fetch the result pages of searches until their pagination ends."""
     starts = run.spark.read.parquet(run.options.starts)
-    pages = live_crawl.crawl_searches(starts, run.site(), f"{run.output}/steps")
+    pages = live_crawl.crawl_searches(starts, run.site(), f"{run.output}/steps", run.layout())
     store(pages, f"{run.output}/listing_pages.parquet")
 
 
-@_command("directory")
+@_command("directory", "--selectors")
 def _directory(run: Run) -> None:
     """Export the names and links of stored result pages as a CSV list."""
-    directory.company_directory(run.table("listing_pages"), run.output)
+    directory.company_directory(run.table("listing_pages"), run.output, run.layout())
 
 
 @_command("lists")
@@ -211,12 +229,19 @@ def _lists(run: Run) -> None:
     directory.write_lists(run.table("company_links"), run.output)
 
 
-@_command("fetch", "--links", "--fetcher")
+@_command("fetch", "--links", *_SITE)
 def _fetch(run: Run) -> None:
     """Fetch and store the page of every listed company."""
     link_upkeep.fetch_pages(run.links(), run.site(), run.output)
 
 
+@_command("refetch", "--links", *_SITE)
+def _refetch(run: Run) -> None:
+    """Fetch again the listed pages that are missing, failed, blank or stale."""
+    due = link_upkeep.refetch_queue(run.links(), run.table("company_pages"), run.fields())
+    link_upkeep.fetch_pages(due, run.site(), run.output)
+
+
 @_command("profiles", "--links")
 def _profiles(run: Run) -> None:
     """Export the profile of every listed company as CSV."""

@@ -9,7 +9,7 @@ from hireloom.operators.generation import first_attempts, with_prompts
 from hireloom.presets import ANSWER, CAPPED
 from tests import made_up
 from tests.stand_ins import PROMPTS, bank
-from tests.support import exported, part_files, tuples, write_table
+from tests.support import batch_files, exported, part_files, tuples, write_table
 
 
 @pytest.mark.parametrize(
@@ -17,13 +17,14 @@ from tests.support import exported, part_files, tuples, write_table
     {
         "query plan_target": ["plan_target"],
         "ingest": ["questions", "rejected"],
-        "instruction --samples 2": ["records", "rejected"],
-        "graded --levels 1 4": ["records", "rejected"],
+        "instruction --samples 2 --max-rounds 3": ["records", "rejected", "short"],
+        "graded --levels 1 4 --target 5": ["records", "rejected"],
         "continue-graded --up-to-question 9999999999999": ["records", "rejected", "replies"],
         "select --facet city 중구 성남시 --facet province 경기": ["links"],
         "directory": ["links"],
         "lists": ["lists"],
         "fetch": ["pages"],
+        "refetch": ["pages"],
         "history": ["history"],
         "learn categories": ["predictions", "report"],
         "crawl-to-profiles": ["links", "profiles", "rejected"],
@@ -39,7 +40,8 @@ from tests.support import exported, part_files, tuples, write_table
 def test_command_on_tables(spark, made_up_dir, output, command, folders):
     main([*command.split(), "--tables", made_up_dir, "--output", output])
     assert sorted(path.name for path in Path(output).iterdir()) == folders
-    assert all(part_files(f"{output}/{name}") for name in folders if name != "checkpoint")
+    for name in set(folders) - {"checkpoint"}:
+        assert (batch_files if name == "records" else part_files)(f"{output}/{name}")
 
 
 def test_dataset_from_a_csv_bank(spark, tmp_path, output):
@@ -53,11 +55,12 @@ def test_dataset_from_a_csv_bank(spark, tmp_path, output):
 
 
 def test_profiles_from_a_csv_list(spark, made_up_dir, tmp_path, output):
-    (tmp_path / "list.csv").write_text(f"\ufeff기업명,링크\n007,{made_up.SITE}/corp/0\n없음,\n")
+    (tmp_path / "list.csv").write_text(f"\ufeff기업명,링크\n007,{made_up.SITE}/corp/0\n없음,\n깨짐,{made_up.SITE}/corp/0,x\n")
     main(["profiles", "--links", str(tmp_path / "list.csv"), "--tables", made_up_dir, "--output", output])
     [export] = part_files(f"{output}/profiles")
     assert export.read_text().splitlines()[1].startswith("007,")
-    assert tuples(spark.read.parquet(f"{output}/rejected"), "name", "reason") == [("없음", "no link")]
+    rejected = tuples(spark.read.parquet(f"{output}/rejected"), "name", "reason")
+    assert rejected == [("깨짐", "more cells than the header"), ("없음", "no link")]
 
 
 def test_documents_from_a_folder_with_plug_ins(spark, made_up_dir, tmp_path, output):
