@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.runtime import counted, stage
+from hireloom.operators.skew import id_set
 from hireloom.sources import filesystem
 
-# 16 MB of ids.
-MAX_BROADCAST_IDS = 2_000_000
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder `<data_dir>/<name>.parquet`, with all the columns that it has."""
@@ -36,10 +33,8 @@ def document_texts(docs: DataFrame) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` is not in `unwanted`. Few ids are broadcast, so no text moves."""
-    ids, count = counted(unwanted.select("doc_id"))
-    ids = stage(ids)
-    ids = F.broadcast(ids) if count() <= MAX_BROADCAST_IDS else ids
+    """The rows of `docs` whose `doc_id` is not in `unwanted`."""
+    ids = id_set(unwanted, "doc_id")
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 

@@ -14,16 +14,13 @@ own behind, but the index never names it. The folder may be on any file system t
 
 import hashlib
 import json
-import re
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,7 +74,7 @@ def write_token_files(
     short = texts.withColumn("text", F.when(F.octet_length("text") <= SHORT_TEXT_BYTES, F.col("text")))
     sample = hash_sample(short, "doc_id", sample_documents).toArrow()["text"].drop_null()
     dictionary = _train(_serialized(sample, vocabulary, end_id, id_type), dictionary_bytes, level)
-    files, path = _open_folder(location)
+    files, path = filesystem.in_task(location)
     files.create_dir(path)
     _write_bytes(location, "dictionary.zdict", dictionary)
     manifest = Manifest(hashlib.sha256(dictionary).hexdigest(), vocabulary.sha256, id_type, end_id)
@@ -138,7 +135,7 @@ def _write_part(
     chunks = text_chunks(batches)
     if (first := next(chunks, None)) is None:
         return
-    task, (files, path) = TaskContext.get(), _open_folder(location)
+    task, (files, path) = TaskContext.get(), filesystem.in_task(location)
     name = f"ids-{task.partitionId():07d}-{task.taskAttemptId()}.zst"
     trained = zstandard.ZstdCompressionDict(dictionary)
     compressor = zstandard.ZstdCompressor(level, trained, write_checksum=True)
@@ -173,7 +170,7 @@ def _counted_across_files(entries: DataFrame) -> DataFrame:
 def _read_frames(
     batches: Iterator[pa.RecordBatch], location: str, manifest: Manifest, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
-    files, path = _open_folder(location)
+    files, path = filesystem.in_task(location)
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     for entries in chain.from_iterable(map(_adjacent, batches)):
         frame_bounds = bounds_of(entries["size"].to_numpy()).tolist()
@@ -202,20 +199,13 @@ def _adjacent(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield from (run[rows] for rows in portions(run["n_tokens"].to_numpy(), _TOKENS_PER_READ))
 
 
-def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a fully qualified Hadoop path."""
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), str(Path(location.removeprefix("file:")))
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
-
-
 def _write_bytes(location: str, name: str, content: bytes) -> None:
-    files, path = _open_folder(location)
+    files, path = filesystem.in_task(location)
     with files.open_output_stream(f"{path}/{name}") as stream:
         stream.write(content)
 
 
 def _read_bytes(location: str, name: str) -> bytes:
-    files, path = _open_folder(location)
+    files, path = filesystem.in_task(location)
     with files.open_input_stream(f"{path}/{name}") as stream:
         return stream.read()

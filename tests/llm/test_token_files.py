@@ -1,11 +1,13 @@
 import os
 import zlib
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
@@ -27,6 +29,12 @@ def encoded(rows: list[tuple], end_id: int = 2) -> list[tuple]:
     return expected
 
 
+def encode_or_die(vocabulary: Vocabulary, *arguments):
+    if (task := TaskContext.get()) and task.attemptNumber() == 0:
+        os._exit(1)
+    return vocabulary.encode(*arguments)
+
+
 @pytest.fixture(scope="module")
 def short_texts(spark, sample_dir, tmp_path_factory) -> tuple[Path, list[tuple]]:
     rows = [row for row in given(sample_dir, "documents", "doc_id", "text") if len(row[1]) < 1200]
@@ -82,6 +90,15 @@ def test_damage_is_noticed_and_stays_in_its_document(spark, output):
         write_token_files(documents(spark, rows), output, Vocabulary(NAME), 2)
 
 
+def test_a_worker_that_dies_while_writing_loses_and_repeats_nothing(spark, output):
+    vocabulary = Vocabulary(NAME)
+    vocabulary.encode = partial(encode_or_die, Vocabulary(NAME))
+    write_token_files(documents(spark, ODD_DOCUMENTS), output, vocabulary, 2)
+    named = set(pq.read_table(f"{output}/index")["file"].to_pylist())
+    assert named < {path.name for path in Path(output).glob("*.zst")}
+    assert tuples(read_token_files(spark, output)) == encoded(ODD_DOCUMENTS)
+
+
 def test_query_reports_what_the_tokenizer_gives(spark, sample_dir):
     expected = encoded(given(sample_dir, "documents", "doc_id", "text"))
     found = tuples(queries.token_file_round_trip(spark, sample_dir))
