@@ -20,9 +20,10 @@ from hireloom.llm.arrays import text_chunks
 from hireloom.llm.corpus import hash_sample
 from hireloom.llm.toxicity_features import FEATURES, Lexicon, dense_features, term_counts
 from hireloom.operators.skew import use_all_cores
-from hireloom.runtime import ship_package, stage
+from hireloom.runtime import counted, ship_package, stage
 
 THRESHOLD = 0.3
+MAX_TERMS = 1_000_000
 _FOLDS = 5
 _ALL_FOLDS = _FOLDS
 _CALIBRATION_FOLD = 0
@@ -48,15 +49,13 @@ class ToxicityModel:
         labels: DataFrame,
         *,
         max_examples: int = 50_000,
-        max_terms: int = 100_000,
         trees: int = 20,
         depth: int = 3,
     ) -> "ToxicityModel":
         """Learn from the texts of at most `max_examples` documents that `labels` mark `toxic` 0 or 1.
 
-        The lexicon holds at most the `max_terms` surest terms of those examples. Labels that are
-        null or name no document are ignored. Copies of a text are one example, and it is toxic if
-        any of its labels says so. No examples give a base rate of 0.
+        Labels that are null or name no document are ignored. Copies of a text are one example, and
+        it is toxic if any of its labels says so. No examples give a base rate of 0.
         """
         examples = stage(_examples(docs, labels, max_examples))
         count, base_rate = examples.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
@@ -65,10 +64,10 @@ class ToxicityModel:
             return cls(base_rate)
         spark, examples = docs.sparkSession, use_all_cores(examples)
         ship_package(spark)
-        lexicon = _learn_lexicon(examples, base_rate, max_terms)
+        lexicon = _learn_lexicon(examples, base_rate)
         described = examples.select("label", "fold", _features(spark, lexicon, F.col("fold")))
         described = stage(described.repartition(count // _ROWS_PER_TRAINING_TASK + 1))
-        boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=0)
+        boosting = GBTClassifier(maxIter=trees, maxDepth=depth, minInstancesPerNode=5, seed=0)
         boosted = boosting.fit(described.filter(fitting))
         # The two ends keep the curve defined, however few examples there are.
         ends = spark.range(0, 2, 1, 1).selectExpr("double(id) AS raw", "double(id) AS label")
@@ -95,7 +94,8 @@ class ToxicityModel:
         ship_package(docs.sparkSession)
         described = use_all_cores(docs).select(row, _features(docs.sparkSession, self.lexicon, F.lit(_ALL_FOLDS)))
         calibrated = self.calibration.transform(_raw_scores(self.trees, described))
-        return calibrated.select("row", F.col("prediction").alias("score"))
+        # The calibration has flat steps; a trace of the raw score keeps the texts on a step in order.
+        return calibrated.select("row", (0.999 * F.col("prediction") + 0.001 * F.col("raw")).alias("score"))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -106,7 +106,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
 
 
-def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, base_rate: float) -> Lexicon:
     """Weigh each term by the share of toxic texts among those that hold it, at the least."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,10 +125,12 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
         .groupBy("term")
         .agg(F.array(*map(weight, range(_FOLDS + 1))).alias("weights"))
         .filter(F.array_max("weights") > 0)
-        .orderBy(F.array_max("weights").desc(), "term")
-        .limit(max_terms)
-        .toArrow()
     )
+    terms, size = counted(terms)
+    terms = stage(terms)
+    if size() > MAX_TERMS:
+        raise ValueError(f"a lexicon of {size()} terms is too large to broadcast; learn from fewer examples")
+    terms = terms.toArrow()
     weights = terms["weights"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS + 1)
     return Lexicon(terms["term"].combine_chunks(), weights)
 
