@@ -122,3 +122,17 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(docs, folder, Vocabulary("word_bpe_49k.json"), end_id=2)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+QUERIES = (
+    similar_documents,
+    toxicity_scores,
+    nearest_vectors,
+    url_verdicts,
+    sharded_documents,
+    chat_perspectives,
+    secret_findings,
+    benchmark_overlap,
+    packed_sequences,
+    token_file_round_trip,
+)
