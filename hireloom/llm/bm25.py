@@ -19,6 +19,7 @@ _SLOTS_PER_ROW = 1 << 12
 _DOC_BITS = 22
 # What a document weighs besides its text, so that a shard of empty ones is bounded too.
 _ROW_BYTES = 64
+MAX_SHARD_BYTES = _ROW_BYTES << (_DOC_BITS - 1)
 # A term in more than one of this many documents of a shard has its postings stored as a full row.
 _DENSE_SHARE = 16
 _TALLY = np.dtype([("slot", "<i4"), ("holders", "<i8"), ("routed_bytes", "<i8")])

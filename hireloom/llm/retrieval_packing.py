@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hireloom.llm.arrays import bounds_of, distinct, from_binaries, text_chunks, to_binaries
-from hireloom.llm.bm25 import CorpusStatistics, ShardIndex
+from hireloom.llm.bm25 import MAX_SHARD_BYTES, CorpusStatistics, ShardIndex
 from hireloom.llm.corpus import document_texts
 from hireloom.llm.tokenization import ID_TYPE, Vocabulary
 from hireloom.runtime import ship_package
@@ -38,8 +38,8 @@ def pack_by_retrieval(
     scores go to the smaller id. Rows without an id take no part, and rows with the same id are one
     document with the greatest of their texts. Other columns are ignored; no rows give no rows.
     """
-    if window < 1:
-        raise ValueError(f"a window needs at least one token, not {window}")
+    if window < 1 or not 0 < shard_bytes <= MAX_SHARD_BYTES:
+        raise ValueError(f"a window needs at least one token, and a shard from 1 to {MAX_SHARD_BYTES} bytes")
     ship_package(docs.sparkSession)
     texts, context = document_texts(docs), docs.sparkSession.sparkContext
     corpus, tokens = context.broadcast(CorpusStatistics.of(texts)), context.broadcast(vocabulary)

@@ -95,15 +95,15 @@ class SecretForest:
     def fit(
         cls, findings: DataFrame, *, max_examples: int = 200_000, trees: int = 25, depth: int = 9
     ) -> "SecretForest":
-        """Learn from at most `max_examples` distinct reviewed findings.
+        """Learn from at most `max_examples` distinct labelled findings.
 
         They have a `candidate`, the text `before` and `after` it, a `path` and the boolean
         `is_secret`. Null texts are empty, and findings without a label are ignored. With no
         findings at all, nothing is known to be a false positive and every candidate is a secret.
         """
         texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("candidate", "before", "after", "path"))
-        reviewed = findings.select(F.struct(*texts).alias("finding"), F.col("is_secret").cast("double"))
-        chosen = hash_sample(reviewed.dropna().distinct(), "finding", max_examples)
+        labelled = findings.select(F.struct(*texts).alias("finding"), F.col("is_secret").cast("double"))
+        chosen = hash_sample(labelled.dropna().distinct(), "finding", max_examples)
         features = candidate_features(*(F.col("finding")[name] for name in ("candidate", "before", "after", "path")))
         examples = stage(chosen.select(array_to_vector(features).alias("features"), "is_secret"))
         if examples.isEmpty():

@@ -1,4 +1,4 @@
-"""Small labelled tables to train the url and secret models on until reviewed labels exist.
+"""Small labelled tables to train the url and secret models on until real labels exist.
 
 Both are put together by rule from the word lists below and from hashes of the row number. Their
 hosts lie under names reserved for examples, and none of their credentials is real.
@@ -73,7 +73,7 @@ def labelled_urls(spark: SparkSession, count: int = 6000) -> DataFrame:
 
 
 def labelled_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
-    """`before`, `candidate`, `after`, `path` and `is_secret`, as a reviewer would label them.
+    """`before`, `candidate`, `after`, `path` and `is_secret` of typical findings.
 
     A key of a well-known kind is a secret anywhere. A random value is one where the words before
     it say so, and so is a password, unless it stands in a test. Names, placeholders and long
