@@ -31,6 +31,7 @@ _ROWS_PER_TRAINING_TASK = 20_000
 # A lexicon term must surely close this much of the gap between the base rate and certainty.
 _LEAST_LIFT = 0.2
 _LONGEST_TERM = 64
+_STORED_TYPES = {"base_rate": pa.float64(), "terms": pa.list_(pa.string()), "weights": pa.list_(pa.float64())}
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,26 @@ class ToxicityModel:
         unseen = _raw_scores(boosted, described.filter(~fitting)).select("raw", "label").union(ends)
         return cls(base_rate, lexicon, boosted, IsotonicRegression(featuresCol="raw").fit(unseen))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in the new `folder`."""
+        known = {"base_rate": [self.base_rate]}
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+            known |= {"terms": [self.lexicon.terms.to_pylist()], "weights": [self.lexicon.weights.ravel()]}
+        schema = pa.schema({name: _STORED_TYPES[name] for name in known})
+        spark.createDataFrame(pa.table(known, schema)).write.parquet(f"{folder}/lexicon")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that `save` stored in `folder`."""
+        known = spark.read.parquet(f"{folder}/lexicon").first()
+        if "terms" not in known:
+            return cls(known.base_rate)
+        lexicon = Lexicon(pa.array(known.terms, pa.string()), np.reshape(known.weights, (-1, _FOLDS + 1)))
+        trees = GBTClassificationModel.load(f"{folder}/trees")
+        return cls(known.base_rate, lexicon, trees, IsotonicRegressionModel.load(f"{folder}/calibration"))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """`docs` with a `score` from 0 to 1, the probability that the whole `text` is toxic.
 

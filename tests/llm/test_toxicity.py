@@ -54,6 +54,13 @@ def test_every_row_is_scored_and_keeps_its_columns(spark, model):
     assert records(model.score(documents(spark, []))) == []
 
 
+def test_a_stored_model_scores_the_same(spark, model, output):
+    docs = documents(spark, [(1, "w1 grobnik"), (2, "w1 w2")])
+    for number, fitted in enumerate([model, ToxicityModel(0.25)]):
+        fitted.save(spark, f"{output}/{number}")
+        assert tuples(ToxicityModel.load(spark, f"{output}/{number}").score(docs)) == tuples(fitted.score(docs))
+
+
 @pytest.mark.parametrize("marks, score", [([], 0), ([(1, 0)], 0), ([(1, 1)], 1)])
 def test_without_both_classes_the_base_rate_is_the_score(spark, marks, score):
     docs = documents(spark, [(1, "some text")])
