@@ -83,14 +83,15 @@ class PositionalIndex:
         gives `doc_id`, `item_id` and the words from `start` up to `end` that overlapping
         occurrences cover; `exact` tells that they all are phrases with nothing in between.
 
-        Items are broadcast in blocks of about `block_bytes`, and each block reads the index once.
+        Repeated items count once, and different texts under one id are searched one by one. Items
+        are broadcast in blocks of about `block_bytes`, and each block reads the index once.
         """
         if window < 1 or slop < 0:
             raise ValueError("a window needs at least one word, and the slop cannot be negative")
         items = items.select(F.col("item_id").cast("bigint"), "text").dropna().distinct()
         size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
         blocks = math.ceil(size / block_bytes)
-        block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
         windows = (_Windows.of(items.filter(block == number).toArrow(), window) for number in range(blocks))
         return reduce(DataFrame.union, (self._search(some, slop) for some in windows))
 
@@ -139,14 +140,13 @@ class _Windows:
         words, n_words = hashed_words(items["text"], AT_ASCII_NON_ALPHANUMERICS)
         coded = pa.array(words).dictionary_encode()
         counts = np.where(n_words > 0, np.maximum(n_words - window + 1, 1), 0)
-        item_ids, item = np.unique(items["item_id"].to_numpy(), return_inverse=True)
         return cls(
             coded.dictionary.to_numpy(),
             coded.indices.to_numpy(),
             ranges(bounds_of(n_words)[:-1], counts).astype(np.int32),
             np.repeat(np.minimum(n_words, window), counts).astype(np.int32),
-            np.repeat(item, counts).astype(np.int32),
-            item_ids,
+            owners(counts).astype(np.int32),
+            items["item_id"].to_numpy(),
         )
 
 
