@@ -59,14 +59,15 @@ def read_csv(
     Each file is read by its own header, and a record ends at LF or CRLF. `row_no` counts the
     records from 1 in file order, within each `apart_by` subfolder of an export. An empty or missing
     cell is null. A malformed record keeps its row and has a `fault`. A missing path, or a file
-    without one of the header cells, is an error.
+    without a sound header that has all the cells, is an error.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(path)
     records, total = counted(_records(_lines(spark, path, apart_by), apart_by))
     records = checkpoint(records)
+    sound_header = F.when((F.col("record_no") == 1) & F.isnull("fault"), F.col("cells"))
     files = records.groupBy(*apart_by, "file").agg(
-        F.max_by("cells", F.col("record_no") == 1).alias("header"), (F.max("record_no") - 1).alias("rows")
+        F.coalesce(F.max(sound_header), F.array()).alias("header"), (F.max("record_no") - 1).alias("rows")
     )
     files = checkpoint(files.select("file", "header", _rows_in_earlier_files("file", "rows", apart_by).alias("before")))
     missing = F.array_except(F.lit(list(headers.values())), "header")
