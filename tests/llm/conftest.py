@@ -1,16 +1,6 @@
-import duckdb
 import pytest
 
 
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def by_sql(sample_dir):
-    """Runs a statement over the corpus tables of the sample folder."""
-    with duckdb.connect() as connection:
-        for name in "documents", "embeddings", "benchmark":
-            connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
-        yield lambda statement: connection.sql(statement).to_arrow_table().to_pylist()

@@ -6,7 +6,7 @@ from hireloom.llm import queries
 from hireloom.llm.decontamination import contamination, drop_contaminated, scratch_index
 from hireloom.llm.positional_index import PositionalIndex
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents, prose
-from tests.support import assert_same, tuples
+from tests.support import assert_same, by_sql, tuples
 
 
 def covered(words: list[str], item: list[str], window: int, slop: int) -> set[int]:
@@ -68,7 +68,7 @@ def test_empty_tables(spark):
     assert tuples(contamination(scratch_index(one), nothing.withColumnsRenamed(as_items))) == [(1, 1, 0, [], False)]
 
 
-def test_query_equals_its_statement(spark, sample_dir, by_sql):
-    expected = by_sql(queries.BENCHMARK_OVERLAP_SQL)
+def test_query_equals_its_statement(spark, sample_dir):
+    expected = by_sql(sample_dir, queries.BENCHMARK_OVERLAP_SQL)
     assert any(row["contaminated"] for row in expected)
     assert_same(queries.benchmark_overlap(spark, sample_dir), expected)

@@ -9,7 +9,7 @@ from hireloom.llm import jaccard_join, queries
 from hireloom.llm.jaccard_join import drop_near_duplicates, similarity_components
 from hireloom.llm.token_groups import Member, TokenGroup
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents, prose, texts_by_id
-from tests.support import assert_same, tuples
+from tests.support import assert_same, by_sql, tuples
 
 
 def by_all_pairs(rows, width: int, threshold: Fraction) -> list[tuple]:
@@ -92,5 +92,5 @@ def test_no_documents(spark):
     assert tuples(similarity_components(documents(spark, []))) == []
 
 
-def test_query_equals_its_statement(spark, sample_dir, by_sql):
-    assert_same(queries.similar_documents(spark, sample_dir), by_sql(queries.SIMILAR_DOCUMENTS_SQL))
+def test_query_equals_its_statement(spark, sample_dir):
+    assert_same(queries.similar_documents(spark, sample_dir), by_sql(sample_dir, queries.SIMILAR_DOCUMENTS_SQL))
