@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from hireloom.llm.arrays import from_binaries, to_binaries
+from hireloom.llm.arrays import from_binaries, places_in, to_binaries
 
 ID_TYPE = np.dtype("<u4")
-# Each worker remembers the ids of this many short pieces, in about 200 MB.
-_REMEMBERED_PIECES = 1_300_000
-_REMEMBERED_BYTES = 32
+# What each worker may spend on remembering pieces and their ids.
+_REMEMBERED_BYTES = 48 << 20
+_CHUNKS_AT_MOST = 128
+_NOTHING_KNOWN = pa.schema({"piece": pa.binary(), "ids": pa.binary()}).empty_table()
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 
 # What a byte tells about cuts. A solid byte begins a character that cannot be white space.
@@ -67,7 +68,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._tokenize_word = self.tokenizer.model.tokenize
-        self._known: dict[bytes, bytes] = {}
+        self._known = _NOTHING_KNOWN
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._kinds = _byte_kinds(added)
         letters = "".join(letter for letter in _LATIN_LETTERS if len(self._words(f"a{letter}a")) == 1)
@@ -76,13 +77,13 @@ class _Encoder:
         probe = _PROBE + letters + "".join(f"\n{token} a  {token}, {token}\nb" for token in added)
         whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
         if self.encode(pa.array([probe]))[0].tolist() != whole:
-            self._kinds, self._spelling, self._known = bytes(256), None, {}
+            self._kinds, self._spelling, self._known = bytes(256), None, _NOTHING_KNOWN
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         raw, text_bounds = from_binaries(texts, np.uint8)
         cuts = self._cuts(raw, text_bounds)
         pieces = to_binaries(raw, cuts).dictionary_encode()
-        encoded = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded = self._ids_of(pieces.dictionary)
         ids, piece_bounds = from_binaries(encoded.take(pieces.indices), np.uint32)
         return ids.astype(ID_TYPE, copy=False), piece_bounds[np.searchsorted(cuts, text_bounds)]
 
@@ -101,22 +102,25 @@ class _Encoder:
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
-    def _ids_of(self, pieces: list[bytes]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        known, learn = self._known.get, self._learn
-        return pa.array([known(piece) or learn(piece) for piece in pieces], pa.large_binary())
-
-    def _learn(self, piece: bytes) -> bytes:
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct `pieces`. When the memory is full, only these stay in it."""
+        place = places_in(pieces, self._known["piece"])
+        unknown = np.delete(np.arange(len(pieces)), place[place >= 0])
+        fresh = pieces.take(unknown)
+        learned = pa.table([fresh, list(map(self._encode_piece, fresh.to_pylist()))], schema=self._known.schema)
+        used = pa.concat_tables([self._known.filter(place >= 0), learned])
+        self._known = used if self._known.nbytes > _REMEMBERED_BYTES else pa.concat_tables([self._known, learned])
+        if self._known["piece"].num_chunks > _CHUNKS_AT_MOST:
+            self._known = self._known.combine_chunks()
+        return used["ids"].combine_chunks().take(np.argsort(np.concatenate([place[place >= 0], unknown])))
+
+    def _encode_piece(self, piece: bytes) -> bytes:
         text = piece.decode(errors="replace")
         if self._spelling and self._plain_word.fullmatch(text):
             ids = [token.id for token in self._tokenize_word(text.translate(self._spelling))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(piece) <= _REMEMBERED_BYTES:
-            self._known[piece] = packed
-        return packed
+        return array("I", ids).tobytes()
 
     def _words(self, text: str) -> list[str]:
         """`text` as the tokenizer hands it to its model."""

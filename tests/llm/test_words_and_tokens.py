@@ -37,7 +37,7 @@ def test_equal_words_and_only_those_get_equal_hashes(splitting, word, texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_piecewise_ids_are_those_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokenization, "_REMEMBERED_PIECES", 200)
+    monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 20_000)
     vocabulary, library = Vocabulary(name), Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}")
 
     @settings(deadline=None, max_examples=400)
