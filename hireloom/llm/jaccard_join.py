@@ -12,7 +12,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -22,8 +22,8 @@ from hireloom.llm.shingle_sets import ranked_sets
 from hireloom.llm.token_groups import Member, TokenGroup, least_linked, partition
 from hireloom.operators.graphs import connected_groups
 from hireloom.operators.ordered import in_order
-from hireloom.operators.skew import measure
-from hireloom.runtime import counted, no_rows, stage
+from hireloom.operators.skew import lookup, measure
+from hireloom.runtime import counted, stage
 
 _IDS = pa.list_(pa.int64())
 # A member's root is the least doc_id that it reaches inside its group.
@@ -40,7 +40,6 @@ _GROUP = pa.schema(
         "holds": pa.binary(),
     }
 )
-_LINKS = "node bigint, least bigint"
 
 
 def similarity_components(
@@ -62,9 +61,7 @@ def similarity_components(
     `batch_bytes` and `group_cells` bound what a task holds besides one whole text, however long.
     They do not change the result.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-    share = Fraction(threshold).limit_denominator(10**6)
+    share = _exact_share(shingle_words, threshold)
     sets = stage(ranked_sets(document_texts(docs), shingle_words, share, batch_bytes))
     groups = stage(_groups(sets, share, group_cells))
     roots = groups.select(F.inline(F.arrays_zip("doc_ids", "roots"))).toDF("doc_id", "node")
@@ -74,12 +71,55 @@ def similarity_components(
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    *,
+    batch_bytes: int = 8 << 20,
+    group_cells: int = 1 << 22,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of `similarity_components`, under the same rules, as two tables.
+
+    The first gives each `doc_id` its `class_id`, the least id with the same non-empty set. The
+    second has `class_id`, a greater `other_id` and the `jaccard` similarity of each linked pair of
+    classes. So copies cost no pairs, but n different texts that all link are n^2 / 2 of them.
+    """
+    share = _exact_share(shingle_words, threshold)
+    sets = stage(ranked_sets(document_texts(docs), shingle_words, share, batch_bytes))
+    # A set with a shingle of its own has no copy.
+    content = F.when(_own_shingles() == 0, F.sha2("shared", 256)).otherwise(F.col("doc_id").cast("string"))
+    named = stage(sets.select("doc_id", content.alias("content")))
+    classes = named.groupBy("content").agg(F.min("doc_id").alias("class_id"))
+    distinct_sets = sets.join(classes.selectExpr("class_id AS doc_id"), "doc_id", "left_semi")
+    groups = stage(_groups(distinct_sets, share, group_cells))
+    targets = groups.select(F.col("group_id").alias("target_id"), F.explode("indexed").alias("token"))
+    meetings = _side_by_side(_each_pair_once(_matrix(groups).join(targets, "token")), groups, "doc_ids")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_all_links(one.as_py(), other.as_py(), share) for one, other in zip(*batch.columns))
+
+    members = lookup(named, classes, ["content"], ["doc_id"]).select("doc_id", "class_id")
+    return members, meetings.mapInArrow(compare, "class_id bigint, other_id bigint, jaccard double")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """`docs`, with all their columns, reduced to the document with the least id of each component."""
     components = similarity_components(docs, shingle_words, threshold)
     return without_documents(one_row_per_id(docs), components.filter("doc_id != component_id"))
 
 
+def _exact_share(shingle_words: int, threshold: float) -> Fraction:
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _own_shingles() -> Column:
+    return F.col("n_shingles") - F.octet_length("shared") / 8
+
+
 def _groups(sets: DataFrame, threshold: Fraction, max_cells: int) -> DataFrame:
     """One row per group. Ranges of the sort order spread a large family of copies over many tasks."""
 
@@ -92,8 +132,7 @@ def _groups(sets: DataFrame, threshold: Fraction, max_cells: int) -> DataFrame:
             rows = [_group_row(group, threshold) for group in partition(members, max_cells)]
             yield pa.RecordBatch.from_pylist(rows, _GROUP)
 
-    own = F.col("n_shingles") - F.octet_length("shared") / 8
-    linkable = sets.filter(F.col("shared").isNotNull()).withColumn("own", own)
+    linkable = sets.filter(F.col("shared").isNotNull()).withColumn("own", _own_shingles())
     return in_order(linkable, ["signature", "own", "doc_id"]).mapInArrow(form, from_arrow_schema(_GROUP))
 
 
@@ -110,7 +149,7 @@ def _group_row(members: list[Member], threshold: Fraction) -> dict:
     return {
         "group_id": doc_ids.min(),
         "doc_ids": doc_ids,
-        "roots": least_linked(doc_ids, *group.links_from(group, threshold)),
+        "roots": least_linked(doc_ids, *group.links_from(group, threshold)[:2]),
         "fewest_own": min(member.size - len(member.tokens) for member in members),
         "indexed": indexed.view(np.int64),
         "probing": np.delete(probing, np.searchsorted(probing, indexed)).view(np.int64),
@@ -132,12 +171,18 @@ def _components_of_roots(groups: DataFrame, threshold: Fraction) -> DataFrame:
     return connected_groups(known.union(further)) if found() else known
 
 
+def _matrix(groups: DataFrame) -> DataFrame:
+    """One row per group and rare `token`, and whether the group `indexes` it or only probes with it."""
+    indexed, probing = (
+        groups.select("group_id", "fewest_own", F.explode(tokens).alias("token"), F.lit(indexes).alias("indexes"))
+        for tokens, indexes in (("indexed", True), ("probing", False))
+    )
+    return indexed.union(probing)
+
+
 def _shared_entries(groups: DataFrame) -> DataFrame:
     """The entries of the matrix whose token another group, the token's `hub`, indexes."""
-    matrix = groups.select("group_id", "fewest_own", F.explode("indexed").alias("token"), F.lit(True)).union(
-        groups.select("group_id", "fewest_own", F.explode("probing"), F.lit(False))
-    )
-    matrix = matrix.toDF("group_id", "fewest_own", "token", "indexes")
+    matrix = _matrix(groups)
     typical = F.min(F.when(F.col("indexes"), F.struct("fewest_own", "group_id")))["group_id"]
     hubs = matrix.groupBy("token").agg(typical.alias("hub"), F.count("*").alias("groups"))
     entries = matrix.join(hubs.filter("groups > 1"), "token").filter("group_id != hub")
@@ -162,7 +207,10 @@ def _still_apart(entries: DataFrame, groups: DataFrame, known: DataFrame) -> Dat
     sided = stage(entries.join(sides, "group_id"))
     targets = sided.filter("indexes").selectExpr("token", "side AS target_side", "group_id AS target_id")
     facing = sided.join(targets.drop("target_id").distinct(), "token").filter("side != target_side")
-    pairs = facing.join(targets, ["token", "target_side"])
+    return _each_pair_once(facing.join(targets, ["token", "target_side"]))
+
+
+def _each_pair_once(pairs: DataFrame) -> DataFrame:
     ends = F.greatest("group_id", "target_id"), F.least("group_id", "target_id")
     return pairs.select(*ends).toDF("group_id", "target_id").distinct()
 
@@ -175,20 +223,36 @@ def _links(pairs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFram
             found = [_pair_links(one.as_py(), other.as_py(), threshold) for one, other in zip(*batch.columns)]
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["node", "least"])
 
+    return _side_by_side(pairs, groups, "roots").mapInArrow(compare, "node bigint, least bigint")
+
+
+def _side_by_side(pairs: DataFrame, groups: DataFrame, ids: str) -> DataFrame:
+    """The two stored groups of each pair, with their members' `ids`. A group in many pairs is salted."""
     pairs, count = counted(pairs)
     pairs = stage(pairs)
-    if not count():
-        return no_rows(pairs.sparkSession, _LINKS)
-    stored = groups.select("group_id", F.struct("roots", "sizes", "union", "holds"))
-    met = pairs
+    stored = groups.select("group_id", F.struct(ids, "sizes", "union", "holds"))
+    met = pairs if count() else pairs.limit(0)
     for key, name, other in ("group_id", "queries", "target_id"), ("target_id", "target", "group_id"):
         met = measure(pairs, [key], total=count()).join(met, stored.toDF(key, name), [other])
-    return met.select("queries", "target").mapInArrow(compare, _LINKS)
+    return met.select("queries", "target")
 
 
 def _pair_links(queries: dict, target: dict, threshold: Fraction) -> np.ndarray:
-    query, member = TokenGroup.unpacked(target).links_from(TokenGroup.unpacked(queries), threshold)
+    query, member, _ = TokenGroup.unpacked(target).links_from(TokenGroup.unpacked(queries), threshold)
     roots = np.array(queries["roots"] + target["roots"])
     least = least_linked(roots, query, member + len(queries["roots"]))
     _, first = np.unique(roots, return_index=True)
     return np.stack([roots, least])[:, first[roots[first] != least[first]]]
+
+
+def _all_links(queries: dict, target: dict, threshold: Fraction) -> pa.RecordBatch:
+    asking, opened = TokenGroup.unpacked(queries), TokenGroup.unpacked(target)
+    query, member, overlap = opened.links_from(asking, threshold)
+    one, other = np.array(queries["doc_ids"])[query], np.array(target["doc_ids"])[member]
+    links = {
+        "class_id": np.minimum(one, other),
+        "other_id": np.maximum(one, other),
+        "jaccard": overlap / (asking.sizes[query] + opened.sizes[member] - overlap),
+    }
+    # A group that meets itself sees each link from both ends.
+    return pa.record_batch(links).filter((one < other) | (queries["doc_ids"] != target["doc_ids"]))

@@ -67,8 +67,8 @@ class TokenGroup:
         bits = np.unpackbits(np.frombuffer(values["holds"], np.uint8), count=len(sizes) * len(union))
         return cls(sizes, union, bits.view(bool).reshape(len(sizes), len(union)))
 
-    def links_from(self, queries: "TokenGroup", threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a member of `queries` and a member of this group that reach `threshold`.
+    def links_from(self, queries: "TokenGroup", threshold: Fraction) -> tuple[np.ndarray, ...]:
+        """The member of `queries`, the member of this group and the overlap of each pair that reaches `threshold`.
 
         A query shares no more with a member than with the union. The group is opened only for
         the queries that would reach the threshold by that bound.
@@ -79,10 +79,10 @@ class TokenGroup:
         smallest = np.maximum(self.sizes.min(), bound)
         hopeful = np.flatnonzero(_reaches(bound, queries.sizes + smallest, threshold))
         if not len(hopeful):
-            return hopeful, hopeful
+            return hopeful, hopeful, hopeful
         overlaps = (in_union[hopeful].astype(float) @ self.holds[:, ours].astype(float).T).astype(np.int64)
         query, member = np.nonzero(_reaches(overlaps, queries.sizes[hopeful, None] + self.sizes, threshold))
-        return hopeful[query], member
+        return hopeful[query], member, overlaps[query, member]
 
 
 def _reaches(overlap: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:

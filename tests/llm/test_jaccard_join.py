@@ -6,18 +6,23 @@ import numpy as np
 import pytest
 
 from hireloom.llm import jaccard_join, queries
-from hireloom.llm.jaccard_join import drop_near_duplicates, similarity_components
+from hireloom.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from hireloom.llm.token_groups import Member, TokenGroup
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents, prose, texts_by_id
 from tests.support import assert_same, by_sql, tuples
 
 
-def by_all_pairs(rows, width: int, threshold: Fraction) -> list[tuple]:
+def shingles_by_id(rows, width: int) -> dict[int, set]:
     sets = {}
     for doc_id, text in texts_by_id(rows).items():
         words = text.encode().lower().split()
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
+    return sets
+
+
+def by_all_pairs(rows, width: int, threshold: Fraction) -> list[tuple]:
+    sets = shingles_by_id(rows, width)
     component = {doc_id: {doc_id} for doc_id in sets}
     for one, other in combinations(sets, 2):
         common = len(sets[one] & sets[other])
@@ -53,6 +58,19 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold, group_cell
     assert tuples(found) == by_all_pairs(rows, width, Fraction(threshold))
 
 
+def test_pairs_are_all_links_between_different_sets(spark):
+    rows = [*families(0), *ODD_DOCUMENTS]
+    members, pairs = similar_pairs(documents(spark, rows), 3, 0.75, group_cells=2000)
+    sets = shingles_by_id(rows, 3)
+    classes = {n: next(m for m in sets if m == n or sets[m] == sets[n] != set()) for n in sets}
+    assert dict(tuples(members)) == classes
+    links = [
+        (one, other, len(sets[one] & sets[other]) / max(len(sets[one] | sets[other]), 1))
+        for one, other in combinations(sorted(set(classes.values())), 2)
+    ]
+    assert tuples(pairs) == [link for link in links if link[2] >= 0.75]
+
+
 def test_a_tie_links_and_the_least_id_stays_with_its_columns(spark):
     words = [f"w{number}" for number in range(14)]
     # Of ten shingles, the second text has eight and the third has six.
@@ -84,12 +102,13 @@ def test_only_members_that_reach_the_threshold_link_when_the_union_does():
         return TokenGroup.of([Member(0, len(each), 0, np.array(each, np.uint64)) for each in sets])
 
     target, asking = group(range(5), range(5, 10)), group(range(3, 8), range(5, 9), range(20, 25))
-    query, member = TokenGroup.unpacked(target.packed()).links_from(asking, Fraction(4, 5))
-    assert (query.tolist(), member.tolist()) == ([1], [1])
+    query, member, overlap = TokenGroup.unpacked(target.packed()).links_from(asking, Fraction(4, 5))
+    assert (query.tolist(), member.tolist(), overlap.tolist()) == ([1], [1], [4])
 
 
 def test_no_documents(spark):
     assert tuples(similarity_components(documents(spark, []))) == []
+    assert list(map(tuples, similar_pairs(documents(spark, [])))) == [[], []]
 
 
 def test_query_equals_its_statement(spark, sample_dir):
