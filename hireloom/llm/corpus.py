@@ -1,9 +1,10 @@
 """The corpus tables, and table steps that several operators share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.operators.skew import id_set
+from hireloom.runtime import task_count
 from hireloom.sources import filesystem
 
 
@@ -38,6 +39,14 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
+    """`rows` grouped by an integer column that numbers equally large groups from 0.
+
+    The groups go to the tasks in turn; hashing would give some tasks several times their share.
+    """
+    return rows.repartitionById(task_count(rows.sparkSession), number).groupBy(number)
+
+
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most `size` rows to fit a model on: those whose `key` has the lowest hashes.
 

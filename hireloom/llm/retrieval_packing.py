@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from hireloom.llm.arrays import bounds_of, distinct, from_binaries, text_chunks, to_binaries
 from hireloom.llm.bm25 import MAX_SHARD_BYTES, CorpusStatistics, ShardIndex
-from hireloom.llm.corpus import document_texts
+from hireloom.llm.corpus import dealt_evenly, document_texts
 from hireloom.llm.tokenization import ID_TYPE, Vocabulary
 from hireloom.runtime import ship_package
 
@@ -46,7 +46,7 @@ def pack_by_retrieval(
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            yield chunk.append_column("shard", pa.array(corpus.value.shards(chunk, shard_bytes)))
+            yield chunk.append_column("shard", pa.array(corpus.value.shards(chunk, shard_bytes), pa.int32()))
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
@@ -55,8 +55,8 @@ def pack_by_retrieval(
         doc_ids = shard["doc_id"].to_numpy()[order]
         return _pieces(doc_ids, to_binaries(ids, bounds).take(order), shard["shard"][0].as_py(), window)
 
-    routed = texts.mapInArrow(route, "doc_id bigint, text string, shard bigint")
-    return routed.groupBy("shard").applyInArrow(pack, _PIECES)
+    routed = texts.mapInArrow(route, "doc_id bigint, text string, shard int")
+    return dealt_evenly(routed, "shard").applyInArrow(pack, _PIECES)
 
 
 def _retrieval_order(index: ShardIndex, lengths: list[int], window: int) -> np.ndarray:

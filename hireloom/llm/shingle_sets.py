@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm.arrays import bounds_of, from_binaries, mix, owners, places_in, ranges, runs, to_binaries
+from hireloom.llm.corpus import dealt_evenly
 from hireloom.llm.words import AT_WHITE_SPACE, hashed_words
 from hireloom.runtime import ship_package
 
 _SIGNATURE_HASHES = 3
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-_COUNTS = "batch bigint, bucket bigint, fingerprints binary, counts binary"
+_COUNTS = "batch int, bucket int, fingerprints binary, counts binary"
 
 
 def ranked_sets(texts: DataFrame, width: int, threshold: Fraction, batch_bytes: int) -> DataFrame:
@@ -35,20 +36,12 @@ def ranked_sets(texts: DataFrame, width: int, threshold: Fraction, batch_bytes:
     ship_package(spark)
     size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     count = max(math.ceil(size / batch_bytes), spark.sparkContext.defaultParallelism)
-    batches = texts.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(count))).repartition("batch")
-    totals = (
-        batches.groupBy("batch")
-        .applyInArrow(lambda batch: _count_batch(batch, width, count), _COUNTS)
-        .groupBy("bucket")
-        .applyInArrow(_total_bucket, _COUNTS)
-    )
-    return (
-        batches.groupBy("batch")
-        .cogroup(totals.groupBy("batch"))
-        .applyInArrow(
-            lambda batch, counts: _rank_batch(batch, counts, width, count, threshold),
-            "doc_id bigint, n_shingles bigint, signature bigint, shared binary",
-        )
+    batches = dealt_evenly(texts.withColumn("batch", F.pmod(F.hash("doc_id"), F.lit(count))), "batch")
+    counts = batches.applyInArrow(lambda batch: _count_batch(batch, width, count), _COUNTS)
+    totals = dealt_evenly(counts, "bucket").applyInArrow(_total_bucket, _COUNTS)
+    return batches.cogroup(dealt_evenly(totals, "batch")).applyInArrow(
+        lambda batch, its_totals: _rank_batch(batch, its_totals, width, count, threshold),
+        "doc_id bigint, n_shingles bigint, signature bigint, shared binary",
     )
 
 
@@ -85,7 +78,7 @@ def _count_batch(batch: pa.Table, width: int, buckets: int) -> pa.Table:
     return pa.table(
         {
             "batch": pa.repeat(batch["batch"][0], len(bucket)),
-            "bucket": bucket.astype(np.int64),
+            "bucket": bucket.astype(np.int32),
             "fingerprints": to_binaries(keys.astype(np.uint32), bounds_of(entries)),
             "counts": to_binaries(counts.astype(np.uint32), bounds_of(entries)),
         }
