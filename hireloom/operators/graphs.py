@@ -33,6 +33,24 @@ def follow_chains(links: DataFrame, max_hops: int) -> DataFrame:
     return jumps
 
 
+def follow_from(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Every `node` that each `walker` reaches from its start, with the `hop`, from 1, of its first visit.
+
+    `links` has one `successor` per `node`, and walkers may share nodes. Each pass doubles the walks.
+    """
+    reached, jumps, span = stage(starts.select("walker", "node", F.lit(1).alias("hop"))), stage(links), 1
+    while True:
+        further = lookup(reached, jumps, ["node"], ["walker"]).select("walker", "successor", F.col("hop") + span)
+        span *= 2
+        grown = reached.union(further).groupBy("walker", "node").agg(F.min("hop").alias("hop"))
+        grown, unfinished = counted(grown, F.col("hop") == span)
+        reached = stage(grown)
+        if not unfinished():
+            return reached
+        onward = jumps.selectExpr("node AS successor", "successor AS beyond")
+        jumps = stage(lookup(jumps, onward, ["successor"], ["node"]).selectExpr("node", "beyond AS successor"))
+
+
 def walk(nodes: DataFrame, group: str, node: str, start: int) -> DataFrame:
     """The rows reached in each `group` from the `node` numbered `start`, with their `hop` from 1.
 

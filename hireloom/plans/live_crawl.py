@@ -1,56 +1,124 @@
-"""Crawling the result pages of many searches at once: on a live site, or over stored pages."""
+"""Crawling the result pages of many saved searches at once, and exporting the companies found."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.listings import RESULT_PAGE, ListingLayout, name_set, parse_listings, stop_reason
-from hireloom.operators.sites import Site
+from hireloom.operators.fetch_log import never_broadcast
+from hireloom.operators.graphs import follow_from
+from hireloom.operators.listings import PAGE_KEY, RESULT_PAGE, ListingLayout, name_set, parse_listings, stop_reason
+from hireloom.operators.ranking import latest
+from hireloom.operators.sites import ReplayedSite, Site
 from hireloom.operators.skew import lookup
-from hireloom.plans.crawl_reports import follow_next_links
-from hireloom.runtime import counted, stage
+from hireloom.plans.directory import LIST_HEADERS
+from hireloom.runtime import checkpoint, counted, scratch_folder, stage, store
+from hireloom.sources.csv_files import write_csv
 from hireloom.sources.keyed_table import KeyedTable
 from hireloom.sources.tables import SCHEMAS
 
+PAGE_TURN_S = 1
 
-def crawl_searches(starts: DataFrame, site: Site, folder: str, layout: ListingLayout = RESULT_PAGE) -> DataFrame:
-    """Follow the next links from the `url` of each `crawl_id` until its pagination ends.
 
-    A page must have come before its next link is known, so a step fetches one page of each crawl.
-    Returns the pages, which are stored in `folder` step by step, in the form of the
-    `listing_pages` table. A crawl also ends at a page that fails and before a url that it has seen.
+def crawl_searches(starts: DataFrame, site: Site, output: str, layout: ListingLayout = RESULT_PAGE) -> DataFrame:
+    """Follow the next links from the `url` of each `search_id`, and return one row per request.
+
+    A row has the `names` and `links` of its page. The last one of a search has the `stop_reason`:
+    the request `failed`, the page has `no_cards` or `no_next` link, it is a `repeat` of the page
+    before, or its next link would close a `loop`. The pages are stored as the table
+    `listing_pages` of `output`, and each search's companies as a CSV list under `searches`.
     """
-    pages = KeyedTable(starts.sparkSession, folder, SCHEMAS["listing_pages"], ["crawl_id", "page_no"])
-    frontier = starts.select("crawl_id", "url", F.array().cast("array<string>").alias("names_before"))
+    fetch = _replayed_pages if isinstance(site, ReplayedSite) else _live_pages
+    pages = fetch(starts.selectExpr("search_id AS crawl_id", "url"), site, layout)
+    pages = store(pages, f"{output}/listing_pages.parquet")
+    parsed = parse_listings(pages, layout=layout).drop("url")
+    requests = checkpoint(pages.select(*PAGE_KEY, "url").join(parsed, PAGE_KEY, "left"))
+    companies = requests.select(F.col("crawl_id").alias("search_id"), "page_no", F.inline("entries"))
+    write_csv(companies, f"{output}/searches", LIST_HEADERS, ["page_no", "card_no"], apart_by=["search_id"])
+    return _with_stop_reasons(requests)
+
+
+def first_urls(crawls: DataFrame, pages: DataFrame) -> DataFrame:
+    """Where each `search_id` starts: the `url` of the latest first page that any of its runs requested."""
+    order = ["fetched_at", "page_id"]
+    firsts = latest(pages.filter(F.col("page_no") == 1).select("crawl_id", "url", *order), ["crawl_id"], order)
+    return latest(firsts.join(crawls.select("crawl_id", "search_id"), "crawl_id"), ["search_id"], order)
+
+
+def stored_site(pages: DataFrame) -> ReplayedSite:
+    """The site as the stored result pages show it: a url answers with its latest copy that loaded."""
+    loaded = pages.dropna(subset="html").select("url", "fetched_at", "html", F.col("page_id").alias("fetch_id"))
+    return ReplayedSite(loaded.withColumns({"http_status": F.lit(200), "error": F.lit("")}))
+
+
+def _as_pages(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """`requests` with the responses to their urls, in the form of the `listing_pages` table."""
+    return lookup(requests, never_broadcast(responses), ["url"], ["crawl_id"]).select(
+        F.xxhash64(*PAGE_KEY).alias("page_id"),
+        *PAGE_KEY,
+        "url",
+        F.coalesce("fetched_at", F.now()).alias("fetched_at"),
+        F.now().alias("stored_at"),
+        "html",
+    )
+
+
+def _live_pages(starts: DataFrame, site: Site, layout: ListingLayout) -> DataFrame:
+    """A page must have come before its next link is known, so a step fetches one page of each search."""
+    spark = starts.sparkSession
+    pages = KeyedTable(spark, scratch_folder(spark, "pages"), SCHEMAS["listing_pages"], PAGE_KEY)
+    frontier = starts.withColumn("names_before", F.array().cast("array<string>"))
     for page_no in count(1):
         responses = site.fetch(frontier.select("url").distinct())
-        fetched = lookup(frontier, responses, ["url"], ["crawl_id"]).withColumns(
-            {
-                "page_no": F.lit(page_no),
-                "page_id": F.xxhash64("crawl_id", F.lit(page_no)),
-                "fetched_at": F.coalesce("fetched_at", F.now()),
-                "stored_at": F.now(),
-            }
-        )
-        parsed = parse_listings(pages.upsert(fetched), layout=layout).join(frontier.drop("url"), "crawl_id")
+        fetched = pages.upsert(_as_pages(frontier.withColumn("page_no", F.lit(page_no)), responses))
+        parsed = parse_listings(fetched, layout=layout).join(frontier.drop("url"), "crawl_id")
         goes_on = stop_reason(name_set() == F.col("names_before")).isNull() & F.isnotnull("next_url")
         onward = parsed.filter(goes_on).select(
             "crawl_id", F.col("next_url").alias("url"), name_set().alias("names_before")
         )
-        seen = pages.read().filter(F.col("page_no") <= page_no).select("crawl_id", "url")
-        frontier, remaining = counted(onward.join(seen, ["crawl_id", "url"], "left_anti"))
+        frontier, remaining = counted(onward.join(pages.read(), ["crawl_id", "url"], "left_anti"))
         frontier = stage(frontier)
         if not remaining():
             return pages.read()
 
 
-def crawl_stored_searches(crawls: DataFrame, pages: DataFrame, layout: ListingLayout = RESULT_PAGE) -> DataFrame:
-    """Crawl each saved search anew, over the newest copy of each page that any of its runs stored.
+def _replayed_pages(starts: DataFrame, site: ReplayedSite, layout: ListingLayout) -> DataFrame:
+    """All next links are known beforehand, so they are followed without a step per page.
 
-    So a page that failed in the last run is made up for by an earlier one. All next links are
-    known beforehand, and are followed without a step per page.
+    A node is a url together with whether it repeats the page that led to it; one that does leads nowhere.
     """
-    of_search = lookup(pages, crawls.select("crawl_id", "search_id").distinct(), ["crawl_id"], ["page_id"])
-    visited = follow_next_links(of_search.withColumn("crawl_id", F.col("search_id")), pages, layout)
-    return visited.withColumnRenamed("crawl_id", "search_id")
+    known = site.fetch(site.fetches.select("url").distinct())
+    parsed = parse_listings(known.withColumns(dict.fromkeys(["page_id", *PAGE_KEY], F.lit(0))), site.fetches, layout)
+    onward = F.when(stop_reason(F.lit(False)).isNull(), F.col("next_url"))
+    pages = stage(parsed.select("url", name_set().alias("names"), onward.alias("next_url")))
+
+    def arrivals(steps: DataFrame) -> DataFrame:
+        met = lookup(steps.toDF("origin", "url", "before"), pages, ["url"], ["origin"], "left")
+        return met.select("origin", F.expr("struct(url, names <=> before AS repeats)"))
+
+    leaving = pages.dropna(subset="next_url").selectExpr("struct(url, false AS repeats)", "next_url", "names")
+    starting = checkpoint(starts).withColumn("before", F.array().cast("array<string>"))
+    reached = follow_from(arrivals(starting).toDF("walker", "node"), arrivals(leaving).toDF("node", "successor"))
+    requests = stage(reached.groupBy("walker", "node.url").agg(F.min("hop")).toDF("crawl_id", "url", "page_no"))
+    return _as_pages(requests, site.fetch(requests.select("url").distinct()))
+
+
+def _with_stop_reasons(requests: DataFrame) -> DataFrame:
+    hop, nothing = F.col("page_no"), F.array().cast("array<string>")
+    before = requests.select("crawl_id", (hop + 1).alias("page_no"), name_set().alias("names_before"))
+    after = requests.select("crawl_id", (hop - 1).alias("page_no"), F.lit(True).alias("went_on"))
+    repeats = name_set() == F.coalesce("names_before", nothing)
+    reason = F.coalesce(F.when(F.isnull("cards"), "failed"), stop_reason(repeats), F.when(F.isnull("went_on"), "loop"))
+    return (
+        requests.withColumn("has_next", F.isnotnull("next_url"))
+        .join(before, PAGE_KEY, "left")
+        .join(after, PAGE_KEY, "left")
+        .select(
+            F.col("crawl_id").alias("search_id"),
+            hop.alias("hop"),
+            "url",
+            F.coalesce("entries.name", nothing).alias("names"),
+            F.coalesce("entries.url", nothing).alias("links"),
+            reason.alias("stop_reason"),
+        )
+    )

@@ -52,8 +52,10 @@ def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that a new crawl of each saved search visits, with the site played back from all runs."""
-    return live_crawl.crawl_stored_searches(*read_tables(spark, data_dir, "crawls", "listing_pages"))
+    """The requests of a new crawl of each saved search, with the site played back from all stored pages."""
+    crawls, pages = read_tables(spark, data_dir, "crawls", "listing_pages")
+    starts, site = live_crawl.first_urls(crawls, pages), live_crawl.stored_site(pages)
+    return live_crawl.crawl_searches(starts, site, scratch_folder(spark, "searches"))
 
 
 def company_directory(spark: SparkSession, data_dir: str) -> DataFrame:

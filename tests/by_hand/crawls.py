@@ -153,6 +153,16 @@ def follow_next_links(tables):
 @expected
 def crawl_searches(tables):
     search = {run["crawl_id"]: run["search_id"] for run in tables["crawls"]}
-    pages = [dict(p, crawl_id=search[p["crawl_id"]]) for p in tables["listing_pages"] if p["crawl_id"] in search]
-    for row in follow_next_links({"listing_pages": pages}):
-        yield {"search_id": row.pop("crawl_id"), **row}
+    site, requested = {page["url"]: page for page in stored_pages(tables)}, tables["listing_pages"]
+    firsts = [p for p in events(requested, "fetched_at", "page_id") if p["page_no"] == 1 and p["crawl_id"] in search]
+    for search_id, url in {search[page["crawl_id"]]: page["url"] for page in firsts}.items():
+        seen, names, reason = [], [], None
+        while not reason:
+            seen.append(url)
+            page = site.get(url, dict(entries=[], names=[], onward=[]))
+            onward = [*page["onward"], None][0]
+            reason = stop_reason(dict(page, has_next=onward is not None), names) if url in site else "failed"
+            reason = reason or ("loop" if onward in seen else None)
+            found = dict(names=[e["name"] for e in page["entries"]], links=[e["url"] for e in page["entries"]])
+            yield dict(found, search_id=search_id, hop=len(seen), url=url, stop_reason=reason)
+            url, names = onward, page["names"]
