@@ -10,6 +10,7 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hireloom.operators.fetch_log import FETCH_ORDER, failure_reason, is_good, with_latest_fetch
 from hireloom.operators.ordered import number_rows
@@ -31,9 +32,14 @@ class Site(Protocol):
 
 @dataclass(frozen=True)
 class ReplayedSite:
-    """Answers each url with its latest row in a fetch log, as a join and without waiting."""
+    """Answers each url with its latest row in a fetch log, as a join and without waiting.
+
+    With `log_folder`, the responses are appended there as fetches of a run that began at `since`.
+    """
 
     fetches: DataFrame
+    log_folder: str | None = None
+    since: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """The logged response of each url; an error for those that the log lacks."""
@@ -46,9 +52,17 @@ class ReplayedSite:
         )
         unlogged = F.when(_host() == "", "malformed url").otherwise("never fetched")
         error = F.when(F.isnull("fetch_id"), unlogged).otherwise(F.col("error"))
-        return with_latest_fetch(urls, responses).select(
+        answered = with_latest_fetch(urls, responses).select(
             "url", "http_status", "fetched_at", "html", error.alias("error")
         )
+        return self._logged(checkpoint(answered)) if self.log_folder else answered
+
+    def _logged(self, answered: DataFrame) -> DataFrame:
+        fetched_at = F.greatest("fetched_at", F.lit(self.since))
+        stamps = {"fetch_id": F.xxhash64("url", fetched_at), "fetched_at": fetched_at, "stored_at": fetched_at}
+        rows = answered.withColumns(stamps).to(StructType.fromDDL(_LOG_SCHEMA))
+        rows.write.mode("append").parquet(self.log_folder)
+        return answered
 
 
 @dataclass(frozen=True)

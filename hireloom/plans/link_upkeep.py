@@ -1,6 +1,7 @@
 """Keeping company links usable: fetching them, queueing refetches and following moves."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from hireloom.operators.fetch_log import (
 from hireloom.operators.graphs import connected_groups, follow_chains
 from hireloom.operators.ranking import latest
 from hireloom.operators.sites import Site
-from hireloom.operators.skew import lookup, use_all_cores
+from hireloom.operators.skew import id_set, lookup, use_all_cores
 from hireloom.runtime import checkpoint, stage, store
 
 # Browsers give up after this many redirects.
@@ -66,6 +67,48 @@ def refetch_queue(
     return due.dropna(subset="reason").join(failures, "url", "left").fillna(0, "failures")
 
 
+def recrawl(
+    links: DataFrame,
+    fetches: DataFrame,
+    site: Site,
+    fields: Sequence[Field],
+    output: str,
+    started_at: datetime,
+    max_age_days: float = MAX_AGE_DAYS,
+) -> DataFrame:
+    """Request the listed pages that were missing, failed, blank or stale at `started_at`.
+
+    `fetches` is the log that `site` adds its responses to. Every listed url is stored in `profiles`
+    with its `outcome`: `skipped`, `failed`, `new`, `changed` or `unchanged`. A url that is skipped
+    or fails keeps the last profile that showed anything.
+    """
+    fetches, urls = fetches.filter(F.col("fetched_at") < started_at), listed_urls(links)
+    profile, old, new = F.struct(*(field.name for field in fields)), F.col("old"), F.col("new")
+    last = latest(fetches.select("url", *FETCH_ORDER), ["url"], FETCH_ORDER)
+    shown = _last_shown(fetches, fields, urls).select("url", F.col("fetch_id").alias("shown_by"), profile.alias("old"))
+    is_recent = F.col("fetched_at") >= started_at - timedelta(days=max_age_days)
+    skipped = F.coalesce(is_recent & (F.col("fetch_id") == F.col("shown_by")), F.lit(False)).alias("skipped")
+    known = checkpoint(urls.join(last, "url", "left").join(shown, "url", "left").select("url", old, skipped))
+    pages = site.fetch(known.filter("NOT skipped").select("url")).select("url", "html").dropna()
+    fresh = extract_profiles(use_all_cores(pages, known), fields).filter(~is_blank_profile(fields))
+    outcome = F.when(F.col("skipped"), "skipped").when(new.isNull(), "failed").when(old.isNull(), "new")
+    refreshed = known.join(fresh.select("url", profile.alias("new")), "url", "left").select(
+        "url",
+        outcome.when(new != old, "changed").otherwise("unchanged").alias("outcome"),
+        *(F.coalesce(new[field.name], old[field.name], F.lit("")).alias(field.name) for field in fields),
+    )
+    return store(refreshed, f"{output}/profiles")
+
+
+def _last_shown(fetches: DataFrame, fields: Sequence[Field], urls: DataFrame) -> DataFrame:
+    """Each url's latest profile that is not blank. Older pages are parsed only behind a blank one."""
+    current, blank = checkpoint(current_profiles(fetches, fields, urls)), is_blank_profile(fields)
+    good = fetches.filter(is_good()).select("url", *FETCH_ORDER, "html")
+    behind = lookup(good.drop("html"), current.filter(blank).select("url"), ["url"], ["fetch_id"], "left_semi")
+    older = extract_profiles(good.join(id_set(behind, "fetch_id"), "fetch_id", "left_semi"), fields)
+    return latest(current.unionByName(older).filter(~blank), ["url"], FETCH_ORDER)
+
+
 def resolve_redirects(links: DataFrame, fetches: DataFrame, max_hops: int = MAX_REDIRECTS) -> DataFrame:
     """Where each listed url ends up, after how many hops, and how its last fetch there went."""
     target = F.when(has_text("redirect_to"), redirect_target())

@@ -1,5 +1,7 @@
 """Company pages, the profiles extracted from them and the upkeep of their links."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators.extraction import Field, match_fields
@@ -9,10 +11,11 @@ from hireloom.operators.skew import use_all_cores
 from hireloom.plans import estimators, link_upkeep, profile_reports, profiles
 from hireloom.queries import LOADS
 from hireloom.queries.inputs import fetches_and_fields
-from hireloom.runtime import scratch_folder
+from hireloom.runtime import scratch_folder, store
 from hireloom.sources.tables import read_table, read_tables, stream_table
 from hireloom.streaming.companies import newest_profiles
 
+RECRAWL_START = datetime(2025, 6, 1, tzinfo=UTC)
 ARTICLE_FIELDS = (
     Field("heading", "article > h1"),
     Field("menu", "nav > ul > li > a", multi=True),
@@ -27,6 +30,15 @@ def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_upkeep.fetch_pages(links, ReplayedSite(fetches), scratch_folder(spark, "pages"))
 
 
+def recrawl_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshed profiles of a recrawl that starts from the log as it stood at `RECRAWL_START`."""
+    (fetches, fields), output = fetches_and_fields(spark, data_dir), scratch_folder(spark, "recrawl")
+    log = f"{output}/company_pages.parquet"
+    earlier = store(fetches.filter(fetches["fetched_at"] < RECRAWL_START), log)
+    links, site = read_table(spark, data_dir, "company_links"), ReplayedSite(fetches, log, RECRAWL_START)
+    return link_upkeep.recrawl(links, earlier, site, fields, output, RECRAWL_START)
+
+
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every selector finds on every good fetch."""
     return profiles.field_matches(*fetches_and_fields(spark, data_dir))

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import groupby
 from statistics import mean, median
 
@@ -215,6 +215,23 @@ def selector_health(tables):
             )
 
 
+@expected
+def recrawl_companies(tables, start=datetime(2025, 6, 1, tzinfo=UTC)):
+    def usable(fetches) -> list[dict]:
+        return [fetch for fetch in fetches if fetch["profile"] and any(fetch["profile"].values())]
+
+    by_url, nothing = grouped(fetch_log(tables), "url"), {field["field"]: "" for field in tables["profile_fields"]}
+    for url in {link["url"] for link in tables["company_links"] if (link["url"] or "").strip()}:
+        stored = [fetch for fetch in by_url[url] if fetch["fetched_at"].replace(tzinfo=UTC) < start]
+        old, new = ([None, *(f["profile"] for f in usable(some))][-1] for some in (stored, by_url[url][-1:]))
+        if usable(stored[-1:]) and start - stored[-1]["fetched_at"].replace(tzinfo=UTC) <= timedelta(30):
+            yield dict(old, url=url, outcome="skipped")
+        elif not new:
+            yield dict(old or nothing, url=url, outcome="failed")
+        else:
+            yield dict(new, url=url, outcome="new" if not old else "unchanged" if new == old else "changed")
+
+
 @expected
 def refetch_queue(tables):
     log = fetch_log(tables)

@@ -5,7 +5,7 @@ import io
 
 from hireloom.operators.fetch_log import current_pages
 from hireloom.operators.listings import ListingLayout, facet_filter
-from hireloom.operators.sites import LiveSite, PageResponse
+from hireloom.operators.sites import LiveSite, PageResponse, ReplayedSite
 from hireloom.plans import directory, link_upkeep, live_crawl, profiles
 from hireloom.queries.inputs import fetches_and_fields
 from hireloom.sources.tables import read_table, read_tables
@@ -72,6 +72,19 @@ def test_refetch_queue_is_worked_off_into_the_same_log(spark, made_up_dir, journ
     assert tuples(spark.read.parquet(f"{output}/log"), "http_status") == [(200,), (503,)]
 
 
+def test_recrawl_adds_only_the_due_pages_to_its_log(spark, made_up_dir, output):
+    (fetches, fields), start = fetches_and_fields(spark, made_up_dir), made_up.at(86_400 * 59)
+    log, earlier = f"{output}/log", fetches.filter(fetches["fetched_at"] < start)
+    earlier.write.parquet(log)
+    links, site = read_table(spark, made_up_dir, "company_links"), ReplayedSite(fetches, log, start)
+    refreshed = link_upkeep.recrawl(links, spark.read.parquet(log), site, fields, output, start)
+    assert_same(refreshed, companies.recrawl_companies(Tables.of(made_up_dir), start))
+    assert len(set(tuples(refreshed, "outcome"))) == 5
+    added = spark.read.parquet(log).exceptAll(earlier)
+    assert tuples(added, "url") == tuples(refreshed.filter("outcome != 'skipped'"), "url")
+    assert spark.read.parquet(log).count() == earlier.count() + added.count()
+
+
 def test_only_wanted_html_is_shuffled_and_none_is_broadcast(spark, made_up_dir, capsys):
     links, fetches = read_tables(spark, made_up_dir, "company_links", "company_pages")
     profiles.attach_pages(links, current_pages(fetches, links.select("url").distinct())).explain()
@@ -101,8 +114,13 @@ def test_live_crawl_stops_at_a_repeat_a_loop_and_a_failure(spark, journal, outpu
 
     starts = [(n, f"https://{host}.example/1") for n, host in enumerate("abc")]
     site = LiveSite(connect, f"{output}/log", sleep=journal.sleep)
-    starts = spark.createDataFrame(starts, "crawl_id bigint, url string")
-    pages = live_crawl.crawl_searches(starts, site, f"{output}/steps")
+    starts = spark.createDataFrame(starts, "search_id bigint, url string")
+    requests = tuples(live_crawl.crawl_searches(starts, site, output))
+    pages = read_table(spark, output, "listing_pages")
+    assert [request[-1] for request in requests] == [None, "repeat", None, "loop", "failed"]
+    assert tuples(live_crawl.crawl_searches(starts, live_crawl.stored_site(pages), f"{output}/replay")) == requests
+    exported = csv_rows(f"{output}/searches/search_id=1", ["기업명", "링크"])
+    assert exported == [["가", "https://b.example/c/3"], ["나", "https://b.example/c/4"]]
     assert sorted(journal.all("url")) == sorted(served)
     assert tuples(directory.company_directory(pages, output), "crawl_id", "row_no", "url") == [
         (0, 1, "https://a.example/c/1"),
