@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hireloom.operators import quotas
 from hireloom.operators.generation import Writer, usable_questions
 from hireloom.operators.ordered import in_loads
-from hireloom.plans import banks, datasets, run_reports
+from hireloom.plans import bank_runs, banks, datasets, run_reports
 from hireloom.presets import CAPPED, GRADED, GRADED_TARGET, INSTRUCTION
 from hireloom.queries import LOADS
 from hireloom.queries.inputs import load_prompts, replay
@@ -83,6 +83,13 @@ def graded_dataset_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.batch_summary(datasets.read_export(spark, GRADED, f"{output}/records"))
 
 
+def bank_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graded records of every bank, as they come back from the bank's own numbered files."""
+    (questions, prompts, model), output = replay(spark, data_dir, GRADED), scratch_folder(spark, "banks")
+    bank_runs.export_banks(questions, prompts, answer_model=model, feedback_model=model, output=output)
+    return bank_runs.read_bank_exports(spark, output)
+
+
 def incremental_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graded records saved while the questions are read as a stream."""
     _, prompts, model = replay(spark, data_dir, GRADED)

@@ -1,6 +1,7 @@
 """Indented JSON array files, one per batch, named `batch_<number>.json`."""
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterator, Mapping
 
@@ -21,11 +22,11 @@ def with_batch_no(records: DataFrame, size: int) -> DataFrame:
     return records.withColumn("batch_no", F.expr(f"(record_no - 1) div {size} + 1"))
 
 
-def render_batches(records: DataFrame, keys: Mapping[str, str], indent: int) -> DataFrame:
+def render_batches(records: DataFrame, keys: Mapping[str, str], indent: int, *within: str) -> DataFrame:
     """One row per `batch_no` whose `value` is the JSON array of its records, by `record_no`.
 
     `keys` maps the columns to export to their JSON keys. Non-ASCII text is not escaped. The
-    batch size bounds what is gathered for a file.
+    batch size bounds what is gathered for a file. Batches are counted apart for the columns `within`.
     """
     outer, inner = " " * indent, " " * 2 * indent
     members = []
@@ -34,18 +35,21 @@ def render_batches(records: DataFrame, keys: Mapping[str, str], indent: int) ->
         label = f"{inner}{json.dumps(key, ensure_ascii=False)}: "
         members.append(F.concat(F.lit(label), F.substring(listed, 2, F.length(listed) - 2)))
     record = F.concat(F.lit(outer + "{\n"), F.concat_ws(",\n", *members), F.lit(f"\n{outer}}}"))
-    rendered = records.select("batch_no", F.struct("record_no", record.alias("text")).alias("record"))
+    rendered = records.select(*within, "batch_no", F.struct("record_no", record.alias("text")).alias("record"))
     body = F.array_join(F.sort_array(F.collect_list("record"))["text"], ",\n")
     return (
-        rendered.repartition(task_count(records.sparkSession), "batch_no")
-        .groupBy("batch_no")
+        rendered.repartition(task_count(records.sparkSession), *within, "batch_no")
+        .groupBy(*within, "batch_no")
         .agg(F.concat(F.lit("[\n"), body, F.lit("\n]")).alias("value"))
     )
 
 
-def write_batches(batches: DataFrame, folder: str) -> None:
-    """Overwrite `folder` with rendered batches. `_SUCCESS` appears once all of them are there."""
-    _write(batches, folder, "overwrite")
+def write_batches(batches: DataFrame, folder: str, prefix: Column | str = "") -> None:
+    """Overwrite `folder` with rendered batches. `_SUCCESS` appears once all of them are there.
+
+    `prefix` goes before each file's name, and may name a subfolder.
+    """
+    _write(batches, folder, "overwrite", prefix)
 
 
 def complete_batches(batches: DataFrame, folder: str) -> None:
@@ -63,7 +67,7 @@ def complete_batches(batches: DataFrame, folder: str) -> None:
     _write(batches, folder, "append")
 
 
-def _write(batches: DataFrame, folder: str, mode: str) -> None:
+def _write(batches: DataFrame, folder: str, mode: str, prefix: Column | str = "") -> None:
     """Spark's writers choose their own file names, so the tasks write the files inside an empty write.
 
     A file gets its name only when it is whole, and a task that runs twice writes the same bytes.
@@ -74,15 +78,16 @@ def _write(batches: DataFrame, folder: str, mode: str) -> None:
     def write_files(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = filesystem.in_task(location)
         for some in rows:
-            for number, array in zip(some["batch_no"].to_pylist(), some["value"]):
-                unfinished = f"{path}/.{uuid.uuid4().hex}"
+            for name, array in zip(some["name"].to_pylist(), some["value"]):
+                unfinished, finished = f"{path}/.{uuid.uuid4().hex}", f"{path}/{name}"
+                files.create_dir(posixpath.dirname(finished))
                 with files.open_output_stream(unfinished) as file:
                     file.writelines([array.as_buffer(), b"\n"])
-                files.move(unfinished, f"{path}/batch_{number}.json")
+                files.move(unfinished, finished)
             yield some[:0]
 
-    batches = batches.select("batch_no", "value")
-    writer = batches.mapInArrow(write_files, batches.schema).write.partitionBy("batch_no")
+    batches = batches.select(F.format_string("%sbatch_%d.json", F.lit(prefix), "batch_no").alias("name"), "value")
+    writer = batches.mapInArrow(write_files, batches.schema).write.partitionBy("name")
     writer.mode(mode).option("partitionOverwriteMode", "static").text(folder)
 
 
@@ -100,3 +105,13 @@ def read_batches(
     schema = ", ".join(f"`{key}` {types[column]}" for column, key in keys.items())
     reader = spark.read.schema(schema).options(pathGlobFilter=_FILES, multiLine=True, mode="FAILFAST")
     return reader.json(filesystem.literal(folder)).select("*", _batch_no()).toDF(*keys, "batch_no")
+
+
+def read_arrays(spark: SparkSession, folder: str, keys: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
+    """Likewise for all `*.json` files of a tree, with each record's `file` and its `position` there, from 1."""
+    members = ", ".join(f"`{key}`: {types[column]}" for column, key in keys.items())
+    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    records = reader.text(filesystem.literal(folder), wholetext=True).select(
+        "_metadata.file_path", F.posexplode(F.from_json("value", f"array<struct<{members}>>", {"mode": "FAILFAST"}))
+    )
+    return records.select("file_path", F.col("pos") + 1, "col.*").toDF("file", "position", *keys)

@@ -3,6 +3,7 @@
 import json
 import os
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -11,7 +12,7 @@ from hireloom.operators.generation import INSTRUCTION_TEXT, Writer
 from hireloom.operators.hosted_model import HostedModel, ModelRequest, ModelResponse
 from hireloom.operators.models import ReplayedModel
 from hireloom.operators.quotas import fill_quota, run_waves
-from hireloom.plans import datasets, run_reports
+from hireloom.plans import bank_runs, datasets, run_reports
 from hireloom.presets import CAPPED, GRADED, INSTRUCTION, Prompts, Template
 from hireloom.queries.inputs import replay
 from hireloom.sources.tables import read_table
@@ -114,6 +115,19 @@ def test_graded_run_stops_at_its_target(spark, service, output):
     assert (dataset.shortfall, max(service.requests())) == (0, "3:graded:1:1:feedback")
 
 
+def test_each_bank_stops_at_its_target_and_gets_its_own_files(spark, service, output):
+    rows = [(1, 7, "blocked"), (2, 7, "b"), (3, 8, "c"), (4, 7, "d"), (5, 7, "e"), (6, 9, " ")]
+    questions = spark.createDataFrame(rows, "question_id bigint, bank_id bigint, question string")
+    parrot = HostedModel(connect_to_parrot, sleep=lambda seconds: None)
+    report = bank_runs.export_banks(questions, PROMPTS, service.model(), parrot, output, target=5)
+    assert tuples(report) == [(7, 5, 5, 0), (8, 4, 4, 0), (9, 0, 0, 0)]
+    assert (len(service.requests()), max(service.requests())) == (4 + 5 + 4, "4:graded:1:1:answer")
+    files = sorted(Path(output, "records").rglob("*.json"))
+    assert [path.parts[-2:] for path in files] == [(f"bank_id={n}", "feedback_data_batch_1.json") for n in (7, 8)]
+    first = json.loads(files[0].read_bytes())
+    assert [row["질문"] for row in first] == list("bbbbd") and all(ANSWER in row["피드백"] for row in first)
+
+
 def test_run_after_an_outage_makes_up_for_it_and_pays_for_nothing_twice(spark, service, output):
     questions = bank(spark, "a", "b")
     overloaded = service.model(connect_for_feedback=lambda: lambda request: ModelResponse(http_status=429))
