@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,9 @@ from hireloom.operators.listings import RESULT_PAGE, ListingLayout, facet_filter
 from hireloom.operators.local_model import DocumentModel, InProcessModel, ReplayedReplies
 from hireloom.operators.models import Model, ReplayedModel, StoredReplies
 from hireloom.operators.quotas import MAX_ROUNDS
-from hireloom.operators.sites import LiveSite, ReplayedSite
+from hireloom.operators.sites import HOST_PAUSE_S, LiveSite, ReplayedSite
 from hireloom.plans import (
+    bank_runs,
     banks,
     datasets,
     directory,
@@ -29,6 +30,7 @@ from hireloom.plans import (
 from hireloom.presets import CAPPED, GRADED, INSTRUCTION, PAUSE_S, Prompts
 from hireloom.queries.catalog import QUERIES
 from hireloom.runtime import build_session, store
+from hireloom.sources import filesystem
 from hireloom.sources.csv_files import write_csv
 from hireloom.sources.document_folders import read_document_folder
 from hireloom.sources.tables import read_table, stream_table
@@ -45,7 +47,7 @@ _OPTIONS = {
     "stream": {"choices": ["records", "pairs", "health", "lists", "profiles", "resumes", "scans"]},
     "subject": {"choices": ["levels", "categories", "salaries"]},
     "requests": {"help": "Parquet table with the request key, prompt, temperature and max_tokens"},
-    "starts": {"help": "Parquet table with the crawl_id and first url of each search"},
+    "starts": {"help": "Parquet table with the search_id and first url of each search"},
     "--bank": {"help": "CSV file or folder of questions, in place of the questions table"},
     "--links": {"help": "CSV file or folder of names and links, in place of the company_links table"},
     "--folder": {"help": "folder tree of documents, in place of the resume_files table"},
@@ -60,6 +62,7 @@ _OPTIONS = {
     "--max-rounds": {"type": int, "default": MAX_ROUNDS, "help": "how often a live model is asked for what is missing"},
     "--target": {"type": int, "help": "stop at this many records"},
     "--since": {"type": datetime.fromisoformat, "help": "carry on the live run that began at this time"},
+    "--max-age-days": {"type": float, "default": link_upkeep.MAX_AGE_DAYS, "help": "when a page is stale"},
     "--selectors": {"nargs": 3, "metavar": ("CARD", "LINK", "NEXT"), "help": "the layout of a result page"},
     "--cap": {"type": int, "default": CAPPED.cap, "help": "records in all"},
     "--levels": {"type": int, "nargs": "+", "default": GRADED.levels, "help": "quality levels, 1 to 4"},
@@ -77,6 +80,8 @@ class Run:
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark, self.options, self.output = spark, options, options.output
+        self.started_at = getattr(options, "since", None) or datetime.now(UTC)
+        self.fetch_log = f"{self.output}/company_pages.parquet"
 
     def table(self, name: str, read: Callable = read_table) -> DataFrame:
         """An input table."""
@@ -128,12 +133,11 @@ class Run:
         load = self.options.model
         return InProcessModel(load) if load else ReplayedReplies(self.table("resume_replies"))
 
-    def site(self) -> LiveSite | ReplayedSite:
+    def site(self, pause_s: float = HOST_PAUSE_S) -> LiveSite | ReplayedSite:
         """The live site, logging into the output folder, or else the replay of the fetch log."""
         if not self.options.fetcher:
             return ReplayedSite(self.table("company_pages"))
-        resumed = {"since": self.options.since} if self.options.since else {}
-        return LiveSite(self.options.fetcher, f"{self.output}/company_pages.parquet", **resumed)
+        return LiveSite(self.options.fetcher, self.fetch_log, pause_s, since=self.started_at)
 
     def layout(self) -> ListingLayout:
         """The selectors of a result page."""
@@ -187,6 +191,13 @@ def _graded(run: Run) -> None:
     datasets.graded_dataset(run.questions(), run.prompts(), run.model(), run.output, **wanted)
 
 
+@_command("banks", "--target", *_MODEL)
+def _banks(run: Run) -> None:
+    """Export the graded records of every bank into a folder of its own."""
+    model = run.model()
+    bank_runs.export_banks(run.table("questions"), run.prompts(), model, model, run.output, run.options.target)
+
+
 @_command("continue-graded", "--bank", "--up-to-question", *_MODEL)
 def _continue_graded(run: Run) -> None:
     """Carry on a graded export, keeping its stored replies and finished files."""
@@ -211,10 +222,9 @@ def _select(run: Run) -> None:
 
 @_command("search", "starts", "--selectors", *_SITE)
 def _search(run: Run) -> None:
-    """Fetch the result pages of searches until their pagination ends."""
+    """Fetch the result pages of searches until their pagination ends, and export their companies."""
     starts = run.spark.read.parquet(run.options.starts)
-    pages = live_crawl.crawl_searches(starts, run.site(), f"{run.output}/steps", run.layout())
-    store(pages, f"{run.output}/listing_pages.parquet")
+    live_crawl.crawl_searches(starts, run.site(live_crawl.PAGE_TURN_S), run.output, run.layout())
 
 
 @_command("directory", "--selectors")
@@ -235,11 +245,13 @@ def _fetch(run: Run) -> None:
     link_upkeep.fetch_pages(run.links(), run.site(), run.output)
 
 
-@_command("refetch", "--links", *_SITE)
-def _refetch(run: Run) -> None:
-    """Fetch again the listed pages that are missing, failed, blank or stale."""
-    due = link_upkeep.refetch_queue(run.links(), run.table("company_pages"), run.fields())
-    link_upkeep.fetch_pages(due, run.site(), run.output)
+@_command("recrawl", "--links", "--max-age-days", *_SITE)
+def _recrawl(run: Run) -> None:
+    """Fetch the missing, failed, blank and stale pages into the output's log, and refresh the profiles."""
+    if not filesystem.exists(run.spark, run.fetch_log):
+        store(run.table("company_pages"), run.fetch_log)
+    inputs = (run.links(), read_table(run.spark, run.output, "company_pages"), run.site(), run.fields())
+    link_upkeep.recrawl(*inputs, run.output, run.started_at, run.options.max_age_days)
 
 
 @_command("profiles", "--links")

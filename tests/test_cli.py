@@ -9,7 +9,7 @@ from hireloom.operators.generation import first_attempts, with_prompts
 from hireloom.presets import ANSWER, CAPPED
 from tests import made_up
 from tests.stand_ins import PROMPTS, bank
-from tests.support import batch_files, exported, part_files, tuples, write_table
+from tests.support import exported, part_files, tuples, write_table
 
 
 @pytest.mark.parametrize(
@@ -24,7 +24,8 @@ from tests.support import batch_files, exported, part_files, tuples, write_table
         "directory": ["links"],
         "lists": ["lists"],
         "fetch": ["pages"],
-        "refetch": ["pages"],
+        "recrawl --since 2025-01-31T00:00Z": ["company_pages.parquet", "profiles"],
+        "banks --target 3": ["records", "rejected", "report"],
         "history": ["history"],
         "learn categories": ["predictions", "report"],
         "crawl-to-profiles": ["links", "profiles", "rejected"],
@@ -41,7 +42,7 @@ def test_command_on_tables(spark, made_up_dir, output, command, folders):
     main([*command.split(), "--tables", made_up_dir, "--output", output])
     assert sorted(path.name for path in Path(output).iterdir()) == folders
     for name in set(folders) - {"checkpoint"}:
-        assert (batch_files if name == "records" else part_files)(f"{output}/{name}")
+        assert any(Path(output, name).rglob("*batch_1.json" if name == "records" else "part-*"))
 
 
 def test_dataset_from_a_csv_bank(spark, tmp_path, output):
@@ -84,7 +85,7 @@ def test_live_calls_leave_a_log_that_other_commands_read(spark, tmp_path, output
 
 
 def test_live_search_leaves_pages_that_other_commands_read(spark, tmp_path, output):
-    starts = spark.createDataFrame([(1, made_up.SITE)], "crawl_id bigint, url string")
+    starts = spark.createDataFrame([(1, made_up.SITE)], "search_id bigint, url string")
     starts.write.parquet(str(tmp_path / "starts"))
     live = ["--fetcher", "tests.stand_ins:connect_to_one_page_site"]
     main(["search", str(tmp_path / "starts"), *live, "--output", output])
