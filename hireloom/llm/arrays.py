@@ -1,6 +1,6 @@
 """Ragged arrays inside a task: many lists as one flat NumPy array and the bounds between them."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 # Texts are worked on in chunks of about this size, which bounds the memory of a Python worker.
 CHUNK_BYTES = 4 << 20
+_PORTION_BYTES = 512 << 10
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -63,8 +64,27 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """`batches` cut between rows, so that their `text` columns hold about `limit` bytes at most."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        yield from (batch[rows] for rows in portions(sizes, limit))
+        yield from (batch[rows] for rows in portions(_sizes(batch["text"]), limit))
+        release_memory()
+
+
+def by_portion(
+    lists_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], texts: pa.Array | pa.ChunkedArray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The values and lengths that `lists_of` gives for `texts`, with its working arrays kept small."""
+    parts = [lists_of(texts[rows]) for rows in portions(_sizes(texts), _PORTION_BYTES)] or [lists_of(texts)]
+    values, lengths = map(np.concatenate, zip(*parts))
+    return values, lengths
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy each keep their own, and a worker outlives its tasks."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
+
+
+def _sizes(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
 def to_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hireloom.llm.arrays import bounds_of, distinct, from_binaries, text_chunks, to_binaries
+from hireloom.llm.arrays import bounds_of, distinct, from_binaries, release_memory, text_chunks, to_binaries
 from hireloom.llm.bm25 import MAX_SHARD_BYTES, CorpusStatistics, ShardIndex
 from hireloom.llm.corpus import dealt_evenly, document_texts
 from hireloom.llm.tokenization import ID_TYPE, Vocabulary
@@ -51,6 +51,7 @@ def pack_by_retrieval(
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
         ids, bounds = tokens.value.encode(shard["text"], end_id)
+        release_memory()
         order = _retrieval_order(ShardIndex(shard["text"], corpus.value), np.diff(bounds).tolist(), window)
         doc_ids = shard["doc_id"].to_numpy()[order]
         return _pieces(doc_ids, to_binaries(ids, bounds).take(order), shard["shard"][0].as_py(), window)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.llm.arrays import bounds_of, from_binaries, mix, owners, places_in, ranges, runs, to_binaries
+from hireloom.llm.arrays import bounds_of, by_portion, from_binaries, mix, owners, places_in, ranges, runs, to_binaries
 from hireloom.llm.corpus import dealt_evenly
 from hireloom.llm.words import AT_WHITE_SPACE, hashed_words
 from hireloom.runtime import ship_package
@@ -47,6 +47,10 @@ def ranked_sets(texts: DataFrame, width: int, threshold: Fraction, batch_bytes:
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending, distinct shingle hashes of each text, end to end, and how many each text has."""
+    return by_portion(lambda some: _shingle(some, width), texts)
+
+
+def _shingle(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     words, n_words = hashed_words(texts, AT_WHITE_SPACE)
     # A text of fewer words is padded to one shingle.
     padding = np.where(n_words > 0, np.maximum(width - n_words, 0), 0)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from hireloom.llm.arrays import from_binaries, mix
+from hireloom.llm.arrays import by_portion, from_binaries, mix
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -28,6 +28,10 @@ def hashed_words(texts: pa.Array | pa.ChunkedArray, splitting: bytes) -> tuple[n
 
     `splitting` is one of the rules above. A null text has no words.
     """
+    return by_portion(lambda some: _hash_words(some, splitting), texts)
+
+
+def _hash_words(texts: pa.Array | pa.ChunkedArray, splitting: bytes) -> tuple[np.ndarray, np.ndarray]:
     raw, bounds = from_binaries(texts, np.uint8)
     text = np.insert(raw, bounds, _SPACE).tobytes().translate(splitting) + b" " * 8
     inside = np.frombuffer(text, np.uint8) != _SPACE
