@@ -68,7 +68,8 @@ class ToxicityModel:
         lexicon = _learn_lexicon(examples, base_rate)
         described = examples.select("label", "fold", _features(spark, lexicon, F.col("fold")))
         described = stage(described.repartition(count // _ROWS_PER_TRAINING_TASK + 1))
-        boosting = GBTClassifier(maxIter=trees, maxDepth=depth, minInstancesPerNode=5, seed=0)
+        # Most features are 0 in most texts, so it takes many bins to place splits among the others.
+        boosting = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=256, minInstancesPerNode=5, seed=0)
         boosted = boosting.fit(described.filter(fitting))
         # The two ends keep the curve defined, however few examples there are.
         ends = spark.range(0, 2, 1, 1).selectExpr("double(id) AS raw", "double(id) AS label")
