@@ -2,6 +2,7 @@
 
 The loops here take a number of passes that grows with the logarithm of the longest chain. Each
 pass is a stored table in the shared folder, so lineage stays short and survives lost executors.
+Its rows are counted while they are written, so looking for hot keys takes no count of its own.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hireloom.operators.ordered import OrderedGroups, max_before
 from hireloom.operators.skew import lookup, measure
-from hireloom.runtime import checkpoint, counted, stage
+from hireloom.runtime import checkpoint, counted, stage, stage_counted
 
 
 def follow_chains(links: DataFrame, max_hops: int) -> DataFrame:
@@ -17,11 +18,12 @@ def follow_chains(links: DataFrame, max_hops: int) -> DataFrame:
 
     Where the chain is longer than `max_hops`, as in a loop, `hops` is some greater number.
     """
-    jumps, reach = stage(links.select("source", "target", F.lit(1).alias("hops"))), 1
+    jumps, total = stage_counted(links.select("source", "target", F.lit(1).alias("hops")))
+    reach = 1
     while reach <= max_hops:
         reach *= 2
         onward = jumps.toDF("target", "beyond", "more")
-        doubled = lookup(jumps, onward, ["target"], ["source"], "left").select(
+        doubled = lookup(jumps, onward, ["target"], ["source"], "left", total=total).select(
             "source",
             F.coalesce("beyond", "target").alias("target"),
             (F.col("hops") + F.zeroifnull("more")).alias("hops"),
@@ -38,17 +40,21 @@ def follow_from(starts: DataFrame, links: DataFrame) -> DataFrame:
 
     `links` has one `successor` per `node`, and walkers may share nodes. Each pass doubles the walks.
     """
-    reached, jumps, span = stage(starts.select("walker", "node", F.lit(1).alias("hop"))), stage(links), 1
+    reached, n_reached = stage_counted(starts.select("walker", "node", F.lit(1).alias("hop")))
+    jumps, n_jumps = stage_counted(links)
+    span = 1
     while True:
-        further = lookup(reached, jumps, ["node"], ["walker"]).select("walker", "successor", F.col("hop") + span)
+        further = lookup(reached, jumps, ["node"], ["walker"], total=n_reached)
+        further = further.select("walker", "successor", F.col("hop") + span)
         span *= 2
         grown = reached.union(further).groupBy("walker", "node").agg(F.min("hop").alias("hop"))
         grown, unfinished = counted(grown, F.col("hop") == span)
-        reached = stage(grown)
+        reached, n_reached = stage_counted(grown)
         if not unfinished():
             return reached
         onward = jumps.selectExpr("node AS successor", "successor AS beyond")
-        jumps = stage(lookup(jumps, onward, ["successor"], ["node"]).selectExpr("node", "beyond AS successor"))
+        doubled = lookup(jumps, onward, ["successor"], ["node"], total=n_jumps)
+        jumps, n_jumps = stage_counted(doubled.selectExpr("node", "beyond AS successor"))
 
 
 def walk(nodes: DataFrame, group: str, node: str, start: int) -> DataFrame:
@@ -59,23 +65,24 @@ def walk(nodes: DataFrame, group: str, node: str, start: int) -> DataFrame:
     taken in one step. A run has its `head` at the start or where a jump lands, and ends at a jump
     or the next head.
     """
-    nodes = stage(nodes)
+    nodes, n_nodes = stage_counted(nodes)
     number, key = F.col(node), [group, "head"]
     jumps = ~F.col("successor").eqNullSafe(number.cast("bigint") + 1)
     landings = nodes.filter(jumps).select(group, F.col("successor").alias(node)).distinct()
     marked = nodes.join(landings.withColumn("head", number), [group, node], "left").withColumn(
         "head", F.when(number == start, number).otherwise(F.col("head"))
     )
-    marked = OrderedGroups(nodes, [group], [node]).annotate(
+    marked = OrderedGroups(nodes, [group], [node], n_nodes).annotate(
         marked, last_head=max_before(F.col("head")), last_jump=max_before(F.when(jumps, number))
     )
     members = marked.withColumn("head", F.coalesce("head", "last_head")).dropna(subset="head")
-    members = checkpoint(members.filter(F.isnull("last_jump") | (F.col("last_jump") < F.col("head"))))
+    members, n_members = counted(members.filter(F.isnull("last_jump") | (F.col("last_jump") < F.col("head"))))
+    members = checkpoint(members)
     runs = members.groupBy(*key).agg(
         F.max_by("successor", node).alias("successor"), F.count("*").alias("length")
     )
     hop = (F.col("hops_before") + (number - F.col("head")) + 1).cast("int")
-    return lookup(members, _reached_runs(stage(runs), group, start), key, [node]).select(
+    return lookup(members, _reached_runs(runs, group, start), key, [node], total=n_members()).select(
         *nodes.columns, hop.alias("hop")
     )
 
@@ -83,6 +90,7 @@ def walk(nodes: DataFrame, group: str, node: str, start: int) -> DataFrame:
 def _reached_runs(runs: DataFrame, group: str, start: int) -> DataFrame:
     """The `hops_before` each run that a walk reaches; every pass doubles the runs spanned by a step."""
     key, hops, length = [group, "head"], F.col("hops_before"), F.col("length")
+    runs, n_runs = stage_counted(runs)
     first = runs.filter(F.col("head") == start)
     reached, span = first.select(*key, F.lit(0).alias("hops_before"), F.lit(1).alias("place")), 1
     while True:
@@ -96,8 +104,8 @@ def _reached_runs(runs: DataFrame, group: str, start: int) -> DataFrame:
         if not unfinished():
             return reached.drop("place")
         onward = runs.toDF(group, "successor", "beyond", "more")
-        doubled = lookup(runs, onward, [group, "successor"], ["head"])
-        runs = stage(doubled.select(*key, "beyond", length + F.col("more")).toDF(*runs.columns))
+        doubled = lookup(runs, onward, [group, "successor"], ["head"], total=n_runs)
+        runs, n_runs = stage_counted(doubled.select(*key, "beyond", length + F.col("more")).toDF(*runs.columns))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -109,7 +117,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     one, other = links.columns
     pairs = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour"))
     node, neighbour, least = F.col("node"), F.col("neighbour"), F.col("least")
-    edges = stage(pairs.filter(node != neighbour).distinct())
+    edges, n_edges = stage_counted(pairs.filter(node != neighbour).distinct())
     while True:
         both_ways = edges.union(edges.select(neighbour, node))
         minima = both_ways.groupBy(node).agg(
@@ -120,11 +128,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
         minima = stage(minima).drop("degree")
         if not unsettled():
             return minima
-        spread = measure(both_ways, ["node"])
+        spread = measure(both_ways, ["node"], total=2 * n_edges)
         large = spread.join(both_ways.filter(neighbour > node), minima, ["neighbour"]).select(
             neighbour.alias("node"), least.alias("neighbour")
         )
         lowest = large.groupBy(node).agg(F.min(neighbour).alias("least"))
         moved = F.when(neighbour == least, node).otherwise(neighbour)
         small = spread.join(large, lowest, ["neighbour"]).select(moved, least)
-        edges = stage(small.toDF("node", "neighbour").distinct())
+        edges, n_edges = stage_counted(small.toDF("node", "neighbour").distinct())

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.runtime import counted, stage, task_count
+from hireloom.runtime import stage_counted, task_count
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 8192
@@ -102,14 +102,16 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     guide: DataFrame | None = None,
+    total: int | None = None,
 ) -> DataFrame:
     """Join `facts` to `details`, which has few rows per key, splitting the keys that are hot.
 
     The facts of a hot key are spread by the columns `spread_by`; all other rows join as they are.
     `guide` is a cheaper table to find hot keys in, such as the scan that `facts` comes from.
-    `how` is any join that follows the left side.
+    `total` is the number of rows there, which saves counting them. `how` is any join that follows
+    the left side.
     """
-    return measure(facts if guide is None else guide, on).join(facts, details, spread_by, how)
+    return measure(facts if guide is None else guide, on, total=total).join(facts, details, spread_by, how)
 
 
 def id_set(rows: DataFrame, column: str) -> DataFrame:
@@ -117,9 +119,8 @@ def id_set(rows: DataFrame, column: str) -> DataFrame:
 
     If they are few enough, they are broadcast, so that the wide rows stay where they are read.
     """
-    ids, count = counted(rows.select(column))
-    ids = stage(ids)
-    return F.broadcast(ids) if count() <= MAX_BROADCAST_IDS else ids
+    ids, count = stage_counted(rows.select(column))
+    return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
 
 
 def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:

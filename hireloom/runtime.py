@@ -99,6 +99,12 @@ def counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, Ca
     return rows.observe(seen, total.alias("rows")), lambda: seen.get["rows"]
 
 
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The `stage` of `rows`, and how many they are."""
+    rows, count = counted(rows)
+    return stage(rows), count()
+
+
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -2,15 +2,30 @@
 
 from random import Random
 
+import pytest
+
 from hireloom.operators import graphs
 from tests.support import tuples
 
 
+@pytest.fixture(autouse=True)
+def no_pass_that_only_counts(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("a table was read only to count it"))
+
+
 def test_chains_end_exactly_at_the_limit(spark):
     links = [(n, n - 1) for n in range(1, 12)] + [(20, 21), (21, 20)]
     chains = graphs.follow_chains(spark.createDataFrame(links, "source int, target int"), max_hops=8)
     assert tuples(chains.filter("hops <= 8")) == [(n, 0, n) for n in range(1, 9)]
-    assert chains.count() == len(links)
+    assert len(tuples(chains)) == len(links)
+
+
+def test_walkers_share_nodes_and_end_before_loops(spark, split_small_groups):
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (4, 2)], "node int, successor int")
+    starts = spark.createDataFrame([("a", 1), ("b", 4), ("c", 9)], "walker string, node int")
+    walks = {"a": [1, 2, 3, 4], "b": [4, 2, 3], "c": [9]}
+    expected = [(walker, node, hop) for walker, nodes in walks.items() for hop, node in enumerate(nodes, 1)]
+    assert tuples(graphs.follow_from(starts, links)) == sorted(expected)
 
 
 def test_walks_follow_skips_and_end_before_loops(spark, split_small_groups):
