@@ -22,7 +22,7 @@ from hireloom.llm.shingle_sets import ranked_sets
 from hireloom.llm.token_groups import Member, TokenGroup, least_linked, partition
 from hireloom.operators.graphs import connected_groups
 from hireloom.operators.ordered import in_order
-from hireloom.operators.skew import lookup, measure
+from hireloom.operators.skew import Distribution, lookup, measure
 from hireloom.runtime import counted, stage
 
 _IDS = pa.list_(pa.int64())
@@ -104,6 +104,21 @@ def similar_pairs(
     return members, meetings.mapInArrow(compare, "class_id bigint, other_id bigint, jaccard double")
 
 
+def link_counts(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """From the two tables of `similar_pairs`: `doc_id`, `class_id` and `n_links` of every document.
+
+    A document links with its copies and with all members of the classes that its own links with.
+    They are counted by the sizes of the classes, so no pair of documents is formed.
+    """
+    members, pairs = stage(members), stage(pairs.select("class_id", "other_id"))
+    sizes = members.groupBy("class_id").agg(F.count("*").alias("size"))
+    both_ways = pairs.union(pairs.select("other_id", "class_id"))
+    partners = lookup(both_ways, sizes.toDF("other_id", "size"), ["other_id"], ["class_id"])
+    reached = partners.select("class_id", "size").union(sizes.select("class_id", F.col("size") - 1))
+    totals = reached.groupBy("class_id").agg(F.sum("size").alias("n_links"))
+    return lookup(members, totals, ["class_id"], ["doc_id"]).select("doc_id", "class_id", "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """`docs`, with all their columns, reduced to the document with the least id of each component."""
     components = similarity_components(docs, shingle_words, threshold)
@@ -162,11 +177,14 @@ def _components_of_roots(groups: DataFrame, threshold: Fraction) -> DataFrame:
 
     First the groups of a token meet only its most typical group, the hub, which joins up a family
     of copies at a linear cost. Then all groups of a token that are still apart meet each other.
+    All groups of a family have the same rare tokens, so the tokens of a large one are salted.
     """
-    entries = stage(_shared_entries(groups))
+    matrix = _matrix(groups)
+    by_token = measure(matrix, ["token"])
+    entries = stage(_shared_entries(matrix, by_token))
     with_hubs = entries.select("group_id", F.col("hub").alias("target_id")).distinct()
     known = connected_groups(_links(with_hubs, groups, threshold))
-    further, found = counted(_links(_still_apart(entries, groups, known), groups, threshold))
+    further, found = counted(_links(_still_apart(entries, groups, known, by_token), groups, threshold))
     further = stage(further)
     return connected_groups(known.union(further)) if found() else known
 
@@ -180,16 +198,15 @@ def _matrix(groups: DataFrame) -> DataFrame:
     return indexed.union(probing)
 
 
-def _shared_entries(groups: DataFrame) -> DataFrame:
+def _shared_entries(matrix: DataFrame, by_token: Distribution) -> DataFrame:
     """The entries of the matrix whose token another group, the token's `hub`, indexes."""
-    matrix = _matrix(groups)
     typical = F.min(F.when(F.col("indexes"), F.struct("fewest_own", "group_id")))["group_id"]
     hubs = matrix.groupBy("token").agg(typical.alias("hub"), F.count("*").alias("groups"))
-    entries = matrix.join(hubs.filter("groups > 1"), "token").filter("group_id != hub")
+    entries = by_token.join(matrix, hubs.filter("groups > 1"), ["group_id"]).filter("group_id != hub")
     return entries.select("token", "group_id", "indexes", "hub")
 
 
-def _still_apart(entries: DataFrame, groups: DataFrame, known: DataFrame) -> DataFrame:
+def _still_apart(entries: DataFrame, groups: DataFrame, known: DataFrame, by_token: Distribution) -> DataFrame:
     """The pairs of groups that share a token, unless all their members are in one component already.
 
     Groups are paired with the other sides of a token and only then with the groups on those sides,
@@ -206,7 +223,8 @@ def _still_apart(entries: DataFrame, groups: DataFrame, known: DataFrame) -> Dat
     )
     sided = stage(entries.join(sides, "group_id"))
     targets = sided.filter("indexes").selectExpr("token", "side AS target_side", "group_id AS target_id")
-    facing = sided.join(targets.drop("target_id").distinct(), "token").filter("side != target_side")
+    facing = by_token.join(sided, targets.drop("target_id").distinct(), ["group_id"]).filter("side != target_side")
+    # Either input may be the hot one here. Both are plain shuffles, which adaptive execution splits.
     return _each_pair_once(facing.join(targets, ["token", "target_side"]))
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from hireloom.llm import jaccard_join, queries
-from hireloom.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
+from hireloom.llm.jaccard_join import drop_near_duplicates, link_counts, similar_pairs, similarity_components
 from hireloom.llm.token_groups import Member, TokenGroup
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents, prose, texts_by_id
 from tests.support import assert_same, by_sql, tuples
@@ -70,6 +70,12 @@ def test_pairs_are_all_links_between_different_sets(spark):
     ]
     assert tuples(pairs) == [link for link in links if link[2] >= 0.75]
 
+    def linked(one: int, other: int) -> bool:
+        common = len(sets[one] & sets[other])
+        return one != other and common > 0 and common >= 0.75 * (len(sets[one]) + len(sets[other]) - common)
+
+    assert tuples(link_counts(members, pairs)) == [(n, classes[n], sum(linked(n, m) for m in sets)) for n in sets]
+
 
 def test_a_tie_links_and_the_least_id_stays_with_its_columns(spark):
     words = [f"w{number}" for number in range(14)]
@@ -97,6 +103,22 @@ def test_a_large_family_is_joined_without_comparing_all_its_groups(spark, monkey
     assert sum(compared) < 4 * groups
 
 
+def test_the_tokens_of_a_large_family_are_salted_and_lose_no_link(spark, monkeypatch, split_small_groups):
+    base, measured, shared_entries = prose(random.Random(0), 14), [], jaccard_join._shared_entries
+    # The shortened texts link with the family in a chain, or miss it narrowly.
+    texts = [base] * 400 + [base[start:end] for start, end in combinations(range(15), 2) if end - start > 5]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+
+    def watching(matrix, by_token):
+        measured.append(by_token)
+        return shared_entries(matrix, by_token)
+
+    monkeypatch.setattr(jaccard_join, "_shared_entries", watching)
+    found = similarity_components(documents(spark, rows), group_cells=1)
+    assert tuples(found) == by_all_pairs(rows, 5, Fraction("0.8"))
+    assert measured[0].hot_hashes
+
+
 def test_only_members_that_reach_the_threshold_link_when_the_union_does():
     def group(*sets):
         return TokenGroup.of([Member(0, len(each), 0, np.array(each, np.uint64)) for each in sets])
@@ -108,7 +130,8 @@ def test_only_members_that_reach_the_threshold_link_when_the_union_does():
 
 def test_no_documents(spark):
     assert tuples(similarity_components(documents(spark, []))) == []
-    assert list(map(tuples, similar_pairs(documents(spark, [])))) == [[], []]
+    members, pairs = similar_pairs(documents(spark, []))
+    assert tuples(members) == tuples(pairs) == tuples(link_counts(members, pairs)) == []
 
 
 def test_query_equals_its_statement(spark, sample_dir):
