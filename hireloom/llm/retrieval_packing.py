@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hireloom.llm.arrays import bounds_of, distinct, from_binaries, release_memory, text_chunks, to_binaries
 from hireloom.llm.bm25 import MAX_SHARD_BYTES, CorpusStatistics, ShardIndex
@@ -60,6 +61,30 @@ def pack_by_retrieval(
     return dealt_evenly(routed, "shard").applyInArrow(pack, _PIECES)
 
 
+def training_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
+    """The `pieces` of `pack_by_retrieval` as one row per `sequence_id`, ready for a data loader.
+
+    `ids` holds the `n_tokens` real ids in the same encoding, and then `pad_id` up to `window`. A
+    sequence whose length is a power of two, or more than `window`, stays as it is. `doc_ids` and
+    `offsets` tell whose piece begins where, for attention masks. No pieces give no rows.
+    """
+    gathered = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"),
+    )
+    n_tokens = F.col("n_tokens")
+    padded = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(F.greatest(n_tokens, F.lit(window)))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda earlier, piece: F.concat(earlier, piece))
+    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    return gathered.select(
+        "sequence_id",
+        n_tokens,
+        F.rpad(ids, (padded * ID_TYPE.itemsize).cast("int"), padding).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
+
+
 def _retrieval_order(index: ShardIndex, lengths: list[int], window: int) -> np.ndarray:
     """The order in which the greedy filling takes the documents."""
     order = np.empty(len(lengths), np.int64)

@@ -11,11 +11,11 @@ from tokenizers import Tokenizer
 
 from hireloom.llm import queries
 from hireloom.llm.bm25 import K1, B, CorpusStatistics, ShardIndex
-from hireloom.llm.retrieval_packing import pack_by_retrieval
+from hireloom.llm.retrieval_packing import pack_by_retrieval, training_sequences
 from hireloom.llm.tokenization import Vocabulary
 from hireloom.runtime import ship_package
 from tests.llm.support import ODD_DOCUMENTS, documents, given, prose, texts_by_id
-from tests.support import records
+from tests.support import records, tuples
 
 NAME = "byte_bpe_50k.json"
 
@@ -77,8 +77,25 @@ def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     assert scores[1:].tolist() == pytest.approx([score(0, doc) for doc in range(1, 80)], rel=1e-5)
 
 
+def test_sequences_are_put_together_in_order_and_padded(spark):
+    def packed(*ids: int) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    placed = [(0, 5, 7, [9, 70_000, 1]), (0, 0, 8, [2, 3, 4, 5, 1]), (1, 0, 9, [6, 7, 1]), (2, 0, 3, [8, 1])]
+    rows = [(*place, len(ids), packed(*ids)) for *place, ids in placed]
+    pieces = spark.createDataFrame(rows, "sequence_id bigint, offset bigint, doc_id bigint, length bigint, ids binary")
+    sequences = training_sequences(pieces, pad_id=50_256, window=8).orderBy("sequence_id")
+    assert list(map(tuple, sequences.collect())) == [
+        (0, 8, packed(2, 3, 4, 5, 1, 9, 70_000, 1), [8, 7], [0, 5]),
+        (1, 3, packed(6, 7, 1, *[50_256] * 5), [9], [0]),
+        (2, 2, packed(8, 1), [3], [0]),
+    ]
+    assert tuples(training_sequences(pieces, 0, window=2).selectExpr("length(ids) div 4")) == [(2,), (3,), (8,)]
+
+
 def test_no_documents(spark):
-    assert records(pack_by_retrieval(documents(spark, []), Vocabulary(NAME), 1)) == []
+    pieces = pack_by_retrieval(documents(spark, []), Vocabulary(NAME), 1)
+    assert records(pieces) == records(training_sequences(pieces, 0)) == []
 
 
 def test_query_packs_every_id_once(spark, sample_dir):
