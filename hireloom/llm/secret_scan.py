@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.llm.corpus import hash_sample
-from hireloom.llm.expressions import running_totals
+from hireloom.llm.expressions import constant_array, running_totals
 from hireloom.runtime import stage
+from hireloom.sources import filesystem
 
 MASK = "[SECRET]"
 # Neighbouring words are looked for in this many characters on either side of a candidate.
@@ -51,6 +52,7 @@ _SHAPES = (
     rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++(?:\.{_TOKEN}{{8,}}+)*+={{0,2}}",
 )
 CANDIDATE = f"(?<![A-Za-z0-9])(?:{'|'.join(_SHAPES)})"
+_TREE = re.compile(r"(?:if\(x\[\d+\] <= [-.\dE]+D|[01), ])+")
 
 
 def candidate_features(candidate: Column, before: Column, after: Column, path: Column) -> Column:
@@ -113,6 +115,18 @@ class SecretForest:
         )
         return cls([_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.fit(examples).trees])
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the forest as one Parquet row in the new `folder`."""
+        spark.range(0, 1, 1, 1).select(constant_array(self.trees, "string").alias("trees")).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SecretForest":
+        """The forest that `save` stored in `folder`. It is run as SQL, so anything but trees is refused."""
+        trees = spark.read.parquet(filesystem.literal(folder)).first().trees
+        if not trees or not all(map(_TREE.fullmatch, trees)):
+            raise ValueError(f"{folder} does not hold a forest")
+        return cls(trees)
+
     def scores(self, features: str) -> Column:
         """The share of votes for each feature array in the array column named `features`."""
         return F.expr(f"transform({features}, x -> ({' + '.join(self.trees)}) / {len(self.trees)})")

@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.llm.corpus import hash_sample
 from hireloom.llm.expressions import constant_array
 from hireloom.runtime import stage
+from hireloom.sources import filesystem
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
@@ -94,6 +95,19 @@ class UrlModel:
         weights = fitted.coefficients.toArray().round(4).tolist()
         return cls(fitted.intercept, weights[:buckets], weights[buckets:])
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as one Parquet row in the new `folder`."""
+        spark.range(0, 1, 1, 1).select(
+            F.lit(float(self.intercept)).alias("intercept"),
+            constant_array(self.host_weights, "double").alias("host_weights"),
+            constant_array(self.path_weights, "double").alias("path_weights"),
+        ).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
+        """The model that `save` stored in `folder`."""
+        return cls(**spark.read.parquet(filesystem.literal(folder)).first().asDict())
+
     def score(self, host: Column, path: Column) -> Column:
         """The probability that a url with these parts should be blocked."""
         margin = self.intercept + _weighed(host, self.host_weights) + _weighed(path, self.path_weights)

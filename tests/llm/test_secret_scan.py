@@ -85,6 +85,14 @@ def test_findings_of_one_class_or_none(spark, label, text):
     assert tuples(redact_secrets(documents(spark, [(1, HEX)]), forest), "text") == [(text,)]
 
 
+def test_a_stored_forest_is_the_same_and_holds_nothing_but_trees(spark, forest, output):
+    forest.save(spark, f"{output}/fitted")
+    assert SecretForest.load(spark, f"{output}/fitted") == forest
+    SecretForest(["if(x[0] <= 1.5D, 0, length(current_user()))"]).save(spark, f"{output}/altered")
+    with pytest.raises(ValueError, match="does not hold a forest"):
+        SecretForest.load(spark, f"{output}/altered")
+
+
 def test_query_masks_the_assigned_tokens_and_nothing_else(spark, sample_dir):
     texts = given(sample_dir, "documents", "doc_id", "text")
     expected = [(doc_id, *re.subn('(?i)(?<=token = ")[0-9a-f]{40}', MASK, text)) for doc_id, text in texts]

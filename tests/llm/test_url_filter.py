@@ -49,6 +49,13 @@ def test_held_out_accuracy(spark, model):
     assert count > 1500 and accuracy > 0.95
 
 
+def test_a_stored_model_is_the_same(spark, model, output):
+    for number, fitted in enumerate([model, UrlModel(float("-inf"))]):
+        fitted.save(spark, f"{output}/[{number}]")
+        loaded = UrlModel.load(spark, f"{output}/[{number}]")
+        assert loaded == UrlModel(fitted.intercept, list(fitted.host_weights), list(fitted.path_weights))
+
+
 def test_odd_rows_are_judged_in_one_native_pass(spark, model, capsys):
     long_url = "https://garden.example.org/" + "roses/" * 20_000
     rows = pages(spark, ["https://mega-poker77.test/"] * 2 + ["https://town-library.test/hours", long_url, None])
