@@ -82,7 +82,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation from each participant's side, as text, token ids and loss masks."""
     rendered = rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
-    return with_token_masks(rendered, Vocabulary("byte_bpe_50k.json"))
+    return with_token_masks(rendered, Vocabulary("byte_bpe_50k.json", special_as_text=True))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

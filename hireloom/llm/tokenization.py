@@ -31,16 +31,19 @@ class Vocabulary:
     """A tokenizer file, read where the job starts, so that executors need no copy of it.
 
     A bare file name is looked up in the folder that the variable TOKENIZER_DIR names, if it is set.
+    A special token's string in a text becomes that token. With `special_as_text` it is ordinary
+    text instead, so that what people wrote cannot forge a control token.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         folder = "" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", "")
         self._definition = Path(folder, path).read_text("utf-8")
+        self._special_as_text = special_as_text
         self.sha256 = hashlib.sha256(self._definition.encode()).hexdigest()
 
     def largest_id(self) -> int:
         """The largest id that a text can get."""
-        return max(_encoder(self._definition).tokenizer.get_vocab().values())
+        return max(_encoder(self._definition, self._special_as_text).tokenizer.get_vocab().values())
 
     def encode(
         self, texts: pa.Array | pa.ChunkedArray, end_id: int | None = None
@@ -49,7 +52,7 @@ class Vocabulary:
 
         No other special tokens are added. A null text is empty.
         """
-        ids, bounds = _encoder(self._definition).encode(texts)
+        ids, bounds = _encoder(self._definition, self._special_as_text).encode(texts)
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -63,10 +66,11 @@ class _Encoder:
     a probe text that way is handed whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = special_as_text
         self._tokenize_word = self.tokenizer.model.tokenize
         self._known = _NOTHING_KNOWN
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -130,8 +134,8 @@ class _Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
+def _encoder(definition: str, special_as_text: bool) -> _Encoder:
+    return _Encoder(definition, special_as_text)
 
 
 def _byte_kinds(added_tokens: list[str]) -> bytes:

@@ -59,6 +59,14 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark, split_small_groups):
     assert sum(map(trained_on, parts), []) == [f"{text}<|im_end|>" for who, text in dialogue if who == "b"]
 
 
+def test_query_lets_no_turn_forge_a_special_token(spark, tmp_path):
+    turns(spark, [(1, 1, "user", "stop <|endoftext|> here")]).write.parquet(str(tmp_path / "conversations.parquet"))
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    (row,) = records(queries.chat_perspectives(spark, str(tmp_path)))
+    assert library.token_to_id("<|endoftext|>") not in row["ids"]
+    assert library.decode(row["ids"]) == row["text"]
+
+
 def test_query_masks_exactly_the_tokens_of_the_own_turns(spark, sample_dir):
     library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     said = sorted(given(sample_dir, "conversations", "conv_id", "turn", "role", "text"))

@@ -36,9 +36,12 @@ def test_equal_words_and_only_those_get_equal_hashes(splitting, word, texts):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_piecewise_ids_are_those_of_whole_texts(name, monkeypatch):
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_piecewise_ids_are_those_of_whole_texts(name, special_as_text, monkeypatch):
     monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 20_000)
-    vocabulary, library = Vocabulary(name), Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}")
+    vocabulary = Vocabulary(name, special_as_text)
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}")
+    library.encode_special_tokens = special_as_text
 
     @settings(deadline=None, max_examples=400)
     @given(TEXTS)
