@@ -5,8 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.runtime import task_count
+
 # Spark cuts groups to their top rows ahead of the shuffle only up to this rank.
-MAX_TOP_ROWS = 1000
+_CUT_BEFORE_SHUFFLE = 1000
+_PARTS_PER_MERGE = 128
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,10 +34,16 @@ def top_rows(
 ) -> DataFrame:
     """The first `count` rows of each group, with their place from 1 in the column `rank`.
 
-    Each map task passes on at most `count` rows of a group. For larger counts, number the rows
-    with `OrderedGroups` and filter.
+    Each map task passes on at most `count` rows of a group. Spark does that for small counts only.
+    For a larger one, a group is first cut in many salted parts, and then in ever fewer.
     """
-    if count > MAX_TOP_ROWS:
-        raise ValueError(f"top_rows keeps at most {MAX_TOP_ROWS} rows per group, not {count}")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).filter(F.col(rank) <= count)
+
+    def first_of_each(rows: DataFrame, *parts: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys, *parts).orderBy(*order))
+        return rows.withColumn(rank, place).filter(F.col(rank) <= count)
+
+    salts = task_count(rows.sparkSession) if count > _CUT_BEFORE_SHUFFLE else 1
+    while salts > 1:
+        rows = first_of_each(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(salts))).drop(rank)
+        salts //= _PARTS_PER_MERGE
+    return first_of_each(rows)

@@ -4,8 +4,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 from pathlib import Path
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from hireloom.sources import filesystem
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -84,6 +87,20 @@ def stage(rows: DataFrame) -> DataFrame:
     return staged
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A context for storing a result whose large shuffle files should go as soon as it is written.
+
+    Otherwise they stay on the executors' disks until the driver happens to collect its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
