@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from hireloom.llm import starter_labels
 from hireloom.llm.chat_perspectives import rotate_perspectives, with_token_masks
+from hireloom.llm.collocations import mine_collocations
 from hireloom.llm.corpus import read_corpus_table
 from hireloom.llm.decontamination import contamination, scratch_index
 from hireloom.llm.jaccard_join import similarity_components
 from hireloom.llm.retrieval_packing import pack_by_retrieval
 from hireloom.llm.secret_scan import SecretForest, scan_secrets
 from hireloom.llm.sharding import SlotTable, write_shards
+from hireloom.llm.spelled_tokens import ByteLevelTokens, SentencePieces
+from hireloom.llm.substring_dedup import remove_repeated_passages
+from hireloom.llm.token_alignment import align_tokens, groups_digest, link_support, list_length
 from hireloom.llm.token_files import read_token_files, write_token_files
 from hireloom.llm.tokenization import Vocabulary
 from hireloom.llm.toxicity import THRESHOLD, ToxicityModel
 from hireloom.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls
 from hireloom.llm.voronoi_search import top_inner_products
-from hireloom.runtime import scratch_folder
+from hireloom.runtime import scratch_folder, stage
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -29,11 +33,13 @@ URL_RULES = (
 )
 SHARDS = tuple(f"shard-{number:02d}" for number in range(64))
 
-# What three of the queries return, stated independently as DuckDB SQL.
+# What five of the queries return, stated independently as DuckDB SQL.
 _SQL = resources.files(__package__) / "sql"
 SIMILAR_DOCUMENTS_SQL = (_SQL / "similar_documents.sql").read_text("utf-8")
 NEAREST_VECTORS_SQL = (_SQL / "nearest_vectors.sql").read_text("utf-8")
 BENCHMARK_OVERLAP_SQL = (_SQL / "benchmark_overlap.sql").read_text("utf-8")
+REPEATED_PASSAGES_SQL = (_SQL / "repeated_passages.sql").read_text("utf-8")
+COLLOCATIONS_SQL = (_SQL / "collocations.sql").read_text("utf-8")
 
 
 def held_out() -> Column:
@@ -123,6 +129,30 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in runs of 13 that an earlier one holds, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), min_words=13)
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}+|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to four words, of those that occur 30 times."""
+    mined = mine_collocations(read_corpus_table(spark, data_dir, "documents"), max_words=4, min_count=30, top=2000)
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"}
+    return mined.withColumn("rank", F.col("rank").cast("bigint")).withColumnsRenamed(short_names)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual their links are."""
+    tokenizers = ByteLevelTokens("byte_bpe_50k.json"), SentencePieces("piece_bpe_32k.model")
+    aligned = align_tokens(read_corpus_table(spark, data_dir, "documents"), *tokenizers)
+    sizes = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "cuts_a", "n_links": "links"}
+    counted = (list_length(column).alias(name) for name, column in sizes.items())
+    summary = stage(aligned.select("doc_id", *counted, groups_digest().alias("groups_sha256"), "links"))
+    return link_support(summary).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
 QUERIES = (
     similar_documents,
     toxicity_scores,
@@ -134,4 +164,7 @@ QUERIES = (
     benchmark_overlap,
     packed_sequences,
     token_file_round_trip,
+    repeated_passages,
+    collocations,
+    aligned_tokens,
 )

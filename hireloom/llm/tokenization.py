@@ -5,6 +5,7 @@ import os
 import re
 import string
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -27,23 +28,30 @@ _SOLID_BYTES = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 _PROBE = "It's here, 12.5 km off.  Two\n\nlines \n\tof Straße é,\n한글. And... done!!,'s it \n"
 
 
+def vocabulary_file(path: str) -> Path:
+    """A bare file name is looked up in the folder that the variable TOKENIZER_DIR names, if it is set."""
+    return Path("" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", ""), path)
+
+
 class Vocabulary:
     """A tokenizer file, read where the job starts, so that executors need no copy of it.
 
-    A bare file name is looked up in the folder that the variable TOKENIZER_DIR names, if it is set.
     A special token's string in a text becomes that token. With `special_as_text` it is ordinary
     text instead, so that what people wrote cannot forge a control token.
     """
 
     def __init__(self, path: str, special_as_text: bool = False):
-        folder = "" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", "")
-        self._definition = Path(folder, path).read_text("utf-8")
+        self._definition = vocabulary_file(path).read_text("utf-8")
         self._special_as_text = special_as_text
         self.sha256 = hashlib.sha256(self._definition.encode()).hexdigest()
 
+    def entries(self) -> dict[str, int]:
+        """The id of each token, spelled as in the file."""
+        return _encoder(self._definition, self._special_as_text).tokenizer.get_vocab()
+
     def largest_id(self) -> int:
         """The largest id that a text can get."""
-        return max(_encoder(self._definition, self._special_as_text).tokenizer.get_vocab().values())
+        return max(self.entries().values())
 
     def encode(
         self, texts: pa.Array | pa.ChunkedArray, end_id: int | None = None
@@ -58,6 +66,32 @@ class Vocabulary:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
+class PieceMemory:
+    """The packed ids of the pieces of text that a worker has met, so that it encodes each only once."""
+
+    def __init__(self, encode_piece: Callable[[bytes], bytes]):
+        self._encode_piece, self._known = encode_piece, _NOTHING_KNOWN
+
+    def encode(self, raw: np.ndarray, cuts: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces between `cuts`, end to end, and their bounds for each text."""
+        pieces = to_binaries(raw, cuts).dictionary_encode()
+        encoded = self._ids_of(pieces.dictionary)
+        ids, piece_bounds = from_binaries(encoded.take(pieces.indices), np.uint32)
+        return ids.astype(ID_TYPE, copy=False), piece_bounds[np.searchsorted(cuts, text_bounds)]
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct `pieces`. When the memory is full, only these stay in it."""
+        place = places_in(pieces, self._known["piece"])
+        unknown = np.delete(np.arange(len(pieces)), place[place >= 0])
+        fresh = pieces.take(unknown)
+        learned = pa.table([fresh, list(map(self._encode_piece, fresh.to_pylist()))], schema=self._known.schema)
+        used = pa.concat_tables([self._known.filter(place >= 0), learned])
+        self._known = used if self._known.nbytes > _REMEMBERED_BYTES else pa.concat_tables([self._known, learned])
+        if self._known["piece"].num_chunks > _CHUNKS_AT_MOST:
+            self._known = self._known.combine_chunks()
+        return used["ids"].combine_chunks().take(np.argsort(np.concatenate([place[place >= 0], unknown])))
+
+
 class _Encoder:
     """Cuts texts where no token can span, and asks the tokenizer once for each distinct piece.
 
@@ -72,7 +106,7 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = special_as_text
         self._tokenize_word = self.tokenizer.model.tokenize
-        self._known = _NOTHING_KNOWN
+        self._memory = PieceMemory(self._encode_piece)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._kinds = _byte_kinds(added)
         letters = "".join(letter for letter in _LATIN_LETTERS if len(self._words(f"a{letter}a")) == 1)
@@ -81,15 +115,11 @@ class _Encoder:
         probe = _PROBE + letters + "".join(f"\n{token} a  {token}, {token}\nb" for token in added)
         whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
         if self.encode(pa.array([probe]))[0].tolist() != whole:
-            self._kinds, self._spelling, self._known = bytes(256), None, _NOTHING_KNOWN
+            self._kinds, self._spelling, self._memory = bytes(256), None, PieceMemory(self._encode_piece)
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         raw, text_bounds = from_binaries(texts, np.uint8)
-        cuts = self._cuts(raw, text_bounds)
-        pieces = to_binaries(raw, cuts).dictionary_encode()
-        encoded = self._ids_of(pieces.dictionary)
-        ids, piece_bounds = from_binaries(encoded.take(pieces.indices), np.uint32)
-        return ids.astype(ID_TYPE, copy=False), piece_bounds[np.searchsorted(cuts, text_bounds)]
+        return self._memory.encode(raw, self._cuts(raw, text_bounds), text_bounds)
 
     def _cuts(self, raw: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Cut before the blank that leads a word, also after it if it is a newline, and after a word."""
@@ -106,18 +136,6 @@ class _Encoder:
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
-    def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        """The ids of distinct `pieces`. When the memory is full, only these stay in it."""
-        place = places_in(pieces, self._known["piece"])
-        unknown = np.delete(np.arange(len(pieces)), place[place >= 0])
-        fresh = pieces.take(unknown)
-        learned = pa.table([fresh, list(map(self._encode_piece, fresh.to_pylist()))], schema=self._known.schema)
-        used = pa.concat_tables([self._known.filter(place >= 0), learned])
-        self._known = used if self._known.nbytes > _REMEMBERED_BYTES else pa.concat_tables([self._known, learned])
-        if self._known["piece"].num_chunks > _CHUNKS_AT_MOST:
-            self._known = self._known.combine_chunks()
-        return used["ids"].combine_chunks().take(np.argsort(np.concatenate([place[place >= 0], unknown])))
-
     def _encode_piece(self, piece: bytes) -> bytes:
         text = piece.decode(errors="replace")
         if self._spelling and self._plain_word.fullmatch(text):

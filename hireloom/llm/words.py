@@ -1,4 +1,4 @@
-"""The words of many texts at once, as 64-bit hashes."""
+"""The words of many texts at once, as 64-bit hashes or as ranges of bytes."""
 
 import string
 
@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from hireloom.llm.arrays import by_portion, from_binaries, mix
+from hireloom.llm.arrays import bounds_of, by_portion, from_binaries, mix, ranges, to_binaries
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -21,6 +21,29 @@ def _splitting_at(separators: bytes) -> bytes:
 
 AT_WHITE_SPACE = _splitting_at(string.whitespace.encode())
 AT_ASCII_NON_ALPHANUMERICS = _splitting_at(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+AT_WHITE_SPACE_KEEPING_CASE = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
+
+
+class WordRanges:
+    """The `raw` bytes of some texts with their `bounds`, and where each of their words `starts` and `ends`.
+
+    Words are the runs of bytes that are not among the `separators`. Text t has `counts[t]` of them,
+    from number `first[t]` on. A null text has none.
+    """
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, separators: str = string.whitespace):
+        self.raw, self.bounds = from_binaries(texts, np.uint8)
+        kinds = bytes(chr(byte) not in separators for byte in range(256))
+        inside = np.frombuffer(b"\0" + self.raw.tobytes().translate(kinds) + b"\0", bool)
+        continues = inside[:-1] & inside[1:]
+        continues[self.bounds] = False
+        self.starts, self.ends = np.flatnonzero(inside[1:] & ~continues), np.flatnonzero(inside[:-1] & ~continues)
+        self.first = np.searchsorted(self.starts, self.bounds)
+        self.counts = np.diff(self.first)
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The strings in these ranges of bytes."""
+        return to_binaries(self.raw[ranges(starts, ends - starts)], bounds_of(ends - starts)).view(pa.string())
 
 
 def hashed_words(texts: pa.Array | pa.ChunkedArray, splitting: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -31,6 +54,12 @@ def hashed_words(texts: pa.Array | pa.ChunkedArray, splitting: bytes) -> tuple[n
     return by_portion(lambda some: _hash_words(some, splitting), texts)
 
 
+def hashed_strings(strings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One hash for each whole string."""
+    raw, bounds = from_binaries(strings, np.uint8)
+    return _hash_spans(raw.tobytes() + bytes(8), bounds[:-1], np.diff(bounds))
+
+
 def _hash_words(texts: pa.Array | pa.ChunkedArray, splitting: bytes) -> tuple[np.ndarray, np.ndarray]:
     raw, bounds = from_binaries(texts, np.uint8)
     text = np.insert(raw, bounds, _SPACE).tobytes().translate(splitting) + b" " * 8
