@@ -39,7 +39,7 @@ def remove_repeated_passages(
     *,
     segment_words: int = 128,
     shard_segments: int = 1024,
-    broadcast_bytes: int = 128 << 20,
+    broadcast_bytes: int = 64 << 20,
     group_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Each document without the runs of `min_words` or more words that one with a smaller id has too.
@@ -111,11 +111,12 @@ class _Matcher:
             for chunk in text_chunks(batches):
                 shard = chunk["shard"].to_numpy()
                 for number in distinct(shard):
-                    yield self._spans(automata.value[number], chunk.filter(shard == number))
+                    yield self._spans(automata[number].value, chunk.filter(shard == number))
 
         references = dealt_evenly(segments.filter("is_reference"), "shard")
-        built = references.applyInArrow(build, "shard int, automaton binary").collect()
-        automata = segments.sparkSession.sparkContext.broadcast({shard: pickle.loads(data) for shard, data in built})
+        built = stage(references.applyInArrow(build, "shard int, automaton binary"))
+        broadcast = segments.sparkSession.sparkContext.broadcast
+        automata = {shard: broadcast(pickle.loads(data)) for shard, data in built.toLocalIterator()}
         return segments.filter("NOT is_reference").mapInArrow(stream, _SPANS)
 
     def against_joined(self, segments: DataFrame, shards: DataFrame, per_task: int) -> DataFrame:
