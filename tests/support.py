@@ -8,6 +8,7 @@ from contextlib import contextmanager, nullcontext
 from datetime import datetime
 from functools import cache
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest import mock
 
 import duckdb
@@ -120,26 +121,46 @@ def part_files(folder) -> list[Path]:
     return sorted(Path(folder).rglob("part-*"))
 
 
+def published(folder) -> Path:
+    """The folder of the current version of an export."""
+    return max(Path(folder).glob("version-*/_SUCCESS")).parent
+
+
 def batch_files(folder) -> dict[int, Path]:
     """The files of a JSON export by number; it may hold nothing else."""
-    numbered = ((re.fullmatch(r"batch_([0-9]+)\.json", path.name)[1], path) for path in Path(folder).glob("[!._]*"))
-    return dict(sorted((int(number), path) for number, path in numbered))
+    files = published(folder).glob("[!._]*")
+    return dict(sorted((int(re.fullmatch(r"batch_([0-9]+)\.json", path.name)[1]), path) for path in files))
 
 
 @contextmanager
 def measured(spark) -> Iterator[Counter]:
-    """Counts the Spark `jobs` that run inside the context, and the `rows` that they read from storage."""
-    context, cost = spark.sparkContext._jsc.sc(), Counter()
-
-    def finished() -> tuple[int, int]:
+    """What the Spark `jobs` inside the context cost, by an event log of their own.
+
+    That is the `rows` read from storage, the `shuffled_bytes`, the `largest_input` in bytes that a
+    task got from a shuffle, and the `largest_result` in bytes that one sent to the driver.
+    """
+    context, jvm, cost = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, plain)
+        logger.start()
         context.listenerBus().waitUntilEmpty()
-        return context.dagScheduler().nextJobId(), context.dagScheduler().nextStageId()
-
-    first_job, first_stage = finished()
-    yield cost
-    last_job, last_stage = finished()
-    stages = map(context.statusStore().lastStageAttempt, range(first_stage, last_stage))
-    cost.update(jobs=last_job - first_job, rows=sum(stage.inputRecords() for stage in stages))
+        context.addSparkListener(logger)
+        try:
+            yield cost
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(logger)
+            logger.stop()
+        events = list(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
+    cost["jobs"] = sum(event["Event"] == "SparkListenerJobStart" for event in events)
+    for task in filter(None, (event.get("Task Metrics") for event in events)):
+        cost["rows"] += task["Input Metrics"]["Records Read"]
+        cost["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        cost["largest_input"] = max(cost["largest_input"], task["Shuffle Read Metrics"]["Local Bytes Read"])
+        cost["largest_result"] = max(cost["largest_result"], task["Result Size"])
+    assert cost["jobs"]
 
 
 def exported(folder) -> list[dict]:
