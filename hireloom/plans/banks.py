@@ -11,7 +11,6 @@ from hireloom.operators.ranking import top_rows
 from hireloom.operators.skew import use_all_cores
 from hireloom.presets import EXPECTED_QUESTIONS, QUESTION_HEADER
 from hireloom.runtime import checkpoint, store, together
-from hireloom.sources import filesystem
 from hireloom.sources.csv_files import read_csv, without_faults
 from hireloom.sources.keyed_table import DerivedTable, KeyedTable
 
@@ -64,16 +63,16 @@ def ingest_uploads(files: DataFrame, output: str) -> DataFrame:
     return questions
 
 
-def read_bank(spark: SparkSession, path: str, expected: int = EXPECTED_QUESTIONS) -> DataFrame:
+def read_bank(
+    spark: SparkSession, path: str, expected: int = EXPECTED_QUESTIONS, quarantine: str | None = None
+) -> DataFrame:
     """The questions of a CSV file, or a folder of them, with `question_id` in file and row order.
 
     A missing, empty or unsound file is an error, so that a run stops before it pays for anything. A
-    count other than `expected` is a warning.
+    count other than `expected` is a warning. Files that are no banks are listed in `quarantine`.
     """
-    questions = without_faults(read_csv(spark, path, {"question": QUESTION_HEADER}))
-    if not (total := questions.count()) and not filesystem.files_under(spark, path):
-        raise ValueError(f"{path} holds no bank")
-    if total != expected:
+    questions = without_faults(read_csv(spark, path, {"question": QUESTION_HEADER}, quarantine=quarantine))
+    if (total := questions.count()) != expected:
         log.warning("%s holds %d questions, not the expected %d", path, total, expected)
     return questions.withColumnRenamed("row_no", "question_id")
 

@@ -43,9 +43,9 @@ def read_lists(spark: SparkSession, output: str) -> DataFrame:
     return without_faults(read_csv(spark, f"{output}/lists", LIST_HEADERS, apart_by=["list_id"]))
 
 
-def read_link_list(spark: SparkSession, path: str) -> DataFrame:
+def read_link_list(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """A CSV file or folder of names and links, with `link_id` in file order and any record's `fault`."""
-    return read_csv(spark, path, LIST_HEADERS).withColumnRenamed("row_no", "link_id")
+    return read_csv(spark, path, LIST_HEADERS, quarantine=quarantine).withColumnRenamed("row_no", "link_id")
 
 
 def merge_lists(links: DataFrame) -> DataFrame:

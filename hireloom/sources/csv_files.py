@@ -9,11 +9,11 @@ from hireloom.functions.csv_cells import ends_inside_quotes, record_cells
 from hireloom.operators.ordered import OrderedGroups, in_order, max_before, sum_before
 from hireloom.operators.skew import measure
 from hireloom.runtime import checkpoint, counted, task_count
-from hireloom.sources import filesystem
-from hireloom.sources.document_folders import overlooked_files
+from hireloom.sources.file_trees import scan_tree
 
 BOM = "\ufeff"
 ROWS_PER_FILE = 1_000_000
+CSV_NAMES = "*.[cC][sS][vV]{,.gz,.bz2,.zst}"
 
 _DIALECT = {
     "header": True,
@@ -52,18 +52,25 @@ def write_csv(
 
 
 def read_csv(
-    spark: SparkSession, path: str, headers: Mapping[str, str], apart_by: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    headers: Mapping[str, str],
+    apart_by: Sequence[str] = (),
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """The columns that `headers` maps to header cells, as text, from a CSV file or folder.
+    """The columns that `headers` maps to header cells, as text, from a CSV file or a tree of them.
 
     Each file is read by its own header, and a record ends at LF or CRLF. `row_no` counts the
     records from 1 in file order, within each `apart_by` subfolder of an export. An empty or missing
-    cell is null. A malformed record keeps its row and has a `fault`. A missing path, or a file
-    without a sound header that has all the cells, is an error.
+    cell is null. A malformed record keeps its row and has a `fault`. A path without a CSV file, or a
+    file without a sound header that has all the cells, is an error. The files of a tree that are not
+    the user's CSV files are listed in the folder `quarantine`, if one is given.
     """
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(path)
-    records, total = counted(_records(_lines(spark, path, apart_by), apart_by))
+    tree = scan_tree(spark, path, CSV_NAMES, quarantine)
+    if not tree.count and not apart_by:
+        raise ValueError(f"{path} holds no CSV file")
+    parts = {name: F.regexp_extract("file", f".*/{name}=([^/]*)/", 1).try_cast("bigint") for name in apart_by}
+    records, total = counted(_records(tree.lines.withColumns(parts), apart_by))
     records = checkpoint(records)
     sound_header = F.when((F.col("record_no") == 1) & F.isnull("fault"), F.col("cells"))
     files = records.groupBy(*apart_by, "file").agg(
@@ -90,24 +97,6 @@ def without_faults(rows: DataFrame) -> DataFrame:
     return rows.drop("fault")
 
 
-def _lines(spark: SparkSession, path: str, apart_by: Sequence[str]) -> DataFrame:
-    """Each `line` of each `file`, ordered by `split` and `place`. Many tasks share a large file."""
-    file = F.col("_metadata.file_path")
-    lines = spark.read.text(filesystem.literal(path), lineSep="\n", recursiveFileLookup=True).select(
-        *(F.regexp_extract(file, f".*/{name}=([^/]*)/", 1).try_cast("bigint").alias(name) for name in apart_by),
-        file.alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
-    if apart_by:
-        return lines
-    others = overlooked_files(spark, path, "*" if filesystem.is_file(spark, path) else "*.csv")
-    text = F.col("content").cast("string")
-    split = F.when(F.is_valid_utf8(text), F.split(F.regexp_replace(text, f"^{BOM}", ""), "\n"))
-    return lines.union(others.select("path", F.lit(0), F.posexplode(split.otherwise(F.array(text)))))
-
-
 def _records(lines: DataFrame, apart_by: Sequence[str]) -> DataFrame:
     """The `cells` of each `record_no` of each file, from 1; empty lines before it form a record 0.
 

@@ -1,54 +1,18 @@
 """Folder trees of uploaded documents as a table of files."""
 
-import re
-from collections.abc import Iterator
-from fnmatch import fnmatchcase
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.runtime import ship_package
-from hireloom.sources import filesystem
+from hireloom.sources.file_trees import scan_tree
 
 
-def read_document_folder(spark: SparkSession, folder: str, pattern: str = "*.pdf") -> DataFrame:
-    """`doc_id`, `path` and `content` of every file under `folder` whose name matches `pattern`.
+def read_document_folder(
+    spark: SparkSession, folder: str, pattern: str = "*.pdf", quarantine: str | None = None
+) -> DataFrame:
+    """`doc_id`, `path` and `content` of the user's files under `folder` whose names match `pattern`.
 
-    `doc_id` is a hash of the path, so it stays the same while other files come and go.
+    `doc_id` is a hash of the path, so it stays the same while other files come and go. All other
+    files are listed in the folder `quarantine`, if one is given.
     """
-    if not filesystem.exists(spark, folder):
-        raise FileNotFoundError(folder)
-    files = _scan(spark, folder, pattern).union(overlooked_files(spark, folder, pattern))
+    files = scan_tree(spark, folder, pattern, quarantine).contents
     return files.select(F.xxhash64("path").alias("doc_id"), "path", "content")
-
-
-def overlooked_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """`path` and `content` of the matching files that Spark's readers pass over.
-
-    Those are the files without a byte, and all whose name or folder starts with a dot or an underscore.
-    """
-    ship_package(spark)
-    paths = [path for path in filesystem.files_under(spark, folder) if _matches(path.rpartition("/")[2], pattern)]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    overlooked = listed.join(_scan(spark, folder, pattern), "path", "left_anti")
-    return overlooked.mapInArrow(_read_each, "path string, content binary")
-
-
-def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(filesystem.literal(folder)).select("path", "content")
-
-
-def _matches(name: str, pattern: str) -> bool:
-    if choice := re.fullmatch(r"(.*)\{([^{}]*)\}(.*)", pattern):
-        return any(_matches(name, choice[1] + option + choice[3]) for option in choice[2].split(","))
-    return fnmatchcase(name, pattern)
-
-
-def _read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for location in batch["path"].to_pylist():
-            files, path = filesystem.in_task(location)
-            with files.open_input_file(path) as file:
-                yield pa.record_batch({"path": [location], "content": [file.read()]})

@@ -1,7 +1,10 @@
 """Small file operations on whatever Hadoop file system a path names."""
 
+import posixpath
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Buffer, Iterator
+from contextlib import suppress
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -33,6 +36,41 @@ def in_task(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
 
 
+def opens_in_tasks(location: str) -> bool:
+    """Whether `in_task` knows the file system of a `qualified` path."""
+    try:
+        in_task(location)
+    except (OSError, ValueError):
+        return False
+    return True
+
+
+def write_whole(files: fs.FileSystem, path: str, content: Buffer, unfinished: str | None = None) -> None:
+    """Write a file that gets its name only when it is whole. Until then it is hidden, or in `unfinished`."""
+    folder = posixpath.dirname(path)
+    for needed in {folder, unfinished or folder}:
+        files.create_dir(needed)
+    hidden = f"{unfinished or folder}/.{uuid.uuid4().hex}"
+    with files.open_output_stream(hidden) as file:
+        file.write(content)
+    files.move(hidden, path)
+
+
+def read_if_present(files: fs.FileSystem, path: str) -> bytes | None:
+    """The content of a file; None if there is none."""
+    try:
+        with files.open_input_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
+
+
+def remove_own_folder(files: fs.FileSystem, own_folder: str) -> None:
+    """Remove a folder that this run has named and made. It is only clutter, so a failure is no error."""
+    with suppress(OSError):
+        files.delete_dir(own_folder)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
     files, location = _locate(spark, path)
@@ -52,20 +90,9 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
         yield from (status.getPath().getName() for status in files.listStatus(location))
 
 
-def files_under(spark: SparkSession, path: str) -> list[str]:
-    """The qualified paths of all files in a tree, hidden and empty ones too, fetched in one piece."""
-    files, location = _locate(spark, path)
-    java, apache = spark._jvm.java, spark._jvm.org.apache
-
-    def as_array_of(kind, values):
-        array = spark.sparkContext._gateway.new_array(kind, len(values))
-        java.lang.System.arraycopy(values, 0, array, 0, len(values))
-        return array
-
-    found = apache.hadoop.util.functional.RemoteIterators.toList(files.listFiles(location, True)).toArray()
-    paths = apache.hadoop.fs.FileUtil.stat2Paths(as_array_of(apache.hadoop.fs.FileStatus, found))
-    joined = apache.commons.lang3.StringUtils.joinWith("\0", as_array_of(java.lang.Object, paths))
-    return joined.split("\0") if joined else []
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file the session lets one task read."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def size_of(spark: SparkSession, path: str) -> int:
