@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.text import has_text
 from hireloom.operators.extraction import Field, extract_profiles
+from hireloom.operators.key_sets import KeySet
 from hireloom.operators.ranking import latest
-from hireloom.operators.skew import id_set, use_all_cores
+from hireloom.operators.skew import use_all_cores
 
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 REDIRECT_STATUSES = (301, 302)
@@ -41,9 +42,20 @@ def listed_urls(links: DataFrame) -> DataFrame:
     return links.filter(has_text("url")).select("url").distinct()
 
 
+def latest_fetches(fetches: DataFrame, urls: DataFrame) -> DataFrame:
+    """The latest fetch of each of the distinct `urls` that has one.
+
+    They are chosen from the narrow columns. Then their HTML is shuffled once, and hardly any other.
+    """
+    newest = latest(fetches.select("url", *FETCH_ORDER), ["url"], FETCH_ORDER).join(urls, "url", "left_semi")
+    wanted = KeySet(newest, "fetch_id")
+    pages = latest(wanted.screen(fetches), ["url"], FETCH_ORDER)
+    return pages if wanted.screens_exactly else pages.join(urls, "url", "left_semi")
+
+
 def with_latest_fetch(urls: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each of the distinct `urls` with the columns of its latest fetch, if it has one."""
-    return urls.join(never_broadcast(latest(fetches, ["url"], FETCH_ORDER)), "url", "left")
+    return urls.join(never_broadcast(latest_fetches(fetches, urls)), "url", "left")
 
 
 def never_broadcast(pages: DataFrame) -> DataFrame:
@@ -57,15 +69,9 @@ def good_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def current_pages(fetches: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """The latest good fetch of each url, or of each of the distinct `urls`, spread for parsing.
-
-    The fetches for `urls` are chosen from the narrow columns, so no other page's HTML is moved.
-    """
-    good = wanted = fetches.filter(is_good()).select("url", *FETCH_ORDER, "html")
-    if urls is not None:
-        newest = latest(good.drop("html"), ["url"], FETCH_ORDER).join(urls, "url", "left_semi")
-        wanted = good.join(id_set(newest, "fetch_id"), "fetch_id", "left_semi")
-    return use_all_cores(latest(wanted, ["url"], FETCH_ORDER), good)
+    """The latest good fetch of each url, or of each of the distinct `urls`, spread for parsing."""
+    good = fetches.filter(is_good()).select("url", *FETCH_ORDER, "html")
+    return use_all_cores(latest(good, ["url"], FETCH_ORDER) if urls is None else latest_fetches(good, urls), good)
 
 
 def current_profiles(

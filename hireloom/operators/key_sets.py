@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.operators import skew
 from hireloom.runtime import stage, stage_counted
 
-# 32 MB of 64-bit ids.
-MAX_BROADCAST_IDS = 4_000_000
 MAX_FILTER_BYTES = 256 << 20
 BITS_PER_KEY = 16
 
@@ -68,7 +67,7 @@ class KeySet:
     def __init__(self, table: DataFrame, column: str, stored: bool = False):
         self._column, keys = column, table.select(F.col(column).alias("_key"))
         self._keys, count = (keys, keys.count()) if stored else stage_counted(keys)
-        self._filter = BloomFilter.of(self._keys, "_key", count) if count > MAX_BROADCAST_IDS else None
+        self._filter = BloomFilter.of(self._keys, "_key", count) if count > skew.MAX_BROADCAST_IDS else None
 
     @property
     def screens_exactly(self) -> bool:

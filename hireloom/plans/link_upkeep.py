@@ -17,9 +17,10 @@ from hireloom.operators.fetch_log import (
     with_latest_fetch,
 )
 from hireloom.operators.graphs import connected_groups, follow_chains
+from hireloom.operators.key_sets import KeySet
 from hireloom.operators.ranking import latest
 from hireloom.operators.sites import Site
-from hireloom.operators.skew import id_set, lookup, use_all_cores
+from hireloom.operators.skew import lookup, use_all_cores
 from hireloom.runtime import checkpoint, stage, store
 
 # Browsers give up after this many redirects.
@@ -105,7 +106,7 @@ def _last_shown(fetches: DataFrame, fields: Sequence[Field], urls: DataFrame) ->
     current, blank = checkpoint(current_profiles(fetches, fields, urls)), is_blank_profile(fields)
     good = fetches.filter(is_good()).select("url", *FETCH_ORDER, "html")
     behind = lookup(good.drop("html"), current.filter(blank).select("url"), ["url"], ["fetch_id"], "left_semi")
-    older = extract_profiles(good.join(id_set(behind, "fetch_id"), "fetch_id", "left_semi"), fields)
+    older = extract_profiles(KeySet(behind, "fetch_id").semi_join(good), fields)
     return latest(current.unionByName(older).filter(~blank), ["url"], FETCH_ORDER)
 
 
