@@ -26,7 +26,7 @@ def export_banks(
     output: str,
     target: int | None = None,
 ) -> DataFrame:
-    """Export each bank's graded records as `records/bank_id=<id>/feedback_data_batch_<n>.json`.
+    """Export each bank's graded records in `records`, as `bank_id=<id>/feedback_data_batch_<n>.json`.
 
     A bank wants four records per question. A lower `target` ends its requests and its export at
     that many. Blank questions go to `rejected`. Returns each bank's `target`, `records` and
@@ -59,8 +59,8 @@ def export_banks(
 def read_bank_exports(spark: SparkSession, output: str) -> DataFrame:
     """The records that `export_banks` wrote, with their `bank_id`, `file_name` and `position`."""
     types = dict.fromkeys(GRADED.export_keys, "string") | {"level": "int"}
-    records = json_arrays.read_arrays(spark, f"{output}/records", GRADED.export_keys, types)
-    bank, name = (F.regexp_extract("file", "/bank_id=([^/]+)/([^/]+)$", group) for group in (1, 2))
+    records = json_arrays.read_batches(spark, f"{output}/records", GRADED.export_keys, types)
+    bank, name = (F.regexp_extract("file", "bank_id=([^/]+)/(.+)", group) for group in (1, 2))
     return records.select(bank.cast("bigint").alias("bank_id"), name.alias("file_name"), "position", *types)
 
 

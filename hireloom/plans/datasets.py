@@ -191,17 +191,21 @@ def _publish(records: DataFrame, questions: DataFrame, preset: Preset, output: s
     return dataset
 
 
+def rendered_export(records: DataFrame, preset: Preset, keyed: bool = False) -> DataFrame:
+    """The JSON array of each `batch_no` of `preset`; `keyed` adds the attempt's key columns."""
+    return json_arrays.render_batches(_numbered(*_stored(records), preset), _keys(preset, keyed), preset.indent)
+
+
 def export_records(records: DataFrame, preset: Preset, folder: str, keyed: bool = False) -> None:
-    """Overwrite `folder` with the JSON arrays of `preset`; `keyed` adds the attempt's key columns."""
-    batches = json_arrays.render_batches(_numbered(*_stored(records), preset), _keys(preset, keyed), preset.indent)
-    json_arrays.write_batches(batches, folder)
+    """Publish `records` as the export in `folder`. If that fails, readers still get the one before."""
+    json_arrays.write_batches(rendered_export(records, preset, keyed), folder)
 
 
 def read_export(spark: SparkSession, preset: Preset, folder: str, keyed: bool = False) -> DataFrame:
-    """The records of an export of `preset`, with `batch_no`."""
+    """The records of the published export of `preset`, with `batch_no` and their `position` in the batch."""
     keys = _keys(preset, keyed)
     types = {column: _NUMBER_TYPES.get(column, "string") for column in keys}
-    return json_arrays.read_batches(spark, folder, keys, types)
+    return json_arrays.read_batches(spark, folder, keys, types).drop("file")
 
 
 def _keys(preset: Preset, keyed: bool) -> Mapping[str, str]:
@@ -209,13 +213,11 @@ def _keys(preset: Preset, keyed: bool) -> Mapping[str, str]:
 
 
 def batch_summary(graded: DataFrame) -> DataFrame:
-    """One row per file of a graded export, as just read: its size, ends and check sums."""
-    # One task reads a whole file, so this id rises with the position in it.
-    placed = graded.withColumn("place", F.monotonically_increasing_id())
-    return placed.groupBy("batch_no").agg(
+    """One row per file of a graded export: its size, ends and check sums."""
+    return graded.groupBy("batch_no").agg(
         F.count("*").alias("records"),
-        F.min_by("question", "place").alias("first_question"),
-        F.max_by("question", "place").alias("last_question"),
+        F.min_by("question", "position").alias("first_question"),
+        F.max_by("question", "position").alias("last_question"),
         F.sum("level").alias("level_sum"),
         F.sum(F.length("answer")).alias("answer_chars"),
         F.sum(F.length("feedback")).alias("feedback_chars"),
@@ -240,7 +242,7 @@ def combine_exports(spark: SparkSession, exports: Mapping[str, str], output: str
     """
     parts = []
     for name, folder in exports.items():
-        records = read_export(spark, PRESETS[name], folder, keyed=True).drop("batch_no")
+        records = read_export(spark, PRESETS[name], folder, keyed=True).drop("batch_no", "position")
         parts.append(records if name == INSTRUCTION.name else as_instructions(records))
     combined = reduce(DataFrame.unionByName, parts)
     folder = f"{output}/combined"
@@ -280,8 +282,12 @@ def graded_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, schema, ["question_id", "level"])
 
 
+def backfilled_records(questions: DataFrame, calls: DataFrame) -> DataFrame:
+    """For each question and level, the graded record of the lowest attempt that succeeds in `calls`."""
+    successes = successful_attempts(calls.filter(belongs_to(GRADED, reruns=True)))
+    return earliest(successes, ["question_id", "level"], ["attempt"]).join(usable_questions(questions), "question_id")
+
+
 def backfill(table: KeyedTable, questions: DataFrame, calls: DataFrame) -> None:
     """Insert, for each hole in a graded table, the lowest attempt that succeeds in `calls`."""
-    successes = successful_attempts(calls.filter(belongs_to(GRADED, reruns=True)))
-    first = earliest(successes, table.key, ["attempt"])
-    table.insert_missing(first.join(usable_questions(questions), "question_id"))
+    table.insert_missing(backfilled_records(questions, calls))

@@ -125,7 +125,7 @@ def json_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graded records as they come back from their numbered files."""
     folder = scratch_folder(spark, "batches")
     datasets.export_records(_logged(spark, data_dir, GRADED), GRADED, folder)
-    return datasets.read_export(spark, GRADED, folder)
+    return datasets.read_export(spark, GRADED, folder).drop("position")
 
 
 def csv_bom_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import resources
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.types import StructType
 
 from hireloom.sources import filesystem
@@ -20,6 +22,7 @@ from hireloom.sources import filesystem
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _shipped_to: set[str] = set()
+_sources_of: WeakKeyDictionary[SparkSession, set[type[DataSource]]] = WeakKeyDictionary()
 _shipping = threading.Lock()
 
 
@@ -145,6 +148,17 @@ def ship_package(spark: SparkSession) -> None:
             _shipped_to.add(context.applicationId)
 
 
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Make a data source of this package usable by the calling thread."""
+    ship_package(spark)
+    # Spark looks a Python source up in the thread's active session, and a new thread may have none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    with _shipping:
+        if source not in _sources_of.setdefault(spark, set()):
+            spark.dataSource.register(source)
+            _sources_of[spark].add(source)
+
+
 def _zip_package(target: Path) -> None:
     with zipfile.ZipFile(target, "w") as archive:
         pending = [(__package__, resources.files(__package__))]

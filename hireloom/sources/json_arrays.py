@@ -1,18 +1,17 @@
 """Indented JSON array files, one per batch, named `batch_<number>.json`."""
 
 import json
-import posixpath
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.runtime import checkpoint, ship_package, task_count
-from hireloom.sources import filesystem
+from hireloom.runtime import stage, task_count
+from hireloom.sources import exports
+from hireloom.sources.file_trees import scan_tree
 
-_FILES = "batch_*.json"
+_FILES = "*batch_*.json"
+_ENDING = "\n]\n"
 
 
 def with_batch_no(records: DataFrame, size: int) -> DataFrame:
@@ -40,78 +39,70 @@ def render_batches(records: DataFrame, keys: Mapping[str, str], indent: int, *wi
     return (
         rendered.repartition(task_count(records.sparkSession), *within, "batch_no")
         .groupBy(*within, "batch_no")
-        .agg(F.concat(F.lit("[\n"), body, F.lit("\n]")).alias("value"))
+        .agg(F.concat(F.lit("[\n"), body, F.lit(_ENDING)).alias("value"))
     )
 
 
 def write_batches(batches: DataFrame, folder: str, prefix: Column | str = "") -> None:
-    """Overwrite `folder` with rendered batches. `_SUCCESS` appears once all of them are there.
+    """Publish rendered batches as the export in `folder`, all of them or none.
 
     `prefix` goes before each file's name, and may name a subfolder.
     """
-    _write(batches, folder, "overwrite", prefix)
+    exports.publish(_as_files(batches, prefix), folder)
 
 
 def complete_batches(batches: DataFrame, folder: str) -> None:
-    """Write those rendered batches that `folder` does not hold yet, and touch no other.
+    """Publish rendered batches by writing only those that the newest version in `folder` lacks.
 
-    A file is finished only if its content has the digest of its batch, so one that was cut off
-    or cannot be read is written again.
+    A file is finished only if its content has the digest of its batch, so one that was cut off is
+    written again. A version with any other file is another export, and is replaced as a whole.
     """
-    spark = batches.sparkSession
-    if filesystem.exists(spark, folder):
-        digest = F.sha2(F.btrim("value", F.lit("\n")), 256)
-        reader = spark.read.options(pathGlobFilter=_FILES, ignoreCorruptFiles=True)
-        found = reader.text(filesystem.literal(folder), wholetext=True).select(_batch_no(), digest.alias("digest"))
-        batches = batches.withColumn("digest", digest).join(checkpoint(found), found.columns, "left_anti")
-    _write(batches, folder, "append")
+    spark, files = batches.sparkSession, _as_files(batches)
+    if not (newest := next(exports.versions(spark, folder), None)):
+        exports.carry_on(files, folder, kept=0)
+        return
+    found = scan_tree(spark, newest.folder, _FILES).contents.select(
+        _name_in(newest).alias("name"),
+        F.sha2("content", 256).alias("digest"),
+        F.endswith("content", F.lit(_ENDING.encode())).alias("is_whole"),
+    )
+    finished = F.sha2("value", 256).eqNullSafe(F.col("digest"))
+    compared = stage(files.join(found, "name", "full").withColumn("finished", finished))
+    is_foreign = F.isnull("value") | (F.col("is_whole") & ~F.col("finished"))
+    kept, foreign = compared.agg(F.count_if("finished"), F.count_if(is_foreign)).first()
+    if foreign:
+        exports.publish(compared.dropna(subset="value"), folder)
+    else:
+        exports.carry_on(compared.filter("NOT finished"), folder, kept)
 
 
-def _write(batches: DataFrame, folder: str, mode: str, prefix: Column | str = "") -> None:
-    """Spark's writers choose their own file names, so the tasks write the files inside an empty write.
+def read_batches(spark: SparkSession, folder: str, keys: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
+    """The records of the export that is published now, even if another is by the time they are used.
 
-    A file gets its name only when it is whole, and a task that runs twice writes the same bytes.
+    `keys` maps columns to JSON keys and `types` maps them to SQL types. Each record also has its
+    `file` within the export, its `batch_no` and its `position` there, from 1. A broken or lost file fails.
     """
-    ship_package(batches.sparkSession)
-    location = filesystem.qualified(batches.sparkSession, folder)
-
-    def write_files(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = filesystem.in_task(location)
-        for some in rows:
-            for name, array in zip(some["name"].to_pylist(), some["value"]):
-                unfinished, finished = f"{path}/.{uuid.uuid4().hex}", f"{path}/{name}"
-                files.create_dir(posixpath.dirname(finished))
-                with files.open_output_stream(unfinished) as file:
-                    file.writelines([array.as_buffer(), b"\n"])
-                files.move(unfinished, finished)
-            yield some[:0]
-
-    batches = batches.select(F.format_string("%sbatch_%d.json", F.lit(prefix), "batch_no").alias("name"), "value")
-    writer = batches.mapInArrow(write_files, batches.schema).write.partitionBy("name")
-    writer.mode(mode).option("partitionOverwriteMode", "static").text(folder)
-
-
-def _batch_no() -> Column:
-    return F.regexp_extract("_metadata.file_name", r"^batch_([0-9]+)\.json$", 1).try_cast("bigint").alias("batch_no")
-
+    version = exports.current_version(spark, folder)
+    tree = scan_tree(spark, version.folder, _FILES)
+    if tree.count < version.files:
+        raise FileNotFoundError(f"{version.folder} has only {tree.count} of its {version.files} files")
+    members = ", ".join(f"`{key}`: {types[column]}" for column, key in keys.items())
+    array = F.from_json(F.col("content").cast("string"), f"array<struct<{members}>>", {"mode": "FAILFAST"})
+    array = F.coalesce(array, F.raise_error(F.concat("path", F.lit(" is empty"))))
+    batch_no = F.regexp_extract("path", r"([0-9]+)\.json$", 1).try_cast("bigint")
+    # Batches that are being added to a version count only from its next commit on.
+    records = tree.contents.filter(batch_no <= version.files).select(_name_in(version), batch_no, F.posexplode(array))
+    return records.toDF("file", "batch_no", "place", "record").select(
+        *(F.col("record")[key].alias(column) for column, key in keys.items()),
+        "batch_no",
+        "file",
+        (F.col("place") + 1).alias("position"),
+    )
 
-def read_batches(
-    spark: SparkSession, folder: str, keys: Mapping[str, str], types: Mapping[str, str]
-) -> DataFrame:
-    """The records of an export under their column names, with `batch_no`; a broken file fails.
 
-    `keys` maps columns to JSON keys and `types` maps them to SQL types.
-    """
-    schema = ", ".join(f"`{key}` {types[column]}" for column, key in keys.items())
-    reader = spark.read.schema(schema).options(pathGlobFilter=_FILES, multiLine=True, mode="FAILFAST")
-    return reader.json(filesystem.literal(folder)).select("*", _batch_no()).toDF(*keys, "batch_no")
+def _as_files(batches: DataFrame, prefix: Column | str = "") -> DataFrame:
+    return batches.select(F.format_string("%sbatch_%d.json", F.lit(prefix), "batch_no").alias("name"), "value")
 
 
-def read_arrays(spark: SparkSession, folder: str, keys: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
-    """Likewise for all `*.json` files of a tree, with each record's `file` and its `position` there, from 1."""
-    members = ", ".join(f"`{key}`: {types[column]}" for column, key in keys.items())
-    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
-    records = reader.text(filesystem.literal(folder), wholetext=True).select(
-        "_metadata.file_path", F.posexplode(F.from_json("value", f"array<struct<{members}>>", {"mode": "FAILFAST"}))
-    )
-    return records.select("file_path", F.col("pos") + 1, "col.*").toDF("file", "position", *keys)
+def _name_in(version: exports.Version) -> Column:
+    return F.substr("path", F.lit(len(version.folder) + 2))
