@@ -8,11 +8,12 @@ comes from a summary with one row per slice. Other groups take the plain window.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hireloom.operators import skew
 from hireloom.operators.skew import measure
-from hireloom.runtime import checkpoint, counted
+from hireloom.runtime import checkpoint, counted, stage_counted
 
 
 @dataclass(frozen=True)
@@ -152,6 +153,25 @@ def number_rows(
     return groups.annotate(rows, stored=True, **{name: row_number()})
 
 
+def nth_key(rows: DataFrame, order: Sequence[str], n: int) -> Row | None:
+    """The `order` columns of the `n`-th row, from 1, or of the last if there are fewer; None without any.
+
+    Only keys are moved. For a large `n`, they are counted range by range, and only those of the range
+    that holds the row meet in a task.
+    """
+    keys = rows.select(*order)
+    if n > skew.SMALL_GROUP_ROWS:
+        keys, total = stage_counted(keys)
+        number = measure(keys, (), [_position(keys, name) for name in order], total=total).slice_number()
+        n = min(n, total)
+        for chosen, size in sorted(keys.select(number.alias("range")).groupBy("range").count().collect()):
+            if n <= size:
+                keys = keys.filter(number == chosen)
+                break
+            n -= size
+    return keys.orderBy(*order).limit(max(n, 0)).agg(F.max(F.struct(*order))).first()[0]
+
+
 def in_order(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """`rows` laid out so that the part files of a write follow `order`, name by name.
 

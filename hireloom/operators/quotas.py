@@ -1,20 +1,22 @@
 """Asking a paid model for no more than what is still missing, per question or for a whole run."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hireloom.operators.generation import Writer, first_attempts, replicate, with_levels
-from hireloom.operators.ordered import OrderedGroups, row_number, sum_before
-from hireloom.operators.skew import lookup
+from hireloom.operators.ordered import OrderedGroups, max_before, nth_key, row_number, sum_before
 from hireloom.presets import INSTRUCTION, Preset
-from hireloom.runtime import checkpoint, counted, no_rows, stage, store
+from hireloom.runtime import checkpoint, counted, no_rows, stage, stage_counted, store
 from hireloom.sources import filesystem
 
 MAX_ROUNDS = 10
+# How many candidates a record is expected to take at the most. Results do not depend on it.
+CANDIDATES_PER_RECORD = 1.5
+TURNS_AT_ONCE = 20_000
 
 _CANDIDATE_ORDER = ["question_id", "level"]
 _ROUND_SCHEMA = (
@@ -110,11 +112,22 @@ def _round(lacking: DataFrame, writer: Writer, quota: int, number: int) -> DataF
 def first_successes(questions: DataFrame, preset: Preset, writer: Writer, folder: str, target: int) -> DataFrame:
     """The first `target` candidates, in question and level order, that succeed.
 
-    A live model is asked in waves, which are stored in `folder`. A recorded one needs a single plan.
+    A live model is asked in waves, which are stored in `folder`. Of a recorded one, a range of
+    candidates is read that should be enough. If it is not, the later successes are counted to find
+    the key of the last record, and replies are taken up to that key only.
     """
     if writer.model.recorded is None:
         return run_waves(questions, preset, writer, folder, target).dropna(subset="feedback").drop("wave")
-    return writer.run(first_attempts(questions, preset)).orderBy(*_CANDIDATE_ORDER).limit(target)
+    candidates, order = first_attempts(questions, preset), _CANDIDATE_ORDER
+
+    def successes(within: Column) -> DataFrame:
+        return writer.run(candidates.filter(within), within)
+
+    likely = _up_to(nth_key(candidates, order, math.ceil(CANDIDATES_PER_RECORD * target)))
+    early, found = stage_counted(successes(likely))
+    if found >= target:
+        return early.filter(_up_to(nth_key(early, order, target)))
+    return early.unionByName(successes(~likely & _up_to(nth_key(successes(~likely), order, target - found))))
 
 
 def run_waves(questions: DataFrame, preset: Preset, writer: Writer, folder: str, target: int) -> DataFrame:
@@ -131,9 +144,7 @@ def run_waves(questions: DataFrame, preset: Preset, writer: Writer, folder: str,
         return store(_recorded_waves(candidates.drop("preset"), records, target), f"{folder}/waves")
     stored, missing = [], target
     while missing > 0:
-        head = untried.select(*order).orderBy(*order).limit(missing)
-        last = head.agg(F.max(F.struct(*order))).first()[0]
-        if last is None:
+        if (last := nth_key(untried, order, missing)) is None:
             break
         wave, untried = untried.filter(_up_to(last)), candidates.filter(~_up_to(last))
         replies = writer.run(wave).select(*order, "answer", "feedback")
@@ -148,10 +159,10 @@ def run_waves(questions: DataFrame, preset: Preset, writer: Writer, folder: str,
 
 
 def _recorded_waves(candidates: DataFrame, records: DataFrame, target: int) -> DataFrame:
-    """The waves that lead to known `records`, in a number of jobs that does not depend on them.
+    """The waves that lead to known `records`, without a job for each.
 
-    Between two records all waves are equally large. So it is enough to follow the turns of the
-    records, at most `target` numbers, and to note the wave of each and the turn that ends it.
+    Between two records all waves are equally large. So a candidate's wave follows from the last
+    wave before it that brought a record.
     """
     order = _CANDIDATE_ORDER
     records = stage(records.select(*order, "answer", "feedback"))
@@ -161,19 +172,32 @@ def _recorded_waves(candidates: DataFrame, records: DataFrame, target: int) -> D
     tried, succeeded = checkpoint(tried), F.isnotnull("feedback")
     in_turn = OrderedGroups(tried, (), order, total())
     placed = checkpoint(in_turn.annotate(tried, stored=True, turn=row_number(), earlier=sum_before(succeeded)))
-    waves, ends = [0], [0]
-    for earlier, turn in enumerate(sorted(placed.filter(succeeded).select("turn").toArrow()["turn"].to_pylist())):
-        further = max(math.ceil((turn - ends[-1]) / (target - earlier)), 0)
-        waves.append(waves[-1] + further)
-        ends.append(ends[-1] + further * (target - earlier))
-    reached = tried.sparkSession.createDataFrame(pa.table({"earlier": range(len(waves)), "wave": waves, "end": ends}))
-    further = F.greatest(F.ceil((F.col("turn") - F.col("end")) / (target - F.col("earlier"))), F.lit(0))
-    wave = (F.col("wave") + further).cast("int").alias("wave")
-    return lookup(placed, reached, ["earlier"], ["turn"]).select(*tried.columns, wave)
-
-
-def _up_to(last: Row) -> Column:
-    """The candidates up to `last`, as a range of ids that scans can prune by."""
+    fruitful = tried.sparkSession.createDataFrame(
+        _fruitful_waves(placed.filter(succeeded), target), "turn bigint, known struct<wave: bigint, end: bigint>"
+    )
+    marked = in_turn.annotate(placed.join(fruitful, "turn", "left"), last=max_before(F.col("known")))
+    further = F.greatest(F.ceil((F.col("turn") - F.zeroifnull("last.end")) / (target - F.col("earlier"))), F.lit(0))
+    return marked.select(*tried.columns, (F.zeroifnull("last.wave") + further).cast("int").alias("wave"))
+
+
+def _fruitful_waves(records: DataFrame, target: int) -> Iterator[tuple[int, tuple[int, int]]]:
+    """For each wave that brings a record: the `turn` of its first, and the wave's number and last turn.
+
+    The turns are fetched some at a time from where a wave ends, which skips most of a large one.
+    """
+    wave = end = 0
+    while turns := records.filter(F.col("turn") > end).select("turn", "earlier").orderBy("turn").take(TURNS_AT_ONCE):
+        for turn, earlier in turns:
+            if turn > end:
+                further = math.ceil((turn - end) / (target - earlier))
+                wave, end = wave + further, end + further * (target - earlier)
+                yield turn, (wave, end)
+
+
+def _up_to(last: Row | None) -> Column:
+    """The candidates up to `last`, as a range of ids that scans can prune by; none without a last one."""
+    if last is None:
+        return F.lit(False)
     question = F.col("question_id")
     within = (question < last.question_id) | (F.col("level") <= last.level)
     return (question <= last.question_id) & within

@@ -8,17 +8,20 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
+from hireloom.operators import quotas
 from hireloom.operators.generation import INSTRUCTION_TEXT, Writer
 from hireloom.operators.hosted_model import HostedModel, ModelRequest, ModelResponse
 from hireloom.operators.models import ReplayedModel
-from hireloom.operators.quotas import fill_quota, run_waves
+from hireloom.operators.quotas import fill_quota, first_successes, run_waves
 from hireloom.plans import bank_runs, datasets, run_reports
 from hireloom.presets import CAPPED, GRADED, INSTRUCTION, Prompts, Template
+from hireloom.queries.catalog import QUERIES
 from hireloom.queries.inputs import replay
+from hireloom.runtime import stage
 from hireloom.sources.tables import read_table
 from tests import made_up
 from tests.stand_ins import PROMPTS, bank, connect_to_parrot
-from tests.support import batch_files, exported, measured, table, tuples
+from tests.support import as_defined, assert_same, batch_files, exported, measured, table, tuples
 
 ANSWER, FEEDBACK = '"answer" 답 1', '"feedback" 답 1'
 
@@ -174,6 +177,41 @@ def test_replayed_waves_cost_no_more_jobs_for_a_long_stretch_of_failures(spark,
     assert jobs_with(10_000) <= jobs_with(10) + 2
 
 
+@pytest.fixture(scope="module")
+def large_run(spark):
+    """Questions and their recorded calls. Of the first 60,000 every tenth fails, and later every second."""
+    succeeds = "id div 2 % if(id < 120000, 10, 2) > 0"
+    calls = spark.range(0, 400_000, numPartitions=20).selectExpr(
+        "id AS call_id, id div 2 AS question_id, 'capped' AS preset, 0 AS level, 1L AS attempt".split(", ")
+        + ["if(id % 2 = 0, 'answer', 'feedback') AS stage", "now() AS called_at", "200 AS http_status"]
+        + [f"if({succeeds}, sha2(string(id), 512), ' ') AS text"]
+    )
+    return spark.range(200_000).selectExpr("id AS question_id", "'q' AS question"), stage(calls)
+
+
+def test_a_small_cap_reads_only_its_range_of_the_log(spark, large_run, output):
+    questions, calls = large_run
+    with measured(spark) as cost:
+        first = tuples(first_successes(stage(questions), CAPPED, Writer(PROMPTS, ReplayedModel(calls)), output, 900))
+    assert [row[0] for row in first] == [n for n in range(1000) if n % 10]
+    assert cost["rows"] < 2 * 200_000 + 100_000 and cost["shuffled_bytes"] < 1_000_000
+
+
+def test_no_task_holds_the_records_of_a_large_target(spark, large_run, output, monkeypatch):
+    monkeypatch.setattr(quotas, "CANDIDATES_PER_RECORD", 1.1)
+    (questions, calls), target = large_run, 100_000
+    with measured(spark) as cost:
+        first = stage(first_successes(questions, CAPPED, Writer(PROMPTS, ReplayedModel(calls)), output, target))
+    succeeding = [(n,) for n in range(200_000) if n % (10 if n < 60_000 else 2)]
+    assert tuples(first, "question_id") == succeeding[:target]
+    assert 0 < cost["largest_input"] < target * 256 / 4
+
+
+def test_waves_are_the_same_when_turns_are_fetched_in_portions(spark, made_up_dir, monkeypatch):
+    monkeypatch.setattr(quotas, "TURNS_AT_ONCE", 3)
+    assert_same(QUERIES["capped_waves"](spark, made_up_dir), as_defined(made_up_dir, "capped_waves"))
+
+
 def test_quota_goes_on_after_the_last_stored_round(spark, service, output):
     questions, writer = bank(spark, "fine", "flaky"), Writer(PROMPTS, service.model())
     service.outage.write_text("7")
