@@ -1,10 +1,12 @@
 """Calling a hosted text model from the executors, under one rate limit for the whole cluster."""
 
 import itertools
+import json
 import secrets
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from contextlib import nullcontext
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -15,7 +17,8 @@ from pyspark.sql.types import StructType
 from hireloom.operators.call_log import HTTP_OK, HTTP_RATE_LIMIT, REQUEST_KEY
 from hireloom.operators.models import Model, ReplayedModel
 from hireloom.presets import FEEDBACK, PAUSE_S, SAFETY_THRESHOLDS, backoff_of
-from hireloom.runtime import checkpoint, ship_package, stage
+from hireloom.runtime import checkpoint, scratch_folder, ship_package, stage
+from hireloom.sources.journal import Journal, open_journal
 from hireloom.sources.tables import SCHEMAS
 
 
@@ -55,6 +58,9 @@ class HostedModel(Model):
     `connect`, which runs on the executors. With `log_folder`, every call is appended there in the
     form of the `model_calls` table, so that the run can be audited and replayed. With
     `connect_for_feedback`, another model writes the feedback, within the same limit.
+
+    A task writes the calls of each request to a `journal` before it makes the next, so one that is
+    killed and run again repeats at most the request that was open.
     """
 
     connect: Callable[[], Client]
@@ -64,6 +70,7 @@ class HostedModel(Model):
     requests_per_client: int = 200
     sleep: Callable[[float], None] = time.sleep
     connect_for_feedback: Callable[[], Client] | None = None
+    journal: Journal | None = None
 
     recorded = None
 
@@ -80,22 +87,26 @@ class HostedModel(Model):
         """The requests that all clients together work through between two writes."""
         return self.clients * self.requests_per_client
 
+    def with_journal(self, journal: Journal) -> "HostedModel":
+        """This model, keeping its calls in `journal` and taking answered ones from there."""
+        return replace(self, journal=journal)
+
     def complete(self, requests: DataFrame) -> DataFrame:
         """`requests` with their replies. The calls are made now and stored, so never twice."""
-        ship_package(requests.sparkSession)
-        schema = StructType.fromDDL(SCHEMAS["model_calls"])
+        spark, schema = requests.sparkSession, StructType.fromDDL(SCHEMAS["model_calls"])
         arrow_schema = to_arrow_schema(schema)
+        ship_package(spark)
 
         def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            caller = None
+            caller = _PacedCaller(self, journal, arrow_schema)
             for batch in batches:
-                caller = caller or _PacedCaller(self)
-                calls = [call for row in batch.to_pylist() for call in caller.ask(row)]
-                yield pa.RecordBatch.from_pylist(calls, arrow_schema)
+                yield from map(caller.calls_for, batch.to_pylist())
 
         requests = checkpoint(requests)
         sent = requests.select(*REQUEST_KEY, "prompt", "temperature", "max_tokens")
-        calls = stage(sent.repartition(self.clients, *REQUEST_KEY).mapInArrow(call_all, schema))
+        opened = nullcontext(self.journal) if self.journal else open_journal(spark, scratch_folder(spark, "journal"))
+        with opened as journal:
+            calls = stage(sent.repartition(self.clients, *REQUEST_KEY).mapInArrow(call_all, schema))
         if self.log_folder:
             calls.write.mode("append").parquet(self.log_folder)
         return ReplayedModel(calls).complete(requests)
@@ -104,14 +115,26 @@ class HostedModel(Model):
 class _PacedCaller:
     """One client, and the wait that it owes before its next call."""
 
-    def __init__(self, model: HostedModel):
-        self._model = model
+    def __init__(self, model: HostedModel, journal: Journal, schema: pa.Schema):
+        self._model, self._journal, self._schema = model, journal, schema
         self._clients: dict[str, Client] = {}
         self._client_id = secrets.randbits(62)
         self._call_ids = itertools.count(self._client_id)
         self._wait_s = model.pause_s
 
-    def ask(self, row: dict) -> Iterator[dict]:
+    def calls_for(self, row: dict) -> pa.RecordBatch:
+        """The log rows of a request: from this run's journal, as a stopped run got them answered, or new."""
+        request = json.dumps(row)
+        if (calls := self._journal.read(request, self._schema)) is not None:
+            return calls
+        for calls in self._journal.left_behind(request, self._schema):
+            if HTTP_OK in calls["http_status"].to_pylist():
+                return calls
+        calls = pa.RecordBatch.from_pylist(list(self._ask(row)), self._schema)
+        self._journal.write(request, calls)
+        return calls
+
+    def _ask(self, row: dict) -> Iterator[dict]:
         """Make the calls for one request and yield a log row for each."""
         key = {name: row[name] for name in REQUEST_KEY}
         if row["stage"] not in self._clients:

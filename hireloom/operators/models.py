@@ -14,6 +14,7 @@ from hireloom.operators.call_log import REQUEST_KEY, request_replies, successful
 from hireloom.operators.portions import appended_so_far, portions
 from hireloom.runtime import checkpoint, counted, scratch_folder, stage
 from hireloom.sources import filesystem
+from hireloom.sources.journal import Journal, open_journal
 
 _STORED_SCHEMA = (
     "question_id bigint, preset string, level int, attempt bigint, stage string, "
@@ -33,6 +34,10 @@ class Model(Protocol):
     def complete(self, requests: DataFrame) -> DataFrame:
         """`requests` with `text` (stripped, empty on failure), `status`, `calls` and `wait_s`."""
 
+    def with_journal(self, journal: Journal) -> "Model":
+        """This model, keeping each reply in `journal` as soon as it has it, if replies cost something."""
+        return self
+
 
 class ReplayedModel(Model):
     """Answers requests from a call log, as a join and without waiting.
@@ -58,8 +63,8 @@ class StoredReplies(Model):
 
     Only what the model really answered is kept, be it blank. A request that met rate limits or an
     error has failed for this run, and the next one makes it again; so it does if the prompt or
-    settings have changed. Replies are appended a portion at a time, so a crash or a lost executor
-    repeats at most the open portion.
+    settings have changed. Replies are appended a portion at a time, and those of the open portion are
+    in the model's journal. So even a run that is killed repeats at most one request per client.
     """
 
     requests_per_commit = recorded = None
@@ -76,10 +81,12 @@ class StoredReplies(Model):
         stored = appended_so_far(spark, self._folder, _STORED_SCHEMA).filter(answered)
         failures = scratch_folder(spark, "failures")
         for portion in self._portions(requests.join(stored, key, "left_anti")):
-            replies, how_many = counted(self._model.complete(portion).select(*stored.columns), answered)
-            replies = checkpoint(replies)
-            if how_many():
-                replies.filter(answered).write.mode("append").parquet(self._folder)
+            with open_journal(spark, f"{self._folder}/_journal") as journal:
+                replies = self._model.with_journal(journal).complete(portion)
+                replies, how_many = counted(replies.select(*stored.columns), answered)
+                replies = checkpoint(replies)
+                if how_many():
+                    replies.filter(answered).write.mode("append").parquet(self._folder)
             replies.filter(~answered).write.mode("append").parquet(failures)
         filesystem.remove_at_exit(spark, failures)
         stored = appended_so_far(spark, self._folder, _STORED_SCHEMA).filter(answered)

@@ -1,5 +1,9 @@
 """Live calls: retries, pacing, the call log and stored replies."""
 
+import os
+from collections import Counter
+from pathlib import Path
+
 import pytest
 
 from hireloom.operators.generation import first_attempts, with_prompts
@@ -7,6 +11,7 @@ from hireloom.operators.hosted_model import HostedModel
 from hireloom.operators.models import ReplayedModel, StoredReplies
 from hireloom.plans import call_audits
 from hireloom.presets import ANSWER, CAPPED, GRADED, INSTRUCTION
+from hireloom.sources.journal import open_journal
 from tests.stand_ins import PROMPTS, SECRET, bank
 from tests.support import records, tuples
 
@@ -77,3 +82,33 @@ def test_stored_replies_outlive_a_crash_and_only_changed_prompts_are_asked_again
     assert len(service.requests()) == 12
     assert model.complete(requests(spark, "fine", "reworded")).count() == 2
     assert service.requests()[12:] == ["2:capped:0:1:answer"]
+
+
+def test_killed_workers_and_runs_repeat_only_their_open_request(spark, service, output):
+    def call(request):
+        response = service.call(request)
+        if len(service.requests()) in (5, 11, 17):
+            os._exit(1)
+        return response
+
+    hosted = HostedModel(lambda: call, sleep=service.journal.sleep, log_folder=f"{output}/log")
+    model, asked = StoredReplies(hosted, f"{output}/replies"), requests(spark, *["fine"] * 20)
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        model.complete(asked)
+    assert model.complete(asked).filter("status = 'ok'").count() == 20
+    made = service.requests()
+    assert Counter(made) - Counter(set(made)) == Counter([made[4], made[10], made[16]])
+    assert spark.read.parquet(f"{output}/log").count() == spark.read.parquet(f"{output}/replies").count() == 20
+    [stopped_run] = Path(output, "replies", "_journal").iterdir()
+    assert len(list(stopped_run.glob("*/*"))) == 9
+
+
+def test_failures_in_the_journal_of_a_stopped_run_are_asked_again(spark, service, output):
+    asked = requests(spark, "fine", "refused")
+    with pytest.raises(KeyboardInterrupt), open_journal(spark, output) as journal:
+        service.model().with_journal(journal).complete(asked)
+        raise KeyboardInterrupt
+    with open_journal(spark, output) as journal:
+        replies = service.model(clients=2).with_journal(journal).complete(asked)
+    assert tuples(replies, "question_id", "status") == [(1, "ok"), (2, "error")]
+    assert service.requests()[2:] == ["2:capped:0:1:answer"]
