@@ -6,10 +6,11 @@ packages are imported there, when the adapter is first used.
 
 import json
 import os
+from collections.abc import Mapping
 from http import HTTPStatus
 from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import HTTPRedirectHandler, OpenerDirector, Request, build_opener
+from urllib.parse import quote, urlencode
+from urllib.request import HTTPCookieProcessor, HTTPRedirectHandler, OpenerDirector, Request, build_opener
 
 from hireloom.functions.urls import resolve
 from hireloom.operators.hosted_model import Client, ModelRequest, ModelResponse
@@ -78,10 +79,7 @@ def _model_response(reply: dict) -> ModelResponse:
 
 
 def http_fetcher(opener: OpenerDirector | None = None) -> Fetcher:
-    """A fetcher that makes plain GET requests and runs no scripts.
-
-    For a site with a login, pass an opener that has `KeepRedirects` and the session's cookies.
-    """
+    """A fetcher that makes plain GET requests and runs no scripts."""
     opener = opener or build_opener(KeepRedirects)
 
     def fetch(url: str) -> PageResponse:
@@ -97,6 +95,22 @@ def http_fetcher(opener: OpenerDirector | None = None) -> Fetcher:
     return fetch
 
 
+def signed_in_fetcher(login_url: str, variables: Mapping[str, str], opener: OpenerDirector | None = None) -> Fetcher:
+    """Post the form at `login_url`, and return an `http_fetcher` that sends the session's cookies.
+
+    `variables` maps the form's fields to the executor's environment variables that hold their
+    values, so that those are in no plan, column or log.
+    """
+    opener = opener or build_opener(KeepRedirects, HTTPCookieProcessor())
+    form = urlencode({name: os.environ[variable] for name, variable in variables.items()})
+    try:
+        opener.open(Request(login_url, form.encode()), timeout=TIMEOUT_S).close()
+    except HTTPError as answer:
+        if not HTTPStatus(answer.code).is_redirection:
+            raise
+    return http_fetcher(opener)
+
+
 def pdf_pages(content: bytes) -> list[str]:
     """The text of each page of a PDF file. Needs PyMuPDF."""
     import pymupdf
@@ -116,4 +130,5 @@ def causal_language_model(name: str) -> Generate:
     def generate(prompts: list[str], **settings) -> list[str]:
         return [best["generated_text"] for [best] in writer(prompts, batch_size=len(prompts), **settings)]
 
+    generate.count_tokens = lambda prompts: list(map(len, writer.tokenizer(prompts)["input_ids"]))
     return generate

@@ -1,6 +1,6 @@
 """Applying a list of field selectors to a table of stored pages."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -83,12 +83,7 @@ def match_fields(pages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     texts, arrow_texts = ArrayType(StringType()), pa.list_(pa.string())
     added = [StructField(f.name, ArrayType(texts) if f.within else texts) for f in fields]
     arrow_types = [pa.list_(arrow_texts) if f.within else arrow_texts for f in fields]
-    selectors = {css: compile_selector(css) for field in fields for css in field.selectors}
-
-    def search(url: str | None, html: str | None) -> list[list]:
-        page = Page(html or "")
-        found = {css: selector.select(page) for css, selector in selectors.items()}
-        return [_values(field, page, found, url) for field in fields]
+    search = page_reader(fields)
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -100,6 +95,18 @@ def match_fields(pages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return pages.mapInArrow(search_all, StructType(kept + added))
 
 
+def page_reader(fields: Sequence[Field]) -> Callable[[str | None, str | None], list[list]]:
+    """What `match_fields` does to one page: from its url and HTML to the values of each field."""
+    selectors = {css: compile_selector(css) for field in fields for css in field.selectors}
+
+    def search(url: str | None, html: str | None) -> list[list]:
+        page = Page(html or "")
+        found = {css: selector.select(page) for css, selector in selectors.items()}
+        return [_values(field, page, found, url) for field in fields]
+
+    return search
+
+
 def _values(field: Field, page: Page, found: dict[str, list[Element]], url: str | None) -> list:
     elements = found[field.selector]
     values = [_value(page, element, field.attr, url) for element in elements]

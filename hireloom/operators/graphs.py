@@ -35,10 +35,11 @@ def follow_chains(links: DataFrame, max_hops: int) -> DataFrame:
     return jumps
 
 
-def follow_from(starts: DataFrame, links: DataFrame) -> DataFrame:
+def follow_from(starts: DataFrame, links: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Every `node` that each `walker` reaches from its start, with the `hop`, from 1, of its first visit.
 
-    `links` has one `successor` per `node`, and walkers may share nodes. Each pass doubles the walks.
+    `links` has one `successor` per `node`, and walkers may share nodes. Each pass doubles the walks,
+    until they end or have come to hop `max_hops`.
     """
     reached, n_reached = stage_counted(starts.select("walker", "node", F.lit(1).alias("hop")))
     jumps, n_jumps = stage_counted(links)
@@ -50,6 +51,8 @@ def follow_from(starts: DataFrame, links: DataFrame) -> DataFrame:
         grown = reached.union(further).groupBy("walker", "node").agg(F.min("hop").alias("hop"))
         grown, unfinished = counted(grown, F.col("hop") == span)
         reached, n_reached = stage_counted(grown)
+        if max_hops is not None and span >= max_hops:
+            return reached.filter(F.col("hop") <= max_hops)
         if not unfinished():
             return reached
         onward = jumps.selectExpr("node AS successor", "successor AS beyond")

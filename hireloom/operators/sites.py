@@ -1,26 +1,38 @@
 """Turning urls into pages: from a logged crawl, or live and politely from the executors."""
 
-import secrets
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import cached_property, partial, reduce
+from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from hireloom.functions.selectors import Selector, compile_selector
+from hireloom.functions.text import or_empty
 from hireloom.operators.fetch_log import FETCH_ORDER, failure_reason, is_good, with_latest_fetch
 from hireloom.operators.ordered import number_rows
-from hireloom.operators.portions import appended_so_far, portions
-from hireloom.runtime import checkpoint, ship_package, task_count
+from hireloom.operators.portions import appended_so_far
+from hireloom.operators.site_tasks import HOST_PATTERN, Connection, Cursor, Fetcher, Follow, PageResponse, Visitor
+from hireloom.runtime import checkpoint, counted, no_rows, ship_package, stage, task_count
+from hireloom.sources import filesystem
 from hireloom.sources.tables import SCHEMAS
 
+__all__ = ["HOST_PAUSE_S", "Fetcher", "Follow", "LiveSite", "PageResponse", "ReplayedSite", "Site"]
+
 HOST_PAUSE_S = 2
 
 _LOG_SCHEMA = SCHEMAS["company_pages"]
+_TEXTS = pa.list_(pa.string())
+_STEP = pa.schema({"walker": pa.int64(), "hop": pa.int32(), "url": pa.string(), "notes": _TEXTS, "visited": _TEXTS})
 
 
 class Site(Protocol):
@@ -65,27 +77,16 @@ class ReplayedSite:
         return answered
 
 
-@dataclass(frozen=True)
-class PageResponse:
-    """What a site answered, without following redirects."""
-
-    html: str | None = None
-    http_status: int | None = 200
-    redirect_to: str | None = None
-
-
-Fetcher = Callable[[str], PageResponse]
-
-
 @dataclass(frozen=True)
 class LiveSite:
-    """Fetches through the fetchers that `connect` makes, one per task, into `log_folder`.
+    """Fetches through the fetchers that `connect` makes, one per Python worker, into `log_folder`.
 
     The log has the form of the `company_pages` table. A url is requested once `since` the run
     began, whatever earlier runs have logged; give the start of a stopped run to carry it on.
-    A host is served by one task at a time, with `pause_s` before each request. However many urls
-    it has, a task gets only `urls_per_commit` of them before their pages are stored. A login
-    belongs inside `connect`, which runs on the executors.
+    A host is served by one task, with `pause_s` before each request. No task waits for another:
+    each adds its pages to the log itself, every `urls_per_commit` urls or `commit_every_s` seconds,
+    and one that is run again goes on from there. A login belongs inside `connect`, which runs on
+    the executors.
     """
 
     connect: Callable[[], Fetcher]
@@ -94,57 +95,75 @@ class LiveSite:
     urls_per_commit: int = 500
     sleep: Callable[[float], None] = time.sleep
     since: datetime = field(default_factory=lambda: datetime.now(UTC))
+    commit_every_s: float = 60
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Request the well-formed urls that this run has not logged yet, and return all responses."""
-        spark = urls.sparkSession
+        spark, urls = urls.sparkSession, checkpoint(urls)
+        self.walk(urls.join(self.responses(spark), "url", "left_anti").withColumn("walker", F.xxhash64("url")))
+        return ReplayedSite(self.responses(spark)).fetch(urls)
+
+    def responses(self, spark: SparkSession) -> DataFrame:
+        """What this run has logged so far."""
+        return appended_so_far(spark, self.log_folder, _LOG_SCHEMA).filter(F.col("stored_at") >= self.since)
+
+    def walk(
+        self, starts: DataFrame, follow: Follow | None = None, max_hops: int | None = None, login_form: str = ""
+    ) -> DataFrame:
+        """Request the `url` of each `walker` and those that `follow` leads to, and return them by `hop`.
+
+        A walk ends at hop `max_hops`, counted from 1, or before it would visit a url again. It runs
+        inside its host's task, and takes another Spark job only where it moves to another host. After
+        a page that matches the selector `login_form`, a worker connects anew and asks once more.
+        """
+        nothing, rounds = F.array().cast("array<string>"), []
+        walks = starts.select("walker", F.lit(1).alias("hop"), "url", nothing.alias("notes"), nothing.alias("visited"))
+        login = compile_selector(login_form) if login_form else None
+        while True:
+            steps, moving_on = counted(self._steps(walks, follow, max_hops, login), F.isnotnull("visited"))
+            steps = stage(steps)
+            rounds.append(steps.filter(F.isnull("visited")).select("walker", "hop", "url"))
+            if not moving_on():
+                return reduce(DataFrame.union, rounds)
+            walks = steps.dropna(subset="visited")
+
+    @cached_property
+    def _connection(self) -> Connection:
+        return Connection(self.connect)
+
+    def _steps(
+        self, walks: DataFrame, follow: Follow | None, max_hops: int | None, login: Selector | None
+    ) -> DataFrame:
+        """A task first learns which `file` holds each stored page of its hosts, and then gets its walks."""
+        spark, name, since = walks.sparkSession, uuid.uuid4().hex, self.since.astimezone(UTC)
+        log, connection = filesystem.qualified(spark, self.log_folder), self._connection
         ship_package(spark)
-        urls = checkpoint(urls)
-        logged = appended_so_far(spark, self.log_folder, _LOG_SCHEMA).filter(F.col("stored_at") >= self.since)
-        wanted = urls.join(logged, "url", "left_anti").select(
-            "url", _host().alias("host"), F.xxhash64("url").alias("url_hash")
-        )
-        queue = number_rows(wanted.filter(F.col("host") != ""), ["url_hash"], "turn", within=["host"])
-        number = F.expr(f"(turn - 1) div {self.urls_per_commit}")
-        for portion in portions(queue, number, ["host"]):
-            by_host = portion.repartition(task_count(spark), "host").sortWithinPartitions("turn")
-            by_host.mapInArrow(self._fetch_all, _LOG_SCHEMA).write.mode("append").parquet(self.log_folder)
-        return ReplayedSite(appended_so_far(spark, self.log_folder, _LOG_SCHEMA)).fetch(urls)
-
-    def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A turn holds one url per host, so one pause before each turn serves all of its hosts."""
-        fetcher, turn = None, None
-        for batch in batches:
-            fetcher = fetcher or self.connect()
-            for row in batch.to_pylist():
-                if row["turn"] != turn:
-                    turn = row["turn"]
-                    self.sleep(self.pause_s)
-                yield _request(fetcher, row["url"])
-
-
-def _request(fetcher: Fetcher, url: str) -> pa.RecordBatch:
-    started, error = datetime.now(UTC), None
-    try:
-        response = fetcher(url)
-    except Exception as failure:
-        # Only the kind is kept: the message may quote a password or a session cookie.
-        response, error = PageResponse(http_status=None), type(failure).__name__
-    instant = pa.timestamp("us", "UTC")
-    html = response.html and response.html.encode("utf-8", "replace")
-    return pa.record_batch(
-        {
-            "fetch_id": pa.array([secrets.randbits(63)], pa.int64()),
-            "url": pa.array([url], pa.string()),
-            "fetched_at": pa.array([started], instant),
-            "stored_at": pa.array([datetime.now(UTC)], instant),
-            "http_status": pa.array([response.http_status], pa.int32()),
-            "redirect_to": pa.array([response.redirect_to], pa.string()),
-            "error": pa.array([error], pa.string()),
-            "html": pa.array([html], pa.string()),
-        }
-    )
+
+        def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            task = f"{name}-{TaskContext.get().partitionId():05d}"
+            cursor = Cursor(log, task, self.urls_per_commit, self.commit_every_s)
+            visitor = Visitor(connection, cursor, partial(self.sleep, self.pause_s), since, login)
+            try:
+                for steps in batched(visitor.walk_all(_walks_among(batches, cursor), follow, max_hops), 1000):
+                    yield pa.RecordBatch.from_pylist(steps, _STEP)
+            finally:
+                cursor.commit()
+
+        queue = number_rows(walks.withColumn("host", _host()), ["walker"], "turn", within=["host"])
+        stored = self.responses(spark) if follow else no_rows(spark, _LOG_SCHEMA)
+        stored = stored.select("url", _host().alias("host"), F.input_file_name().alias("file"))
+        by_host = queue.unionByName(stored, allowMissingColumns=True).repartition(task_count(spark), "host")
+        return by_host.sortWithinPartitions("turn", "host").mapInArrow(serve, from_arrow_schema(_STEP))
+
+
+def _walks_among(batches: Iterator[pa.RecordBatch], cursor: Cursor) -> Iterator[dict]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["file"]:
+                cursor.file_of[row["url"]] = row["file"].rpartition("/")[2]
+            else:
+                yield row
 
 
 def _host() -> Column:
-    return F.lower(F.regexp_extract("url", r"(?i)\A\s*https?://(?:[^/?#]*@)?([^/?#:\s]+)", 1))
+    return F.lower(F.regexp_extract(or_empty("url"), HOST_PATTERN, 1))

@@ -1,26 +1,25 @@
 """Crawling the result pages of many saved searches at once, and exporting the companies found."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.operators.extraction import page_reader
 from hireloom.operators.fetch_log import never_broadcast
 from hireloom.operators.graphs import follow_from
 from hireloom.operators.listings import PAGE_KEY, RESULT_PAGE, ListingLayout, name_set, parse_listings, stop_reason
 from hireloom.operators.ranking import latest
-from hireloom.operators.sites import ReplayedSite, Site
+from hireloom.operators.sites import Follow, LiveSite, PageResponse, ReplayedSite
 from hireloom.operators.skew import lookup
 from hireloom.plans.directory import LIST_HEADERS
-from hireloom.runtime import checkpoint, counted, scratch_folder, stage, store
+from hireloom.runtime import checkpoint, stage, store
 from hireloom.sources.csv_files import write_csv
-from hireloom.sources.keyed_table import KeyedTable
-from hireloom.sources.tables import SCHEMAS
 
 PAGE_TURN_S = 1
 
 
-def crawl_searches(starts: DataFrame, site: Site, output: str, layout: ListingLayout = RESULT_PAGE) -> DataFrame:
+def crawl_searches(
+    starts: DataFrame, site: LiveSite | ReplayedSite, output: str, layout: ListingLayout = RESULT_PAGE
+) -> DataFrame:
     """Follow the next links from the `url` of each `search_id`, and return one row per request.
 
     A row has the `names` and `links` of its page. The last one of a search has the `stop_reason`:
@@ -63,23 +62,23 @@ def _as_pages(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def _live_pages(starts: DataFrame, site: Site, layout: ListingLayout) -> DataFrame:
-    """A page must have come before its next link is known, so a step fetches one page of each search."""
-    spark = starts.sparkSession
-    pages = KeyedTable(spark, scratch_folder(spark, "pages"), SCHEMAS["listing_pages"], PAGE_KEY)
-    frontier = starts.withColumn("names_before", F.array().cast("array<string>"))
-    for page_no in count(1):
-        responses = site.fetch(frontier.select("url").distinct())
-        fetched = pages.upsert(_as_pages(frontier.withColumn("page_no", F.lit(page_no)), responses))
-        parsed = parse_listings(fetched, layout=layout).join(frontier.drop("url"), "crawl_id")
-        goes_on = stop_reason(name_set() == F.col("names_before")).isNull() & F.isnotnull("next_url")
-        onward = parsed.filter(goes_on).select(
-            "crawl_id", F.col("next_url").alias("url"), name_set().alias("names_before")
-        )
-        frontier, remaining = counted(onward.join(pages.read(), ["crawl_id", "url"], "left_anti"))
-        frontier = stage(frontier)
-        if not remaining():
-            return pages.read()
+def _live_pages(starts: DataFrame, site: LiveSite, layout: ListingLayout) -> DataFrame:
+    """A page must have come before its next link is known, so the task that fetches it also reads it."""
+    steps = site.walk(starts.selectExpr("crawl_id AS walker", "url"), _page_turner(layout))
+    responses = ReplayedSite(site.responses(starts.sparkSession)).fetch(steps.select("url").distinct())
+    return _as_pages(steps.toDF(*PAGE_KEY, "url"), responses)
+
+
+def _page_turner(layout: ListingLayout) -> Follow:
+    read = page_reader(layout.fields())
+
+    def turn(url: str, response: PageResponse, names_before: list[str]) -> tuple[str, list[str]] | None:
+        cards, _, next_links = read(url, response.html if response.is_good else None)
+        names = sorted({anchors[0] for anchors in cards if anchors})
+        goes_on = cards and next_links and next_links[0] is not None and names != names_before
+        return (next_links[0], names) if goes_on else None
+
+    return turn
 
 
 def _replayed_pages(starts: DataFrame, site: ReplayedSite, layout: ListingLayout) -> DataFrame:

@@ -8,7 +8,7 @@ from hireloom.operators.extraction import Field, match_fields
 from hireloom.operators.ordered import in_loads
 from hireloom.operators.sites import ReplayedSite
 from hireloom.operators.skew import use_all_cores
-from hireloom.plans import estimators, link_upkeep, profile_reports, profiles
+from hireloom.plans import detail_crawl, estimators, link_upkeep, profile_reports, profiles
 from hireloom.queries import LOADS
 from hireloom.queries.inputs import fetches_and_fields
 from hireloom.runtime import scratch_folder, store
@@ -39,6 +39,12 @@ def recrawl_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_upkeep.recrawl(links, earlier, site, fields, output, RECRAWL_START)
 
 
+def signed_in_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every link in a crawl behind the login, with the site played back from its first fetches."""
+    links, (fetches, fields) = read_table(spark, data_dir, "company_links"), fetches_and_fields(spark, data_dir)
+    return detail_crawl.signed_in_crawl(links, ReplayedSite(fetches), fields, scratch_folder(spark, "crawl"))
+
+
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every selector finds on every good fetch."""
     return profiles.field_matches(*fetches_and_fields(spark, data_dir))

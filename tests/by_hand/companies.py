@@ -268,3 +268,26 @@ def company_groups(tables):
             joined = groups[one] | groups[other]
             groups.update(dict.fromkeys(joined, joined))
     return (dict(url=url, group_url=min(group), group_size=len(group)) for url, group in groups.items())
+
+
+@expected
+def signed_in_crawl(tables):
+    def is_login(fetch: dict | None) -> bool:
+        page = browser.parse(fetch and fetch["profile"] and fetch["html"])
+        return bool(browser.select(page, "#contents > form > input"))
+
+    def visit(url: str, redirects_left: int, renewed: bool) -> dict:
+        first, second, *_ = [*served[url], None, None]
+        last, renewed = (second or first, True) if is_login(first) else (first, renewed)
+        if last and last["http_status"] in (301, 302) and (last["redirect_to"] or "").strip():
+            if redirects_left:
+                return visit(last["redirect_to"], redirects_left - 1, renewed)
+            return dict(outcome="too_many", renewed=renewed)
+        outcome = "failed" if not (last and last["profile"]) else "signed_out" if is_login(last) else "ok"
+        return dict(last["profile"] if outcome == "ok" else {}, outcome=outcome, final_url=url, renewed=renewed)
+
+    served = grouped(fetch_log(tables), "url")
+    empty = {field["field"]: "" for field in tables["profile_fields"]}
+    for link in tables["company_links"]:
+        row = dict(link_id=link["link_id"], name=link["name"] or "", outcome="no_url", final_url=None, renewed=False)
+        yield row | empty | (visit(link["url"], 20, False) if (link["url"] or "").strip() else {})

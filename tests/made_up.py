@@ -265,7 +265,7 @@ def _profile_html(random: Random, company: int) -> str:
         f"</table><ul class=sales><li>{pick(AMOUNTS)}<li>{pick(AMOUNTS)}</ul>"
         "<p class=about>첫 줄<br> <br><!-- <p> -->둘째<script>'</p>'</script> 줄</div>"
     )
-    return pick([page] * 8 + ["<form>login</form>", "", page[: page.index("<table>")]])
+    return pick([page] * 8 + ["<div id=contents><form><input>login</form>", "", page[: page.index("<table>")]])
 
 
 def _companies(random: Random) -> dict:

@@ -6,7 +6,7 @@ import sys
 from contextlib import nullcontext
 from email import message_from_string
 from types import SimpleNamespace
-from urllib.request import HTTPSHandler, build_opener
+from urllib.request import HTTPCookieProcessor, HTTPSHandler, build_opener
 from urllib.response import addinfourl
 
 import pytest
@@ -105,3 +105,13 @@ def test_local_model(monkeypatch):
     monkeypatch.setitem(sys.modules, "transformers", SimpleNamespace(pipeline=lambda *_, **__: writer))
     generate = adapters.causal_language_model("some/model")
     assert generate(["a"], do_sample=False) == ["a {'batch_size': 1, 'do_sample': False}"]
+
+
+@pytest.mark.parametrize("status", [200, 302, 403])
+def test_signing_in_posts_the_form_and_keeps_the_session_cookie(monkeypatch, status):
+    monkeypatch.setenv("SITE_PASSWORD", "made up&1")
+    site = Canned(status, b"", "Set-Cookie: session=made-up\nLocation: /home")
+    opener = build_opener(site, adapters.KeepRedirects, HTTPCookieProcessor())
+    with pytest.raises(OSError, match="403") if status == 403 else nullcontext():
+        adapters.signed_in_fetcher("https://a.example/login", {"pw": "SITE_PASSWORD"}, opener)("https://a.example/1")
+        assert (site.requests[0].data, site.requests[1].get_header("Cookie")) == (b"pw=made+up%261", "session=made-up")
