@@ -1,9 +1,8 @@
 """The model that reads documents: its logged replies played back, or run inside the executors."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
@@ -14,10 +13,14 @@ from hireloom.operators.ranking import latest
 from hireloom.runtime import checkpoint, counted, ship_package, task_count
 
 MAX_NEW_TOKENS = 512
+BATCH_TOKENS = 32_768
 REPLY_ORDER = ["replied_at", "reply_id"]
 
 Generate = Callable[..., Sequence[str | None]]
-"""Called as `generate(prompts, max_new_tokens=..., do_sample=False)`; one reply per prompt."""
+"""Called as `generate(prompts, max_new_tokens=..., do_sample=False)`; one reply per prompt.
+
+If it has a method `count_tokens(prompts)`, that tells their lengths. Otherwise each byte counts as a token.
+"""
 
 _OUTCOME_TYPE = pa.struct({"reply": pa.string(), "error": pa.string()})
 _loaded: dict[str, Generate] = {}
@@ -46,12 +49,17 @@ class ReplayedReplies:
 class InProcessModel:
     """A model that `load` brings into each Python worker once, and that decodes greedily.
 
+    A model pads a batch to its longest prompt, so prompts of similar length go together. A batch
+    has at most `batch_size` of them and, padded and with all new tokens, at most `batch_tokens`. A
+    prompt that is longer by itself goes alone, and is not cut.
+
     `tasks` is the number of partitions to run it in; by default, that of a shuffle.
     """
 
     load: Callable[[], Generate]
     batch_size: int = 8
     tasks: int | None = None
+    batch_tokens: int = BATCH_TOKENS
     _name: str = field(default_factory=lambda: uuid.uuid4().hex, init=False)
 
     def reply(self, prompts: DataFrame, max_new_tokens: int = MAX_NEW_TOKENS) -> DataFrame:
@@ -64,11 +72,14 @@ class InProcessModel:
 
         @F.arrow_udf("reply string, error string")
         def generate_all(texts: pa.Array) -> pa.Array:
-            batches = batched(texts.to_pylist(), self.batch_size)
-            found = [each for batch in batches for each in _generate(self._model(), batch, max_new_tokens)]
-            return pa.array(found, _OUTCOME_TYPE)
+            model, texts, found = self._model(), texts.to_pylist(), {}
+            lengths = getattr(model, "count_tokens", _count_bytes)(texts)
+            for batch in self._batches([length + max_new_tokens for length in lengths]):
+                found.update(zip(batch, _generate(model, [texts[place] for place in batch], max_new_tokens)))
+            return pa.array([found[place] for place in range(len(texts))], _OUTCOME_TYPE)
 
         spread = prompts.repartition(self.tasks or task_count(spark), "doc_id")
+        spread = spread.sortWithinPartitions(F.octet_length("prompt"))
         outcomes = spread.withColumn("_outcome", generate_all.asNondeterministic()("prompt"))
         outcomes, answered = counted(outcomes.select(*prompts.columns, "_outcome.*"), F.isnull("error"))
         outcomes = checkpoint(outcomes)
@@ -76,6 +87,17 @@ class InProcessModel:
             raise RuntimeError(f"no document got a reply: {failure.error}")
         return outcomes
 
+    def _batches(self, lengths: Sequence[int]) -> Iterator[list[int]]:
+        """The places of each batch. They come by rising length, so the newest sets the padded length."""
+        batch: list[int] = []
+        for place in sorted(range(len(lengths)), key=lengths.__getitem__):
+            if batch and len(batch) >= min(self.batch_size, self.batch_tokens // max(lengths[place], 1)):
+                yield batch
+                batch = []
+            batch.append(place)
+        if batch:
+            yield batch
+
     def _model(self) -> Generate:
         if self._name not in _loaded:
             _loaded.clear()
@@ -83,13 +105,18 @@ class InProcessModel:
         return _loaded[self._name]
 
 
+def _count_bytes(prompts: Sequence[str]) -> list[int]:
+    return [len(prompt.encode()) for prompt in prompts]
+
+
 def _generate(model: Generate, prompts: Sequence[str], max_new_tokens: int) -> list[dict]:
-    """The outcomes of a batch. A batch that fails is tried one by one, so only the cause is lost."""
+    """The outcomes of a batch. A batch that fails is tried in halves, so only the cause is lost."""
     try:
         replies = list(model(list(prompts), max_new_tokens=max_new_tokens, do_sample=False))
     except Exception as error:
         if len(prompts) > 1:
-            return [_generate(model, [prompt], max_new_tokens)[0] for prompt in prompts]
+            halves = prompts[: len(prompts) // 2], prompts[len(prompts) // 2 :]
+            return [outcome for half in halves for outcome in _generate(model, half, max_new_tokens)]
         return [{"error": f"the model raised {type(error).__name__}"}]
     if len(replies) != len(prompts):
         raise ValueError(f"the model gave {len(replies)} replies to {len(prompts)} prompts")

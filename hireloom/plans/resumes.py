@@ -4,11 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.resume_fields import (
+    COUNT_FIELDS,
     RESUME_FIELDS,
     RESUME_FIELDS_SCHEMA,
     parsed_fields,
     without_echo,
 )
+from hireloom.functions.resume_sections import (
+    CAREER,
+    CERTIFICATES,
+    PROJECTS,
+    item_count,
+    months_covered,
+    sections,
+    under_heading,
+)
 from hireloom.functions.text import has_text, render
 from hireloom.operators.documents import Decoder, decode_documents, document_text, pdf_files, readable
 from hireloom.operators.local_model import MAX_NEW_TOKENS, DocumentModel
@@ -77,6 +87,28 @@ def career_summary(resumes: DataFrame) -> DataFrame:
     )
 
 
+def check_facts(documents: DataFrame, template: Template, model: DocumentModel) -> DataFrame:
+    """Per résumé: the figures in its own sections, those that the model gave, and a `verdict`.
+
+    A missing section counts 0. Without all three, the figures are null and the verdict is
+    `no_sections`. Otherwise it is `no_reply` if none parses, `agrees` or `differs`.
+    """
+    headings = {"text_projects": PROJECTS, "text_certificates": CERTIFICATES, "text_months": CAREER}
+    found = documents.withColumn("_sections", sections(document_text())).select(
+        "doc_id", "pages", *(under_heading("_sections", heading).alias(name) for name, heading in headings.items())
+    )
+    figures = zip(headings, (item_count, item_count, months_covered))
+    stated = found.withColumns({name: F.when(F.concat(*headings) != "", figure(name)) for name, figure in figures})
+    verdict = (
+        F.when(F.isnull("text_months"), "no_sections")
+        .when(~F.col("parse_ok"), "no_reply")
+        .when(F.array(*headings) == F.array(*COUNT_FIELDS), "agrees")
+        .otherwise("differs")
+    )
+    replied = with_fields(complete(stated, template, model).select("doc_id", *headings, "completion"))
+    return replied.select("doc_id", *headings, *COUNT_FIELDS, verdict.alias("verdict"))
+
+
 def audit_replies(documents: DataFrame, replies: DataFrame, template: Template) -> DataFrame:
     """Per résumé: its replies, how many parse, how many versions they give and invented e-mails."""
     texts = documents.select("doc_id", document_text().alias("text"))

@@ -69,6 +69,12 @@ def resume_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return resumes.audit_replies(resumes.readable_resumes(files), replies, template)
 
 
+def resume_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model's figures for each résumé agree with the résumé's own sections."""
+    files, template, model = resume_replay(spark, data_dir)
+    return resumes.check_facts(resumes.readable_resumes(files), template, model)
+
+
 def applicant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored applicants after all uploads have been merged in, oldest first."""
     files, template, model = resume_replay(spark, data_dir)

@@ -125,6 +125,35 @@ def resume_reply_audit(tables):
         )
 
 
+def stated_figures(text: str) -> list[int | None]:
+    sections, lines = {}, []
+    for line in map(str.strip, text.split("\n")):
+        if line.startswith("[") and line.endswith("]"):
+            lines = sections.setdefault(line, [])
+        else:
+            lines.append(line)
+    if not sections.keys() & {"[프로젝트]", "[자격증]", "[경력]"}:
+        return [None] * 3
+    months = set()
+    for line in sections.get("[경력]", []):
+        if period := re.match(r"(\d{4})\.(\d\d) ~ (\d{4})\.(\d\d)", line, re.ASCII):
+            from_year, from_month, to_year, to_month = map(int, period.groups())
+            if 1 <= from_month <= 12 and 1 <= to_month <= 12:
+                months.update(range(12 * from_year + from_month, 12 * to_year + to_month + 1))
+    items = (sum(line.startswith("•") for line in sections.get(name, [])) for name in ("[프로젝트]", "[자격증]"))
+    return [*items, len(months)]
+
+
+@expected
+def resume_fact_check(tables):
+    for resume in resumes(tables):
+        figures, given = stated_figures(resume["text"]), only(resume["fields"] or NO_FIELDS, *COUNTS)
+        compared = "agrees" if figures == list(given.values()) else "differs"
+        verdict = "no_sections" if None in figures else compared if resume["fields"] else "no_reply"
+        stated = dict(zip(["text_projects", "text_certificates", "text_months"], figures))
+        yield dict(stated | given, doc_id=resume["doc_id"], verdict=verdict)
+
+
 @expected
 def resume_field_summary(tables):
     rows = (dict(r, years=r["career_months"] // 12 if r["parse_ok"] else -1) for r in resume_table(tables))

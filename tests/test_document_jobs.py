@@ -1,7 +1,9 @@
 """Real folders, the caller's decoder and model, and layout. All documents are made up."""
 
 import hashlib
+import json
 import os
+from random import Random
 
 import pytest
 
@@ -12,8 +14,9 @@ from hireloom.plans import documents, resumes
 from hireloom.queries.catalog import QUERIES
 from hireloom.sources.document_folders import read_document_folder
 from tests.by_hand import grouped, uploads
+from tests.made_up import START, prompt_templates
 from tests.stand_ins import PROMPTS, load_counter, split_on_bars
-from tests.support import Tables, records, table, tuples
+from tests.support import Tables, assert_same, records, table, tuples, write_table
 
 FILES = {
     "a/이력서 [최종] (2).pdf": b"DOC:project one||project two",
@@ -119,6 +122,43 @@ def test_model_is_loaded_once_per_worker_and_decodes_greedily(spark, journal, ou
     assert all(used == {"max_new_tokens": 512, "do_sample": False} for used in journal.all("settings"))
 
 
+def test_batches_keep_to_their_token_budget_and_no_prompt_is_cut(spark, journal):
+    def load():
+        def generate(prompts, **settings):
+            journal.note(lengths=generate.count_tokens(prompts))
+            return [prompt[::-1] for prompt in prompts]
+
+        generate.count_tokens = lambda prompts: [len(prompt.split()) for prompt in prompts]
+        return generate
+
+    random = Random(1)
+    lengths = [0, 5000, *(int(random.lognormvariate(4, 1)) for _ in range(600))]
+    rows = [(n, f"말{n % 10} " * length) for n, length in enumerate(lengths)]
+    model = InProcessModel(load, batch_size=64, tasks=2, batch_tokens=2000)
+    replies = model.reply(spark.createDataFrame(rows, "doc_id bigint, prompt string"), max_new_tokens=10)
+    assert tuples(replies, "doc_id", "reply") == [(n, prompt[::-1]) for n, prompt in rows]
+    batches = journal.all("lengths")
+    over_budget = sorted(batch for batch in batches if len(batch) * (max(batch) + 10) > 2000)
+    assert over_budget == [[length] for length in sorted(lengths) if length + 10 > 2000]
+    assert sum(len(batch) * max(batch) for batch in batches) < 1.2 * sum(lengths) and len(batches) < 60
+
+
+def test_figures_from_the_sections_of_awkward_resumes(spark, tmp_path):
+    random = Random(4)
+    lines = ["[프로젝트]", " [자격증]\r", "[경력]", "[경력]", "[]", "[경력] x", "[ 경력]", "[a\rb]", "• a", "\t•", "a •", "x\r• b"]
+    lines += [f"{a} ~ {b} 회사" for a in ("2019.11", "2020.03", "2021.13") for b in ("2020.01", "2020.03", "2022.12")]
+    lines += ["0000.01 ~ 0000.01", "2018.01 ~ 2018.023", "2018.1 ~ 2018.05", "• 2017.01 ~ 2017.02"]
+    texts = ["".join(line + random.choice("\n\n\f") for line in random.choices(lines, k=n % 25 + 1)) for n in range(300)]
+    files = [dict(doc_id=n, path="a.pdf", uploaded_at=START, content=text.encode()) for n, text in enumerate(texts)]
+    claims = (json.dumps(dict(zip(uploads.COUNTS, uploads.stated_figures(text)))) for text in texts)
+    replies = [dict(reply_id=n, doc_id=n, replied_at=START, reply=[c, "{}", "{"][n % 3]) for n, c in enumerate(claims)]
+    for name, rows in dict(resume_files=files, resume_replies=replies, prompt_templates=prompt_templates()).items():
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+    expected = list(uploads.resume_fact_check(Tables(tmp_path)))
+    assert len(grouped(expected, "verdict")) == 4
+    assert_same(QUERIES["resume_fact_check"](spark, str(tmp_path)), expected)
+
+
 def test_layout_follows_headings_lists_and_tables(spark):
     pages = [
         "Kim\n\n[경력]\n • one\n",
