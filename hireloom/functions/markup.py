@@ -7,7 +7,7 @@ content in tables, and text styles that are left open or closed across a block.
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Container, Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -118,6 +118,7 @@ class Element:
     opened_in: "Element | None"
     nodes: "list[Element | str | None]"
     parent: "Element | None" = None
+    depth: int = 0
     position: int = 1
     children: int = 0
     first_text: int = 0
@@ -173,8 +174,9 @@ class _TreeBuilder:
         # The styles that were cut off and wait to be opened again, and how many of each await their end tag.
         self._styles: list[Tag] = []
         self._unended: Counter[str] = Counter()
+        self._open, self._path, self._entered = self.root, [self.root], defaultdict(list)
         self._head = self._add(_read_tag("<head>"), self.root)
-        self._body = self._open = self._add(_read_tag("<body>"), self.root)
+        self._body = self._enter(self._add(_read_tag("<body>"), self.root))
         for text, source, is_raw, raw_text in _TOKEN.findall(html):
             if text and (text.strip("\ufeff\t\n\f\r ") or self._body.nodes and self._open.name not in _BETWEEN_CELLS):
                 if self._styles:
@@ -239,7 +241,7 @@ class _TreeBuilder:
         if is_empty or (tag.closes_itself and (name == "svg" or self._find({"svg"}, _STRUCTURE))):
             self._leaf(tag)
         else:
-            self._open = self._add(tag, self._open)
+            self._enter(self._add(tag, self._open))
 
     def _end(self, name: str) -> None:
         if name in _STYLES:
@@ -271,26 +273,40 @@ class _TreeBuilder:
         for element in reversed(inside):
             if element.name not in _STRUCTURE:
                 styles_between += [element.tag] * (element.name in _STYLES)
-                element.opened_in, self._open = self._open, element
+                element.opened_in = self._open
+                self._enter(element)
                 continue
             self._open.nodes.pop()
             for tag in styles_between[-3:]:
-                around = self._add(tag, around)
+                around = self._enter(self._add(tag, around))
             self._insert(element, around)
-            self._open = Element(name, style.tag, element, element.nodes)
-            element.opened_in, element.nodes = around, [self._open]
-            around, styles_between = element, []
+            element.opened_in = around
+            around, styles_between = self._enter(element), []
+            element.nodes = [self._enter(Element(name, style.tag, element, element.nodes))]
         return self._close({name}, _SCOPE)
 
-    def _find(self, wanted: Container[str], limits: Container[str]) -> Element | None:
-        element = self._open
-        while element.name not in wanted:
-            if element.name in limits:
-                return None
-            element = element.opened_in
+    def _enter(self, element: Element) -> Element:
+        """Make `element` the open one. `_path` holds the open elements by depth, and beyond them stale ones."""
+        self._open, element.depth = element, element.opened_in.depth + 1
+        self._path[element.depth :] = [element]
+        self._entered[element.name].append(element)
         return element
 
-    def _close(self, wanted: Container[str], limits: Container[str]) -> bool:
+    def _depth_of(self, name: str) -> int:
+        """How deep the innermost open element of this name lies; 0 if there is none."""
+        entered = self._entered.get(name)
+        while entered and ((last := entered[-1]).depth > self._open.depth or self._path[last.depth] is not last):
+            entered.pop()
+        return entered[-1].depth if entered else 0
+
+    def _find(self, wanted: Collection[str], limits: Collection[str]) -> Element | None:
+        """The innermost open `wanted` element with none of `limits` inside it, at a cost that ignores depth."""
+        if self._open.name in wanted:
+            return self._open
+        depth = 0 if self._open.name in limits else max(map(self._depth_of, wanted))
+        return self._path[depth] if depth and depth >= max(map(self._depth_of, limits)) else None
+
+    def _close(self, wanted: Collection[str], limits: Collection[str]) -> bool:
         """End the nearest open `wanted` element; text styles still open inside it carry on."""
         found = self._find(wanted, limits)
         if found is None:
@@ -305,7 +321,7 @@ class _TreeBuilder:
 
     def _reopen_styles(self) -> None:
         for tag in self._styles:
-            self._open = self._add(tag, self._open)
+            self._enter(self._add(tag, self._open))
         self._styles.clear()
 
     def _enter_table(self, name: str) -> bool:
@@ -314,7 +330,7 @@ class _TreeBuilder:
         if parent := self._find(parents, {"body", "table"}):
             self._open = parent
         elif supplied and self._enter_table(supplied):
-            self._open = self._add(_read_tag(f"<{supplied}>"), self._open)
+            self._enter(self._add(_read_tag(f"<{supplied}>"), self._open))
         else:
             return False
         self._styles.clear()
