@@ -9,21 +9,25 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from hireloom.operators.ordered import in_order
 from hireloom.operators.ranking import latest
 from hireloom.operators.skew import lookup
-from hireloom.runtime import no_rows
+from hireloom.runtime import checkpoint, no_rows
 from hireloom.sources import filesystem
 
 CHANGES_PER_REWRITE = 4
 BUCKETS = 4096
 
 _ROWS_PER_PAGE = 2000
+# Parquet pages are pruned by each value of a short list, but only by the two ends of a longer one.
+_VALUES_PER_LIST = 10
 _CHANGE_NAME = re.compile(r"changes-([0-9]+)-([0-9]+)-\w+")
 
 
@@ -104,8 +108,11 @@ class KeyedTable:
     def _places_of(self, wanted: DataFrame) -> Column:
         """A condition that scans can prune by, and that all rows agreeing with `wanted` meet."""
         if self._is_bucketed and self._found_by in wanted.columns:
-            buckets = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]
-            return F.expr(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+            buckets = [str(row[0]) for row in wanted.select(self._bucket()).distinct().collect()]
+            if len(buckets) > BUCKETS // 4:
+                return F.expr(f"_bucket IN ({', '.join(buckets)})")
+            lists = (f"_bucket IN ({', '.join(some)})" for some in batched(buckets, _VALUES_PER_LIST))
+            return F.expr(" OR ".join(lists) or "false")
         name = wanted.columns[0]
         low, high = (F.lit(end[0].as_py()) for end in wanted.agg(F.min(name), F.max(name)).toArrow().columns)
         return F.col(name).between(low, high)
@@ -126,7 +133,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, first: int, last: int) -> _Change:
         folder = f"{self.folder}/changes-{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
         if self._is_bucketed:
-            rows = rows.withColumn("_bucket", self._bucket()).repartition("_bucket").sortWithinPartitions("_bucket")
+            # Each file gets a range of buckets. Dealt by hash, all would have a page that spans any given one.
+            rows = in_order(checkpoint(rows.withColumn("_bucket", self._bucket())), ["_bucket"])
         writer = rows.to(self._schema).withMetadata("_version", self._layout).write
         writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder)
         filesystem.mark_done(self.spark, folder)

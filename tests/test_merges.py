@@ -49,10 +49,11 @@ def test_a_few_urls_are_looked_up_in_their_buckets_only(spark, output):
     table = KeyedTable(spark, output, "url string, value bigint", ["url"])
     rows = spark.range(1_000_000).selectExpr("concat('https://a.example/', hash(id), '/', id) AS url", "id AS value")
     table.upsert(rows)
-    wanted = spark.createDataFrame(rows.limit(3).toArrow())
-    with measured(spark) as cost:
-        assert tuples(table.read(only=wanted.select("url"))) == tuples(wanted)
-    assert cost["rows"] < 20_000
+    for urls, most_rows in (3, 20_000), (100, 300_000):
+        wanted = spark.createDataFrame(rows.limit(urls).toArrow())
+        with measured(spark) as cost:
+            assert tuples(table.read(only=wanted.select("url"))) == tuples(wanted)
+        assert urls <= cost["rows"] < most_rows
 
 
 def test_late_row_does_not_replace_a_newer_one(spark, output):
