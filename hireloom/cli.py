@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hireloom.operators.extraction import Field, load_fields
 from hireloom.operators.hosted_model import HostedModel
 from hireloom.operators.listings import RESULT_PAGE, ListingLayout, facet_filter
-from hireloom.operators.local_model import DocumentModel, InProcessModel, ReplayedReplies
+from hireloom.operators.local_model import BATCH_TOKENS, DocumentModel, InProcessModel, ReplayedReplies
 from hireloom.operators.models import Model, ReplayedModel, StoredReplies
 from hireloom.operators.quotas import MAX_ROUNDS
 from hireloom.operators.sites import HOST_PAUSE_S, LiveSite, ReplayedSite
@@ -19,6 +19,7 @@ from hireloom.plans import (
     bank_runs,
     banks,
     datasets,
+    detail_crawl,
     directory,
     documents,
     estimators,
@@ -56,6 +57,8 @@ _OPTIONS = {
     "--feedback-client": {**_PLUG_IN, "help": "makes a client of another model, which writes the feedback"},
     "--fetcher": {**_PLUG_IN, "help": "makes a page fetcher; default: replay company_pages"},
     "--model": {**_PLUG_IN, "help": "loads the local model; default: replay resume_replies"},
+    "--batch-tokens": {"type": int, "default": BATCH_TOKENS, "help": "the padded size of the local model's batches"},
+    "--login-form": {"default": detail_crawl.LOGIN_FORM, "help": "a selector that only the login page matches"},
     "--decoder": {**_PLUG_IN, "help": "turns a file into page texts; default: UTF-8 with form feeds"},
     "--calls-per-minute": {"type": float, "default": 60 / PAUSE_S, "help": "limit for the whole cluster"},
     "--samples": {"type": int, "default": INSTRUCTION.samples, "help": "records per question"},
@@ -82,6 +85,7 @@ class Run:
         self.spark, self.options, self.output = spark, options, options.output
         self.started_at = getattr(options, "since", None) or datetime.now(UTC)
         self.fetch_log = f"{self.output}/company_pages.parquet"
+        self.quarantine = f"{self.output}/skipped"
 
     def table(self, name: str, read: Callable = read_table) -> DataFrame:
         """An input table."""
@@ -96,18 +100,19 @@ class Run:
     def questions(self) -> DataFrame:
         """The questions of the CSV bank or the table."""
         bank = self.options.bank
-        return banks.read_bank(self.spark, bank) if bank else self.table("questions")
+        return banks.read_bank(self.spark, bank, quarantine=self.quarantine) if bank else self.table("questions")
 
     def links(self) -> DataFrame:
         """The links of the CSV list or the table."""
         if self.options.links:
-            return directory.read_link_list(self.spark, self.options.links)
+            return directory.read_link_list(self.spark, self.options.links, self.quarantine)
         return self.table("company_links").select("link_id", "url", "name")
 
-    def files(self) -> DataFrame:
+    def files(self, pattern: str = "*.pdf") -> DataFrame:
         """The documents of the folder or the table."""
-        folder = self.options.folder
-        return read_document_folder(self.spark, folder) if folder else self.table("resume_files")
+        if self.options.folder:
+            return read_document_folder(self.spark, self.options.folder, pattern, self.quarantine)
+        return self.table("resume_files")
 
     def prompts(self) -> Prompts:
         """The prompt templates."""
@@ -130,8 +135,8 @@ class Run:
 
     def document_model(self) -> DocumentModel:
         """The local model, or else the replay of its logged replies."""
-        load = self.options.model
-        return InProcessModel(load) if load else ReplayedReplies(self.table("resume_replies"))
+        load, budget = self.options.model, self.options.batch_tokens
+        return InProcessModel(load, batch_tokens=budget) if load else ReplayedReplies(self.table("resume_replies"))
 
     def site(self, pause_s: float = HOST_PAUSE_S) -> LiveSite | ReplayedSite:
         """The live site, logging into the output folder, or else the replay of the fetch log."""
@@ -205,6 +210,13 @@ def _continue_graded(run: Run) -> None:
     datasets.continue_graded_dataset(run.questions(), run.prompts(), run.model(), run.output, last)
 
 
+@_command("republish")
+def _republish(run: Run) -> None:
+    """Replace a graded export, as a whole, by one whose holes are filled from the logged reruns."""
+    records = datasets.backfilled_records(run.table("questions"), run.table("model_calls"))
+    datasets.export_records(records, GRADED, f"{run.output}/records")
+
+
 @_command("complete", "requests", *_MODEL)
 def _complete(run: Run) -> None:
     """Store one reply for each request of a table, retrying rate limits, and list those that failed."""
@@ -245,6 +257,12 @@ def _fetch(run: Run) -> None:
     link_upkeep.fetch_pages(run.links(), run.site(), run.output)
 
 
+@_command("crawl", "--links", "--login-form", *_SITE)
+def _crawl(run: Run) -> None:
+    """Visit every listed company behind the site's login, following moved links, and export the profiles."""
+    detail_crawl.signed_in_crawl(run.links(), run.site(), run.fields(), run.output, run.options.login_form)
+
+
 @_command("recrawl", "--links", "--max-age-days", *_SITE)
 def _recrawl(run: Run) -> None:
     """Fetch the missing, failed, blank and stale pages into the output's log, and refresh the profiles."""
@@ -292,9 +310,7 @@ def _learn(run: Run) -> None:
 @_command("scan", "--folder", "--pattern", "--decoder")
 def _scan(run: Run) -> None:
     """Store the size, digest and readability of the documents in a folder tree."""
-    folder = run.options.folder
-    files = read_document_folder(run.spark, folder, run.options.pattern) if folder else run.files()
-    store(documents.inventory(files, run.options.decoder), f"{run.output}/inventory")
+    store(documents.inventory(run.files(run.options.pattern), run.options.decoder), f"{run.output}/inventory")
 
 
 @_command("chunks", "--folder", "--decoder", "--max-chars", "--layout")
@@ -305,14 +321,14 @@ def _chunks(run: Run) -> None:
     job(run.files(), run.output, decoder=run.options.decoder, **length)
 
 
-@_command("resumes", "--folder", "--decoder", "--model")
+@_command("resumes", "--folder", "--decoder", "--model", "--batch-tokens")
 def _resumes(run: Run) -> None:
     """Store the e-mail address, projects, certificates and career length of each résumé."""
     template = run.prompts().resume()
     resumes.resume_table(run.files(), template, run.document_model(), run.output, run.options.decoder)
 
 
-@_command("merge", "table", "--decoder", "--model")
+@_command("merge", "table", "--decoder", "--model", "--batch-tokens")
 def _merge(run: Run) -> None:
     """Merge the input tables, as one load, into the stored table in the output folder."""
     spark, folder = run.spark, run.output

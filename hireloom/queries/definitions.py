@@ -18,7 +18,11 @@ def defined_queries() -> list[str]:
 
 def definition(name: str) -> str:
     """The complete statement for a query, over views named like the input tables."""
-    statement = (_FOLDER / f"{name}.sql").read_text("utf-8")
+    return with_terms((_FOLDER / f"{name}.sql").read_text("utf-8"))
+
+
+def with_terms(statement: str) -> str:
+    """`statement` with the definitions of the terms that it uses before it."""
     terms = ",\n".join(f"{term} AS (\n{sql})" for term, sql in _terms_of(statement).items())
     return f"WITH {terms}\nSELECT * FROM (\n{statement})" if terms else statement
 

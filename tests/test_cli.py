@@ -23,6 +23,8 @@ from tests.support import exported, part_files, tuples, write_table
         "select --facet city 중구 성남시 --facet province 경기": ["links"],
         "directory": ["links"],
         "lists": ["lists"],
+        "republish": ["records"],
+        "crawl": ["company_pages.parquet", "profiles", "rejected"],
         "fetch": ["pages"],
         "recrawl --since 2025-01-31T00:00Z": ["company_pages.parquet", "profiles"],
         "banks --target 3": ["records", "rejected", "report"],
