@@ -16,7 +16,7 @@ from hireloom.llm.secret_scan import SecretForest, scan_secrets
 from hireloom.llm.sharding import SlotTable, write_shards
 from hireloom.llm.spelled_tokens import ByteLevelTokens, SentencePieces
 from hireloom.llm.substring_dedup import remove_repeated_passages
-from hireloom.llm.token_alignment import align_tokens, groups_digest, link_support, list_length
+from hireloom.llm.token_alignment import alignment_digests, link_support
 from hireloom.llm.token_files import read_token_files, write_token_files
 from hireloom.llm.tokenization import Vocabulary
 from hireloom.llm.toxicity import THRESHOLD, ToxicityModel
@@ -146,11 +146,10 @@ def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual their links are."""
     tokenizers = ByteLevelTokens("byte_bpe_50k.json"), SentencePieces("piece_bpe_32k.model")
-    aligned = align_tokens(read_corpus_table(spark, data_dir, "documents"), *tokenizers)
-    sizes = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "cuts_a", "n_links": "links"}
-    counted = (list_length(column).alias(name) for name, column in sizes.items())
-    summary = stage(aligned.select("doc_id", *counted, groups_digest().alias("groups_sha256"), "links"))
-    return link_support(summary).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+    aligned = stage(alignment_digests(read_corpus_table(spark, data_dir, "documents"), *tokenizers))
+    return link_support(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
 
 
 QUERIES = (

@@ -6,12 +6,13 @@ both have, in ascending order, slice both lists of ids into groups, and each sli
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm.arrays import (
@@ -51,40 +52,33 @@ def align_tokens(docs: DataFrame, a: SpelledTokens, b: SpelledTokens) -> DataFra
     same id are one document with the greatest of their texts. Other columns are ignored; no rows give
     no rows.
     """
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((a, b))
-
-    def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = shared.value
-        for chunk in text_chunks(batches):
-            sides = _faithful_ids(chunk["text"], tokenizers)
-            for some in portions(_sizes(chunk["text"]), _ALIGNED_AT_ONCE):
-                lists = _aligned(*(_Side(ids[some], each.spellings) for ids, each in zip(sides, tokenizers)))
-                yield pa.record_batch([chunk["doc_id"][some], *lists], ["doc_id", *_LISTS])
-
     schema = ", ".join(["doc_id bigint", *(f"{name} binary" for name in _LISTS)])
-    return use_all_cores(document_texts(docs)).mapInArrow(align_all, schema)
-
+    return _map_aligned(docs, (a, b), lambda aligned: aligned, schema)
 
-def list_length(name: str) -> Column:
-    """How many ids, cuts or links the list of that name holds."""
-    return F.expr(f"octet_length({name}) div {(_LINK_TYPE if name == 'links' else ID_TYPE).itemsize}")
 
+def alignment_digests(docs: DataFrame, a: SpelledTokens, b: SpelledTokens) -> DataFrame:
+    """The rows of `align_tokens` with their `links`, and only the sizes and a digest of the other lists.
 
-def groups_digest() -> Column:
-    """After `align_tokens`: the SHA-256 of the groups, written `a1,a2|b1;a3|b2,b3`; empty if there are none."""
+    Those are six times as large as the text, so they are summed up before they leave the Python worker.
+    `groups_sha256` is over the groups written as `a1,a2|b1;a3|b2,b3`, and empty if there are none.
+    """
+    sizes = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "cuts_a"}
+    n_ids = max(len(a.spellings), len(b.spellings))
 
-    @F.arrow_udf("string")
-    def digests(ids_a: pa.Array, ids_b: pa.Array, cuts_a: pa.Array, cuts_b: pa.Array) -> pa.Array:
-        largest = max(from_binaries(ids, ID_TYPE)[0].max(initial=0) for ids in (ids_a, ids_b))
-        numbers = pa.array(np.arange(largest + 1).repeat(3)).cast(pa.string())
-        terms, found = pc.binary_join_element_wise(numbers, pa.array([",", "|", ";"] * (largest + 1)), ""), []
-        for some in portions(_sizes(ids_a), _LIST_BYTES_AT_ONCE // 32):
-            written = _written(terms, ids_a[some], ids_b[some], cuts_a[some], cuts_b[some]).to_pylist()
-            found += [hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in written]
-        return pa.array(found, pa.string())
+    def digest(aligned: pa.RecordBatch) -> pa.RecordBatch:
+        written = _written(_terms(n_ids), *aligned.select(_LISTS[:4]).columns).to_pylist()
+        return pa.record_batch(
+            {
+                "doc_id": aligned["doc_id"],
+                **{name: _sizes(aligned[column]) // ID_TYPE.itemsize for name, column in sizes.items()},
+                "n_links": _sizes(aligned["links"]) // _LINK_TYPE.itemsize,
+                "groups_sha256": [hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in written],
+                "links": aligned["links"],
+            }
+        )
 
-    return digests(*_LISTS[:4])
+    numbers = ", ".join(f"{name} bigint" for name in ("doc_id", *sizes, "n_links"))
+    return _map_aligned(docs, (a, b), digest, f"{numbers}, groups_sha256 string, links binary")
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -129,8 +123,28 @@ def link_support(aligned: DataFrame) -> DataFrame:
     return aligned.select(others, "links").mapInArrow(weigh, schema).select("row.*", "n_best", "count_sum")
 
 
+def _map_aligned(
+    docs: DataFrame,
+    tokenizers: tuple[SpelledTokens, SpelledTokens],
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
+
+    def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_sizes = [_sizes(tokenizer.spellings) for tokenizer in shared.value]
+        for chunk in text_chunks(batches):
+            sides = _faithful_ids(chunk["text"], shared.value)
+            for some in portions(_sizes(chunk["text"]), _ALIGNED_AT_ONCE):
+                lists = _aligned(*(_Side(ids[some], sizes) for ids, sizes in zip(sides, token_sizes)))
+                yield finish(pa.record_batch([chunk["doc_id"][some], *lists], ["doc_id", *_LISTS]))
+
+    return use_all_cores(document_texts(docs)).mapInArrow(align_all, schema)
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
-    return pc.binary_length(values).to_numpy()
+    return pc.binary_length(values).to_numpy().astype(np.int64)
 
 
 def _link_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,16 +161,17 @@ def _faithful_ids(texts: pa.Array, tokenizers: tuple[SpelledTokens, ...]) -> lis
         spelled, ends = from_binaries(tokenizer.spellings.take(ids), np.uint8)
         is_faithful = pc.and_(is_faithful, pc.equal(to_binaries(spelled, ends[bounds]), wanted))
         sides.append(to_binaries(ids, bounds))
+        release_memory()
     return [pc.if_else(is_faithful, ids, b"") for ids in sides]
 
 
 class _Side:
     """One tokenizer's `ids` of some texts with their `bounds`, and each token's end among all their bytes."""
 
-    def __init__(self, packed: pa.Array, spellings: pa.Array):
+    def __init__(self, packed: pa.Array, token_sizes: np.ndarray):
         self.packed = packed
         self.ids, self.bounds = from_binaries(packed, ID_TYPE)
-        self.ends = np.cumsum(_sizes(spellings)[self.ids], dtype=np.int64)
+        self.ends = np.cumsum(token_sizes[self.ids])
 
 
 def _aligned(a: _Side, b: _Side) -> list[pa.Array]:
@@ -176,8 +191,14 @@ def _aligned(a: _Side, b: _Side) -> list[pa.Array]:
     ]
 
 
+@lru_cache(maxsize=1)
+def _terms(n_ids: int) -> pa.Array:
+    """Term 3n is id n and a comma. The next two are that id at the end of either side of a group."""
+    return pa.array([f"{number}{mark}" for number in range(n_ids) for mark in ",|;"])
+
+
 def _written(terms: pa.Array, ids_a: pa.Array, ids_b: pa.Array, cuts_a: pa.Array, cuts_b: pa.Array) -> pa.Array:
-    """Each row's groups as text, all ending in `;`. Term 3n is id n and a comma; the next two end a side."""
+    """Each row's groups as text, all ending in `;`."""
     codes, sizes, text_bounds = [], [], 0
     for mark, (packed, packed_cuts) in enumerate(((ids_a, cuts_a), (ids_b, cuts_b)), 1):
         (ids, bounds), (cuts, groups) = from_binaries(packed, ID_TYPE), from_binaries(packed_cuts, ID_TYPE)
