@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,31 +33,43 @@ DICTIONARY = (
     "test text the this time todo token type update user value version view with word write your"
 ).split()
 # Words beside a candidate that announce a credential, a harmless digest or id, or an illustration.
-SECRET_WORDS = "auth|bearer|credential|key|passw|pwd|secret|token"
+SECRET_WORDS = "auth|bearer|credential|key|passw|passphrase|(?<![a-z])pass(?![a-z])|pwd|secret|token"
 DIGEST_WORDS = r"checksum|commit|digest|etag|hash|integrity|md5|revision|sha\d|uuid|(?<![a-z])id\b"
 EXAMPLE_WORDS = r"\b(dummy|fake|placeholder|sample)\b"
 # How well-known kinds of credentials begin.
-KNOWN_STARTS = "AKIA|ASIA|AIza|eyJ|gh[opsu]_|glpat-|sk-|sk_live_|xox[abp]-|-----BEGIN"
+KNOWN_STARTS = "AKIA|ASIA|AIza|eyJ|gh[opsu]_|glpat-|sk-|sk_live_|xox[abp]-"
 
 _TOKEN = "[A-Za-z0-9+/_-]"
-_ASSIGNMENT = r"""(?i:password|passwd|pwd|secret|token|[_-]key|apikey)["']? ?[=:] ?"""
+_NAMES = "(?i:password|passwd|passphrase|(?<![a-z])pass|pwd|secret|token|credentials?|[._-]key|apikey)|[a-z]Key"
+_ASSIGNMENT = rf"""(?:{_NAMES})(?:>|["']?\]?[ \t]{{0,32}}(?:=>|:=|[=:])[ \t]{{0,16}})"""
+_KEY_NAME = "[A-Z0-9 ]{0,24}PRIVATE KEY(?: BLOCK)? ?-{4,5}"
+_KEY_START = f"-{{4,5}} ?BEGIN {_KEY_NAME}|Private-Lines: [0-9]++"
+# What can stand between the lines of a key in a file, a string literal, a comment or a quoted mail.
+_KEY_GAP = r"""(?:\\++[nr]?|[\s"',>#*]|(?:\+|//)(?=\s))*+"""
+# A private key runs to its end line. Without one, it runs through its headers and its lines of Base64.
+_KEY_BLOCK = (
+    rf"(?:{_KEY_START})(?=(?s:.{{0,400}}?)[A-Za-z0-9+/]{{16}})"
+    rf"(?:(?:[^-]++|-(?!---))*+-{{4,5}} ?END {_KEY_NAME}"
+    rf"|(?:{_KEY_GAP}(?:[A-Za-z-]++: [^\n\\]*+{_KEY_GAP})*+[A-Za-z0-9+/]{{16,}}+=*+)++"
+    rf"""(?:{_KEY_GAP}[A-Za-z0-9+/=]++(?![^\r\n\\"']))?)"""
+)
 _SHAPES = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
     # The value of an assignment, quoted or bare, or the password of a url.
-    r"""(?=\S)(?<=[=:][ "']?|[=:] ["'])(?:"""
-    rf"""(?<={_ASSIGNMENT}["'])[^"'\n]{{6,}}+(?=["'])"""
-    rf"""|(?<={_ASSIGNMENT})[^\s"',;]{{6,}}+"""
-    r"|(?<=://[\w.%-]{1,64}:)[^\s/@]{4,}+(?=@))",
+    r"""(?=\S)(?<![A-Za-z] )(?<=[=:>][ \t]{0,16}["'`]?)(?:"""
+    rf"""(?<={_ASSIGNMENT}["'`])[^"'`\n]{{6,}}+(?=["'`])"""
+    rf"""|(?<={_ASSIGNMENT})[^\s"'`,;=>][^\s"'`,;<]{{5,}}+"""
+    r"|(?<=://[\w.%-]{0,64}:)[^\s/@]{4,}+(?=@))",
     # A long token with a digit or mixed case, with any long parts that follow it after dots.
     rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++(?:\.{_TOKEN}{{8,}}+)*+={{0,2}}",
 )
-CANDIDATE = f"(?<![A-Za-z0-9])(?:{'|'.join(_SHAPES)})"
+CANDIDATE = f"{_KEY_BLOCK}|(?<![A-Za-z0-9])(?:{'|'.join(_SHAPES)})"
 _TREE = re.compile(r"(?:if\(x\[\d+\] <= [-.\dE]+D|[01), ])+")
 
 
 def candidate_features(candidate: Column, before: Column, after: Column, path: Column) -> Column:
     """The array of numbers by which a candidate is judged."""
     length = F.greatest(F.length(candidate), F.lit(1))
+    before = F.regexp_replace(F.right(before, F.lit(3 * CONTEXT_CHARACTERS)), r"[ \t]+", " ")
     before = F.lower(F.right(before, F.lit(CONTEXT_CHARACTERS)))
     after = F.lower(F.left(after, F.lit(CONTEXT_CHARACTERS)))
     words = "|".join(sorted(DICTIONARY, key=len, reverse=True))
@@ -74,13 +86,14 @@ def candidate_features(candidate: Column, before: Column, after: Column, path: C
         "separators": share(r"[-_/.\s]+"),
         "hexadecimal": candidate.rlike("^[0-9A-Fa-f-]++$"),
         "brackets": candidate.rlike(r"[<{(\[]|^\$"),
-        "known start": candidate.rlike(f"^(?:{KNOWN_STARTS})"),
+        "known start": candidate.rlike(f"^(?:{KNOWN_STARTS})|{_KEY_START}"),
+        "private key": candidate.rlike(_KEY_START),
         "dictionary coverage": share(words, F.lower(candidate)),
         "test or documentation path": path.rlike(r"(?i)(^|[/_.])(tests?|fixtures?|examples?|docs?)[/_.]"),
         "settings path": path.rlike(r"(?i)config|settings|\.(env|ini|properties|toml|ya?ml)$"),
-        "secret word just before": before.rlike(rf"(?:{SECRET_WORDS})\w*\W{{1,5}}$|://[\w.%-]+:$"),
+        "secret word just before": before.rlike(rf"(?:{SECRET_WORDS})\w*\W{{1,5}}$|://[\w.%-]*:$"),
         "digest word just before": before.rlike(rf"(?:{DIGEST_WORDS})\w*\W{{1,5}}$"),
-        "assigned": before.rlike(r"""[=:] ?["']?$"""),
+        "assigned": before.rlike(r"""[=:>] ?["'`]?$"""),
         "secret word nearby": F.concat(before, after).rlike(SECRET_WORDS),
         "example word nearby": F.concat_ws(" ", before, after).rlike(EXAMPLE_WORDS),
     }
@@ -113,7 +126,12 @@ class SecretForest:
         forest = RandomForestClassifier(
             labelCol="is_secret", numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.4", seed=0
         )
-        return cls([_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.fit(examples).trees])
+        return cls.of(forest.fit(examples))
+
+    @classmethod
+    def of(cls, fitted: RandomForestClassificationModel) -> "SecretForest":
+        """The trees of a forest that Spark has fitted."""
+        return cls([_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in fitted.trees])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the forest as one Parquet row in the new `folder`."""

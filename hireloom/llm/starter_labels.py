@@ -16,7 +16,7 @@ from hireloom.llm.secret_scan import DICTIONARY
 UNWANTED_WORDS = (
     "casino poker bets betting slots jackpot roulette lottery pills viagra steroids meds adult porn "
     "xxx escort camgirls torrent warez keygen cracked payday giveaway phishing spam linkfarm "
-    "clickbait ads adserver popunder tracker"
+    "clickbait ads adserver popunder adtrack"
 ).split()
 # Words of ordinary sites.
 ORDINARY_WORDS = (
@@ -24,6 +24,13 @@ ORDINARY_WORDS = (
     "kitchen travel weather history music books city health sports open code research archive "
     "language art photo nature finance careers review guide world home market studio"
 ).split()
+# Harmless words that share most of their letters with an unwanted one.
+LOOK_ALIKES = (
+    "casing amino broker pocket sherbets diabetes better setting plots jacket teapot baguette battery "
+    "potter lotus pillow skills niagara asteroids media consult port resort camera current torch "
+    "software oxygen backed payroll takeaway fishing spanish linked uploads roads threads observer "
+    "thunder soundtrack tracker"
+).split()
 # Words that sites of both kinds use.
 NEUTRAL_WORDS = "best top free online my the go get hub net web zone club site now plus 24 365".split()
 
@@ -31,7 +38,7 @@ NEUTRAL_WORDS = "best top free online my the go get hub net web zone club site n
 SECRET_LEADS = (
     'api_key = "', "API_KEY=", '"access_token": "', "token: ", "auth_token = '", 'client_secret="',
     "SECRET_KEY = '", "password: ", 'db_password = "', "Authorization: Bearer ", "postgres://app:",
-    "the secret key ",
+    "the secret key ", "'passwd' => '", 'secret := "', "MAIL_PASS=", "<password>", "passphrase     = ",
 )
 DIGEST_LEADS = (
     "commit ", "sha256: ", 'checksum = "', '"id": "', "request_id=", 'ETag: "', '"integrity": "',
@@ -41,11 +48,17 @@ PROSE_LEADS = ("", "as shown in ", "and then the ", "see also ", "number ", "\n"
 ENDINGS = ("", '"', '",\n', "\n", " and so on", "' # set at start", ".", "@db.example.com/main", '" in the')
 PATHS = ("", "web", "src/app.py", "config/settings.yml", ".env", "deploy/run.sh", "lib/client.js")
 TEST_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/demo.js", "src/fixtures/users.json")
-_KEY_BLOCK = "-----BEGIN %1$s-----\n%2$s\n-----END %1$s-----"
+# The kinds of private key, the headers that they may have, and how their line breaks may be written.
+KEY_KINDS = ("PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
+KEY_HEADERS = ("", "", "\n", "Version: 2\n\n", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n")
+LINE_BREAKS = ("\n", "\n", "\r\n", "\\n", "\n    ", " ")
 
 
 def labelled_urls(spark: SparkSession, count: int = 6000) -> DataFrame:
-    """`url` and `blocked`. Every third has an unwanted word, mostly in its host and else in its path."""
+    """`url` and `blocked`. Every third has an unwanted word, mostly in its host and else in its path.
+
+    Many others have a harmless look-alike. A short word is unwanted only where it stands by itself.
+    """
     blocked = F.col("id") % 3 == 0
     in_host = _draw("where", 5) > 0
 
@@ -54,8 +67,10 @@ def labelled_urls(spark: SparkSession, count: int = 6000) -> DataFrame:
         return _either(f"{salt} kind", _pick(salt, ORDINARY_WORDS), _pick(salt, NEUTRAL_WORDS), coined)
 
     def name(salt: str, unwanted: Column) -> Column:
-        main = F.when(unwanted, _pick(salt, UNWANTED_WORDS)).otherwise(word(salt))
-        other, joint = word(f"{salt} other"), _pick(f"{salt} joint", ["", "-"])
+        harmless = F.when(_draw(f"{salt} alike", 3) == 0, _pick(salt, LOOK_ALIKES)).otherwise(word(salt))
+        bad, other = _pick(salt, UNWANTED_WORDS), word(f"{salt} other")
+        main = F.when(unwanted, bad).otherwise(harmless)
+        joint = F.when(unwanted & (F.length(bad) <= 4), "-").otherwise(_pick(f"{salt} joint", ["", "-"]))
         return _either(f"{salt} form", main, F.concat(main, joint, other), F.concat(other, joint, main))
 
     url = F.concat(
@@ -89,8 +104,8 @@ def labelled_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
             F.concat(_pick("start", ["ghp_", "sk-", "sk_live_", "xoxb-", "AIza"]), _text("key", letters, length)),
             F.concat(F.lit("AKIA"), _text("key", "[A-Z2-7]", 16)),
             F.concat_ws(".", *(F.concat(F.lit("eyJ"), _text(part, letters, length)) for part in "abc")),
-            F.format_string(_KEY_BLOCK, F.lit("PRIVATE KEY"), _text("key", letters, 64)),
         ],
+        "block": [_key_block()],
         "random": [
             digest,
             F.upper(digest),
@@ -120,13 +135,13 @@ def labelled_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
             F.concat(F.initcap(topic), F.initcap(subject), F.initcap(first)),
         ],
     }
-    kind = _pick("kind", ["known", "random", "random", "random", "password", "name", "name", "other"])
+    kind = _pick("kind", ["known", "block", *["random"] * 3, "password", "password", "name", "name", "other"])
     candidate = F.coalesce(*(F.when(kind == name, _either("shape", *each)) for name, each in shapes.items()))
     announced = (kind == "password") | ((kind != "other") & (_draw("announced", 2) == 0))
     in_test = _draw("in test", 5) == 0
     harmless_lead = _either("lead kind", _pick("lead", DIGEST_LEADS), _pick("lead", PROSE_LEADS))
     lead = F.when(announced, _pick("lead", SECRET_LEADS)).otherwise(harmless_lead)
-    is_secret = (kind == "known") | (announced & ((kind == "random") | ((kind == "password") & ~in_test)))
+    is_secret = kind.isin("known", "block") | (announced & ((kind == "random") | ((kind == "password") & ~in_test)))
     return spark.range(0, count, 1, 1).select(
         F.concat_ws(" ", _pick("earlier", DICTIONARY), subject, lead).alias("before"),
         candidate.alias("candidate"),
@@ -136,6 +151,15 @@ def labelled_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     )
 
 
+def _key_block() -> Column:
+    """A private key of 1 to 30 lines, which may lack its end line."""
+    kind, line = _pick("key kind", KEY_KINDS), F.concat(_text("key", "[A-Za-z0-9+/]", 64), F.lit("\n"))
+    ending = F.when(_draw("whole", 4) > 0, F.format_string("-----END %s-----", kind)).otherwise("")
+    lines = F.repeat(line, 1 + _draw("lines", 30))
+    block = F.format_string("-----BEGIN %s-----\n%s%s%s", kind, _pick("headers", KEY_HEADERS), lines, ending)
+    return F.replace(block, F.lit("\n"), _pick("break", LINE_BREAKS))
+
+
 def _seed(salt: str) -> Column:
     return F.expr(f"concat('{salt}', id)")
 

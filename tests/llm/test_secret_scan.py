@@ -2,9 +2,13 @@
 
 import base64
 import hashlib
+import random
 import re
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from hireloom.llm import queries
@@ -98,3 +102,65 @@ def test_query_masks_the_assigned_tokens_and_nothing_else(spark, sample_dir):
     expected = [(doc_id, *re.subn('(?i)(?<=token = ")[0-9a-f]{40}', MASK, text)) for doc_id, text in texts]
     assert any(count for *_, count in expected)
     assert tuples(queries.secret_findings(spark, sample_dir), "doc_id", "redacted", "n_secrets") == sorted(expected)
+
+
+def noise(seed: object, length: int) -> str:
+    return base64.b64encode(hashlib.sha512(repr(seed).encode()).digest()).decode()[:length]
+
+
+def test_no_line_of_a_private_key_survives(spark, forest):
+    lines = [*(noise(number, 64) for number in range(9)), noise("last", 10) + "=="]
+
+    def block(kind: str, headers: str = "", ending: str = "\n-----END {}-----") -> str:
+        return f"-----BEGIN {kind}-----\n{headers}" + "\n".join(lines) + ending.format(kind)
+
+    keys = [
+        block("PGP PRIVATE KEY BLOCK", "Comment: https://a.example/b-c\n\n", "\n=Ab3x\n-----END {}-----"),
+        block("DSA PRIVATE KEY", f"Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-EDE3-CBC,{HEX[:16]}\n\n"),
+        block("PRIVATE KEY").replace("\n", "\\n"),
+        block("PRIVATE KEY", ending="").replace("\n", "\\\\n"),
+        block("EC PRIVATE KEY", ending=""),
+        block("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED\n\n", "").replace("\n", "\n> "),
+        block("ENCRYPTED PRIVATE KEY").replace("\n", '\\n" +\n    "'),
+        block("SSH2 ENCRYPTED PRIVATE KEY").replace("-----B", "---- B").replace("Y-----", "Y ----"),
+        "Private-Lines: 10\n" + "\n".join(lines),
+        block("RSA PRIVATE KEY", f"{lines[0]}\n" * 20_000, ""),
+    ]
+    frames = ["é {}\nAnd so it goes on.", 'pem = "{}"']
+    cases = [(frame, key) for frame in frames for key in keys]
+    docs = documents(spark, [(n, frame.format(key)) for n, (frame, key) in enumerate(cases)])
+    masked = [text[:200] for _, text in tuples(redact_secrets(docs, forest), "doc_id", "text")]
+    assert masked == [frame.format(MASK) for frame, _ in cases]
+
+
+def test_recall_and_precision_on_cases_that_no_label_rule_made(spark, forest):
+    assignments = [
+        *['password   = "{}"', "'password' => '{}',", 'password := "{}"', "DB_PASS={}", "smtp.password={}"],
+        *['conf["secret"] = "{}"', "  admin_pwd:\t\t{}", "<apiKey>{}</apiKey>", "const authToken = `{}`;"],
+        *["redis://:{}@cache.example:6379", "Server=db;Password={};", "run --passphrase={} now"],
+    ]
+    values = ["Winter2031!", "n0t-my-h0rse", "zQ8#kd02Lp", "hunter22", HEX[:32], MIXED[4:28]]
+    placeholders = ["${DB_PASSWORD}", "<your-token>", "********", "changeme", "os.environ.get(", "your_password_here"]
+    prose = [
+        "The first pass: reading the input. The second pass: writing it.",
+        "Begin the file with -----BEGIN RSA PRIVATE KEY----- and end it with -----END RSA PRIVATE KEY-----.",
+        *[f"image@sha256:{HEX}", f"Merged {HEX} into main", "if token == expected_token:", "docs/2024/05/release-notes"],
+    ]
+    leaks = [(frame.format(value), frame.format(MASK)) for frame in assignments for value in values]
+    clean = [*(frame.format(value) for frame in assignments for value in placeholders), *prose]
+    docs = documents(spark, list(enumerate([*(text for text, _ in leaks), *clean])))
+    masked = [text for _, text in tuples(redact_secrets(docs, forest), "doc_id", "text")]
+    missed = [text for text, (_, wanted) in zip(masked, leaks) if text != wanted]
+    false_alarms = [text for text, after in zip(clean, masked[len(leaks) :]) if text != after]
+    assert (missed, false_alarms) == ([], [])
+
+
+def test_trees_in_sql_vote_as_the_fitted_ones_and_a_tied_vote_is_a_secret(spark):
+    draw = random.Random(0)
+    points = [[draw.gauss(0, 1e-5), float(draw.randrange(3)), draw.uniform(-1e9, 1e9)] for _ in range(200)]
+    rows = spark.createDataFrame([(x, float(x[0] * x[2] > 0 or x[1] == 2)) for x in points], ["x", "label"])
+    fitted = RandomForestClassifier(numTrees=4, seed=0).fit(rows.withColumn("features", array_to_vector("x")))
+    scores = tuples(rows.withColumn("xs", F.array("x")).select("x", SecretForest.of(fitted).scores("xs")[0]))
+    trees = fitted.trees
+    assert scores == [(x, sum(tree.predict(Vectors.dense(x)) for tree in trees) / 4) for x in sorted(points)]
+    assert tuples(redact_secrets(documents(spark, [(1, HEX)]), SecretForest(["0", "1"])), "text") == [(MASK,)]
