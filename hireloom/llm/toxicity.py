@@ -30,7 +30,6 @@ _CALIBRATION_FOLD = 0
 _ROWS_PER_TRAINING_TASK = 20_000
 # A lexicon term must surely close this much of the gap between the base rate and certainty.
 _LEAST_LIFT = 0.2
-_LONGEST_TERM = 64
 _STORED_TYPES = {"base_rate": pa.float64(), "terms": pa.list_(pa.string()), "weights": pa.list_(pa.float64())}
 
 
@@ -143,7 +142,6 @@ def _learn_lexicon(examples: DataFrame, base_rate: float) -> Lexicon:
     terms = (
         examples.select("text", (2 * F.col("fold") + F.col("label").cast("bigint")).alias("class"))
         .mapInArrow(count, "term string, class bigint, texts bigint")
-        .filter(F.length("term") <= _LONGEST_TERM)
         .groupBy("term")
         .agg(F.array(*map(weight, range(_FOLDS + 1))).alias("weights"))
         .filter(F.array_max("weights") > 0)

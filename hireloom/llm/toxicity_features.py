@@ -1,14 +1,19 @@
-"""The dense features from which toxicity is judged, computed for many whole texts at once."""
+"""The dense features from which toxicity is judged, computed for many whole texts at once.
+
+Words end at white space and at punctuation. What is still too long for a word, or is in a script
+without spaces, counts as its character n-grams. So every part of a text is in some short term.
+"""
 
 import re
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hireloom.llm.arrays import distinct, owners, places_in, runs
+from hireloom.llm.arrays import bounds_of, distinct, owners, places_in, ranges, runs
 
 FEATURES = (
     "insult_density",
@@ -41,9 +46,16 @@ NEAR_WORDS = 5
 # A lexicon word is strong if at least this share of the texts that hold it is surely toxic.
 STRONG = 0.5
 STEM_CHARACTERS = 5
+LONGEST_WORD = 32
 
-_PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—"
+_PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—、。，；：！？"
 _OBFUSCATED = r"\pL[0-9@$*!#]+\pL|^[0-9$]\pL{3}|^(\pL[.*_-]){2,}\pL|aaa|eee|iii|ooo|uuu"
+# Punctuation that always ends a word. Dots and dashes may hide one, so they end it only between longer parts.
+_BREAKS = r""",;:?/\\|()\[\]{}<>"&+=~…–—、。，；：！？"""
+_WORD_END = re.compile(rf"(?<=[{_BREAKS}])(?=[\w$])|(?:(?<=\w\w[._-])|(?<=[\w!]{{3}}!)|(?<=\.\.))(?=\w\w)")
+# Thai, kana and Chinese characters.
+_UNSPACED = re.compile("[\u0e01-\u0e5b\u3041-\u30ff\u4e00-\u9fff]")
+_MAYBE_SEVERAL = rf"[{_BREAKS}.!_-][\pL\pN$]|.{{{LONGEST_WORD + 1}}}|{_UNSPACED.pattern}"
 _LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi", ".*_-#")
 
 
@@ -61,9 +73,9 @@ class _Words:
     def __init__(self, texts: pa.Array):
         lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.fill_null("")))
         coded = lists.flatten().dictionary_encode()
-        self.counts = lists.value_lengths().to_numpy()
-        self.text_of, self.spelling_of = owners(self.counts), coded.indices.to_numpy().astype(np.int64)
-        self.spellings = coded.dictionary
+        self.spellings, self.spelling_of, parts = _taken_apart(coded)
+        self.counts = np.diff(bounds_of(parts)[bounds_of(lists.value_lengths().to_numpy())])
+        self.text_of = owners(self.counts)
         bare = pc.utf8_rtrim(pc.utf8_lower(self.spellings), _PUNCTUATION)
         bare = pc.utf8_ltrim(bare, _PUNCTUATION.replace("$", ""))
         self.obfuscated = pc.match_substring_regex(bare, _OBFUSCATED)
@@ -99,6 +111,23 @@ class _Words:
         return positions[last > first]
 
 
+def _taken_apart(runs_of_text: pa.DictionaryArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The spellings of the words in runs without white space, each word's spelling, and each run's words."""
+    spellings, run = runs_of_text.dictionary, runs_of_text.indices.to_numpy()
+    several = np.flatnonzero(pc.match_substring_regex(spellings, _MAYBE_SEVERAL))
+    parts = [pa.array(_words_in(spelling), spellings.type) for spelling in spellings.take(several).to_pylist()]
+    first, sizes = np.arange(len(spellings)), np.ones(len(spellings), np.int32)
+    sizes[several] = list(map(len, parts))
+    first[several] = len(spellings) + bounds_of(sizes[several])[:-1]
+    return pa.concat_arrays([spellings, *parts]), ranges(first[run], sizes[run]), sizes[run]
+
+
+def _words_in(run: str) -> Iterator[str]:
+    for word in _WORD_END.split(run):
+        size = 2 if _UNSPACED.search(word) else STEM_CHARACTERS if len(word) > LONGEST_WORD else len(word)
+        yield from (word[start : start + size] for start in range(max(len(word) - size, 0) + 1))
+
+
 def _restore(word: str) -> str:
     return re.sub(r"(.)\1{2,}", r"\1", word.translate(_LOOK_ALIKES))
 

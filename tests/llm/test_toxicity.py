@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 
 from hireloom.llm import queries
 from hireloom.llm.toxicity import ToxicityModel
-from hireloom.llm.toxicity_features import FEATURES, Lexicon, dense_features
+from hireloom.llm.toxicity_features import FEATURES, Lexicon, dense_features, term_counts
 from tests.llm.support import ODD_DOCUMENTS, documents, given, prose
 from tests.support import records, tuples
 
@@ -42,6 +43,54 @@ def test_features_by_hand():
     assert not any(empty.values())
 
 
+def test_features_and_term_counts_equal_a_plain_version():
+    known = {"grobnik": 0.9, "meh": 0.4, "half": 0.5, "grobn*": 0.8}
+    plain_of = {"1d10t": "idiot", "YOU": "you", "Grobnik,": "grobnik", "meh?": "meh", "gr0bnik!": "grobnik"}
+    plain_of |= {word: word for word in ("a", "b", "c", "half", "jerk", "grobnost")}
+    draw = random.Random(2)
+    texts = [draw.choices(list(plain_of), k=draw.randint(1, 30)) for _ in range(200)]
+    joined = pa.array(" ".join(text).replace(", ", ",") for text in texts)
+    lexicon, holders = Lexicon(pa.array(list(known)), np.array([[weight] for weight in known.values()])), Counter()
+    for text, row in zip(texts, dense_features(joined, lexicon, np.zeros(200, int))):
+        words = [plain_of[spelling] for spelling in text]
+        weights, stems = [known.get(word, 0) for word in words], [known.get(f"{word[:5]}*", 0) for word in words]
+        offensive = [n for n, word in enumerate(words) if word in ("idiot", "jerk") or weights[n] >= 0.5]
+        counts = {
+            "insult_density": words.count("idiot") + words.count("jerk"),
+            "lexicon_density": sum(weights),
+            "strong_lexicon_density": sum(weight >= 0.5 for weight in weights),
+            "stem_density": sum(stems),
+            "second_person_density": words.count("you"),
+            "second_person_proximity": sum("you" in words[max(n - 5, 0) : n + 6] for n in offensive),
+            "capitals_rate": text.count("YOU"),
+            "punctuation_rate": sum(spelling[-1] in "!?" for spelling in text),
+            "obfuscation_rate": sum("0" in spelling for spelling in text),
+            "obfuscated_insult_rate": sum("0" in text[n] for n in offensive),
+        }
+        expected = {name: count / len(text) for name, count in counts.items()}
+        expected |= {"strongest_word": max(weights), "strongest_stem": max(stems)}
+        expected["distinct_strong_words"] = len({"grobnik", "half"} & set(words))
+        assert dict(zip(FEATURES, row)) == pytest.approx(expected)
+        holders.update({*words, *(f"{word[:5]}*" for word in words)})
+    assert {row["term"]: row["texts"] for row in term_counts(joined, np.zeros(200, int)).to_pylist()} == holders
+
+
+def test_texts_without_spaces_are_told_apart(spark):
+    draw, rows = random.Random(1), []
+    for n in range(900):
+        words = [*prose(draw, 20, 50), "grobnik" if n % 4 == 1 else "w1", *prose(draw, 20, 50)]
+        characters = "".join(chr(0x4E00 + int(word[1:])) if word[0] == "w" else "笨蛋" for word in words)
+        rows.append((n, [",".join(words), "".join(words), characters][n % 3]))
+    docs = documents(spark, rows)
+    model = ToxicityModel.fit(docs, labels(spark, [(n, int(n % 4 == 1)) for n in range(750)]), trees=5)
+    kept = Counter((n % 3, n % 4 == 1) for (n,) in tuples(model.drop_toxic(docs.filter("doc_id >= 750")), "doc_id"))
+    assert all(kept[form, True] == 0 and kept[form, False] >= 35 for form in range(3))
+
+
+def test_a_score_at_the_threshold_is_toxic(spark):
+    assert [ToxicityModel(rate).drop_toxic(documents(spark, [(1, "a")])).count() for rate in (0.29, 0.3)] == [1, 0]
+
+
 def test_every_row_is_scored_and_keeps_its_columns(spark, model):
     docs = documents(spark, [*ODD_DOCUMENTS, (1, "w1 w2 gr0bnik w3"), (2, "w1 w2 w3")])
     scored = model.score(docs)
