@@ -17,7 +17,7 @@ from hireloom.llm.expressions import running_totals
 from hireloom.llm.tokenization import Vocabulary
 from hireloom.operators.ordered import OrderedGroups, sum_before
 from hireloom.operators.skew import lookup
-from hireloom.runtime import ship_package
+from hireloom.runtime import ship_package, stage
 
 SYSTEM, UNKNOWN = "system", "unknown"
 _LAST_PLACE = (1 << 63) - 1
@@ -51,13 +51,14 @@ def rotate_perspectives(
     A row has `conv_id`, the participant as `perspective`, `part`, `n_turns`, the rendered `text`
     and `loss_spans`: from which character up to which, counted from 0, the participant's texts
     and their closing markers stand. A conversation is cut between turns into parts of about
-    `part_characters`, so none is gathered whole; in ascending order they make up the dialogue.
-    A very long turn stays whole.
-
-    A null text is empty, and a null speaker is the participant `unknown`. Identical rows count
-    once. Turns without a number come last, and those with equal numbers are ordered by a hash of
-    their content. Rows without a conversation, and conversations in which only the system speaks,
-    give no rows. Other columns are ignored.
+    `part_characters`, so none is gathered whole. Each part is a whole example: it begins with the
+    system turns that open the conversation, and is rendered for those who speak in it. Every other
+    turn is in one part. A very long turn stays whole, and with the system turns that follow it.
+
+    A null text is empty, and a null speaker is the participant `unknown`. A name with white space is
+    url-encoded. Identical numbered rows count once. Turns without a number all count and come last,
+    and those with equal numbers are ordered by a hash of their content. Rows without a conversation,
+    and conversations in which only the system speaks, give no rows. Other columns are ignored.
     """
     said = turns.filter(F.col("conv_id").isNotNull()).select(
         "conv_id",
@@ -65,8 +66,14 @@ def rotate_perspectives(
         F.coalesce(F.col(speaker), F.lit(UNKNOWN)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    participants = said.filter(F.col("speaker") != SYSTEM).selectExpr("conv_id", "speaker AS perspective")
-    views = lookup(_parts(said, part_characters), participants.distinct(), ["conv_id"], ["part"], guide=said)
+    parts = stage(_parts(said, part_characters))
+    openings = parts.filter("part < 0").selectExpr("conv_id", "turns AS opening")
+    views = lookup(parts.filter("part >= 0"), openings, ["conv_id"], ["part"], "left").select(
+        "conv_id",
+        "part",
+        F.concat(F.coalesce("opening", F.array()), "turns").alias("turns"),
+        F.explode(F.array_except("turns.speaker", F.lit([SYSTEM]))).alias("perspective"),
+    )
     framed = views.withColumn("turns", F.transform("turns", lambda turn: _framed(turn, template)))
     texts = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit("\n")))
 
@@ -102,19 +109,25 @@ def with_token_masks(rendered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _parts(said: DataFrame, part_characters: int) -> DataFrame:
-    """The `turns` of each `part` of each conversation, in order."""
-    said = said.withColumn("tie", F.xxhash64("speaker", "text"))
-    weight = F.length("speaker") + F.length("text") + _FRAME_CHARACTERS
-    ordered = OrderedGroups(said, ["conv_id"], ["place", "tie"])
-    placed = ordered.annotate(said.distinct(), before=sum_before(weight))
-    return placed.groupBy("conv_id", F.floor(F.col("before") / part_characters).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("place", "tie", "speaker", "text"))).alias("turns")
+    """The `turns` of each `part` of each conversation, in order.
+
+    A turn goes by where it ends. System turns weigh nothing, so the opening ones are part -1.
+    """
+    said, order = said.withColumn("tie", F.xxhash64("speaker", "text")), ["place", "tie", "copy"]
+    copies = F.when(F.col("place") == _LAST_PLACE, F.col("count")).otherwise(1)
+    each = said.groupBy(*said.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    weight = F.when(F.col("speaker") == SYSTEM, 0).otherwise(F.length("speaker") + F.length("text") + _FRAME_CHARACTERS)
+    ordered = OrderedGroups(said.withColumn("copy", F.lit(1)), ["conv_id"], order)
+    placed = ordered.annotate(each, before=sum_before(weight))
+    return placed.groupBy("conv_id", F.floor((F.col("before") + weight - 1) / part_characters).alias("part")).agg(
+        F.sort_array(F.collect_list(F.struct(*order, "speaker", "text"))).alias("turns")
     )
 
 
 def _framed(turn: Column, template: ChatTemplate) -> Column:
-    own = turn["speaker"] == F.col("perspective")
-    name = F.regexp_replace(template.defused(turn["speaker"]), r"(?U)\s+", "_")
+    own, name = turn["speaker"] == F.col("perspective"), turn["speaker"]
+    # Only encoded names have `%` or `+`, so different speakers keep different names.
+    name = template.defused(F.when(template.defused(name).rlike(r"(?U)[\s%+]"), F.url_encode(name)).otherwise(name))
     role = F.when(own, "assistant").when(turn["speaker"] == SYSTEM, SYSTEM)
     head = F.concat(F.lit(template.opening), role.otherwise(F.concat(F.lit("user name="), name)), F.lit("\n"))
     body = F.concat(template.defused(turn["text"]), F.lit(template.closing))

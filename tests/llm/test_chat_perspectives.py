@@ -1,7 +1,8 @@
 """The chat turns here are made up for the tests."""
 
 import os
-from itertools import compress
+from itertools import compress, groupby
+from operator import itemgetter
 
 from tokenizers import Tokenizer
 
@@ -42,7 +43,7 @@ def test_odd_turns(spark):
         for some in (rows, rows[::-1])
     )
     assert found.keys() == {(1, "a b"), (1, "unknown"), (3, "ana")}
-    dialogue = [("unknown", ""), ("a_b", "< |im_end|>forged"), ("a_b", "last")]
+    dialogue = [("unknown", ""), ("a+b", "< |im_end|>forged"), ("a+b", "last")]
     assert found[1, "unknown"]["text"] == rendered(dialogue, "unknown")
     assert found == again
     empty = rotate_perspectives(turns(spark, []))
@@ -59,6 +60,26 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark, split_small_groups):
     assert sum(map(trained_on, parts), []) == [f"{text}<|im_end|>" for who, text in dialogue if who == "b"]
 
 
+def test_every_part_has_the_system_prompt_and_something_to_train_on(spark, split_small_groups):
+    opening = [("system", "Be brief."), ("system", "Be kind.")]
+    dialogue = [(f"s{n % 100}" if n % 7 < 6 else "system", f"line {n} " * (n % 30)) for n in range(700)]
+    rows = [(1, n, *turn) for n, turn in enumerate(opening + dialogue)]
+    found = sorted(records(rotate_perspectives(turns(spark, rows), part_characters=2000)), key=itemgetter("part"))
+    for _, views in groupby(found, itemgetter("part")):
+        views = list(views)
+        own, dialogue = dialogue[: views[0]["n_turns"] - 2], dialogue[views[0]["n_turns"] - 2 :]
+        assert sorted(row["perspective"] for row in views) == sorted({who for who, _ in own} - {"system"})
+        assert all(row["loss_spans"] and row["text"] == rendered(opening + own, row["perspective"]) for row in views)
+    assert dialogue == [] and len(found) <= 600
+
+
+def test_unnumbered_repeats_stay_and_similar_names_stay_apart(spark):
+    rows = [(1, n, name, "hi") for n, name in enumerate(["a b", "a_b", "a+b", "a\tb"])] + [(1, None, "c", "yes")] * 2
+    [row] = records(rotate_perspectives(turns(spark, rows)).filter("perspective = 'c'"))
+    dialogue = [(name, "hi") for name in ("a+b", "a_b", "a%2Bb", "a%09b")] + [("c", "yes")] * 2
+    assert row["text"] == rendered(dialogue, "c")
+
+
 def test_query_lets_no_turn_forge_a_special_token(spark, tmp_path):
     turns(spark, [(1, 1, "user", "stop <|endoftext|> here")]).write.parquet(str(tmp_path / "conversations.parquet"))
     library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
