@@ -9,10 +9,11 @@ intersects them with those of the next rarest, each shifted by the word's offset
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +30,11 @@ from hireloom.llm.arrays import (
 )
 from hireloom.llm.corpus import document_texts
 from hireloom.llm.words import AT_ASCII_NON_ALPHANUMERICS, hashed_words
-from hireloom.runtime import ship_package
+from hireloom.runtime import scratch_folder, ship_package
 from hireloom.sources import filesystem
 
 _SEGMENTS = "doc_ids array<bigint>, n_words array<bigint>, terms binary, counts binary, gaps binary"
-_MATCHES = "doc_id bigint, item_id bigint, start bigint, end bigint, exact boolean"
+_MATCHES = "doc_id bigint, item_id {}, start bigint, end bigint, exact boolean"
 # Segments are large values, so the writer has to look at its buffer after every row.
 _WRITER_OPTIONS = {
     "compression": "zstd",
@@ -83,27 +84,29 @@ class PositionalIndex:
         gives `doc_id`, `item_id` and the words from `start` up to `end` that overlapping
         occurrences cover; `exact` tells that they all are phrases with nothing in between.
 
-        Repeated items count once, and different texts under one id are searched one by one. Items
-        are broadcast in blocks of about `block_bytes`, and each block reads the index once.
+        Repeated items count once, and different texts under one id are searched one by one. Ids may
+        be numbers or texts. Items are taken in blocks of about `block_bytes`. A block is broadcast,
+        searched for and released before the next is fetched, and its matches are stored.
         """
         if window < 1 or slop < 0:
             raise ValueError("a window needs at least one word, and the slop cannot be negative")
-        items = items.select(F.col("item_id").cast("bigint"), "text").dropna().distinct()
-        size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-        blocks = math.ceil(size / block_bytes)
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        windows = (_Windows.of(items.filter(block == number).toArrow(), window) for number in range(blocks))
-        return reduce(DataFrame.union, (self._search(some, slop) for some in windows))
+        spark, items = items.sparkSession, items.select("item_id", "text").dropna().distinct()
+        size = items.agg(F.sum(F.octet_length("text") + F.octet_length(F.col("item_id").cast("string")))).first()[0]
+        blocks = math.ceil((size or 1) / block_bytes)
+        block, folder = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)), scratch_folder(spark, "matches")
+        schema = _MATCHES.format(dict(items.dtypes)["item_id"])
+        for number in range(blocks):
+            windows = spark.sparkContext.broadcast(_Windows.of(items.filter(block == number).toArrow(), window))
+            self._segments.mapInArrow(partial(_search, windows, slop), schema).write.mode("append").parquet(folder)
+            windows.destroy()
+        filesystem.remove_at_exit(spark, folder)
+        return spark.read.schema(schema).parquet(filesystem.literal(folder))
 
-    def _search(self, windows: "_Windows", slop: int) -> DataFrame:
-        shared = self._segments.sparkSession.sparkContext.broadcast(windows)
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(len(batch)):
-                    yield _Segment(batch.slice(row, 1)).matches(shared.value, slop)
-
-        return self._segments.mapInArrow(search, _MATCHES)
+def _search(windows: Broadcast, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield _Segment(batch.slice(row, 1)).matches(windows.value, slop)
 
 
 def _segment_row(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -133,7 +136,7 @@ class _Windows:
     starts: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
-    item_ids: np.ndarray
+    item_ids: pa.Array
 
     @classmethod
     def of(cls, items: pa.Table, window: int) -> "_Windows":
@@ -146,7 +149,7 @@ class _Windows:
             ranges(bounds_of(n_words)[:-1], counts).astype(np.int32),
             np.repeat(np.minimum(n_words, window), counts).astype(np.int32),
             owners(counts).astype(np.int32),
-            items["item_id"].to_numpy(),
+            items["item_id"].combine_chunks(),
         )
 
 
@@ -180,7 +183,7 @@ class _Segment:
         doc = self._document_at(start)
         first = self._doc_bounds[doc]
         return pa.record_batch(
-            [self._doc_ids[doc], windows.item_ids[item], start - first, end - first, between == 0],
+            [self._doc_ids[doc], windows.item_ids.take(item), start - first, end - first, between == 0],
             ["doc_id", "item_id", "start", "end", "exact"],
         )
 

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark import Broadcast
 
 from hireloom.llm import queries
 from hireloom.llm.decontamination import contamination, drop_contaminated, scratch_index
@@ -54,6 +55,17 @@ def test_odd_documents_and_items(spark):
     ]
 
 
+def test_items_with_text_ids_are_held_one_block_at_a_time(spark, monkeypatch):
+    index, events = scratch_index(documents(spark, [(1, "w1 and w2")])), []
+    items = spark.createDataFrame([(f"gsm/{n}", f"w{n}") for n in range(9)], "item_id string, text string")
+    broadcast, destroy = spark.sparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda block: events.append("held") or broadcast(block))
+    monkeypatch.setattr(Broadcast, "destroy", lambda block: events.append("released") or destroy(block))
+    found = tuples(index.matches(items, 13, block_bytes=25))
+    assert found == [(1, "gsm/1", 0, 1, True), (1, "gsm/2", 2, 3, True)] and events == ["held", "released"] * 3
+    assert tuples(contamination(index, items)) == [(1, 3, 2, ["gsm/1", "gsm/2"], True)]
+
+
 def test_a_twentieth_of_the_words_is_enough_to_go(spark):
     docs = documents(spark, [(1, "answer" + " filler" * 19), (2, "answer" + " filler" * 20), (3, None)])
     kept = drop_contaminated(docs, documents(spark, [(0, "Answer")], "item_id"))
