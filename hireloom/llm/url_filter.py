@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from hireloom.llm.corpus import hash_sample
 from hireloom.llm.expressions import constant_array
+from hireloom.operators.skew import lookup
 from hireloom.runtime import stage
 from hireloom.sources import filesystem
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
-MAX_RULES = 1000
+INLINE_RULES = 100
+_RANKED = "struct<shortness: int, allows: boolean, name: string>"
 _PARTS = "://([^/?#]*+)([^?#]*+)"
 
 
@@ -126,23 +128,54 @@ def _weighed(part: Column, weights: Sequence[float]) -> Column:
     )
 
 
-def judge_urls(rows: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
+def judge_urls(
+    rows: DataFrame, model: UrlModel, rules: Sequence[Rule] | DataFrame = (), threshold: float = 0.5
+) -> DataFrame:
     """`rows` with the `host` and `path` of their `url`, the deciding `rule`, a `score` and a `verdict`.
 
-    Of the rules that fit, the longest decides, and of equally long ones a blocking one. Where none
-    fits, `rule` is null and a score of `threshold` or more blocks. Every row is judged on its own
-    and by its whole url, repeated ones too; no rows give no rows. A null url has an empty host and
-    path. Columns with one of the five names are replaced, and all others stay.
+    `rules` may be any number, also as a table with their three fields. A short list is part of the
+    expression, and others are joined. Of the rules that fit, the longest decides; of equally long
+    ones a blocking one, and then the first in byte order. Where none fits, `rule` is null and a score
+    of `threshold` or more blocks. Every row is judged on its own and by its whole url, repeated ones
+    too; no rows give no rows. A null url has an empty host and path. Columns with one of the five
+    names are replaced, and all others stay.
     """
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"at most {MAX_RULES} rules can be applied, not {len(rules)}")
-    host, path = F.col("host"), F.col("path")
-    by_rank = sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != BLOCK))
-    rule = F.coalesce(*(F.when(each.fits(host, path), str(each)) for each in by_rank), F.lit(None).cast("string"))
-    blocking = F.col("rule").isin([str(each) for each in rules if each.verdict == BLOCK])
-    blocked = F.when(F.isnull("rule"), F.col("score") >= threshold).otherwise(blocking)
-    return (
-        rows.withColumns(host_and_path(F.col("url")))
-        .withColumns({"rule": rule, "score": model.score(host, path)})
-        .withColumn("verdict", F.when(blocked, BLOCK).otherwise(ALLOW))
+    host, path, rows = F.col("host"), F.col("path"), rows.withColumns(host_and_path(F.col("url")))
+    if isinstance(rules, DataFrame):
+        ruled = _joined_with_rules(rows, rules)
+    elif len(rules) > INLINE_RULES:
+        listed = constant_array([*map(vars, rules)], "struct<verdict: string, host: string, path: string>")
+        ruled = _joined_with_rules(rows, rows.sparkSession.range(0, 1, 1, 1).select(F.inline(listed)))
+    else:
+        by_rank = sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != BLOCK, str(rule)))
+        fitting = (F.when(each.fits(host, path), _ranked(F.lit(str(each)), F.lit(each.verdict))) for each in by_rank)
+        ruled = rows.withColumn("rule", F.coalesce(*fitting, F.lit(None).cast(_RANKED)))
+    blocked = F.coalesce(~F.col("rule.allows"), F.col("score") >= threshold)
+    return ruled.withColumn("score", model.score(host, path)).withColumns(
+        {"rule": F.col("rule.name"), "verdict": F.when(blocked, BLOCK).otherwise(ALLOW)}
     )
+
+
+def _ranked(name: Column, verdict: Column) -> Column:
+    """A rule in a form of which the least decides."""
+    return F.struct(-F.length(name), verdict == ALLOW, name).cast(_RANKED)
+
+
+def _joined_with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ending of a host looks up how long its rules' paths are, and then those beginnings of the path.
+
+    So a url meets only the rules that fit it, however many its host has.
+    """
+    known = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict"))
+    verdict = known.otherwise(F.raise_error(f"a rule must {ALLOW} or {BLOCK}"))
+    rules = rules.groupBy(F.col("host").alias("ending"), F.col("path").alias("beginning"))
+    rules = stage(rules.agg(F.min(_ranked(F.concat("host", "path"), verdict)).alias("rule")))
+    url, labels = ["host", "path"], F.split("host", r"\.")
+    endings = F.transform(labels, lambda _, at: F.call_function("substring_index", F.col("host"), F.lit("."), -at - 1))
+    asking = stage(rows.select(*url).distinct().withColumn("ending", F.explode(endings)))
+    lengths = rules.select("ending", F.length("beginning").alias("length")).distinct()
+    asking = stage(lookup(asking, lengths, ["ending"], url).withColumn("beginning", F.left("path", "length")))
+    deciding = lookup(asking, rules, ["ending", "beginning"], url).groupBy(*url).agg(F.min("rule").alias("rule"))
+    whole = rows.select(*url, F.struct("*").alias("row")).withColumn("content", F.xxhash64(F.to_json("row")))
+    ruled = lookup(whole, deciding, url, ["content"], "left")
+    return ruled.select(F.col("row").withField("rule", F.col("rule")).alias("row")).select("row.*")

@@ -1,13 +1,16 @@
 """The urls here are made up for the tests."""
 
+import random
 import re
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from hireloom.llm import queries
-from hireloom.llm.starter_labels import labelled_urls
-from hireloom.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls
+from hireloom.llm.starter_labels import LOOK_ALIKES, NEUTRAL_WORDS, ORDINARY_WORDS, labelled_urls
+from hireloom.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, hashed_grams, judge_urls
 from tests.llm.support import given, plan_of, with_clashing_columns
 from tests.support import records, tuples
 
@@ -42,6 +45,44 @@ def test_the_longest_fitting_rule_decides(spark):
     assert tuples(judge_urls(pages(spark, ["x://a.test/"]), UrlModel(-9.0), contradicting), "verdict") == [(BLOCK,)]
 
 
+def test_100000_rules_equal_a_plain_search(spark):
+    draw = random.Random(0)
+
+    def parts() -> tuple[str, str]:
+        return ".".join(draw.choices(["a", "b", "ab", ""], k=draw.randint(1, 4))), "/" + "xy"[draw.random() < 0.5] * 3
+
+    few = [Rule(draw.choice([ALLOW, BLOCK]), parts()[0], parts()[1][: draw.randrange(5)]) for _ in range(40)]
+    many = [Rule(BLOCK, *(("a", f"/{n}/") if n % 2 else (f"h{n}.a", "/"))) for n in range(100_000)]
+    urls, expected = [*(parts() for _ in range(300)), ("b.a", "/99999/z"), ("w.h500.a", "/")], []
+    for host, path in urls:
+        rules = (*few, many[500], many[-1])
+        fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        best = min(fitting, key=lambda rule: (-len(str(rule)), rule.verdict == ALLOW, str(rule)), default=None)
+        expected.append((len(expected), best and str(best), best.verdict if best else ALLOW, "extra"))
+    rows = pages(spark, [f"https://{host}{path}" for host, path in urls])
+    inline, joined = (judge_urls(rows, UrlModel(-1.0), rules) for rules in (few, few + many))
+    assert tuples(joined, "page_id", "rule", "verdict", "`a.b`") == expected
+    assert tuples(inline)[:300] == tuples(joined)[:300]
+
+
+def test_the_score_is_that_of_the_fitted_pipeline(spark, monkeypatch):
+    fitted, fit = [], Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[0])
+    urls = [(f"https://{host}.test/{n}", host == "spam") for n, host in enumerate(["spam", "ham", "spa"] * 9)]
+    rows = spark.createDataFrame(urls, "url string, blocked boolean")
+    judged = judge_urls(rows, UrlModel.fit(rows, buckets=64, penalty=0.05))
+    both = fitted[0].transform(judged.withColumns({name: hashed_grams(F.col(name)) for name in ("host", "path")}))
+    scores, probabilities = zip(*tuples(both.select("score", vector_to_array("probability")[1])))
+    assert scores == pytest.approx(probabilities, abs=1e-3) and max(scores) - min(scores) > 0.1
+
+
+def test_look_alikes_that_are_in_no_label_are_allowed(spark, model):
+    words = "downloads pottery bugtracker alphabets railroads pillars spain casio medieval betterment poket torino"
+    assert not set(words.split()) & {*LOOK_ALIKES, *ORDINARY_WORDS, *NEUTRAL_WORDS}
+    judged = judge_urls(pages(spark, [f"https://{word}.example.org/" for word in words.split()]), model)
+    assert tuples(judged.filter(F.col("verdict") == BLOCK), "host", "score") == []
+
+
 def test_held_out_accuracy(spark, model):
     unseen = labelled_urls(spark, 8000).subtract(labelled_urls(spark))
     right = (F.col("verdict") == BLOCK) == F.col("blocked")
