@@ -77,6 +77,28 @@ def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     assert scores[1:].tolist() == pytest.approx([score(0, doc) for doc in range(1, 80)], rel=1e-5)
 
 
+def test_the_greedy_order_equals_a_plain_version_with_ties(spark):
+    draw = random.Random(5)
+    texts = [" ".join(prose(draw, 5 + n % 30, 100)) for n in range(60)]
+    texts += texts[:5] * 2 + ["", ""]
+    counts, sizes = [Counter(text.split()) for text in texts], np.array([len(text) + 64 for text in texts])
+    holders = Counter(word for words in counts for word in words)
+    idf = {word: math.log(1 + (len(texts) + 0.5 - held) / (held + 0.5)) for word, held in holders.items()}
+
+    def score(seed: Counter, doc: int) -> float:
+        damping = K1 * (1 - B + B * sizes[doc] / sizes.mean())
+        return sum(idf[word] * counts[doc][word] / (counts[doc][word] + damping) for word in seed)
+
+    pieces = pack_by_retrieval(documents(spark, list(enumerate(texts))), Vocabulary(NAME), 1, 128).filter("start = 0")
+    lengths = dict(row[2:] for row in tuples(pieces, "sequence_id", "offset", "doc_id", "doc_tokens"))
+    order, seed, filled = [], Counter(), 0
+    while unused := lengths.keys() - set(order):
+        order.append(best := min(unused, key=lambda doc: (-score(seed, doc) if filled else 0, doc)))
+        seed = counts[best] if not filled or filled + lengths[best] > 128 else seed
+        filled = (filled + lengths[best]) % 128
+    assert list(lengths) == order
+
+
 def test_sequences_are_put_together_in_order_and_padded(spark):
     def packed(*ids: int) -> bytes:
         return np.array(ids, "<u4").tobytes()
