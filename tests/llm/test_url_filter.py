@@ -4,8 +4,7 @@ import random
 import re
 
 import pytest
-from pyspark.ml import Pipeline
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from hireloom.llm import queries
@@ -71,8 +70,10 @@ def test_the_score_is_that_of_the_fitted_pipeline(spark, monkeypatch):
     urls = [(f"https://{host}.test/{n}", host == "spam") for n, host in enumerate(["spam", "ham", "spa"] * 9)]
     rows = spark.createDataFrame(urls, "url string, blocked boolean")
     judged = judge_urls(rows, UrlModel.fit(rows, buckets=64, penalty=0.05))
-    both = fitted[0].transform(judged.withColumns({name: hashed_grams(F.col(name)) for name in ("host", "path")}))
-    scores, probabilities = zip(*tuples(both.select("score", vector_to_array("probability")[1])))
+    *steps, regression = fitted[0].stages
+    grams = judged.withColumns({name: hashed_grams(F.col(name)) for name in ("host", "path")})
+    scores, features = zip(*PipelineModel(steps).transform(grams).select("score", "features").collect())
+    probabilities = [regression.predictProbability(each)[1] for each in features]
     assert scores == pytest.approx(probabilities, abs=1e-3) and max(scores) - min(scores) > 0.1
 
 
