@@ -3,12 +3,14 @@
 Similar documents are partitioned into groups of bounded size, and each group stores the union of
 its tokens (Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search", 2021). The
 matrix of tokens and groups is a table. Two similar sets share one of their rarest tokens, so those
-entries tell which groups have to meet. There the union bounds each query's overlap with the whole
-group, and only groups that qualify are opened. No step can lose a link.
+entries tell which groups may have to meet. A short sketch of the unions rules most such pairs out
+before any group is moved. In the others the union bounds each query's overlap with the whole group,
+and only groups that qualify are opened. No step can lose a link.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,9 @@ from hireloom.llm.token_groups import Member, TokenGroup, least_linked, partitio
 from hireloom.operators.graphs import connected_groups
 from hireloom.operators.ordered import in_order
 from hireloom.operators.skew import Distribution, lookup, measure
-from hireloom.runtime import counted, stage
+from hireloom.runtime import counted, stage, stage_counted
 
+_SKETCH_BITS = 2048
 _IDS = pa.list_(pa.int64())
 # A member's root is the least doc_id that it reaches inside its group.
 _GROUP = pa.schema(
@@ -33,6 +36,9 @@ _GROUP = pa.schema(
         "doc_ids": _IDS,
         "roots": _IDS,
         "fewest_own": pa.int64(),
+        "most_shared": pa.int64(),
+        "union_bits": _IDS,
+        "core_bits": _IDS,
         "indexed": _IDS,
         "probing": _IDS,
         "sizes": pa.binary(),
@@ -94,7 +100,7 @@ def similar_pairs(
     distinct_sets = sets.join(classes.selectExpr("class_id AS doc_id"), "doc_id", "left_semi")
     groups = stage(_groups(distinct_sets, share, group_cells))
     targets = groups.select(F.col("group_id").alias("target_id"), F.explode("indexed").alias("token"))
-    meetings = _side_by_side(_each_pair_once(_matrix(groups).join(targets, "token")), groups, "doc_ids")
+    meetings = _side_by_side(_each_pair_once(_matrix(groups).join(targets, "token")), groups, "doc_ids", share)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,12 +172,22 @@ def _group_row(members: list[Member], threshold: Fraction) -> dict:
         "doc_ids": doc_ids,
         "roots": least_linked(doc_ids, *group.links_from(group, threshold)[:2]),
         "fewest_own": min(member.size - len(member.tokens) for member in members),
+        "most_shared": max(len(member.tokens) for member in members),
+        "union_bits": _sketch(group.union),
+        "core_bits": _sketch(group.union[group.holds.all(axis=0)]),
         "indexed": indexed.view(np.int64),
         "probing": np.delete(probing, np.searchsorted(probing, indexed)).view(np.int64),
         **group.packed(),
     }
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """A fixed number of bits, of which each token sets one. A group's core is what every member holds."""
+    bits = np.zeros(_SKETCH_BITS, bool)
+    bits[tokens % _SKETCH_BITS] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _components_of_roots(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """The `least` id that each root `node` reaches in other groups.
 
@@ -241,18 +257,35 @@ def _links(pairs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFram
             found = [_pair_links(one.as_py(), other.as_py(), threshold) for one, other in zip(*batch.columns)]
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["node", "least"])
 
-    return _side_by_side(pairs, groups, "roots").mapInArrow(compare, "node bigint, least bigint")
+    return _side_by_side(pairs, groups, "roots", threshold).mapInArrow(compare, "node bigint, least bigint")
+
+
+def _side_by_side(pairs: DataFrame, groups: DataFrame, ids: str, threshold: Fraction) -> DataFrame:
+    """The two stored groups, with their members' `ids`, of each pair that their sketches do not rule out."""
+    sketched = _with_both_groups(pairs, groups, "fewest_own", "most_shared", "union_bits", "core_bits")
+    hopeful = sketched.filter(_may_link(threshold)).select("group_id", "target_id")
+    return _with_both_groups(hopeful, groups, ids, "sizes", "union", "holds").select("queries", "target")
 
 
-def _side_by_side(pairs: DataFrame, groups: DataFrame, ids: str) -> DataFrame:
-    """The two stored groups of each pair, with their members' `ids`. A group in many pairs is salted."""
-    pairs, count = counted(pairs)
-    pairs = stage(pairs)
-    stored = groups.select("group_id", F.struct(ids, "sizes", "union", "holds"))
-    met = pairs if count() else pairs.limit(0)
+def _with_both_groups(pairs: DataFrame, groups: DataFrame, *columns: str) -> DataFrame:
+    """`pairs` with some columns of their groups, as `queries` and `target`. A group in many pairs is salted."""
+    pairs, count = stage_counted(pairs)
+    stored = groups.select("group_id", F.struct(*columns))
+    met = pairs if count else pairs.limit(0)
     for key, name, other in ("group_id", "queries", "target_id"), ("target_id", "target", "group_id"):
-        met = measure(pairs, [key], total=count()).join(met, stored.toDF(key, name), [other])
-    return met.select("queries", "target")
+        met = measure(pairs, [key], total=count).join(met, stored.toDF(key, name), [other])
+    return met
+
+
+def _may_link(threshold: Fraction) -> Column:
+    """A bit of one group's core that the other's union lacks is a token that no pair of their members shares."""
+    overlaps, apart = [], 0
+    for one, other in permutations([F.col("queries"), F.col("target")]):
+        lacking = F.zip_with(one["core_bits"], other["union_bits"], lambda a, b: a.bitwiseAND(F.bitwise_not(b)))
+        missing = F.aggregate(lacking, F.lit(0), lambda total, bits: total + F.bit_count(bits))
+        overlaps.append(one["most_shared"] - missing)
+        apart += one["fewest_own"] + missing
+    return F.least(*overlaps) * (threshold.denominator - threshold.numerator) >= apart * threshold.numerator
 
 
 def _pair_links(queries: dict, target: dict, threshold: Fraction) -> np.ndarray:

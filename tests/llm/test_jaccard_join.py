@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -119,6 +120,26 @@ def test_the_tokens_of_a_large_family_are_salted_and_lose_no_link(spark, monkeyp
     assert measured[0].hot_hashes
 
 
+def boilerplate(count: int) -> list[tuple]:
+    """Texts of 10 of 40 shared paragraphs each."""
+    draw = random.Random(0)
+    paragraphs = [" ".join(prose(draw, 35)) for _ in range(40)]
+    return [(n, "\n".join(draw.sample(paragraphs, 10))) for n in range(count)]
+
+
+def test_groups_that_share_only_boilerplate_are_not_moved(spark, monkeypatch):
+    rows, pairs_met, with_both_groups = boilerplate(400), Counter(), jaccard_join._with_both_groups
+    rows += [(-n - 1, text[: -20 * n - 1]) for n, text in rows[:25]]
+
+    def counting(pairs, groups, *columns):
+        pairs_met["whole" if "holds" in columns else "sketched"] += pairs.count()
+        return with_both_groups(pairs, groups, *columns)
+
+    monkeypatch.setattr(jaccard_join, "_with_both_groups", counting)
+    assert tuples(similarity_components(documents(spark, rows))) == by_all_pairs(rows, 5, Fraction("0.8"))
+    assert 0 < pairs_met["whole"] < pairs_met["sketched"] / 5
+
+
 def test_only_members_that_reach_the_threshold_link_when_the_union_does():
     def group(*sets):
         return TokenGroup.of([Member(0, len(each), 0, np.array(each, np.uint64)) for each in sets])
