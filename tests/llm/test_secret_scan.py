@@ -144,7 +144,10 @@ def test_recall_and_precision_on_cases_that_no_label_rule_made(spark, forest):
     prose = [
         "The first pass: reading the input. The second pass: writing it.",
         "Begin the file with -----BEGIN RSA PRIVATE KEY----- and end it with -----END RSA PRIVATE KEY-----.",
-        *[f"image@sha256:{HEX}", f"Merged {HEX} into main", "if token == expected_token:", "docs/2024/05/release-notes"],
+        f"image@sha256:{HEX}",
+        f"Merged {HEX} into main",
+        "if token == expected_token:",
+        "docs/2024/05/release-notes",
     ]
     leaks = [(frame.format(value), frame.format(MASK)) for frame in assignments for value in values]
     clean = [*(frame.format(value) for frame in assignments for value in placeholders), *prose]
