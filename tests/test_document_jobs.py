@@ -148,7 +148,8 @@ def test_figures_from_the_sections_of_awkward_resumes(spark, tmp_path):
     lines = ["[프로젝트]", " [자격증]\r", "[경력]", "[경력]", "[]", "[경력] x", "[ 경력]", "[a\rb]", "• a", "\t•", "a •", "x\r• b"]
     lines += [f"{a} ~ {b} 회사" for a in ("2019.11", "2020.03", "2021.13") for b in ("2020.01", "2020.03", "2022.12")]
     lines += ["0000.01 ~ 0000.01", "2018.01 ~ 2018.023", "2018.1 ~ 2018.05", "• 2017.01 ~ 2017.02"]
-    texts = ["".join(line + random.choice("\n\n\f") for line in random.choices(lines, k=n % 25 + 1)) for n in range(300)]
+    chosen = (random.choices(lines, k=n % 25 + 1) for n in range(300))
+    texts = ["".join(line + random.choice("\n\n\f") for line in some) for some in chosen]
     files = [dict(doc_id=n, path="a.pdf", uploaded_at=START, content=text.encode()) for n, text in enumerate(texts)]
     claims = (json.dumps(dict(zip(uploads.COUNTS, uploads.stated_figures(text)))) for text in texts)
     replies = [dict(reply_id=n, doc_id=n, replied_at=START, reply=[c, "{}", "{"][n % 3]) for n, c in enumerate(claims)]
