@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hireloom.llm.arrays import bounds_of, from_binaries, mix, owners, ranges, runs, text_chunks, to_binaries
+from hireloom.llm.arrays import bounds_of, from_binaries, owners, ranges, runs, text_chunks, to_binaries
 from hireloom.llm.words import AT_ASCII_NON_ALPHANUMERICS, hashed_words
 
 K1, B = 1.2, 0.75
@@ -17,25 +18,21 @@ _SLOT_BITS = 20
 _SLOTS = 1 << _SLOT_BITS
 _SLOTS_PER_ROW = 1 << 12
 _DOC_BITS = 22
+_TERM_BITS = 64 - _DOC_BITS
 # What a document weighs besides its text, so that a shard of empty ones is bounded too.
 _ROW_BYTES = 64
 MAX_SHARD_BYTES = _ROW_BYTES << (_DOC_BITS - 1)
 # A term in more than one of this many documents of a shard has its postings stored as a full row.
 _DENSE_SHARE = 16
-_TALLY = np.dtype([("slot", "<i4"), ("holders", "<i8"), ("routed_bytes", "<i8")])
+_TALLY = np.dtype([("slot", "<i4"), ("holders", "<i8")])
 
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """What all shards have to agree on. It takes 12 MB whatever the size of the corpus.
-
-    Documents are routed by their word with the lowest hash, which two documents have in common as
-    often as their vocabularies overlap. `route_bounds` lays the bytes of all routes end to end.
-    """
+    """What all shards have to agree on. It takes 4 MB whatever the size of the corpus."""
 
     idf: np.ndarray
     mean_bytes: float
-    route_bounds: np.ndarray
 
     @classmethod
     def of(cls, texts: DataFrame) -> "CorpusStatistics":
@@ -43,39 +40,58 @@ class CorpusStatistics:
         schema = "part bigint, tallies binary"
         partial = texts.select("text").mapInArrow(lambda rows: _summed(map(_tally, text_chunks(rows))), schema)
         total = partial.repartition("part").mapInArrow(lambda rows: _summed(map(_unpacked, rows)), schema)
-        tallies, by_slot = _unpacked(total.toArrow()), np.zeros(_SLOTS, _TALLY)
-        by_slot[tallies["slot"]] = tallies
-        documents, route_bounds = texts.count(), bounds_of(by_slot["routed_bytes"])
-        idf = np.log1p((documents - by_slot["holders"] + 0.5) / (by_slot["holders"] + 0.5))
-        return cls(idf.astype(np.float32), route_bounds[-1] / max(documents, 1), route_bounds)
-
-    def shards(self, docs: pa.RecordBatch, shard_bytes: int) -> np.ndarray:
-        """The shard of each document. A route that outweighs a shard is spread over several."""
-        route = _routes(*hashed_words(docs["text"], AT_ASCII_NON_ALPHANUMERICS))
-        start, end = self.route_bounds[route], self.route_bounds[route + 1]
-        draw = (mix(docs["doc_id"].to_numpy().view(np.uint64)) >> 1).view(np.int64)
-        return (start + draw % np.maximum(end - start, 1)) // shard_bytes
+        tallies, holders = _unpacked(total.toArrow()), np.zeros(_SLOTS, np.int64)
+        holders[tallies["slot"]] = tallies["holders"]
+        documents, mean_bytes = texts.agg(F.count("*"), F.avg(F.octet_length("text"))).first()
+        # A term of a single document can retrieve no other.
+        idf = np.where(holders > 1, np.log1p((documents - holders + 0.5) / (holders + 0.5)), 0)
+        return cls(idf.astype(np.float32), (mean_bytes or 0) + _ROW_BYTES)
+
+    def summaries(self, docs: pa.RecordBatch, count: int) -> pa.RecordBatch:
+        """Each `doc_id` with its `bytes`, its `count` strongest `terms` and their BM25 `weights`.
+
+        Its `theme` is its most frequent word, which texts of one language and kind tend to share.
+        """
+        words, n_words = hashed_words(docs["text"], AT_ASCII_NON_ALPHANUMERICS)
+        postings, frequency = runs(np.sort(owners(n_words).view(np.uint64) << _TERM_BITS | words >> _DOC_BITS))
+        doc, term = (postings >> _TERM_BITS).view(np.int64), (postings & (1 << _TERM_BITS) - 1).view(np.int64)
+        n_terms, sizes = np.bincount(doc, minlength=len(docs)), _weights(docs["text"])
+        damping = K1 * (1 - B + B * sizes / self.mean_bytes)
+        weight = self.idf[term >> (_TERM_BITS - _SLOT_BITS)] * frequency * (K1 + 1) / (frequency + damping[doc])
+        strongest, bounds = _highest(weight, n_terms, count), bounds_of(np.minimum(n_terms, count)).astype(np.int32)
+        themes = np.zeros(len(docs), np.int64)
+        by_frequency = frequency << _SLOT_BITS | term >> (_TERM_BITS - _SLOT_BITS)
+        themes[n_terms > 0] = np.maximum.reduceat(by_frequency, bounds_of(n_terms)[:-1][n_terms > 0]) % _SLOTS
+        return pa.record_batch(
+            {
+                "doc_id": docs["doc_id"],
+                "bytes": sizes,
+                "theme": themes,
+                "terms": pa.ListArray.from_arrays(bounds, term[strongest]),
+                "weights": pa.ListArray.from_arrays(bounds, weight[strongest].astype(np.float32)),
+            }
+        )
 
 
 def _weights(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
 
 
-def _routes(words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    routes = np.zeros(len(n_words), np.int64)
-    routes[n_words > 0] = np.minimum.reduceat(words, bounds_of(n_words)[:-1][n_words > 0]) % _SLOTS
-    return routes
+def _highest(weights: np.ndarray, lengths: np.ndarray, count: int) -> np.ndarray:
+    """Where the `count` highest of each list of `weights` stand, compared in steps of 1/64; of equal ones, the first.
+
+    List, weight and place share one integer, because sorting values is much quicker than sorting places.
+    """
+    lightness = 0xFFF - np.minimum(weights * 64, 0xFFF).astype(np.uint64)
+    keys = (owners(lengths).view(np.uint64) << 12 | lightness) << 30 | np.arange(len(weights), dtype=np.uint64)
+    keys.sort()
+    return (keys[ranges(bounds_of(lengths)[:-1], np.minimum(lengths, count))] & (1 << 30) - 1).view(np.int64)
 
 
 def _tally(docs: pa.RecordBatch) -> np.ndarray:
     words, n_words = hashed_words(docs["text"], AT_ASCII_NON_ALPHANUMERICS)
     held, _ = runs(np.sort((words >> (64 - _SLOT_BITS)).view(np.int64) << 32 | owners(n_words)))
-    slots, holders = runs(held >> 32)
-    tallies = np.zeros(len(slots) + len(docs), _TALLY)
-    tallies["slot"] = np.concatenate([slots, _routes(words, n_words)])
-    tallies["holders"][: len(slots)] = holders
-    tallies["routed_bytes"][len(slots) :] = _weights(docs["text"])
-    return tallies
+    return np.rec.fromarrays(runs(held >> 32), _TALLY)
 
 
 def _unpacked(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -83,12 +99,11 @@ def _unpacked(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 
 def _summed(portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    sums = {name: np.zeros(_SLOTS, np.int64) for name in ("holders", "routed_bytes")}
+    holders = np.zeros(_SLOTS, np.int64)
     for tallies in portions:
-        for name, total in sums.items():
-            np.add.at(total, tallies["slot"].astype(np.int64), tallies[name].copy())
-    used = np.flatnonzero(sums["holders"] | sums["routed_bytes"])
-    tallies = np.rec.fromarrays([used, *(total[used] for total in sums.values())], _TALLY)
+        np.add.at(holders, tallies["slot"].astype(np.int64), tallies["holders"].copy())
+    used = np.flatnonzero(holders)
+    tallies = np.rec.fromarrays([used, holders[used]], _TALLY)
     parts, lengths = runs(used // _SLOTS_PER_ROW)
     yield pa.record_batch({"part": parts, "tallies": to_binaries(tallies, bounds_of(lengths))})
 
@@ -106,8 +121,8 @@ class ShardIndex:
         term, self._first = owners(self._holders), bounds_of(self._holders)
         self._docs = (postings[shared] & (1 << _DOC_BITS) - 1).view(np.int64)
         damping = K1 * (1 - B + B * _weights(texts) / corpus.mean_bytes)
-        idf = corpus.idf[terms >> (64 - _DOC_BITS - _SLOT_BITS)]
-        self._weights = idf[term] * frequency * (K1 + 1) / (frequency + damping[self._docs])
+        idf = corpus.idf[terms >> (_TERM_BITS - _SLOT_BITS)]
+        self._weights = (idf[term] * frequency * (K1 + 1) / (frequency + damping[self._docs])).astype(np.float32)
 
         common = self._holders * _DENSE_SHARE > len(texts)
         dense, row = common[term], (np.cumsum(common) - 1)[term]
@@ -116,12 +131,15 @@ class ShardIndex:
         self._common_terms = _by_document(self._docs[dense], row[dense], len(texts))
         self._rare_terms = _by_document(self._docs[~dense], term[~dense], len(texts))
 
-    def scores(self, query: int) -> np.ndarray:
-        """The score of every document for all distinct terms of the document numbered `query`."""
+    def scores(self, query: int, precision: type = np.float32) -> np.ndarray:
+        """The score of every document for all distinct terms of the document numbered `query`.
+
+        Double `precision` is slower, and makes equal documents tie even in different shards.
+        """
         rare = self._rare_terms[query]
         postings = ranges(self._first[rare], self._holders[rare])
         listed = np.bincount(self._docs[postings], self._weights[postings], self._rows.shape[1])
-        return listed + self._rows.take(self._common_terms[query], axis=0).sum(axis=0)
+        return listed + self._rows.take(self._common_terms[query], axis=0).sum(axis=0, dtype=precision)
 
 
 def _by_document(docs: np.ndarray, terms: np.ndarray, count: int) -> list[np.ndarray]:

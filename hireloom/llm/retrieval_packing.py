@@ -1,22 +1,22 @@
 """Packing documents into training sequences, so that those in one window are lexically related.
 
 After Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization"
-(2023). Documents with overlapping vocabularies are routed to shards of bounded size. Each shard
-has a BM25 index with the statistics of the whole corpus, and owns its documents, so it alone
-knows which are unused. A window opens with a seed and takes the seed's best unused neighbours
-until it is full. The rest of the document that overflows is the seed of the next window.
+(2023). Every document first searches the whole corpus for its best neighbour, and is placed beside
+it in a shard of bounded size. Each shard has a BM25 index with the statistics of the whole corpus,
+and owns its documents, so it alone knows which are unused. A window opens with a seed and takes
+the seed's best unused neighbours until it is full. The rest of the document that overflows is the
+seed of the next window.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.llm.arrays import bounds_of, distinct, from_binaries, release_memory, text_chunks, to_binaries
+from hireloom.llm.arrays import bounds_of, distinct, from_binaries, release_memory, to_binaries
 from hireloom.llm.bm25 import MAX_SHARD_BYTES, CorpusStatistics, ShardIndex
 from hireloom.llm.corpus import dealt_evenly, document_texts
+from hireloom.llm.neighbour_shards import with_shards
 from hireloom.llm.tokenization import ID_TYPE, Vocabulary
 from hireloom.runtime import ship_package
 
@@ -27,7 +27,12 @@ _PIECES = (
 
 
 def pack_by_retrieval(
-    docs: DataFrame, vocabulary: Vocabulary, end_id: int, window: int = 2048, shard_bytes: int = 4 << 20
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    end_id: int,
+    window: int = 2048,
+    shard_bytes: int = 4 << 20,
+    search_terms: int | None = 8,
 ) -> DataFrame:
     """The pieces of all documents in sequences of `window` tokens; only a shard's last is shorter.
 
@@ -35,20 +40,22 @@ def pack_by_retrieval(
     It lies at `offset` in the sequence `sequence_id`, and `ids` holds it as little-endian unsigned
     32-bit integers. A sequence id has the shard in its high half and counts up in its low half.
 
+    The search across shards uses each document's `search_terms` strongest terms, which finds the
+    neighbours that stand out. None uses all terms and is exact, at a cost that grows with the square
+    of the corpus. Inside a shard all terms count, and every id is packed either way.
+
     A null or empty text is the end id alone, and a long one runs through many sequences. Equal
     scores go to the smaller id. Rows without an id take no part, and rows with the same id are one
     document with the greatest of their texts. Other columns are ignored; no rows give no rows.
     """
     if window < 1 or not 0 < shard_bytes <= MAX_SHARD_BYTES:
         raise ValueError(f"a window needs at least one token, and a shard from 1 to {MAX_SHARD_BYTES} bytes")
+    if search_terms is not None and search_terms < 1:
+        raise ValueError(f"a search needs at least one term, not {search_terms}")
     ship_package(docs.sparkSession)
     texts, context = document_texts(docs), docs.sparkSession.sparkContext
     corpus, tokens = context.broadcast(CorpusStatistics.of(texts)), context.broadcast(vocabulary)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            yield chunk.append_column("shard", pa.array(corpus.value.shards(chunk, shard_bytes), pa.int32()))
-
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
         ids, bounds = tokens.value.encode(shard["text"], end_id)
@@ -57,8 +64,7 @@ def pack_by_retrieval(
         doc_ids = shard["doc_id"].to_numpy()[order]
         return _pieces(doc_ids, to_binaries(ids, bounds).take(order), shard["shard"][0].as_py(), window)
 
-    routed = texts.mapInArrow(route, "doc_id bigint, text string, shard int")
-    return dealt_evenly(routed, "shard").applyInArrow(pack, _PIECES)
+    return dealt_evenly(with_shards(texts, corpus, shard_bytes, search_terms), "shard").applyInArrow(pack, _PIECES)
 
 
 def training_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:

@@ -115,6 +115,11 @@ def test_sequences_are_put_together_in_order_and_padded(spark):
     assert tuples(training_sequences(pieces, 0, window=2).selectExpr("length(ids) div 4")) == [(2,), (3,), (8,)]
 
 
+def test_a_search_without_terms_is_refused(spark):
+    with pytest.raises(ValueError, match="at least one term"):
+        pack_by_retrieval(documents(spark, []), Vocabulary(NAME), 1, search_terms=0)
+
+
 def test_no_documents(spark):
     pieces = pack_by_retrieval(documents(spark, []), Vocabulary(NAME), 1)
     assert records(pieces) == records(training_sequences(pieces, 0)) == []
