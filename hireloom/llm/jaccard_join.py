@@ -25,9 +25,10 @@ from hireloom.llm.token_groups import Member, TokenGroup, least_linked, partitio
 from hireloom.operators.graphs import connected_groups
 from hireloom.operators.ordered import in_order
 from hireloom.operators.skew import Distribution, lookup, measure
-from hireloom.runtime import counted, stage, stage_counted
+from hireloom.runtime import counted, stage, stage_counted, task_count
 
 _SKETCH_BITS = 2048
+_TILE_GROUPS = 512
 _IDS = pa.list_(pa.int64())
 # A member's root is the least doc_id that it reaches inside its group.
 _GROUP = pa.schema(
@@ -100,7 +101,7 @@ def similar_pairs(
     distinct_sets = sets.join(classes.selectExpr("class_id AS doc_id"), "doc_id", "left_semi")
     groups = stage(_groups(distinct_sets, share, group_cells))
     targets = groups.select(F.col("group_id").alias("target_id"), F.explode("indexed").alias("token"))
-    meetings = _side_by_side(_each_pair_once(_matrix(groups).join(targets, "token")), groups, "doc_ids", share)
+    meetings = _side_by_side(_group_pairs(_matrix(groups), targets, ["token"]), groups, "doc_ids", share)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,16 +238,39 @@ def _still_apart(entries: DataFrame, groups: DataFrame, known: DataFrame, by_tok
         .groupBy("group_id")
         .agg(side.alias("side"))
     )
-    sided = stage(entries.join(sides, "group_id"))
+    sided = stage(entries.drop("hub").join(sides, "group_id"))
+    divided = sided.select("token", "side").distinct().groupBy("token").count().filter("count > 1")
+    sided = stage(by_token.join(sided, divided.select("token"), ["group_id"]))
     targets = sided.filter("indexes").selectExpr("token", "side AS target_side", "group_id AS target_id")
-    facing = by_token.join(sided, targets.drop("target_id").distinct(), ["group_id"]).filter("side != target_side")
-    # Either input may be the hot one here. Both are plain shuffles, which adaptive execution splits.
-    return _each_pair_once(facing.join(targets, ["token", "target_side"]))
+    keys = ["token", "target_side"]
+    facing = _join_in_tiles(sided, stage(targets.select(*keys).distinct()), ["token"]).filter("side != target_side")
+    return _group_pairs(stage(facing.select("group_id", *keys)), targets, keys)
 
 
-def _each_pair_once(pairs: DataFrame) -> DataFrame:
+def _group_pairs(askers: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
+    """Each pair of a `group_id` and a `target_id` with equal `keys`, once."""
     ends = F.greatest("group_id", "target_id"), F.least("group_id", "target_id")
-    return pairs.select(*ends).toDF("group_id", "target_id").distinct()
+    return _join_in_tiles(askers, targets, keys).select(*ends).toDF("group_id", "target_id").distinct()
+
+
+def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join of two stored tables that may both have many rows with one key.
+
+    Such a key is small as input and large as output, so adaptive execution does not split it. Here
+    its left rows are dealt into bands and its right rows into columns, and each tile is joined apart.
+    """
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / _TILE_GROUPS).alias(name))
+
+    def tiled(rows: DataFrame, one: str, every: str) -> DataFrame:
+        own = F.pmod(F.xxhash64(*rows.columns), F.col(f"{one}s")).alias(one)
+        each = F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every)
+        placed = lookup(rows, grid, keys, rows.columns).select(*rows.columns, own, each)
+        return placed.repartition(task_count(rows.sparkSession), *tile)
+
+    grid, tile = stage(parts(left, "bands").join(parts(right, "columns"), keys)), [*keys, "band", "column"]
+    return tiled(left, "band", "column").join(tiled(right, "column", "band"), tile).drop("band", "column")
 
 
 def _links(pairs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:

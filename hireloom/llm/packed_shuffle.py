@@ -32,8 +32,9 @@ class PackedShuffle:
     """For records of `schema`, with number and string columns and no nulls, that are made from `texts`.
 
     `combine` merges what it can of some records, and returns them with their unsigned 64-bit keys.
-    There is a group for every `group_bytes` of text. What a task sends does not depend on the order
-    in which it gets its rows, so a task that runs again fits in with those that have finished.
+    There is a group for every `group_bytes` of text, where each text weighs `row_bytes` more. What a
+    task sends does not depend on the order in which it gets its rows, so a task that runs again fits
+    in with those that have finished.
     """
 
     def __init__(
@@ -42,13 +43,15 @@ class PackedShuffle:
         schema: pa.Schema,
         combine: Callable[[pa.Table], tuple[pa.Table, np.ndarray]],
         group_bytes: int,
+        row_bytes: int = 0,
     ):
         ship_package(texts.sparkSession)
-        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        size = texts.agg(F.sum(F.octet_length("text") + row_bytes)).first()[0] or 0
         groups = max(math.ceil(size / group_bytes), texts.sparkSession.sparkContext.defaultParallelism, 2)
         self._schema, self._combine, self._group_bytes = schema, combine, group_bytes
         self._steps = math.ceil(math.log(groups, MAX_FAN_OUT))
         self._fan_out = math.ceil(groups ** (1 / self._steps))
+        self.groups = self._fan_out**self._steps
 
     def send(self, texts: DataFrame, records_of: Callable[[pa.RecordBatch], pa.Table]) -> DataFrame:
         """The packed rows of the records of all `texts`, each of which has its own `doc_id`."""
@@ -68,10 +71,35 @@ class PackedShuffle:
         """The result of `finish` for each group of packed `rows`. Records with one key are in one group."""
         return self._in_groups(rows, lambda records, _: finish(records), schema)
 
+    def round_trip(
+        self, texts: DataFrame, ask: Step, answer: Step, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """The result of `finish` for each batch of `texts` and the records that came back to it.
+
+        A batch has an `address` below `groups`, and sends the records that `ask` makes of it. Each group
+        turns what it got into an `answer`, whose keys are the addresses. The texts are shuffled once.
+        """
+        address, group = F.pmod(F.hash("doc_id"), F.lit(self.groups)), F.lit(0)
+        for step in range(self._steps):
+            group = group * self._fan_out + F.floor(address / self._fan_out**step) % self._fan_out
+        batches = dealt_evenly(texts.withColumns({"address": address, "group": group.cast("int")}), "group")
+        asked = batches.applyInArrow(lambda batch: self._packed(ask(batch), batch["group"][0].as_py(), 0), _PACKED)
+        answers = dealt_evenly(self._relayed(self.send_on(asked, answer)), "group")
+
+        def one_batch(batch: pa.Table, packed: pa.Table) -> pa.Table:
+            result = finish(batch, self._unpacked(packed) if len(packed) else self._schema.empty_table())
+            release_memory()
+            return result
+
+        return batches.cogroup(answers).applyInArrow(one_batch, schema)
+
     def _in_groups(self, rows: DataFrame, finish: Callable[[pa.Table, int], pa.Table], schema: str) -> DataFrame:
+        return self._shuffled(self._relayed(rows), finish, schema)
+
+    def _relayed(self, rows: DataFrame) -> DataFrame:
         for step in range(1, self._steps):
             rows = self._shuffled(rows, partial(self._packed, step=step), _PACKED)
-        return self._shuffled(rows, finish, schema)
+        return rows
 
     def _shuffled(self, rows: DataFrame, work: Callable[[pa.Table, int], pa.Table], schema: str) -> DataFrame:
         def one_group(packed: pa.Table) -> pa.Table:
@@ -95,7 +123,7 @@ class PackedShuffle:
         ]
         return pa.table(
             {
-                "group": used.astype(np.int32) + sender * self._fan_out % self._fan_out**self._steps,
+                "group": used.astype(np.int32) + sender * self._fan_out % self.groups,
                 "sender": np.full(len(used), sender),
                 "buffers": pa.array(zip(*buffers), pa.list_(pa.binary())),
             }

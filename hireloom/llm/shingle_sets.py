@@ -3,26 +3,24 @@
 The count covers the whole corpus. Documents are dealt into batches of bounded size. Each batch
 sends its own counts to buckets of the hash space and gets back the totals of the shingles that
 occur in more than one document. So a shingle costs one entry per batch however common it is, and
-entries travel packed into one row per batch and bucket.
+entries travel in a `PackedShuffle`, where a batch sends a bounded number of rows at any size.
 """
 
-import math
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hireloom.llm.arrays import bounds_of, by_portion, from_binaries, mix, owners, places_in, ranges, runs, to_binaries
-from hireloom.llm.corpus import dealt_evenly
+from hireloom.llm.arrays import bounds_of, by_portion, mix, owners, places_in, ranges, runs, to_binaries
+from hireloom.llm.packed_shuffle import PackedShuffle
 from hireloom.llm.words import AT_WHITE_SPACE, hashed_words
-from hireloom.runtime import ship_package
 
 _SIGNATURE_HASHES = 3
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-_COUNTS = "batch int, bucket int, fingerprints binary, counts binary"
+# A count goes from a batch to a bucket, and its total the other way.
+_COUNTS = pa.schema(dict.fromkeys(["from", "to", "fingerprint", "count"], pa.uint32()))
 
 
 def ranked_sets(texts: DataFrame, width: int, threshold: Fraction, batch_bytes: int) -> DataFrame:
@@ -32,15 +30,12 @@ def ranked_sets(texts: DataFrame, width: int, threshold: Fraction, batch_bytes:
     null if too few shingles remain to reach `threshold` with any document. `signature` sums the
     lowest hashes, so similar documents tend to have the same one.
     """
-    spark = texts.sparkSession
-    ship_package(spark)
-    size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    count = max(math.ceil(size / batch_bytes), spark.sparkContext.defaultParallelism)
-    batches = dealt_evenly(texts.withColumn("batch", F.pmod(F.hash("doc_id"), F.lit(count))), "batch")
-    counts = batches.applyInArrow(lambda batch: _count_batch(batch, width, count), _COUNTS)
-    totals = dealt_evenly(counts, "bucket").applyInArrow(_total_bucket, _COUNTS)
-    return batches.cogroup(dealt_evenly(totals, "batch")).applyInArrow(
-        lambda batch, its_totals: _rank_batch(batch, its_totals, width, count, threshold),
+    shuffle = PackedShuffle(texts, _COUNTS, lambda counts: (counts, counts["to"].to_numpy()), batch_bytes, row_bytes=8)
+    return shuffle.round_trip(
+        texts,
+        lambda batch: _count_batch(batch, width, shuffle.groups),
+        _total_bucket,
+        lambda batch, totals: _rank_batch(batch, totals, width, shuffle.groups, threshold),
         "doc_id bigint, n_shingles bigint, signature bigint, shared binary",
     )
 
@@ -78,46 +73,28 @@ def _counting_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
 def _count_batch(batch: pa.Table, width: int, buckets: int) -> pa.Table:
     hashes, _ = shingle_sets(batch["text"], width)
     keys, counts = runs(np.sort(_counting_keys(hashes, buckets)))
-    bucket, entries = runs(keys >> 32)
-    return pa.table(
-        {
-            "batch": pa.repeat(batch["batch"][0], len(bucket)),
-            "bucket": bucket.astype(np.int32),
-            "fingerprints": to_binaries(keys.astype(np.uint32), bounds_of(entries)),
-            "counts": to_binaries(counts.astype(np.uint32), bounds_of(entries)),
-        }
-    )
+    address = np.full(len(keys), batch["address"][0].as_py(), np.uint32)
+    return pa.table([address, *(part.astype(np.uint32) for part in (keys >> 32, keys, counts))], schema=_COUNTS)
 
 
-def _total_bucket(rows: pa.Table) -> pa.Table:
-    fingerprints, bounds = from_binaries(rows["fingerprints"], np.uint32)
-    counts, _ = from_binaries(rows["counts"], np.uint32)
+def _total_bucket(entries: pa.Table) -> pa.Table:
+    fingerprints, counts = entries["fingerprint"].to_numpy(), entries["count"].to_numpy()
     ordered = np.sort(fingerprints.astype(np.uint64) << 32 | np.arange(len(counts), dtype=np.uint64))
     entry, (_, batches) = (ordered & _LOW_HALF).view(np.int64), runs(ordered >> 32)
     totals = np.empty(len(counts), np.uint32)
     sums = np.diff(bounds_of(counts[entry])[bounds_of(batches)])
     totals[entry] = np.repeat(np.minimum(sums, np.iinfo(np.uint32).max), batches)
-    shared = totals > 1
-    bounds = bounds_of(shared)[bounds]
-    return pa.table(
-        {
-            "batch": rows["batch"],
-            "bucket": rows["bucket"],
-            "fingerprints": to_binaries(fingerprints[shared], bounds),
-            "counts": to_binaries(totals[shared], bounds),
-        }
-    )
+    return pa.table([entries["to"], entries["from"], fingerprints, totals], schema=_COUNTS).filter(totals > 1)
 
 
 def _rank_batch(batch: pa.Table, totals: pa.Table, width: int, buckets: int, threshold: Fraction) -> pa.Table:
     hashes, sizes = shingle_sets(batch["text"], width)
-    fingerprints, bounds = from_binaries(totals["fingerprints"], np.uint32)
-    bucket = np.repeat(totals["bucket"].to_numpy().astype(np.uint64), np.diff(bounds))
-    entry = places_in(bucket << 32 | fingerprints, _counting_keys(hashes, buckets))
+    keys = totals["from"].to_numpy().astype(np.uint64) << 32 | totals["fingerprint"].to_numpy()
+    entry = places_in(keys, _counting_keys(hashes, buckets))
     n_shared = np.diff(bounds_of(entry >= 0)[bounds_of(sizes)])
     n_shared[n_shared * threshold.denominator < sizes * threshold.numerator] = 0
     kept = (entry >= 0) & np.repeat(n_shared > 0, sizes)
-    hashes, holders = hashes[kept], from_binaries(totals["counts"], np.uint32)[0][entry[kept]]
+    hashes, holders = hashes[kept], totals["count"].to_numpy()[entry[kept]]
     bounds = bounds_of(n_shared)
     signature = np.zeros(len(sizes), np.uint64)
     for rank in range(_SIGNATURE_HASHES):

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hireloom.llm import jaccard_join, queries
+from hireloom.llm import jaccard_join, packed_shuffle, queries
 from hireloom.llm.jaccard_join import drop_near_duplicates, link_counts, similar_pairs, similarity_components
 from hireloom.llm.token_groups import Member, TokenGroup
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents, prose, texts_by_id
@@ -120,6 +120,30 @@ def test_the_tokens_of_a_large_family_are_salted_and_lose_no_link(spark, monkeyp
     assert measured[0].hot_hashes
 
 
+def test_counts_that_travel_in_several_steps_give_the_same_components(spark, monkeypatch):
+    rows, sent, relayed = families(7), [], packed_shuffle.PackedShuffle._relayed
+
+    def counting(shuffle, packed):
+        sent.append((shuffle.groups, packed.groupBy("sender").count().agg({"count": "max"}).first()[0]))
+        return relayed(shuffle, packed)
+
+    monkeypatch.setattr(packed_shuffle, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(packed_shuffle.PackedShuffle, "_relayed", counting)
+    found = similarity_components(documents(spark, rows), batch_bytes=5000)
+    assert tuples(found) == by_all_pairs(rows, 5, Fraction("0.8"))
+    assert sent and all(batches >= 27 and rows_per_batch <= 3 for batches, rows_per_batch in sent)
+
+
+def test_the_pairs_of_one_token_are_formed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_GROUPS", 20)
+    askers = spark.range(200).selectExpr("id AS group_id", "id div 199 AS token")
+    targets = spark.range(300).selectExpr("id AS target_id", "id div 298 * (id - 297) AS token")
+    joined = jaccard_join._join_in_tiles(askers, targets, ["token"])
+    met = tuples(joined.selectExpr("group_id", "target_id", "spark_partition_id()"))
+    assert [row[:2] for row in met] == tuples(askers.join(targets, "token"), "group_id", "target_id")
+    assert max(Counter(task for *_, task in met).values()) < len(met) / 4
+
+
 def boilerplate(count: int) -> list[tuple]:
     """Texts of 10 of 40 shared paragraphs each."""
     draw = random.Random(0)
