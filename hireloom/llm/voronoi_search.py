@@ -3,13 +3,14 @@
 After Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce" (2012). One
 more coordinate lifts all vectors onto the unit sphere, where a higher inner product is a shorter
 distance (Bachrach et al., 2014). Queries and data go to their nearest pivots. Small summaries of
-the cells bound how far a query's k-th neighbour can be, and a vector is copied only to the groups
-of queries that it may lie within that distance of. Each group is then solved exactly, in blocks.
+the cells bound how far a query's k-th neighbour can be, and a search of its own cell tightens that
+bound. A vector is copied only to the groups of queries that it may lie within that distance of.
+Each group is then solved exactly, in blocks.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -67,15 +68,21 @@ def top_inner_products(
     shared = spark.sparkContext.broadcast(pivots)
     queries = stage(_in_cells(queries, sphere.lift_queries, shared))
     data = stage(_in_cells(data, sphere.lift_data, shared))
+
+    def search(plan: _Plan) -> DataFrame:
+        asking, copied = plan.deal(queries, data, group_queries, block_vectors)
+        reach, keys = spark.sparkContext.broadcast(plan.reach), ["group", "part", "block"]
+        best = asking.groupBy(*keys).cogroup(copied.groupBy(*keys)).applyInArrow(
+            lambda some, block: _solve(some, block, reach.value, width, k, skip_own_id),
+            f"query_id bigint, vec_id bigint, score {number}",
+        )
+        ranked = top_rows(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
     plan = _Plan.of(queries, data, pivots, k + skip_own_id)
-    asking, copied = plan.deal(queries, data, group_queries, block_vectors)
-    reach, keys = spark.sparkContext.broadcast(plan.reach), ["group", "part", "block"]
-    best = asking.groupBy(*keys).cogroup(copied.groupBy(*keys)).applyInArrow(
-        lambda some, block: _solve(some, block, reach.value, width, k, skip_own_id),
-        f"query_id bigint, vec_id bigint, score {number}",
-    )
-    ranked = top_rows(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    kth_at_home = search(plan.at_home()).filter(F.col("rank") == k)
+    _, extents = _summary(_search_extents(queries, kth_at_home, sphere), len(pivots))
+    return search(plan.within(extents, pivots))
 
 
 def _squared_length() -> Column:
@@ -146,6 +153,16 @@ def _in_cells(vectors: DataFrame, lift, pivots: Broadcast) -> DataFrame:
     return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cell bigint, distance double")
 
 
+def _search_extents(queries: DataFrame, kth: DataFrame, sphere: _Sphere) -> DataFrame:
+    """For each query, the `distance` from the pivot of its `cell` beyond which nothing reaches its `kth` score."""
+    scored = queries.join(kth.selectExpr("query_id AS id", "score"), "id", "left")
+    scored = scored.withColumn("vector", F.slice("vector", 1, sphere.width))
+    cosine = F.try_divide("score", F.sqrt(_squared_length()) * sphere.radius)
+    # Without k neighbours at home, or without a direction, a query may need any vector.
+    radius = F.coalesce(F.sqrt(F.abs(2 - 2 * cosine)), F.lit(math.inf))
+    return scored.select("cell", (F.col("distance") + radius).alias("distance"))
+
+
 @dataclass(frozen=True)
 class _Plan:
     """Query cell i needs those vectors of cell j that lie at least `reach[i, j]` from their pivot."""
@@ -167,6 +184,14 @@ class _Plan:
         horizon = query_radii + kth
         return cls(apart - (query_radii + horizon + _SLACK)[:, None], query_counts, *_summary(data, len(pivots)))
 
+    def at_home(self) -> "_Plan":
+        """The plan in which each query needs its own cell only."""
+        return replace(self, reach=np.where(np.eye(len(self.reach)), -np.inf, np.inf))
+
+    def within(self, extents: np.ndarray, pivots: np.ndarray) -> "_Plan":
+        """This plan without the vectors that lie beyond `extents[i]` from the pivot of query cell i."""
+        return replace(self, reach=np.maximum(self.reach, _distances(pivots, pivots) - (extents + _SLACK)[:, None]))
+
     def deal(
         self, queries: DataFrame, data: DataFrame, group_queries: int, block_vectors: int
     ) -> tuple[DataFrame, DataFrame]:
@@ -183,7 +208,7 @@ class _Plan:
         reach = np.minimum.reduceat(self.reach[asked], first)
         needed = (self.data_counts > 0) & (self.data_radii >= reach)
         parts = np.maximum(np.rint(np.add.reduceat(self.query_counts[asked], first) / group_queries), 1)
-        blocks = np.ceil(needed @ self.data_counts / block_vectors)
+        blocks = np.maximum(np.ceil(needed @ self.data_counts / block_vectors), 1)
 
         def routes(groups: np.ndarray, cells: np.ndarray) -> DataFrame:
             columns = {"group": groups, "cell": cells, "reach": reach[groups, cells]}
