@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hireloom.llm.arrays import bounds_of, from_binaries, owners, ranges, runs, text_chunks, to_binaries
 from hireloom.llm.words import AT_ASCII_NON_ALPHANUMERICS, hashed_words
@@ -16,6 +15,8 @@ K1, B = 1.2, 0.75
 # Statistics are kept per hash slot, so that their size is fixed and every term still counts.
 _SLOT_BITS = 20
 _SLOTS = 1 << _SLOT_BITS
+# Two more slots count the documents and their bytes in the same pass.
+_DOCUMENTS, _BYTES = _SLOTS, _SLOTS + 1
 _SLOTS_PER_ROW = 1 << 12
 _DOC_BITS = 22
 _TERM_BITS = 64 - _DOC_BITS
@@ -40,12 +41,12 @@ class CorpusStatistics:
         schema = "part bigint, tallies binary"
         partial = texts.select("text").mapInArrow(lambda rows: _summed(map(_tally, text_chunks(rows))), schema)
         total = partial.repartition("part").mapInArrow(lambda rows: _summed(map(_unpacked, rows)), schema)
-        tallies, holders = _unpacked(total.toArrow()), np.zeros(_SLOTS, np.int64)
-        holders[tallies["slot"]] = tallies["holders"]
-        documents, mean_bytes = texts.agg(F.count("*"), F.avg(F.octet_length("text"))).first()
+        tallies, counts = _unpacked(total.toArrow()), np.zeros(_BYTES + 1, np.int64)
+        counts[tallies["slot"]] = tallies["holders"]
+        holders, documents = counts[:_SLOTS], counts[_DOCUMENTS]
         # A term of a single document can retrieve no other.
         idf = np.where(holders > 1, np.log1p((documents - holders + 0.5) / (holders + 0.5)), 0)
-        return cls(idf.astype(np.float32), (mean_bytes or 0) + _ROW_BYTES)
+        return cls(idf.astype(np.float32), counts[_BYTES] / max(documents, 1))
 
     def summaries(self, docs: pa.RecordBatch, count: int) -> pa.RecordBatch:
         """Each `doc_id` with its `bytes`, its `count` strongest `terms` and their BM25 `weights`.
@@ -91,7 +92,9 @@ def _highest(weights: np.ndarray, lengths: np.ndarray, count: int) -> np.ndarray
 def _tally(docs: pa.RecordBatch) -> np.ndarray:
     words, n_words = hashed_words(docs["text"], AT_ASCII_NON_ALPHANUMERICS)
     held, _ = runs(np.sort((words >> (64 - _SLOT_BITS)).view(np.int64) << 32 | owners(n_words)))
-    return np.rec.fromarrays(runs(held >> 32), _TALLY)
+    slots, holders = runs(held >> 32)
+    totals = [len(docs), _weights(docs["text"]).sum()]
+    return np.rec.fromarrays([np.append(slots, [_DOCUMENTS, _BYTES]), np.append(holders, totals)], _TALLY)
 
 
 def _unpacked(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -99,7 +102,7 @@ def _unpacked(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 
 def _summed(portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    holders = np.zeros(_SLOTS, np.int64)
+    holders = np.zeros(_BYTES + 1, np.int64)
     for tallies in portions:
         np.add.at(holders, tallies["slot"].astype(np.int64), tallies["holders"].copy())
     used = np.flatnonzero(holders)
