@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from hireloom.operators.call_log import REQUEST_KEY, request_replies, successful_attempts
 from hireloom.operators.portions import appended_so_far, portions
-from hireloom.runtime import checkpoint, counted, scratch_folder, stage
-from hireloom.sources import filesystem
+from hireloom.runtime import checkpoint, counted, stage, temporary_folder
 from hireloom.sources.journal import Journal, open_journal
 
 _STORED_SCHEMA = (
@@ -79,7 +78,7 @@ class StoredReplies(Model):
         content = F.xxhash64("prompt", "temperature", "max_tokens")
         requests = checkpoint(requests.withColumn("request_hash", content))
         stored = appended_so_far(spark, self._folder, _STORED_SCHEMA).filter(answered)
-        failures = scratch_folder(spark, "failures")
+        failures = temporary_folder(spark, "failures").path
         for portion in self._portions(requests.join(stored, key, "left_anti")):
             with open_journal(spark, f"{self._folder}/_journal") as journal:
                 replies = self._model.with_journal(journal).complete(portion)
@@ -88,7 +87,6 @@ class StoredReplies(Model):
                 if how_many():
                     replies.filter(answered).write.mode("append").parquet(self._folder)
             replies.filter(~answered).write.mode("append").parquet(failures)
-        filesystem.remove_at_exit(spark, failures)
         stored = appended_so_far(spark, self._folder, _STORED_SCHEMA).filter(answered)
         return requests.join(stored.union(appended_so_far(spark, failures, _STORED_SCHEMA)), key).drop("request_hash")
 

@@ -4,9 +4,10 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from importlib import resources
 from pathlib import Path
 from weakref import WeakKeyDictionary
@@ -24,6 +25,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped_to: set[str] = set()
 _sources_of: WeakKeyDictionary[SparkSession, set[type[DataSource]]] = WeakKeyDictionary()
 _shipping = threading.Lock()
+_made_in_scope: ContextVar[list[filesystem.TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def build_session(name: str = "hireloom") -> SparkSession:
@@ -61,6 +63,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/hireloom/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> filesystem.TemporaryFolder:
+    """A new folder under the shared one, which lasts until its `scratch_scope` or else the application ends."""
+    folder = filesystem.TemporaryFolder(spark, f"{shared_folder(spark)}/hireloom", label)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A context whose stages and temporary folders are removed when it ends, also by an error.
+
+    What is needed afterwards must be stored elsewhere. Steps that run `together` belong to the
+    scope of their caller; other threads do not.
+    """
+    made: list[filesystem.TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")
@@ -80,14 +106,28 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Store `rows` in the shared folder until the application ends.
+    """Store `rows` in the shared folder until their `scratch_scope` or else the application ends.
 
     Unlike a checkpoint, the table has a known size to plan joins by, and scans can skip parts.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
-    staged = store(rows, folder)
-    filesystem.remove_at_exit(rows.sparkSession, folder)
-    return staged
+    return store(rows, temporary_folder(rows.sparkSession, "stage").path)
+
+
+def stage_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each of `steps` to the `stage` of the one before, and return that of the last.
+
+    Once a step's result is stored, its own stages and the result before are removed. So however many
+    steps there are, the shared folder holds two results and the working tables of one step.
+    """
+    before = None
+    for step in steps:
+        result = temporary_folder(rows.sparkSession, "stage")
+        with scratch_scope():
+            rows = store(step(rows), result.path)
+        if before:
+            before.remove()
+        before = result
+    return rows
 
 
 @contextmanager
@@ -128,7 +168,7 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 

@@ -7,6 +7,7 @@ from collections.abc import Buffer, Iterator
 from contextlib import suppress
 from urllib.parse import quote
 
+from py4j.protocol import Py4JError
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -107,6 +108,22 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     files.deleteOnExit(location)
 
 
+class TemporaryFolder:
+    """A new folder in `parent`, with a name of its own. It lasts until `remove`, or until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._files, self._location = _locate(spark, self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now. A failure is no error: it is tried again when the application ends."""
+        with suppress(Py4JError):
+            if self._files.delete(self._location, True):
+                self._files.cancelDeleteOnExit(self._location)
+
+
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Record that everything meant for `folder` has been written."""
     files, marker = _locate(spark, f"{folder}/{_DONE_MARKER}")

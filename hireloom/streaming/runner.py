@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hireloom.runtime import scratch_scope
 from hireloom.sources.keyed_table import DerivedTable, KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -38,12 +39,17 @@ def start(
     """Pass the new or changed rows of each micro-batch to `merge`, keeping progress in `output`.
 
     With `every`, such as "5 minutes", the stream keeps running; without, it ends once it has
-    caught up with its input.
+    caught up with its input. What a merge stages is removed when it is over.
     """
+
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            merge(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: merge(batch))
+        .foreachBatch(merge_batch)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
     )
