@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.csv_cells import ends_inside_quotes, record_cells
@@ -76,10 +76,12 @@ def read_csv(
     files = records.groupBy(*apart_by, "file").agg(
         F.coalesce(F.max(sound_header), F.array()).alias("header"), (F.max("record_no") - 1).alias("rows")
     )
-    files = checkpoint(files.select("file", "header", _rows_in_earlier_files("file", "rows", apart_by).alias("before")))
+    files = _in_name_order(files.select(F.struct(F.lit(0), *apart_by).alias("part"), "file", "header", "rows"))
     missing = F.array_except(F.lit(list(headers.values())), "header")
     if faulty := files.filter(F.size(missing) > 0).select("file", F.array_join(missing, ", ")).first():
         raise ValueError("{} has no column {}".format(*faulty))
+    in_turn = OrderedGroups(files, ["part"], ["place"], tree.count)
+    files = in_turn.annotate(files, stored=True, before=sum_before(F.col("rows"))).select("file", "header", "before")
     rows = measure(records, ["file"], total=total()).join(records.filter("record_no > 1"), files, ["record_no"])
     too_wide = F.when(F.size("cells") > F.size("header"), "more cells than the header")
     return rows.select(
@@ -122,15 +124,11 @@ def _records(lines: DataFrame, apart_by: Sequence[str]) -> DataFrame:
     )
 
 
-def _rows_in_earlier_files(path: str, rows: str, within: Sequence[str]) -> Column:
-    """On a table with one row per file: the sum of `rows` over the files whose `path` sorts first.
+def _in_name_order(files: DataFrame) -> DataFrame:
+    """`files`, stored with a `place` that ascends with the path in `file`. Many tasks sort a range each.
 
     Numbers in names sort by value, so that part 100000 follows part 99999.
     """
-    padded = F.regexp_replace(path, "([0-9]+)", "0" * 12 + "$1")
-    earlier = (
-        Window.partitionBy(*within or [F.isnotnull(path)])
-        .orderBy(F.regexp_replace(padded, "0*([0-9]{12,})", "$1"), path)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return F.zeroifnull(F.sum(rows).over(earlier))
+    padded = F.regexp_replace("file", "([0-9]+)", "0" * 12 + "$1")
+    named = files.withColumn("name", F.regexp_replace(padded, "0*([0-9]{12,})", "$1"))
+    return checkpoint(in_order(named, ["name", "file"]).withColumn("place", F.monotonically_increasing_id()))

@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hireloom.plans.banks import read_bank
 from hireloom.plans.directory import read_link_list
-from hireloom.sources import file_trees
+from hireloom.sources import csv_files, file_trees
 from hireloom.sources.document_folders import read_document_folder
 from hireloom.sources.file_trees import OTHER_NAME, STREAM_LOG, UNCOMMITTED, scan_tree
 from tests.support import measured, tuples
@@ -92,6 +93,24 @@ def test_a_wide_tree_is_listed_by_many_tasks_and_no_path_reaches_the_driver(spar
     assert many["largest_result"] < few["largest_result"] + 2000
 
 
+def test_many_tasks_number_the_files_of_a_csv_tree(spark, tmp_path, split_small_groups, monkeypatch):
+    def watching(files, in_name_order=csv_files._in_name_order):
+        placed.append(in_name_order(files))
+        return placed[-1]
+
+    placed, least = [], "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    cells = {f"{n // 50}/part-{n}.csv": [f"{n}.{row}" for row in range(n % 3)] for n in range(600)}
+    folder = plant(tmp_path, {name: "\n".join(["cell", *some]) for name, some in cells.items()})
+    monkeypatch.setattr(csv_files, "_in_name_order", watching)
+    spark.conf.set(least, "1")
+    try:
+        rows = tuples(csv_files.read_csv(spark, folder, {"cell": "cell"}), "row_no", "cell")
+    finally:
+        spark.conf.unset(least)
+    assert rows == list(enumerate(sum(cells.values(), []), 1))
+    assert max(size for _, size in tuples(placed[0].groupBy(F.shiftright("place", 33)).count())) < len(cells) / 4
+
+
 def test_a_store_that_only_spark_opens_is_still_read(spark, tmp_path):
     folder = plant(tmp_path, {"a.csv": LIST, "_temporary/0/part-0.csv": LIST})
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lists.link./in", f"file://{folder}")
