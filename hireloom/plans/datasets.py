@@ -30,6 +30,7 @@ from hireloom.operators.skew import lookup
 from hireloom.presets import CAPPED, GRADED, GRADED_TARGET, INSTRUCTION, PRESETS, Preset, Prompts
 from hireloom.runtime import checkpoint, counted, scratch_folder, stage, store, together
 from hireloom.sources import filesystem, json_arrays
+from hireloom.sources.exports import prepare_exports
 from hireloom.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -183,7 +184,7 @@ def _publish(records: DataFrame, questions: DataFrame, preset: Preset, output: s
             store(_left_short(usable, stored, preset.samples), f"{output}/short")
         return usable.agg(preset.target(F.count("*"))).first()[0]
 
-    stored, produced = _stored(records)
+    (stored, produced), _ = together(spark, partial(_stored, records), partial(prepare_exports, spark))
     numbered, target = together(spark, export, account_for_questions)
     dataset = Dataset(numbered, produced, target)
     if dataset.shortfall:

@@ -188,15 +188,16 @@ def ship_package(spark: SparkSession) -> None:
             _shipped_to.add(context.applicationId)
 
 
-def register_source(spark: SparkSession, source: type[DataSource]) -> None:
-    """Make a data source of this package usable by the calling thread."""
+def register_source(spark: SparkSession, source: type[DataSource]) -> bool:
+    """Make a data source of this package usable by the calling thread; True if it is new to the session."""
     ship_package(spark)
     # Spark looks a Python source up in the thread's active session, and a new thread may have none.
     spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     with _shipping:
-        if source not in _sources_of.setdefault(spark, set()):
+        if is_new := source not in _sources_of.setdefault(spark, set()):
             spark.dataSource.register(source)
             _sources_of[spark].add(source)
+    return is_new
 
 
 def _zip_package(target: Path) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from hireloom.runtime import register_source
+from hireloom.runtime import no_rows, register_source, scratch_scope, shared_folder, temporary_folder
 from hireloom.sources import filesystem
 
 MANIFEST = "_SUCCESS"
@@ -47,6 +47,18 @@ def carry_on(files: DataFrame, folder: str, kept: int) -> None:
     _save(files, folder, "append", kept)
 
 
+def prepare_exports(spark: SparkSession) -> None:
+    """Start the Python processes in which Spark plans and commits exports, unless the session has them.
+
+    That takes seconds, which a job can spend while it still computes its records. Spark starts them
+    only for a write, so an export without files goes to a temporary folder.
+    """
+    shared = filesystem.qualified(spark, shared_folder(spark))
+    if register_source(spark, ExportSource) and filesystem.opens_in_tasks(shared):
+        with scratch_scope():
+            publish(no_rows(spark, "name string, value string"), temporary_folder(spark, "export").path)
+
+
 def versions(spark: SparkSession, folder: str) -> Iterator[Version]:
     """The versions in `folder`, newest first."""
     return _versions(filesystem.qualified(spark, folder))

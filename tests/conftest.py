@@ -5,6 +5,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from hireloom import runtime
 from tests import made_up, stand_ins
 from tests.support import splitting_small_groups, write_table
 
@@ -67,6 +68,14 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def scratch(tmp_path_factory, monkeypatch) -> Path:
+    """Where this test's working tables go, apart from those of other tests and applications."""
+    shared = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(shared))
+    return shared / "hireloom"
+
+
 @pytest.fixture(params=["sf0.01", "made up"])
 def folder(request, data_root, made_up_dir) -> str:
     """The given tables, and the made-up ones with their hot keys split."""
