@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from hireloom.llm.corpus import one_row_per_id, without_documents
 from hireloom.llm.positional_index import PositionalIndex
-from hireloom.runtime import scratch_folder
-from hireloom.sources import filesystem
+from hireloom.runtime import temporary_folder
 
 
 def scratch_index(docs: DataFrame) -> PositionalIndex:
-    """An index of `docs` in the shared folder that lasts until the application ends."""
-    folder = scratch_folder(docs.sparkSession, "postings")
-    index = PositionalIndex.build(docs, folder)
-    filesystem.remove_at_exit(docs.sparkSession, folder)
-    return index
+    """An index of `docs` in the shared folder that lasts as long as a `stage` does."""
+    return PositionalIndex.build(docs, f"{temporary_folder(docs.sparkSession, 'index').path}/postings")
 
 
 def contamination(

@@ -30,7 +30,7 @@ from hireloom.llm.arrays import (
 )
 from hireloom.llm.corpus import document_texts
 from hireloom.llm.words import AT_ASCII_NON_ALPHANUMERICS, hashed_words
-from hireloom.runtime import scratch_folder, ship_package
+from hireloom.runtime import ship_package, temporary_folder
 from hireloom.sources import filesystem
 
 _SEGMENTS = "doc_ids array<bigint>, n_words array<bigint>, terms binary, counts binary, gaps binary"
@@ -93,13 +93,12 @@ class PositionalIndex:
         spark, items = items.sparkSession, items.select("item_id", "text").dropna().distinct()
         size = items.agg(F.sum(F.octet_length("text") + F.octet_length(F.col("item_id").cast("string")))).first()[0]
         blocks = math.ceil((size or 1) / block_bytes)
-        block, folder = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)), scratch_folder(spark, "matches")
+        block, folder = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)), temporary_folder(spark, "matches").path
         schema = _MATCHES.format(dict(items.dtypes)["item_id"])
         for number in range(blocks):
             windows = spark.sparkContext.broadcast(_Windows.of(items.filter(block == number).toArrow(), window))
             self._segments.mapInArrow(partial(_search, windows, slop), schema).write.mode("append").parquet(folder)
             windows.destroy()
-        filesystem.remove_at_exit(spark, folder)
         return spark.read.schema(schema).parquet(filesystem.literal(folder))
 
 
