@@ -48,6 +48,15 @@ class CorpusStatistics:
         idf = np.where(holders > 1, np.log1p((documents - holders + 0.5) / (holders + 0.5)), 0)
         return cls(idf.astype(np.float32), counts[_BYTES] / max(documents, 1))
 
+    def postings(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The term, the number of the text and the BM25 weight of each posting of `texts`, by ascending term."""
+        words, n_words = hashed_words(texts, AT_ASCII_NON_ALPHANUMERICS)
+        postings, frequency = runs(np.sort(words >> _DOC_BITS << _DOC_BITS | owners(n_words).view(np.uint64)))
+        term, doc = postings >> _DOC_BITS, (postings & (1 << _DOC_BITS) - 1).view(np.int64)
+        damping = K1 * (1 - B + B * _weights(texts) / self.mean_bytes)
+        weight = self.idf[term >> (_TERM_BITS - _SLOT_BITS)] * frequency * (K1 + 1) / (frequency + damping[doc])
+        return term, doc, weight.astype(np.float32)
+
     def summaries(self, docs: pa.RecordBatch, count: int) -> pa.RecordBatch:
         """Each `doc_id` with its `bytes`, its `count` strongest `terms` and their BM25 `weights`.
 
@@ -115,17 +124,12 @@ class ShardIndex:
     """The inverted index of one shard's texts, with the BM25 weight in each posting."""
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, corpus: CorpusStatistics):
-        words, n_words = hashed_words(texts, AT_ASCII_NON_ALPHANUMERICS)
-        postings, frequency = runs(np.sort(words >> _DOC_BITS << _DOC_BITS | owners(n_words).view(np.uint64)))
-        terms, holders = runs(postings >> _DOC_BITS)
+        terms, docs, weights = corpus.postings(texts)
+        _, holders = runs(terms)
         # A term of a single document can retrieve no other.
         shared = np.repeat(holders > 1, holders)
-        terms, self._holders, frequency = terms[holders > 1], holders[holders > 1], frequency[shared]
+        self._holders, self._docs, self._weights = holders[holders > 1], docs[shared], weights[shared]
         term, self._first = owners(self._holders), bounds_of(self._holders)
-        self._docs = (postings[shared] & (1 << _DOC_BITS) - 1).view(np.int64)
-        damping = K1 * (1 - B + B * _weights(texts) / corpus.mean_bytes)
-        idf = corpus.idf[terms >> (_TERM_BITS - _SLOT_BITS)]
-        self._weights = (idf[term] * frequency * (K1 + 1) / (frequency + damping[self._docs])).astype(np.float32)
 
         common = self._holders * _DENSE_SHARE > len(texts)
         dense, row = common[term], (np.cumsum(common) - 1)[term]
@@ -134,15 +138,12 @@ class ShardIndex:
         self._common_terms = _by_document(self._docs[dense], row[dense], len(texts))
         self._rare_terms = _by_document(self._docs[~dense], term[~dense], len(texts))
 
-    def scores(self, query: int, precision: type = np.float32) -> np.ndarray:
-        """The score of every document for all distinct terms of the document numbered `query`.
-
-        Double `precision` is slower, and makes equal documents tie even in different shards.
-        """
+    def scores(self, query: int) -> np.ndarray:
+        """The score of every document for all distinct terms of the document numbered `query`."""
         rare = self._rare_terms[query]
         postings = ranges(self._first[rare], self._holders[rare])
         listed = np.bincount(self._docs[postings], self._weights[postings], self._rows.shape[1])
-        return listed + self._rows.take(self._common_terms[query], axis=0).sum(axis=0, dtype=precision)
+        return listed + self._rows.take(self._common_terms[query], axis=0).sum(axis=0)
 
 
 def _by_document(docs: np.ndarray, terms: np.ndarray, count: int) -> list[np.ndarray]:

@@ -6,23 +6,23 @@ needs, and few links are cut. Only ids, terms and sizes move until the shards ar
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm.arrays import text_chunks
-from hireloom.llm.bm25 import ShardIndex
+from hireloom.llm.index_blocks import BLOCK_SCHEMA, MAX_BLOCK_BYTES, MAX_BLOCK_DOCUMENTS, best_neighbours, index_blocks
 from hireloom.operators.ordered import OrderedGroups, in_order, sum_before
 from hireloom.operators.ranking import top_rows
 from hireloom.operators.skew import MAX_BROADCAST_IDS, lookup
-from hireloom.runtime import counted, freeing_shuffles, stage, stage_counted
+from hireloom.runtime import counted, freeing_shuffles, stage, stage_counted, stage_in_turn
 
 _SUMMARIES = "doc_id bigint, bytes bigint, theme bigint, terms array<bigint>, weights array<float>"
-_BLOCK_BYTES = 4 << 20
+# Ranges of documents come out uneven, so they aim at this share of a block.
+_BLOCK_FILL = 0.8
 # Each pass doubles the paths, so none holds more than 129 ids.
 _MAX_PASSES = 7
 
@@ -30,8 +30,8 @@ _MAX_PASSES = 7
 def with_shards(texts: DataFrame, corpus: Broadcast, shard_bytes: int, search_terms: int | None) -> DataFrame:
     """`texts`, which have one `doc_id` each, with their `shard`, numbered from 0.
 
-    `corpus` holds their `CorpusStatistics`. Neighbours are found by each document's `search_terms`
-    strongest terms, at a linear cost. None searches with all terms, exactly and at a quadratic cost.
+    `corpus` holds their `CorpusStatistics`. If `search_terms` is None, neighbours are found by all terms,
+    exactly and at a quadratic cost. A number estimates them by so many strongest terms, at a linear cost.
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,8 +39,11 @@ def with_shards(texts: DataFrame, corpus: Broadcast, shard_bytes: int, search_te
 
     with freeing_shuffles(texts.sparkSession):
         summaries, count = stage_counted(texts.mapInArrow(summarize, _SUMMARIES))
+        beside_texts = F.broadcast if count <= MAX_BROADCAST_IDS else lambda rows: rows
         if search_terms is None:
-            links = exact_neighbours(texts, corpus, math.ceil(count * corpus.value.mean_bytes / _BLOCK_BYTES))
+            blocks = count * max(corpus.value.mean_bytes / MAX_BLOCK_BYTES, 1 / MAX_BLOCK_DOCUMENTS) / _BLOCK_FILL
+            themed = texts.join(beside_texts(summaries.select("doc_id", "theme")), "doc_id")
+            links = exact_neighbours(themed, corpus, math.ceil(blocks), alike_by=["theme"])
         else:
             links = neighbours_by_strongest_terms(summaries)
         lined_up = _depth_first(summaries.join(links, "doc_id", "left"), count)
@@ -48,7 +51,7 @@ def with_shards(texts: DataFrame, corpus: Broadcast, shard_bytes: int, search_te
             lined_up, stored=True, start=sum_before(F.col("bytes"))
         )
         shards = stage(summed.select("doc_id", F.expr(f"int(start div {shard_bytes})").alias("shard")))
-    return texts.join(F.broadcast(shards) if count <= MAX_BROADCAST_IDS else shards, "doc_id")
+    return texts.join(beside_texts(shards), "doc_id")
 
 
 def neighbours_by_strongest_terms(summaries: DataFrame) -> DataFrame:
@@ -64,24 +67,26 @@ def neighbours_by_strongest_terms(summaries: DataFrame) -> DataFrame:
     return _best(by_asker.groupBy("doc_id", "neighbour").agg(F.sum("gain").alias("score")))
 
 
-def exact_neighbours(texts: DataFrame, corpus: Broadcast, blocks: int) -> DataFrame:
-    """The best `neighbour` of each `doc_id` by all its terms. A task searches two of the `blocks` of texts."""
-
-    def search(some: pa.Table) -> pa.Table:
-        some = some.sort_by("doc_id")
-        index, ids = ShardIndex(some["text"], corpus.value), some["doc_id"].to_numpy()
-        best, score = np.zeros(len(ids), np.int64), np.zeros(len(ids))
-        for query in range(len(ids)):
-            scores = index.scores(query, np.float64)
-            scores[query] = 0
-            best[query], score[query] = scores.argmax(), scores.max()
-        return pa.table({"doc_id": ids, "neighbour": ids[best], "score": score}).filter(score > 0)
-
-    blocks = max(blocks, 2)
-    own, other = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)), F.col("other")
-    copies = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).filter(own != other)
-    meetings = copies.select("doc_id", "text", (F.least(own, other) * blocks + F.greatest(own, other)).alias("meeting"))
-    return _best(meetings.groupBy("meeting").applyInArrow(search, "doc_id bigint, neighbour bigint, score double"))
+def exact_neighbours(texts: DataFrame, corpus: Broadcast, blocks: int, alike_by: Sequence[str] = ()) -> DataFrame:
+    """The best `neighbour` of each `doc_id` among all `texts`, by all its terms and all their postings.
+
+    The texts are indexed once, in about so many `blocks`, and each stored block is searched by each.
+    Time grows with the square of the corpus; disk and shuffles grow in proportion to it. The columns
+    `alike_by` keep texts with the same words together, which makes the search between other blocks quick.
+    """
+    blocks = max(blocks, 1)
+
+    def index(texts: DataFrame) -> DataFrame:
+        ranged = in_order(texts, [*alike_by, "doc_id"], blocks).select("doc_id", "text")
+        return ranged.mapInArrow(lambda batches: index_blocks(batches, corpus.value), BLOCK_SCHEMA)
+
+    def search(indexed: DataFrame) -> DataFrame:
+        queries, candidates = (indexed.select(F.struct("*").alias(side)) for side in ("queries", "candidates"))
+        # Tasks read both sides where they are stored, and pass on one row per document that they searched for.
+        meetings = queries.crossJoin(candidates.hint("shuffle_replicate_nl")).coalesce(2 * blocks)
+        return _best(meetings.mapInArrow(best_neighbours, "doc_id bigint, neighbour bigint, score double"))
+
+    return stage_in_turn(texts, [index, search])
 
 
 def _best(candidates: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return pack_by_retrieval(docs, Vocabulary("byte_bpe_50k.json"), end_id=1).select(
+    return pack_by_retrieval(docs, Vocabulary("byte_bpe_50k.json"), end_id=1, search_terms=8).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 

@@ -32,7 +32,7 @@ def pack_by_retrieval(
     end_id: int,
     window: int = 2048,
     shard_bytes: int = 4 << 20,
-    search_terms: int | None = 8,
+    search_terms: int | None = None,
 ) -> DataFrame:
     """The pieces of all documents in sequences of `window` tokens; only a shard's last is shorter.
 
@@ -40,9 +40,10 @@ def pack_by_retrieval(
     It lies at `offset` in the sequence `sequence_id`, and `ids` holds it as little-endian unsigned
     32-bit integers. A sequence id has the shard in its high half and counts up in its low half.
 
-    The search across shards uses each document's `search_terms` strongest terms, which finds the
-    neighbours that stand out. None uses all terms and is exact, at a cost that grows with the square
-    of the corpus. Inside a shard all terms count, and every id is packed either way.
+    The search across shards scores every document against every other by all its terms, in bounded
+    memory and in a time that grows with the square of the corpus. A number of `search_terms` asks for an
+    estimate in linear time instead, by so many strongest terms; it finds only the neighbours that stand
+    out. Inside a shard all terms count, and every id is packed either way.
 
     A null or empty text is the end id alone, and a long one runs through many sequences. Equal
     scores go to the smaller id. Rows without an id take no part, and rows with the same id are one

@@ -11,7 +11,7 @@ from hireloom.llm.corpus import document_texts
 from hireloom.llm.neighbour_shards import exact_neighbours, neighbours_by_strongest_terms, with_shards
 from hireloom.runtime import ship_package
 from tests.llm.support import documents, prose
-from tests.support import tuples
+from tests.support import measured, tuples
 
 
 def indexed(spark, texts: list[list[str]]):
@@ -86,3 +86,21 @@ def test_trees_and_rings_are_laid_out_depth_first_and_a_long_chain_loses_nothing
     order = [doc for _, doc in tuples(neighbour_shards._depth_first(docs, len(rows)), "place", "doc_id")]
     assert order[:10] == [1, 2, 4, 5, 3, 10, 12, 11, 13, 14]
     assert sorted(order) == sorted(links)
+
+
+def test_long_copies_tie_across_blocks(spark):
+    long = [f"long{n}" for n in range(9000)] * 8
+    texts = [long if n % 20 == 3 else [f"pair{n // 2}", f"own{n}" * 20_000] for n in range(80)]
+    assert dict(tuples(exact_neighbours(*indexed(spark, texts), blocks=3))) == plain_neighbours(texts)
+
+
+def test_the_exact_search_shuffles_no_more_for_more_blocks(spark):
+    draw = random.Random(3)
+    texts = [prose(draw, 20 + n % 300, 3000) for n in range(2200)]
+    (table, corpus), expected, shuffled = indexed(spark, texts), plain_neighbours(texts, 100), []
+    for blocks in 1, 12:
+        with measured(spark) as cost:
+            found = dict(tuples(exact_neighbours(table, corpus, blocks)))
+        assert len(found) == len(texts) and expected.items() <= found.items()
+        shuffled.append(cost["shuffled_bytes"])
+    assert shuffled[1] < 1.5 * shuffled[0]

@@ -59,6 +59,20 @@ def test_a_window_holds_documents_of_one_topic(spark):
     assert len(sequences) > 40 and len(mixed) <= len(topics)
 
 
+def test_partners_by_many_weak_terms_share_a_shard(spark):
+    # Nine rare words tie each text to a decoy, and sixty that weigh less tie it to its partner.
+    def text(n: int) -> str:
+        rare = [f"decoy{n % 100}x{k}" for k in range(9)] * 3
+        return " ".join(rare + [f"pair{n // 2}x{k}" for k in range(60 * (n < 100))])
+
+    rows = [(n, text(n)) for n in range(200)]
+    pieces = records(pack_by_retrieval(documents(spark, rows), Vocabulary(NAME), 1, 128, shard_bytes=40_000))
+    checked_sequences(pieces, rows, 128)
+    shard = {piece["doc_id"]: piece["sequence_id"] >> 32 for piece in pieces}
+    parted = [n for n in range(0, 100, 2) if shard[n] != shard[n + 1]]
+    assert len(parted) <= max(shard.values()) == 3
+
+
 def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     draw = random.Random(1)
     texts = [prose(draw, draw.randrange(30), 150) + prose(draw, 5, 4) for _ in range(200)]
