@@ -82,6 +82,8 @@ def read_csv(
         raise ValueError("{} has no column {}".format(*faulty))
     in_turn = OrderedGroups(files, ["part"], ["place"], tree.count)
     files = in_turn.annotate(files, stored=True, before=sum_before(F.col("rows"))).select("file", "header", "before")
+    # Spark takes the records to be as small as the list of their files, and would broadcast them.
+    files = files.hint("shuffle_hash")
     rows = measure(records, ["file"], total=total()).join(records.filter("record_no > 1"), files, ["record_no"])
     too_wide = F.when(F.size("cells") > F.size("header"), "more cells than the header")
     return rows.select(
