@@ -16,6 +16,8 @@ from hireloom.runtime import ship_package
 from hireloom.sources.tables import settings_rows
 
 _LINK_ATTRIBUTES = ("href", "src")
+# As Python objects, the values of a page can outweigh its HTML, so few pages' values are held at a time.
+_PAGES_PER_STEP = 128
 
 
 @dataclass(frozen=True)
@@ -86,10 +88,15 @@ def match_fields(pages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     search = page_reader(fields)
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            rows = [search(url.as_py(), html.as_py()) for url, html in zip(batch["url"], batch["html"])]
-            matched = map(pa.array, zip(*rows), arrow_types)
-            yield pa.record_batch([*batch.drop_columns("html").columns, *matched], names=names)
+        for batch in batches:
+            for start in range(0, len(batch), _PAGES_PER_STEP):
+                some = batch.slice(start, _PAGES_PER_STEP)
+                rows = [search(url.as_py(), html.as_py()) for url, html in zip(some["url"], some["html"])]
+                matched = map(pa.array, zip(*rows), arrow_types)
+                yield pa.record_batch([*some.drop_columns("html").columns, *matched], names=names)
+                # A worker outlives its tasks, and would keep the memory of the batches before this one.
+                if not start:
+                    pa.system_memory_pool().release_unused()
 
     ship_package(pages.sparkSession)
     return pages.mapInArrow(search_all, StructType(kept + added))
