@@ -53,3 +53,9 @@ def test_numbering_cards_holds_few_pages(spark, one_crawl, most_held):
     cards = tuples(QUERIES["source_order"](spark, one_crawl), "row_no", "page_id", "url")
     assert cards == [(n + 1, n // LINKS, f"{FOLDER}{n % LINKS}") for n in range(PAGES * LINKS)]
     assert most_held() < ALLOWED_BYTES
+
+
+def test_estimating_companies_holds_few_pages(spark, one_crawl, most_held):
+    reach = tuples(QUERIES["approx_listed_companies"](spark, one_crawl))
+    assert reach == [("", "2025-05", 1, LINKS), ("", "all", 1, LINKS)]
+    assert most_held() < ALLOWED_BYTES
