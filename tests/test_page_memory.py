@@ -59,3 +59,8 @@ def test_estimating_companies_holds_few_pages(spark, one_crawl, most_held):
     reach = tuples(QUERIES["approx_listed_companies"](spark, one_crawl))
     assert reach == [("", "2025-05", 1, LINKS), ("", "all", 1, LINKS)]
     assert most_held() < ALLOWED_BYTES
+
+
+def test_finding_the_last_page_holds_few_pages(spark, one_crawl, most_held):
+    assert tuples(QUERIES["pagination_cutoff"](spark, one_crawl)) == [(1, 1, "no_next", 1, PAGES - 1, 0)]
+    assert most_held() < ALLOWED_BYTES
