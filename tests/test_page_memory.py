@@ -64,3 +64,18 @@ def test_estimating_companies_holds_few_pages(spark, one_crawl, most_held):
 def test_finding_the_last_page_holds_few_pages(spark, one_crawl, most_held):
     assert tuples(QUERIES["pagination_cutoff"](spark, one_crawl)) == [(1, 1, "no_next", 1, PAGES - 1, 0)]
     assert most_held() < ALLOWED_BYTES
+
+
+def test_a_recrawl_holds_few_pages(spark, tmp_path, most_held):
+    fetch = dict(fetched_at=WHEN, stored_at=WHEN, http_status=200, html="<img src=logo>")
+    field = dict(export_name="logo", selector="img", attr="src", multi=False)
+    tables = {
+        "company_links": [dict(link_id=n, list_id=1, url=f"{FOLDER}{n}") for n in range(PAGES)],
+        "company_pages": [fetch | dict(fetch_id=n, url=f"{FOLDER}{n}") for n in range(PAGES)],
+        "profile_fields": [field | dict(field=f"logo{n}", field_no=n) for n in range(LINKS)],
+    }
+    for name, rows in tables.items():
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+    profiles = tuples(QUERIES["recrawl_companies"](spark, str(tmp_path)), "outcome", "logo0")
+    assert profiles == [("skipped", f"{FOLDER}logo")] * PAGES
+    assert most_held() < ALLOWED_BYTES
