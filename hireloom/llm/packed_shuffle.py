@@ -34,7 +34,8 @@ class PackedShuffle:
     `combine` merges what it can of some records, and returns them with their unsigned 64-bit keys.
     There is a group for every `group_bytes` of text, where each text weighs `row_bytes` more. What a
     task sends does not depend on the order in which it gets its rows, so a task that runs again fits
-    in with those that have finished.
+    in with those that have finished. A caller that sends its records in several equal `passes` gets
+    so many times fewer groups, which are then as full.
     """
 
     def __init__(
@@ -44,10 +45,11 @@ class PackedShuffle:
         combine: Callable[[pa.Table], tuple[pa.Table, np.ndarray]],
         group_bytes: int,
         row_bytes: int = 0,
+        passes: int = 1,
     ):
         ship_package(texts.sparkSession)
         size = texts.agg(F.sum(F.octet_length("text") + row_bytes)).first()[0] or 0
-        groups = max(math.ceil(size / group_bytes), texts.sparkSession.sparkContext.defaultParallelism, 2)
+        groups = max(math.ceil(size / passes / group_bytes), texts.sparkSession.sparkContext.defaultParallelism, 2)
         self._schema, self._combine, self._group_bytes = schema, combine, group_bytes
         self._steps = math.ceil(math.log(groups, MAX_FAN_OUT))
         self._fan_out = math.ceil(groups ** (1 / self._steps))

@@ -5,19 +5,24 @@ segment repeats, it repeats a window of it, and one earlier holder of that windo
 it in. So the windows' fingerprints are grouped, and only the pairs of segments are kept.
 """
 
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from hireloom.llm.arrays import bounds_of, mix, places_in, ranges, runs
+from hireloom.llm.arrays import bounds_of, mix, owners, places_in, ranges, runs
 from hireloom.llm.packed_shuffle import PackedShuffle
 from hireloom.llm.words import AT_WHITE_SPACE_KEEPING_CASE, hashed_words
+from hireloom.runtime import freeing_shuffles, stage
 
 # A record is either a window that has met no earlier holder so far, or a pair without a fingerprint.
 _PAIR = {"doc_id": pa.int64(), "segment": pa.int32(), "source_id": pa.int64(), "source_segment": pa.int32()}
 _RECORD = pa.schema({**_PAIR, "fingerprint": pa.uint64()})
 _NO_SOURCE = -1
+# All windows together outweigh the texts, so only one of this many shares of them is on disk at a time.
+_PASSES = 3
 
 
 def segment_sources(texts: DataFrame, window: int, segment_words: int, group_bytes: int) -> DataFrame:
@@ -26,30 +31,42 @@ def segment_sources(texts: DataFrame, window: int, segment_words: int, group_byt
     Segment s of a text has the windows that start at its words from `s * segment_words` on. If a
     document with a smaller id holds one of them, so does one of the segment's sources. A segment has
     at most one source per window, however many documents share it.
+
+    The fingerprints are grouped range by range, and the shuffle files of one go before the next begins.
     """
-    shuffle = PackedShuffle(texts, _RECORD, _combined, group_bytes)
-    windows = shuffle.send(texts, lambda chunk: _windows(chunk, window, segment_words))
-    pairs = shuffle.send_on(windows, lambda records: _pairs(_settled(records)))
-    return shuffle.gather(
-        pairs,
-        lambda records: _distinct(records).select(list(_PAIR)),
-        "doc_id bigint, segment int, source_id bigint, source_segment int",
-    )
+    shuffle = PackedShuffle(texts, _RECORD, _combined, group_bytes, passes=_PASSES)
+
+    def sources_by(share: int) -> DataFrame:
+        windows = shuffle.send(texts, partial(_windows, window=window, segment_words=segment_words, share=share))
+        pairs = shuffle.send_on(windows, lambda records: _pairs(_settled(records)))
+        return shuffle.gather(
+            pairs,
+            lambda records: _distinct(records).select(list(_PAIR)),
+            "doc_id bigint, segment int, source_id bigint, source_segment int",
+        )
+
+    with freeing_shuffles(texts.sparkSession):
+        found = [stage(sources_by(share)) for share in range(_PASSES)]
+    return reduce(DataFrame.union, found).distinct()
 
 
-def _windows(docs: pa.RecordBatch, window: int, segment_words: int) -> pa.Table:
+def _windows(docs: pa.RecordBatch, window: int, segment_words: int, share: int) -> pa.Table:
+    """The windows whose fingerprints lie in the range numbered `share`."""
     words, n_words = hashed_words(docs["text"], AT_WHITE_SPACE_KEEPING_CASE)
     rolled = words.copy()
     for ahead in range(1, window):
         rolled *= np.uint64(0xD1342543DE82EF95)
         rolled[:-ahead] += words[ahead:]
     counts = np.maximum(n_words - window + 1, 0)
+    fingerprints = mix(rolled[ranges(bounds_of(n_words)[:-1], counts)])
+    chosen = np.flatnonzero((fingerprints >> 32) * _PASSES >> 32 == share)
+    doc = owners(counts)[chosen]
     columns = {
-        "doc_id": np.repeat(docs["doc_id"].to_numpy(), counts),
-        "segment": (ranges(np.zeros_like(counts), counts) // segment_words).astype(np.int32),
-        "source_id": np.zeros(counts.sum(), np.int64),
-        "source_segment": np.full(counts.sum(), _NO_SOURCE, np.int32),
-        "fingerprint": mix(rolled[ranges(bounds_of(n_words)[:-1], counts)]),
+        "doc_id": docs["doc_id"].to_numpy()[doc],
+        "segment": ((chosen - bounds_of(counts)[doc]) // segment_words).astype(np.int32),
+        "source_id": np.zeros(len(chosen), np.int64),
+        "source_segment": np.full(len(chosen), _NO_SOURCE, np.int32),
+        "fingerprint": fingerprints[chosen],
     }
     return pa.table(columns, _RECORD)
 

@@ -11,6 +11,7 @@ import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from hireloom.llm.suffix_automaton import BYTES_PER_WORD, SuffixAutomaton
 from hireloom.llm.words import AT_WHITE_SPACE_KEEPING_CASE, WordRanges, hashed_words
 from hireloom.operators.key_sets import KeySet
 from hireloom.operators.skew import lookup, use_all_cores
-from hireloom.runtime import freeing_shuffles, stage, task_count
+from hireloom.runtime import freeing_shuffles, stage, stage_in_turn, task_count
 
 _SEGMENTS = "doc_id bigint, first_word bigint, shard int, is_reference boolean, text string"
 _SPANS = "doc_id bigint, start bigint, end bigint"
@@ -56,19 +57,25 @@ def remove_repeated_passages(
     if min(min_words, segment_words, shard_segments) < 1:
         raise ValueError("a passage and a segment need at least one word, and a shard one segment")
     texts, matcher = document_texts(docs), _Matcher(min_words, segment_words)
-    with freeing_shuffles(docs.sparkSession):
+
+    def find_uses(texts: DataFrame) -> DataFrame:
         sources = stage(segment_sources(use_all_cores(texts), min_words, segment_words, group_bytes))
-    segments = stage(matcher.segments(texts, stage(_uses(sources, shard_segments))))
-    shards = stage(
-        segments.groupBy("shard").agg(
-            F.count_if("is_reference").alias("size"), F.count_if(~F.col("is_reference")).alias("demand")
+        return _uses(sources, shard_segments)
+
+    def find_spans(segments: DataFrame) -> DataFrame:
+        shards = stage(
+            segments.groupBy("shard").agg(
+                F.count_if("is_reference").alias("size"), F.count_if(~F.col("is_reference")).alias("demand")
+            )
         )
-    )
-    is_broadcast = F.col("shard").isin(matcher.most_wanted(shards, broadcast_bytes))
-    spans = matcher.against_broadcast(segments.filter(is_broadcast)).union(
-        matcher.against_joined(segments.filter(~is_broadcast), shards, 8 * shard_segments)
-    )
-    spans = stage(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+        is_broadcast = F.col("shard").isin(matcher.most_wanted(shards, broadcast_bytes))
+        spans = matcher.against_broadcast(segments.filter(is_broadcast)).union(
+            matcher.against_joined(segments.filter(~is_broadcast), shards, 8 * shard_segments)
+        )
+        return spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+    with freeing_shuffles(docs.sparkSession):
+        spans = stage_in_turn(texts, [find_uses, partial(matcher.segments, texts), find_spans])
     marked = KeySet(spans, "doc_id", stored=True).left_join(texts, spans)
     return marked.mapInArrow(lambda batches: map(_without_spans, text_chunks(batches)), _CLEANED)
 

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from hireloom import runtime
 from hireloom.llm import packed_shuffle, queries
 from hireloom.llm.corpus import document_texts
 from hireloom.llm.segment_sources import segment_sources
@@ -11,7 +12,7 @@ from hireloom.llm.substring_dedup import remove_repeated_passages
 from hireloom.llm.suffix_automaton import BYTES_PER_WORD, SuffixAutomaton
 from hireloom.operators import skew
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents, prose, texts_by_id
-from tests.support import assert_same, by_sql, records, tuples
+from tests.support import assert_same, by_sql, measured, records, tuples
 
 
 def by_brute_force(rows: list[tuple], width: int) -> list[dict]:
@@ -88,6 +89,23 @@ def test_a_family_of_copies_has_one_source_per_segment(spark):
     assert all(source_id < doc_id for doc_id, source_id in sources)
 
 
+def test_no_step_shuffles_the_fingerprints_of_all_windows(spark, monkeypatch):
+    draw, store, shuffled = random.Random(4), runtime.store, []
+
+    def measured_store(rows, folder):
+        with measured(spark) as cost:
+            stored = store(rows, folder)
+        shuffled.append(cost["shuffled_bytes"])
+        return stored
+
+    rows = [(n, " ".join(prose(draw, 2000))) for n in range(200)]
+    rows.append((200, rows[0][1]))
+    docs = runtime.stage(documents(spark, rows).repartition(spark.sparkContext.defaultParallelism))
+    monkeypatch.setattr(runtime, "store", measured_store)
+    assert_same(remove_repeated_passages(docs), by_brute_force(rows, 13))
+    assert max(shuffled) < 4 * 2000 * len(rows)
+
+
 def test_odd_rows(spark):
     line = " ".join("abcdefghijklm")
     rows = [*ODD_DOCUMENTS, (907, f" new {LONG_TEXT} end "), (1, f"{line} {line}"), (2, line[2:]), (3, line.upper())]
