@@ -18,7 +18,16 @@ from hireloom.llm.index_blocks import BLOCK_SCHEMA, MAX_BLOCK_BYTES, MAX_BLOCK_D
 from hireloom.operators.ordered import OrderedGroups, in_order, sum_before
 from hireloom.operators.ranking import top_rows
 from hireloom.operators.skew import MAX_BROADCAST_IDS, lookup
-from hireloom.runtime import counted, freeing_shuffles, stage, stage_counted, stage_in_turn
+from hireloom.runtime import (
+    counted,
+    freeing_shuffles,
+    passing_single_rows,
+    scratch_scope,
+    stage,
+    stage_counted,
+    store,
+    temporary_folder,
+)
 
 _SUMMARIES = "doc_id bigint, bytes bigint, theme bigint, terms array<bigint>, weights array<float>"
 # Ranges of documents come out uneven, so they aim at this share of a block.
@@ -86,7 +95,11 @@ def exact_neighbours(texts: DataFrame, corpus: Broadcast, blocks: int, alike_by:
         meetings = queries.crossJoin(candidates.hint("shuffle_replicate_nl")).coalesce(2 * blocks)
         return _best(meetings.mapInArrow(best_neighbours, "doc_id bigint, neighbour bigint, score double"))
 
-    return stage_in_turn(texts, [index, search])
+    links = temporary_folder(texts.sparkSession, "stage")
+    with scratch_scope():
+        indexed = stage(index(texts))
+        with passing_single_rows(texts.sparkSession):
+            return store(search(indexed), links.path)
 
 
 def _best(candidates: DataFrame) -> DataFrame:

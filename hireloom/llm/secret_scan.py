@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hireloom.llm.corpus import hash_sample
 from hireloom.llm.expressions import constant_array, running_totals
-from hireloom.runtime import stage
+from hireloom.runtime import compiling_in_parts, stage
 from hireloom.sources import filesystem
 
 MASK = "[SECRET]"
@@ -117,7 +117,9 @@ class SecretForest:
         findings at all, nothing is known to be a false positive and every candidate is a secret.
         """
         texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("candidate", "before", "after", "path"))
-        labelled = findings.select(F.struct(*texts).alias("finding"), F.col("is_secret").cast("double"))
+        # Unless the findings are stored, Spark copies the expressions behind them into each filter below.
+        with compiling_in_parts(findings.sparkSession):
+            labelled = stage(findings.select(F.struct(*texts).alias("finding"), F.col("is_secret").cast("double")))
         chosen = hash_sample(labelled.dropna().distinct(), "finding", max_examples)
         features = candidate_features(*(F.col("finding")[name] for name in ("candidate", "before", "after", "path")))
         examples = stage(chosen.select(array_to_vector(features).alias("features"), "is_secret"))

@@ -6,7 +6,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from importlib import resources
 from pathlib import Path
@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from hireloom.sources import filesystem
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHOLE_STAGE_CODE = "spark.sql.codegen.wholeStage"
+_ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _shipped_to: set[str] = set()
 _sources_of: WeakKeyDictionary[SparkSession, set[type[DataSource]]] = WeakKeyDictionary()
@@ -144,6 +146,32 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def compiling_in_parts(spark: SparkSession) -> AbstractContextManager[None]:
+    """A context for storing a result of very long expressions, which executors then compile as small methods.
+
+    Otherwise the driver compiles them as one method, which can take hundreds of megabytes.
+    """
+    return _setting(spark, _WHOLE_STAGE_CODE, "false")
+
+
+def passing_single_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """A context for storing what Python makes of rows of several megabytes, which it then gets one at a time.
+
+    Otherwise each task holds several copies of a full Arrow batch, in the JVM and in its worker.
+    """
+    return _setting(spark, _ARROW_BATCH_ROWS, "1")
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

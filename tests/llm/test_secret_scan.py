@@ -167,3 +167,24 @@ def test_trees_in_sql_vote_as_the_fitted_ones_and_a_tied_vote_is_a_secret(spark)
     trees = fitted.trees
     assert scores == [(x, sum(tree.predict(Vectors.dense(x)) for tree in trees) / 4) for x in sorted(points)]
     assert tuples(redact_secrets(documents(spark, [(1, HEX)]), SecretForest(["0", "1"])), "text") == [(MASK,)]
+
+
+def test_fitting_generates_no_method_too_large_to_compile(spark, forest):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.codegen.fallback", "false")
+    assert SecretForest.fit(labelled_findings(strict)) == forest
+    assert strict.conf.get("spark.sql.codegen.wholeStage") == "true"
+
+
+def test_fitting_computes_each_finding_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def candidate(number):
+        computed.add(1)
+        return f"value{number}"
+
+    texts = (F.lit("").alias(name) for name in ("before", "after", "path"))
+    findings = spark.range(20).select(candidate("id").alias("candidate"), *texts, F.expr("id < 10 AS is_secret"))
+    SecretForest.fit(findings, trees=1)
+    assert computed.value == 20
