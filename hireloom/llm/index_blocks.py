@@ -1,10 +1,12 @@
 """Blocks of a BM25 index that are stored as rows, and the exact search of one block by another.
 
-All scores between two blocks form one matrix. The terms that many of their pairs share enter it by
-a matrix product, and the others posting by posting, so no term and no posting is left out.
+All scores between two blocks form one matrix. Rare terms enter it first, by their posting lists, and
+those that many pairs share last, by a matrix product. A query drops out on the way only when it is
+proven that no document of the block can reach the score of a neighbour that the query already has.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,97 +16,216 @@ from hireloom.llm.bm25 import CorpusStatistics
 
 # These two bound the postings and the matrices that a task holds. What exceeds them goes into the next block.
 MAX_BLOCK_BYTES = 6 << 20
-MAX_BLOCK_DOCUMENTS = 2048
+MAX_BLOCK_DOCUMENTS = 4096
 
-_PARTS = {"ids": "<i8", "terms": "<u8", "holders": "<u2", "docs": "<u2", "weights": "<f4"}
+_PARTS = {"ids": "<i8", "terms": "<u8", "holders": "<u2", "docs": "<u2", "weights": "<f4", "floors": "<f8"}
 BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _PARTS)
+# A query asks for its terms, whatever they weigh.
+QUERY_PARTS = [name for name in _PARTS if name != "weights"]
 # The product is quicker for a term that more than one of this many pairs share.
-_DENSE_SHARE = 400
+_DENSE_SHARE = 200
 _MAX_DENSE_TERMS = 2048
 _QUERIES_PER_STRIP = 256
-_POSTINGS_PER_STEP = 1 << 14
+_POSTINGS_PER_STEP = 1 << 16
+# A posting list is read in lines of the greatest of these widths that it fills more than half.
+_LINE_WIDTHS = np.array([1, 8])
+_QUERY_BLOCKS_KEPT = 4
 # Weights are rounded to this unit. Their sums are then exact in any order, so equal documents tie across blocks.
 _UNIT = 2.0**-12
 _EXACT_IN_SINGLE_PRECISION = _UNIT * 2**24
 
 
 def index_blocks(batches: Iterator[pa.RecordBatch], corpus: CorpusStatistics) -> Iterator[pa.RecordBatch]:
-    """Rows of `BLOCK_SCHEMA` that together index every `doc_id` and `text` of `batches`."""
+    """Rows of `BLOCK_SCHEMA` that together index every `doc_id` and `text` of `batches`.
+
+    The `floors` are the best score that each document finds in its own block.
+    """
     for chunk in text_chunks(batches, MAX_BLOCK_BYTES):
         for start in range(0, len(chunk), MAX_BLOCK_DOCUMENTS):
-            some = chunk.slice(start, MAX_BLOCK_DOCUMENTS).sort_by("doc_id")
-            terms, docs, weights = corpus.postings(some["text"])
-            shared, weights = weights > 0, np.maximum(np.rint(weights / _UNIT), 1) * _UNIT
-            parts = some["doc_id"].to_numpy(), *runs(terms[shared]), docs[shared], weights[shared]
-            cells = [to_binaries(part.astype(kind), [0, len(part)]) for part, kind in zip(parts, _PARTS.values())]
-            yield pa.record_batch(cells, list(_PARTS))
+            parts = _posting_lists(chunk.slice(start, MAX_BLOCK_DOCUMENTS).sort_by("doc_id"), corpus)
+            _, parts["floors"] = Block(parts).best_for(Block(parts), np.zeros(len(parts["ids"])))
+            yield pa.record_batch({name: to_binaries(part, [0, len(part)]) for name, part in parts.items()})
 
 
-class Block:
-    """One row of `index_blocks`: the posting lists of the documents with the ascending `ids`."""
+def _posting_lists(texts: pa.RecordBatch, corpus: CorpusStatistics) -> dict[str, np.ndarray]:
+    terms, docs, weights = corpus.postings(texts["text"])
+    shared, weights = weights > 0, np.maximum(np.rint(weights / _UNIT), 1) * _UNIT
+    parts = texts["doc_id"].to_numpy(), *runs(terms[shared]), docs[shared], weights[shared]
+    return {name: part.astype(kind) for (name, kind), part in zip(_PARTS.items(), parts)}
 
-    def __init__(self, row: pa.StructScalar):
-        ids, terms, holders, docs, weights = (np.frombuffer(row[name].as_py(), kind) for name, kind in _PARTS.items())
-        self.ids, self._terms, self._docs, self._weights = ids, terms, docs, weights
-        self._holders = holders.astype(np.int64)
-        self._first = bounds_of(self._holders)
 
-    def best_for(self, queries: "Block") -> tuple[np.ndarray, np.ndarray]:
-        """The id and the score of the best other document here for each of `queries`; a tie goes to the smaller id."""
+class Block:
+    """The posting lists of the documents with the ascending `ids`. One that only asks needs only the `QUERY_PARTS`."""
+
+    def __init__(self, parts: dict[str, np.ndarray]):
+        self.ids, self.terms, self.docs = parts["ids"], parts["terms"], parts["docs"]
+        self.holders = parts["holders"].astype(np.int64)
+        self.weights, self.floors = parts.get("weights"), parts.get("floors")
+
+    @classmethod
+    def of(cls, row: pa.StructScalar) -> "Block":
+        """A view of one row of `index_blocks`."""
+        return cls({name: np.frombuffer(cell.as_buffer(), _PARTS[name]) for name, cell in row.items()})
+
+    @cached_property
+    def first(self) -> np.ndarray:
+        """Where the postings of each term begin, and where those of the last end."""
+        return bounds_of(self.holders)
+
+    @cached_property
+    def strips(self) -> list["_Strip"]:
+        """The documents as queries, so few at a time that their scores fit the processor's cache."""
+        terms = owners(self.holders).take(np.argsort(self.docs, kind="stable"))
+        askers, counts = np.arange(len(self.ids)), np.bincount(self.docs, minlength=len(self.ids))
+        cuts = askers[_QUERIES_PER_STRIP::_QUERIES_PER_STRIP]
+        by_strip = np.split(askers, cuts), np.split(counts, cuts), np.split(terms, bounds_of(counts)[cuts])
+        return list(map(_Strip, *by_strip))
+
+    def best_for(self, queries: "Block", floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The id and the score of the best other document here for each of `queries`; a tie goes to the smaller id.
+
+        A query for which no document reaches its place in `floors` may get the score 0 instead.
+        """
         best, highest = np.zeros(len(queries.ids), np.int64), np.zeros(len(queries.ids))
-        for strip, scores in self._strips(queries):
-            best[strip], highest[strip] = scores.argmax(axis=1), scores.max(axis=1)
+        layouts, own = list(self._layouts(queries)), np.searchsorted(self.ids[:-1], queries.ids)
+        still_to_gain = np.cumsum([layout.totals for layout in reversed(layouts)], axis=0).max(axis=1)[::-1]
+        # A sum that may have been rounded proves nothing.
+        needed = np.minimum(floors - still_to_gain[:, None], _EXACT_IN_SINGLE_PRECISION)
+        for strip in queries.strips:
+            for precision in np.float32, np.float64:
+                askers, scores = self._scores(strip, layouts, needed, precision)
+                selves = np.flatnonzero(self.ids[own[askers]] == queries.ids[askers])
+                scores[selves, own[askers[selves]]] = 0
+                chosen = scores.argmax(axis=1)
+                if (top := scores[np.arange(len(askers)), chosen]).max(initial=0) < _EXACT_IN_SINGLE_PRECISION:
+                    break
+            best[askers], highest[askers] = chosen, top
         return self.ids[best], highest
 
-    def _strips(self, queries: "Block") -> Iterator[tuple[slice, np.ndarray]]:
-        """The matrix of scores in strips of rows that fit the processor's cache. No document scores for itself."""
-        _, asked, held = np.intersect1d(queries._terms, self._terms, assume_unique=True, return_indices=True)
-        pairs = queries._holders[asked] * self._holders[held]
+    def _scores(
+        self, strip: "_Strip", layouts: list["_Lines | _Matrix"], needed: np.ndarray, precision: type
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The queries of `strip` that have the score `needed` before each of `layouts`, and their scores after all."""
+        strip = strip.only(needed[0, strip.askers] <= 0)
+        scores = np.zeros((len(strip.askers), len(self.ids)), precision)
+        for layout, least in zip(layouts, needed):
+            if (least[strip.askers] > 0).any() and not (hopeful := scores.max(axis=1) >= least[strip.askers]).all():
+                strip, scores = strip.only(hopeful), scores[hopeful]
+            if len(scores):
+                layout.add_to(scores, strip)
+        return strip.askers, scores
+
+    def _layouts(self, queries: "Block") -> Iterator["_Lines | _Matrix"]:
+        """Every term that this block shares with `queries`, once: in lines of some width, or else in the matrix."""
+        _, asked, held = np.intersect1d(queries.terms, self.terms, assume_unique=True, return_indices=True)
+        pairs = queries.holders[asked] * self.holders[held]
         dense = pairs * _DENSE_SHARE > len(queries.ids) * len(self.ids)
         if dense.sum() > _MAX_DENSE_TERMS:
-            dense = pairs > np.sort(pairs)[-_MAX_DENSE_TERMS]
-        wanted, offered = np.sign(queries._matrix(asked[dense])).T, self._matrix(held[dense])
-        askers = queries._docs[queries._postings(asked[~dense])]
-        order = np.argsort(askers, kind="stable")
-        askers, terms = askers[order].astype(np.int64), np.repeat(held[~dense], queries._holders[asked[~dense]])[order]
-        for start in range(0, len(queries.ids), _QUERIES_PER_STRIP):
-            strip = slice(start, start + _QUERIES_PER_STRIP)
-            listed = slice(*np.searchsorted(askers, [strip.start, strip.stop]))
-            _, *own = np.intersect1d(queries.ids[strip], self.ids, assume_unique=True, return_indices=True)
-            for precision in np.float32, np.float64:
-                scores = np.matmul(wanted[strip], offered, dtype=precision, order="C")
-                self._add_postings(scores, askers[listed] - start, terms[listed])
-                scores[tuple(own)] = 0
-                if scores.max() < _EXACT_IN_SINGLE_PRECISION:
-                    break
-            yield strip, scores
+            dense = pairs > np.sort(pairs[dense])[-_MAX_DENSE_TERMS]
+        widths = _LINE_WIDTHS[np.searchsorted(_LINE_WIDTHS, 2 * self.holders[held]) - 1]
+        for width in _LINE_WIDTHS:
+            some = np.flatnonzero((widths == width) & ~dense)
+            yield _Lines(queries, asked[some], self, held[some], width)
+        yield _Matrix(queries, asked[dense], self, held[dense])
+
+
+class _Strip:
+    """The queries with the numbers `askers`, which have so many `counts` of these `terms`, end to end."""
+
+    def __init__(self, askers: np.ndarray, counts: np.ndarray, terms: np.ndarray):
+        self.askers, self._counts, self.terms = askers, counts, terms
+        self.rows = np.repeat(np.arange(len(askers), dtype=np.uint16), counts)
+
+    def only(self, kept: np.ndarray) -> "_Strip":
+        if kept.all():
+            return self
+        return _Strip(self.askers[kept], self._counts[kept], self.terms[np.repeat(kept, self._counts)])
+
+
+class _SharedTerms:
+    """Some terms of two blocks, which have the numbers `asked` in that of the `queries`.
 
-    def _postings(self, terms: np.ndarray) -> np.ndarray:
-        return ranges(self._first[terms], self._holders[terms])
+    Their `totals` are what they weigh together in each document of the other: the most that any query gains.
+    """
 
-    def _matrix(self, terms: np.ndarray) -> np.ndarray:
-        matrix, postings = np.zeros((len(terms), len(self.ids)), np.float32), self._postings(terms)
-        matrix.ravel()[owners(self._holders[terms]) * len(self.ids) + self._docs[postings]] = self._weights[postings]
-        return matrix
+    totals: np.ndarray
 
-    def _add_postings(self, scores: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
-        """Add the whole posting list of each of `terms` to its row of `scores`."""
-        row_starts, firsts, lengths = rows * len(self.ids), self._first[terms], self._holders[terms]
-        for some in portions(lengths, _POSTINGS_PER_STEP):
-            postings, cells = ranges(firsts[some], lengths[some]), np.repeat(row_starts[some], lengths[some])
-            cells += self._docs.take(postings)
-            np.add.at(scores.ravel(), cells, self._weights.take(postings).astype(scores.dtype, copy=False))
+    def __init__(self, queries: Block, asked: np.ndarray):
+        self._has, self._place = np.zeros(len(queries.terms), bool), np.empty(len(queries.terms), np.int64)
+        self._has[asked], self._place[asked] = True, np.arange(len(asked))
+
+    def _asked_by(self, strip: _Strip) -> tuple[np.ndarray, np.ndarray]:
+        """Each row of `strip` that has one of these terms, and the place of that term here."""
+        some = np.flatnonzero(self._has.take(strip.terms))
+        return strip.rows.take(some).astype(np.int64), self._place.take(strip.terms.take(some))
+
+
+class _Lines(_SharedTerms):
+    """The posting lists of the terms `held` in lines of one `width`, filled up with postings that weigh nothing.
+
+    Fetching a line costs little more than fetching one posting.
+    """
+
+    def __init__(self, queries: Block, asked: np.ndarray, block: Block, held: np.ndarray, width: int):
+        super().__init__(queries, asked)
+        self._width, self._counts = width, -(-block.holders[held] // width)
+        self._first = bounds_of(self._counts)
+        postings = ranges(block.first[held], self._counts * width)
+        inside = postings < np.repeat(block.first[held + 1], self._counts * width)
+        docs, weights = block.docs.take(postings, mode="clip"), block.weights.take(postings, mode="clip") * inside
+        self._docs, self._weights = docs.reshape(-1, width), weights.reshape(-1, width)
+        self.totals = np.bincount(docs, weights, len(block.ids))
+
+    def add_to(self, scores: np.ndarray, strip: _Strip) -> None:
+        rows, places = self._asked_by(strip)
+        row_starts, firsts, counts = rows * scores.shape[1], self._first.take(places), self._counts.take(places)
+        for some in portions(counts, _POSTINGS_PER_STEP // self._width):
+            lines, cells = ranges(firsts[some], counts[some]), np.repeat(row_starts[some], counts[some] * self._width)
+            cells += self._docs.take(lines, axis=0).ravel()
+            np.add.at(scores.ravel(), cells, self._weights.take(lines, axis=0).ravel().astype(scores.dtype, copy=False))
+
+
+class _Matrix(_SharedTerms):
+    """The weight of each of the terms `held` in each document of `block`."""
+
+    def __init__(self, queries: Block, asked: np.ndarray, block: Block, held: np.ndarray):
+        super().__init__(queries, asked)
+        self._lengths = block.holders[held]
+        postings = ranges(block.first[held], self._lengths)
+        self._docs, self._weights = block.docs.take(postings).astype(np.int64), block.weights.take(postings)
+        self.totals = np.bincount(self._docs, self._weights, len(block.ids))
+
+    @cached_property
+    def _offered(self) -> np.ndarray:
+        offered = np.zeros((len(self._lengths), len(self.totals)), np.float32)
+        offered.ravel()[owners(self._lengths) * len(self.totals) + self._docs] = self._weights
+        return offered
+
+    def add_to(self, scores: np.ndarray, strip: _Strip) -> None:
+        (rows, places), wanted = self._asked_by(strip), np.zeros((len(scores), len(self._lengths)), scores.dtype)
+        wanted.ravel()[rows * len(self._lengths) + places] = 1
+        scores += wanted @ self._offered
 
 
 def best_neighbours(meetings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The best `neighbour` and `score` of each `doc_id` in the blocks of `queries`, over all their `candidates`."""
+    """The best `neighbour` and `score` of each `doc_id` in the blocks of `queries`, over all their `candidates`.
+
+    Where the best is worse than that in the document's own block, another row or none may come instead.
+    """
     found: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+    # The same few blocks ask again and again, and need to be cut into strips only once.
+    recent: dict[int, Block] = {}
     for batch in meetings:
-        for queries, candidates in zip(map(Block, batch["queries"]), map(Block, batch["candidates"])):
-            neighbour, score = candidates.best_for(queries)
-            _, best, highest = found.setdefault(queries.ids[0], (queries.ids, neighbour, score))
+        for queries, candidates in zip(map(Block.of, batch["queries"]), map(Block.of, batch["candidates"])):
+            queries = recent.setdefault(queries.ids[0], queries)
+            if len(recent) > _QUERY_BLOCKS_KEPT:
+                del recent[next(iter(recent))]
+            nothing = queries.ids.copy(), np.zeros_like(queries.ids), np.zeros(len(queries.ids))
+            _, best, highest = found.setdefault(queries.ids[0], nothing)
+            neighbour, score = candidates.best_for(queries, np.maximum(queries.floors, highest))
             better = (score > highest) | (score == highest) & (neighbour < best)
             best[better], highest[better] = neighbour[better], score[better]
+    recent.clear()
     for ids, best, highest in found.values():
         yield pa.record_batch({"doc_id": ids, "neighbour": best, "score": highest}).filter(highest > 0)
     release_memory()

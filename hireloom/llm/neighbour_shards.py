@@ -5,8 +5,7 @@ order, and that line is cut into shards by bytes. So a tree of any size fills as
 needs, and few links are cut. Only ids, terms and sizes move until the shards are known.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -14,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm.arrays import text_chunks
-from hireloom.llm.index_blocks import BLOCK_SCHEMA, MAX_BLOCK_BYTES, MAX_BLOCK_DOCUMENTS, best_neighbours, index_blocks
+from hireloom.llm.index_blocks import (
+    BLOCK_SCHEMA,
+    MAX_BLOCK_BYTES,
+    MAX_BLOCK_DOCUMENTS,
+    QUERY_PARTS,
+    best_neighbours,
+    index_blocks,
+)
 from hireloom.operators.ordered import OrderedGroups, in_order, sum_before
 from hireloom.operators.ranking import top_rows
 from hireloom.operators.skew import MAX_BROADCAST_IDS, lookup
@@ -30,8 +36,6 @@ from hireloom.runtime import (
 )
 
 _SUMMARIES = "doc_id bigint, bytes bigint, theme bigint, terms array<bigint>, weights array<float>"
-# Ranges of documents come out uneven, so they aim at this share of a block.
-_BLOCK_FILL = 0.8
 # Each pass doubles the paths, so none holds more than 129 ids.
 _MAX_PASSES = 7
 
@@ -50,9 +54,8 @@ def with_shards(texts: DataFrame, corpus: Broadcast, shard_bytes: int, search_te
         summaries, count = stage_counted(texts.mapInArrow(summarize, _SUMMARIES))
         beside_texts = F.broadcast if count <= MAX_BROADCAST_IDS else lambda rows: rows
         if search_terms is None:
-            blocks = count * max(corpus.value.mean_bytes / MAX_BLOCK_BYTES, 1 / MAX_BLOCK_DOCUMENTS) / _BLOCK_FILL
-            themed = texts.join(beside_texts(summaries.select("doc_id", "theme")), "doc_id")
-            links = exact_neighbours(themed, corpus, math.ceil(blocks), alike_by=["theme"])
+            numbers, blocks = _full_blocks(summaries, count)
+            links = exact_neighbours(texts.join(beside_texts(numbers), "doc_id"), corpus, blocks, numbered_by="block")
         else:
             links = neighbours_by_strongest_terms(summaries)
         lined_up = _depth_first(summaries.join(links, "doc_id", "left"), count)
@@ -76,21 +79,24 @@ def neighbours_by_strongest_terms(summaries: DataFrame) -> DataFrame:
     return _best(by_asker.groupBy("doc_id", "neighbour").agg(F.sum("gain").alias("score")))
 
 
-def exact_neighbours(texts: DataFrame, corpus: Broadcast, blocks: int, alike_by: Sequence[str] = ()) -> DataFrame:
+def exact_neighbours(texts: DataFrame, corpus: Broadcast, blocks: int, numbered_by: str | None = None) -> DataFrame:
     """The best `neighbour` of each `doc_id` among all `texts`, by all its terms and all their postings.
 
     The texts are indexed once, in about so many `blocks`, and each stored block is searched by each.
-    Time grows with the square of the corpus; disk and shuffles grow in proportion to it. The columns
-    `alike_by` keep texts with the same words together, which makes the search between other blocks quick.
+    Time grows with the square of the corpus; disk and shuffles grow in proportion to it. The column
+    `numbered_by` may tell each text's block, from 0. That changes the time, and never the result.
     """
     blocks = max(blocks, 1)
 
     def index(texts: DataFrame) -> DataFrame:
-        ranged = in_order(texts, [*alike_by, "doc_id"], blocks).select("doc_id", "text")
-        return ranged.mapInArrow(lambda batches: index_blocks(batches, corpus.value), BLOCK_SCHEMA)
+        dealt = texts.repartitionById(blocks, numbered_by) if numbered_by else texts.repartition(blocks, "doc_id")
+        # Only the last text of a block may run over its size, so that has to be the longest.
+        ordered = dealt.select("doc_id", "text").sortWithinPartitions(F.octet_length("text"))
+        return ordered.mapInArrow(lambda batches: index_blocks(batches, corpus.value), BLOCK_SCHEMA)
 
     def search(indexed: DataFrame) -> DataFrame:
-        queries, candidates = (indexed.select(F.struct("*").alias(side)) for side in ("queries", "candidates"))
+        queries = indexed.select(F.struct(*QUERY_PARTS).alias("queries"))
+        candidates = indexed.select(F.struct("*").alias("candidates"))
         # Tasks read both sides where they are stored, and pass on one row per document that they searched for.
         meetings = queries.crossJoin(candidates.hint("shuffle_replicate_nl")).coalesce(2 * blocks)
         return _best(meetings.mapInArrow(best_neighbours, "doc_id bigint, neighbour bigint, score double"))
@@ -102,6 +108,20 @@ def exact_neighbours(texts: DataFrame, corpus: Broadcast, blocks: int, alike_by:
             return store(search(indexed), links.path)
 
 
+def _full_blocks(summaries: DataFrame, count: int) -> tuple[DataFrame, int]:
+    """The `block` of each `doc_id` of the `count` rows of `summaries`, and the number of blocks.
+
+    Blocks are filled one after the other, by theme and then by length. Those of different themes share few
+    terms, and between those of short texts only few terms need the matrix product.
+    """
+    room = F.least(F.greatest("bytes", F.lit(MAX_BLOCK_BYTES // MAX_BLOCK_DOCUMENTS)), F.lit(MAX_BLOCK_BYTES))
+    summed = OrderedGroups(summaries, [], ["theme", "bytes", "doc_id"], count).annotate(
+        summaries, stored=True, start=sum_before(room)
+    )
+    numbers = stage(summed.select("doc_id", F.expr(f"int(start div {MAX_BLOCK_BYTES})").alias("block")))
+    return numbers, numbers.agg(F.zeroifnull(F.max("block") + 1)).first()[0]
+
+
 def _best(candidates: DataFrame) -> DataFrame:
     return top_rows(candidates, ["doc_id"], [F.desc("score"), "neighbour"], 1, "rank").select("doc_id", "neighbour")
 

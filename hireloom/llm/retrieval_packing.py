@@ -40,7 +40,7 @@ def pack_by_retrieval(
     It lies at `offset` in the sequence `sequence_id`, and `ids` holds it as little-endian unsigned
     32-bit integers. A sequence id has the shard in its high half and counts up in its low half.
 
-    The search across shards scores every document against every other by all its terms, in bounded
+    The search across shards finds the best of all other documents for each, by all its terms, in bounded
     memory and in a time that grows with the square of the corpus. A number of `search_terms` asks for an
     estimate in linear time instead, by so many strongest terms; it finds only the neighbours that stand
     out. Inside a shard all terms count, and every id is packed either way.
